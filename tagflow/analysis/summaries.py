@@ -13,7 +13,6 @@ from tagflow.functions.times import DAY, HOUR, TEN_MINUTES, TimeLike, floor_time
 from tagflow.operators.filters import filter_finite, filter_time
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.numbering import count_cuts_reached
-from tagflow.operators.series import reading_series
 from tagflow.session import checkpoint
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
@@ -46,6 +45,8 @@ def window_rollups(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
         )
+        if length != lengths[-1]:
+            level = checkpoint(level)
         levels.append(level.withColumn("window_minutes", F.lit(length // timedelta(minutes=1))))
     return reduce(lambda left, right: left.union(right), levels).select(
         "window_minutes",
@@ -67,8 +68,10 @@ def chart_envelope(readings: DataFrame, length: timedelta = HOUR) -> DataFrame:
     """
     value, reading = F.col("num_value"), F.struct("ts", "num_value")
     periods = (
-        reading_series(readings)
-        .rows.groupBy("tag", floor_time(F.col("ts"), length))
+        filter_finite(readings)
+        .groupBy("tag", "ts")
+        .agg(F.max(value).alias("num_value"))
+        .groupBy("tag", floor_time(F.col("ts"), length))
         .agg(
             F.min(reading).alias("first"),
             F.max(reading).alias("last"),

@@ -47,12 +47,15 @@ def filter_and_normalize(
     ``quarantine``. Returns ``file_name``, ``ts``, ``tag``, ``num_value`` and, if it was asked
     for, ``normalized``.
     """
+    if not Folder.at(spark, folder).exists():
+        raise FileNotFoundError(folder)
+    files = archive.list_csv_files(spark, folder)
     unnamed = archive.file_in_range(start, end, prune, file_span).isNull()
-    report(archive.list_csv_files(spark, folder).where(unnamed), report_folder, "skipped_files")
+    report(files.where(unnamed), report_folder, "skipped_files")
 
     # The files are parsed once. Only what the outputs and the quarantine need is kept.
-    lines = archive.scan_csv_folder(spark, folder, quoted)
-    chosen = mark_listed(archive.prune_files_by_name(lines, start, end, prune, file_span), tags)
+    in_range = archive.prune_files_by_name(files, start, end, prune, file_span)
+    chosen = mark_listed(archive.scan_csv_folder(spark, folder, in_range, quoted), tags)
     broken = F.col("verdict") != archive.OK
     wanted = F.col("listed") & in_time_range(F.col("ts"), start, end, "both")
     parsed = checkpoint(

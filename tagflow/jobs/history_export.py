@@ -21,7 +21,6 @@ from tagflow.functions.times import HOUR, TimeLike, from_micros
 from tagflow.operators.changes import changes_only
 from tagflow.operators.filters import filter_tags
 from tagflow.operators.joins import broadcast_if_small
-from tagflow.operators.numbering import HISTORY_ORDER
 from tagflow.operators.windows import (
     WindowGrid,
     join_windows,
@@ -70,7 +69,7 @@ def backfill_export(
     for grid in reversed(WindowGrid(end - count * step, end, step).parts(windows_per_commit)):
         rows = history.changes(grid, range(grid.count))
         written = write_end_stamped_csv(
-            rows, grid, folder, _RAW_COLUMNS, _file_order(rows), text_format=text_format
+            rows, grid, folder, _RAW_COLUMNS, order_by=None, text_format=text_format
         )
         log.append(export_type, written)
         manifests.append(written)
@@ -109,7 +108,7 @@ def range_export(
             grid,
             folder,
             _NUMERIC_COLUMNS,
-            _file_order(rows),
+            order_by=None,
             windows=grid.windows(spark).where(F.col("window_no").isin(*batch)),
             text_format=text_format,
         )
@@ -142,31 +141,27 @@ def reexport_late_windows(
         placed.where(F.col("stored_at") > F.col("end_time"))
         .groupBy(*window)
         .agg(F.count("*").alias("late_rows"))
+        .select(range_stamped_name(F.col("start_time"), F.col("end_time")).alias("file_name"), "*")
     )
-    again = placed.join(broadcast_if_small(affected.select(*window)), window, "left_semi")
-    kept = _with_number(checkpoint(changes_only(again, ["tag", *window])))
-    name = range_stamped_name(F.col("start_time"), F.col("end_time"))
+    again = placed.join(broadcast_if_small(affected.drop("late_rows")), window)
+    kept = _with_number(checkpoint(changes_only(again, ["file_name", *window, "tag"], sort=True)))
     write_named_files(
-        kept.withColumn("name", name),
+        kept,
         folder,
-        key="name",
-        file_name=F.col("name"),
+        key="file_name",
+        file_name=F.col("file_name"),
         line=csv_record(kept, _NUMERIC_COLUMNS),
-        order_by=[*window, *HISTORY_ORDER],
+        order_by=None,
         text_format=text_format,
     )
     written = kept.groupBy(*window).agg(F.count("*").alias("row_count"))
-    return affected.join(written, window).select(name.alias("file_name"), "*")
+    return affected.join(written, window).select(*affected.columns, "row_count")
 
 
 def _with_number(rows: DataFrame) -> DataFrame:
     return rows.withColumn("num_value", try_float(F.col("raw_value")))
 
 
-def _file_order(rows: DataFrame) -> list[str]:
-    return [name for name in HISTORY_ORDER if name in rows.columns]
-
-
 def _all_of(spark: SparkSession, manifests: list[DataFrame]) -> DataFrame:
     schema = "window_start timestamp, window_end timestamp, file_name string, row_count bigint"
     if not manifests:

@@ -42,7 +42,8 @@ def cluster_profiles(profiles: DataFrame, centres_path: str, clusters: int = 4)
     by their tags alone before training, so the same input gives the same groups on any cluster.
     """
     profiles = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    if count := profiles.count():
+    count, shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).head()
+    if shapes > 1:
         tasks = _LEAST_TASKS + count // _PROFILES_PER_TASK
         kmeans = KMeans(predictionCol="cluster_no", k=clusters, seed=0)
         model = kmeans.fit(profiles.repartition(tasks, "tag").sortWithinPartitions("tag"))

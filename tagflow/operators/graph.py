@@ -1,43 +1,49 @@
 """Families and lineage in a table of links, which has the columns ``parent`` and ``child``.
 
 Links with a null end and links from an id to itself are ignored, and repeats count once. Both
-algorithms shorten long chains geometrically instead of walking them, and they use only
-aggregations and equi-joins, so an id with very many links never has them gathered in one place.
+algorithms shorten long chains geometrically instead of walking them, and links meet only in
+aggregations and equi-joins, so an id with very many never has them gathered in one place.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.operators.joins import broadcast_if_small
-from tagflow.session import checkpoint
+from tagflow.session import materialize
 
 
 def connected_families(links: DataFrame) -> DataFrame:
     """Each linked ``id`` with its ``family_id``, the least id it is connected to, and the size.
 
-    In every pass each id takes the name of the neighbour, itself included, that comes first in a
-    fresh pseudo-random order. Links between equal names disappear, so the graph shrinks by a
-    constant share per pass (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    In every pass the ids are ranked at random, and each takes the name of the first-ranked id that
+    it is seen to be connected to. Links between equal names disappear. Seeing only its direct
+    neighbours already shrinks the graph by a constant share per pass (randomised contraction;
+    Bögeholz, Brand and Todor, ICDE 2020). Here an id also sees whatever shares its batch of
+    links, which settles most families at once, because related samples have neighbouring ids.
     """
-    edges = checkpoint(_proper(links))
+    edges = materialize(_proper(links).orderBy("child"))
     renamings = []
     for seed in count():
-        ends = edges.toDF("id", "other").union(edges.select("child", "parent"))
-        ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ends.columns]
-        renaming = checkpoint(ends.groupBy("id").agg(F.min(F.least(*ranked))["id"].alias("name")))
+        ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in edges.columns}
+        seen = edges.withColumns(ranks).mapInArrow(_name_within_batches, "id string, name string")
+        first = F.min_by("name", F.xxhash64(F.lit(seed), "name"))
+        renaming = materialize(seen.groupBy("id").agg(first.alias("name")))
         renamings.append(renaming)
         renamed = _rename(_rename(edges, "parent", renaming), "child", renaming)
         ordered = renamed.select(F.least("parent", "child"), F.greatest("parent", "child"))
-        edges = checkpoint(_proper(ordered.toDF("parent", "child")))
+        edges = materialize(_proper(ordered.toDF("parent", "child")).orderBy("child"))
         if edges.isEmpty():
             break
 
     names = renamings.pop()
     while renamings:
         names = _rename(renamings.pop(), "name", names)
-    members = checkpoint(names)
+    members = materialize(names)
     families = members.groupBy("name").agg(
         F.min("id").alias("family_id"), F.count("*").alias("family_size")
     )
@@ -50,11 +56,11 @@ def descendants(links: DataFrame) -> DataFrame:
     A root is a parent that is nobody's child. Chains of single parents are bridged first, so
     that the search proper only steps from one blend, an id with several parents, to the next.
     """
-    bridges = _bridge_chains(checkpoint(_proper(links)))
+    bridges = _bridge_chains(materialize(_proper(links)))
     into_blends = bridges.where(~F.col("single"))
     blends = into_blends.select(F.col("id").alias("top"))
     roots = bridges.select("top").distinct().join(blends, "top", "left_anti")
-    reached = checkpoint(
+    reached = materialize(
         roots.select(
             F.col("top").alias("root"),
             F.col("top").alias("id"),
@@ -68,7 +74,7 @@ def descendants(links: DataFrame) -> DataFrame:
         # On a tie the known row sorts first, which is what ends the search in a cycle.
         best = F.min(F.struct("generation", "improved")).alias("best")
         shortest = known.unionByName(found).groupBy("root", "id").agg(best)
-        reached = checkpoint(shortest.select("root", "id", "best.*"))
+        reached = materialize(shortest.select("root", "id", "best.*"))
     reached_blends = reached.where(F.col("generation") > 0).drop("improved")
     return reached_blends.unionByName(_step(reached, bridges.where("single")))
 
@@ -77,6 +83,24 @@ def _proper(links: DataFrame) -> DataFrame:
     return links.select("parent", "child").where(F.col("parent") != F.col("child")).distinct()
 
 
+def _name_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each id with the first-ranked id that the links of one batch connect it to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["parent"], batch["child"]]).dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.concatenate([batch["parent_rank"], batch["child_rank"]])
+        by_rank = ranks.argsort()
+        left, right = np.split(by_rank.argsort()[ends.indices], 2)
+        names = np.arange(len(ranks))
+        while (names[left] != names[right]).any():
+            lower, higher = np.sort([names[left], names[right]], axis=0)
+            np.minimum.at(names, higher, lower)
+            while (names != names[names]).any():
+                names = names[names]
+        ids = ends.dictionary.take(by_rank)
+        yield pa.record_batch({"id": ids, "name": ids.take(names)})
+
+
 def _rename(rows: DataFrame, name: str, renaming: DataFrame) -> DataFrame:
     """Replace the values of a column by their new names, where they have one."""
     side = renaming.select(F.col("id").alias("_old"), F.col("name").alias("_new"))
@@ -90,8 +114,8 @@ def _bridge_chains(edges: DataFrame) -> DataFrame:
     Returns ``id``, that ancestor as ``top``, the ``steps`` between them, and whether the id has a
     ``single`` parent. Links that hang from a closed cycle have no such ancestor and are dropped.
     """
-    parent_counts = checkpoint(edges.groupBy("child").agg((F.count("*") == 1).alias("single")))
-    bridges = checkpoint(
+    parent_counts = materialize(edges.groupBy("child").agg((F.count("*") == 1).alias("single")))
+    bridges = materialize(
         edges.join(parent_counts, "child").select(
             F.col("child").alias("id"),
             "single",
@@ -112,7 +136,7 @@ def _bridge_chains(edges: DataFrame) -> DataFrame:
             (F.col("steps") + F.zeroifnull("above.steps")).alias("steps"),
             F.coalesce("above.done", F.lit(True)).alias("done"),
         )
-        bridges = checkpoint(bridges.where("done").unionByName(extended))
+        bridges = materialize(bridges.where("done").unionByName(extended))
         unfinished_before, unfinished = unfinished, bridges.where(~F.col("done")).count()
     return bridges.where("done")
 

@@ -91,12 +91,18 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merged: Column
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        by_range: bool = False,
+        **merged: Column,
     ) -> Series:
         """Arrange ``rows`` by key, ascending in ``order`` with nulls first.
 
         Rows that agree in keys and order become one row. The keyword arguments are aggregates
-        over them, such as ``copies=F.count("*")``; all other columns are left behind.
+        over them, such as ``copies=F.count("*")``; all other columns are left behind. With
+        ``by_range`` the partitions hold consecutive ranges of keys and slices.
         """
         keys, order = tuple(keys), tuple(order)
         cuts = _choose_cuts(rows, keys, order)
@@ -107,16 +113,20 @@ class Series:
             rows = count_cuts_reached(
                 with_cuts, SLICE, F.struct(*order), F.col("_cuts"), cuts.most_per_key
             )
+
+        def spread(some: DataFrame) -> DataFrame:
+            return some.repartitionByRange(*groups) if by_range else some.repartition(*groups)
+
+        def merge(some: DataFrame) -> DataFrame:
+            if not merged:
+                return some.select(*groups, *order).distinct()
+            aggregates = (aggregate.alias(name) for name, aggregate in merged.items())
+            return some.groupBy(*groups, *order).agg(*aggregates)
+
         # No cut can part rows that tie. Where they would fill a slice they are merged before they
         # are shuffled; otherwise one shuffle serves the merge and all the scans.
-        if not (cuts and cuts.heavy_ties):
-            rows = rows.repartition(*groups)
-        if merged:
-            aggregates = (aggregate.alias(name) for name, aggregate in merged.items())
-            rows = rows.groupBy(*groups, *order).agg(*aggregates)
-        else:
-            rows = rows.select(*groups, *order).distinct()
-        return cls(rows, keys, order, sliced=cuts is not None)
+        arranged = spread(merge(rows)) if cuts and cuts.heavy_ties else merge(spread(rows))
+        return cls(arranged, keys, order, sliced=cuts is not None)
 
     @property
     def groups(self) -> tuple[str, ...]:

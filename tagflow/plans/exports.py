@@ -102,7 +102,7 @@ def backfill_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BACKFILL_FIELDS = f"""{sql.end_name("window_end")} AS file_name,
 row_number() OVER (PARTITION BY window_end ORDER BY tag, {sql.HISTORY_ORDER}) AS row_no,
-ts, raw_value, tag"""
+ts, nullif(raw_value, '') AS raw_value, tag"""
 BACKFILL_EXPORT_SQL = f"""
 WITH due AS (SELECT ({sql.BACKFILL_END}) AS window_end),
 windows AS (SELECT window_end - INTERVAL 1 HOUR AS window_start, window_end FROM due)

@@ -1,6 +1,7 @@
 """The CSV layouts. Fields are quoted where they need it, and times keep their fractions.
 
 The sinks that name their files return a manifest with each file's ``file_name`` and ``row_count``.
+An ``order_by`` of None saves a sort where the rows come in the order of files and lines already.
 """
 
 from collections.abc import Sequence
@@ -61,7 +62,7 @@ def write_end_stamped_csv(
     grid: WindowGrid,
     folder: str,
     columns: Sequence[str],
-    order_by: Order,
+    order_by: Order | None,
     *,
     prefix: str = file_names.STAMPED_PREFIX,
     text_format: TextFormat = TextFormat(),
@@ -79,7 +80,7 @@ def write_range_stamped_csv(
     grid: WindowGrid,
     folder: str,
     columns: Sequence[str],
-    order_by: Order,
+    order_by: Order | None,
     *,
     windows: DataFrame | None = None,
     prefix: str = file_names.STAMPED_PREFIX,
@@ -166,7 +167,7 @@ def _write_windows(
     folder: str,
     name: Column,
     line: Column,
-    order_by: Order,
+    order_by: Order | None,
     text_format: TextFormat,
 ) -> DataFrame:
     manifest = write_named_files(

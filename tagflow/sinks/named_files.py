@@ -63,8 +63,8 @@ def write_named_files(
     """Write one file per value of the column ``key``, replacing any file of the same name.
 
     ``file_name`` is an expression of the key alone and must differ from key to key. ``line`` is a
-    row's text. ``order_by`` orders the lines of a file; None says that ``rows`` is a checkpoint
-    which is in order already. Keys in ``all_keys`` get a file even if they have no rows.
+    row's text. ``order_by`` orders the lines of a file; None says that ``rows`` are sorted by
+    key and line already. Keys in ``all_keys`` get a file even if they have no rows.
 
     Returns the manifest, one row per written file: the key, ``file_name`` and ``row_count``.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.functions.text import column
-from tagflow.sources.database import Database
+from tagflow.sources.database import Database, keep_wall_clock
 from tagflow.storage import Folder
 
 _log = logging.getLogger(__name__)
@@ -32,8 +32,7 @@ def write_database_table(
     rows: DataFrame, database: Database, table: str, mode: str = "overwrite"
 ) -> None:
     """Fill a database table. Overwriting truncates it where the database can, keeping its schema."""
-    times = (name for name, kind in rows.dtypes if kind == "timestamp")
-    zoneless = rows.withColumns({name: column(name).cast("timestamp_ntz") for name in times})
+    zoneless = keep_wall_clock(rows, F.to_utc_timestamp)
     writer = zoneless.write.options(truncate=True, numPartitions=database.max_connections)
     writer.jdbc(database.url, table, mode=mode, properties=database.properties)
 

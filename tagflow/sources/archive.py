@@ -5,6 +5,7 @@ as text and split here, which keeps every broken line for the quarantine and let
 large file among tasks. The files that this library writes are quoted and are read as CSV.
 """
 
+import re
 from datetime import timedelta
 from typing import Literal
 
@@ -22,7 +23,8 @@ Prune = Literal["overlap", "stamp"]
 
 OK = "ok"
 _CSV_FILES = "*.csv"
-_LINE = "value string"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_csv(file_name: Column) -> Column:
@@ -35,19 +37,33 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": names})).where(is_csv(F.col("file_name")))
 
 
-def scan_csv_folder(spark: SparkSession, folder: str, quoted: bool = False) -> DataFrame:
-    """The lines of the folder's CSV files, parsed as by :func:`parse_lines`."""
+def scan_csv_folder(
+    spark: SparkSession, folder: str, only: DataFrame | None = None, quoted: bool = False
+) -> DataFrame:
+    """The lines of the folder's CSV files, parsed as by :func:`parse_lines`.
+
+    ``only`` is a part of the folder's listing. No file outside it is opened.
+    """
+    paths = [folder]
+    if only is not None:
+        names = sorted({name for (name,) in only.select("file_name").collect()})
+        paths = [folder + "/" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in names]
     if quoted:
-        return _scan_quoted(spark, folder)
-    text = spark.read.schema(_LINE).text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES)
+        return _scan_quoted(spark, paths)
+    text = spark.read.schema("value string").text(paths, lineSep="\n", pathGlobFilter=_CSV_FILES)
     return parse_lines(_as_lines(text))
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the parsed lines of the folder's CSV files. Each file is read once."""
+    """A stream of the ``file_name`` of each CSV file that appears in the folder.
+
+    It carries names and not lines, because Spark's file stream repeats the other files of a batch
+    when one name holds a bracket. Repeated names do no harm to :func:`scan_csv_folder`.
+    """
     # By default a stream passes over files that are a week older than the newest it has seen.
-    reader = spark.readStream.schema(_LINE).option("maxFileAge", "36500d")
-    return parse_lines(_as_lines(reader.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES)))
+    options = {"pathGlobFilter": _CSV_FILES, "maxFileAge": "36500d"}
+    files = spark.readStream.load(folder, "binaryFile", _FILE_ENTRY, **options)
+    return files.select(scanned_file_name().alias("file_name"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -90,14 +106,14 @@ def file_in_range(
 
 
 def prune_files_by_name(
-    lines: DataFrame,
+    files: DataFrame,
     start: TimeLike,
     end: TimeLike,
     prune: Prune = "overlap",
     file_span: timedelta = HOUR,
 ) -> DataFrame:
-    """The lines of the files that :func:`file_in_range` picks. A scan opens no other file."""
-    return lines.where(file_in_range(start, end, prune, file_span))
+    """The part of a listing that :func:`file_in_range` picks."""
+    return files.where(file_in_range(start, end, prune, file_span))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -106,9 +122,9 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(scanned_file_name().alias("file_name"), without_return.alias("line_text"))
 
 
-def _scan_quoted(spark: SparkSession, folder: str) -> DataFrame:
+def _scan_quoted(spark: SparkSession, paths: list[str]) -> DataFrame:
     records = csv_reader(spark, "time string, value string, tag string, malformed string").csv(
-        folder, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed", pathGlobFilter=_CSV_FILES
+        paths, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed", pathGlobFilter=_CSV_FILES
     )
     fields = F.array(*(F.coalesce(name, F.lit("")) for name in ("time", "value", "tag")))
     well_formed = F.col("malformed").isNull()

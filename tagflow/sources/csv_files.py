@@ -7,6 +7,7 @@ is as parallel as there are files. Empty text reads back as null.
 import codecs
 import csv
 import io
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -81,12 +82,10 @@ def read_chunked_csv(
         raise ValueError(f"{prefix}1.csv has the columns {header}, not {columns}")
 
     def scan(header: bool) -> DataFrame:
-        file_name = F.col("file_name")
-        chunk_no = last_name_part(file_name).try_cast("long")
-        own = file_name == F.concat(F.lit(prefix), chunk_no.cast("string"), F.lit(".csv"))
+        file_name, number = F.col("file_name"), "1" if header else r"([2-9]|[1-9]\d+)"
         records = read_csv(spark, folder if numbers else [], schema, header, line_sep)
-        wanted = chunk_no == 1 if header else chunk_no > 1
-        return records.where(own & wanted).withColumn("chunk_no", chunk_no)
+        own = records.where(file_name.rlike(rf"\A{re.escape(prefix)}{number}\.csv\z"))
+        return own.withColumn("chunk_no", last_name_part(file_name).cast("long"))
 
     # A chunk has a fixed greatest size, so one window partition per chunk is safe.
     in_chunk = Window.partitionBy("chunk_no").orderBy("_place")

@@ -4,13 +4,13 @@ Table names, queries, session statements and extra conditions are SQL text and m
 caller. Column names and tag names are always quoted.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import batched
 from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -52,8 +52,6 @@ class Database:
             "password": self.password,
             "sessionInitStatement": self.session_statement,
             "fetchsize": str(self.fetch_size),
-            # Otherwise JDBC reads times without a zone in the zone of the executor's machine.
-            "preferTimestampNTZ": "true",
             **self.options,
         }
         return {name: value for name, value in given.items() if value is not None}
@@ -77,7 +75,7 @@ def scan_table(
     reader = database.reader(spark).option("dbtable", table)
     if split_by is not None:
         reader = reader.options(**_split_options(spark, database, table, split_by))
-    return _in_utc(reader.load())
+    return keep_wall_clock(reader.load(), F.from_utc_timestamp)
 
 
 def scan_query(
@@ -166,6 +164,17 @@ def time_conditions(time: str, parts: Sequence[WindowGrid], closed: Closed = "le
     ]
 
 
+def keep_wall_clock(rows: DataFrame, convert: Callable[[Column, str], Column]) -> DataFrame:
+    """Undo, with ``convert``, the shift that JDBC gives zoneless times in a JVM that is not on UTC.
+
+    Running the JVMs with ``-Duser.timezone=UTC`` is better still: time filters then reach the
+    source, and a time in the hour that daylight saving skips is read as it stands.
+    """
+    zone = rows.sparkSession._jvm.java.time.ZoneId.systemDefault().normalized().getId()
+    times = [name for name, kind in rows.dtypes if kind == "timestamp" and zone != "Z"]
+    return rows.withColumns({name: convert(column(name), zone) for name in times})
+
+
 def _sql_time(time: datetime) -> str:
     precision = "microseconds" if time.microsecond % 1000 else "milliseconds"
     return f"{{ts '{time.isoformat(' ', precision)}'}}"
@@ -195,7 +204,8 @@ def _scan_where(
     rows = spark.read.jdbc(
         database.url, table, predicates=list(conditions), properties=database.properties
     )
-    return _in_utc(rows.select(*(column(source).alias(name) for name, source in columns.items())))
+    named = rows.select(*(column(source).alias(name) for name, source in columns.items()))
+    return keep_wall_clock(named, F.from_utc_timestamp)
 
 
 def _split_options(
@@ -215,8 +225,3 @@ def _split_options(
         "upperBound": highest,
         "numPartitions": str(database.max_connections),
     }
-
-
-def _in_utc(rows: DataFrame) -> DataFrame:
-    zoneless = (name for name, kind in rows.dtypes if kind == "timestamp_ntz")
-    return rows.withColumns({name: column(name).cast("timestamp") for name in zoneless})

@@ -26,15 +26,18 @@ class _ArchiveWatcher(ABC):
             spark, f"{path}/quarantine", "file_name string, verdict string, bad_line string"
         )
 
-    def run(self, folder: str, every: timedelta | None = None) -> StreamingQuery:
-        lines = archive.watch_csv_folder(self._spark, folder)
-        return run_batches(lines, self._handle, self._checkpoint, every)
-
-    def _handle(self, lines: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.quarantine, batch_id):
-            self.quarantine.append(archive.invalid_lines(lines), batch_id)
-        if lacks_batch(self.table, batch_id):
-            self._store(archive.valid_lines(lines), batch_id)
+    def run(
+        self, folder: str, every: timedelta | None = None, quoted: bool = False
+    ) -> StreamingQuery:
+        def handle(files: DataFrame, batch_id: int) -> None:
+            lines = archive.scan_csv_folder(self._spark, folder, files, quoted)
+            if lacks_batch(self.quarantine, batch_id):
+                self.quarantine.append(archive.invalid_lines(lines), batch_id)
+            if lacks_batch(self.table, batch_id):
+                self._store(archive.valid_lines(lines), batch_id)
+
+        arrivals = archive.watch_csv_folder(self._spark, folder)
+        return run_batches(arrivals, handle, self._checkpoint, every)
 
     @abstractmethod
     def _store(self, readings: DataFrame, batch_id: int) -> None:

@@ -14,8 +14,8 @@ from tagflow.streaming.runner import lacks_batch, run_batches, watch_table
 
 _END_OF_TIME = datetime(9999, 1, 1)
 
-# Salts that no real row has and that differ from each other, so clock ticks match nothing.
-_SAMPLE_TICK, _ITEM_TICK = -1, -2
+# No real row has this salt, so the clock's ticks match only each other.
+_TICK_SALT = -1
 
 
 class ResultMatcher:
@@ -59,17 +59,12 @@ class ResultMatcher:
     ) -> StreamingQuery:
         Folder.at(self._spark, self._clock).make()
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1)))
-        waiting = self._timed(
-            samples.select("sample_id", "created", every_salt.alias("salt")),
-            "sample_created",
-            _SAMPLE_TICK,
-        )
         one_salt = F.pmod(F.hash("item_id"), F.lit(self._salts))
-        arriving = self._timed(
-            items.select("sample_id", "created", one_salt.alias("salt"), "item_id", "param", "num_value"),
-            "item_created",
-            _ITEM_TICK,
-        ).withColumnsRenamed({"sample_id": "item_sample_id", "salt": "item_salt"})
+        waiting = samples.select("sample_id", "created", every_salt.alias("salt"))
+        arriving = items.select("sample_id", "created", "item_id", "param", "num_value")
+        waiting = self._timed(waiting, "sample_created")
+        arriving = self._timed(arriving.withColumn("salt", one_salt), "item_created")
+        arriving = arriving.withColumnsRenamed({"sample_id": "item_sample_id", "salt": "item_salt"})
         matches = [
             F.col("sample_id") == F.col("item_sample_id"),
             F.col("salt") == F.col("item_salt"),
@@ -79,13 +74,13 @@ class ResultMatcher:
         joined = waiting.join(arriving, matches, "left")
         return run_batches(joined, self._handle, self._checkpoint, every)
 
-    def _timed(self, stream: DataFrame, time: str, tick_salt: int) -> DataFrame:
+    def _timed(self, stream: DataFrame, time: str) -> DataFrame:
         """The stream with the clock's ticks mixed in, and a watermark on ``created`` as ``time``."""
         ticks = watch_table(self._spark, self._clock, "created timestamp")
         return (
             stream.where(F.col("created").isNotNull())
             .unionByName(
-                ticks.withColumns({"sample_id": F.lit(""), "salt": F.lit(tick_salt)}),
+                ticks.withColumns({"sample_id": F.lit(""), "salt": F.lit(_TICK_SALT)}),
                 allowMissingColumns=True,
             )
             .withColumnRenamed("created", time)
@@ -94,7 +89,7 @@ class ResultMatcher:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The join stores its state as the batch is read, so even a repeated batch is read, once.
-        joined = checkpoint(batch).where(F.col("salt") != _SAMPLE_TICK)
+        joined = checkpoint(batch).where(F.col("salt") != _TICK_SALT)
         if not lacks_batch(self.table, batch_id):
             return
         matched = F.col("item_created").isNotNull()

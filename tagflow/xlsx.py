@@ -5,7 +5,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -23,6 +23,7 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _RELATIONS_CONTENT = "application/vnd.openxmlformats-package.relationships+xml"
+_CELL, _VALUE, _INLINE, _RUN, _TEXT = (f"{{{_MAIN}}}{tag}" for tag in ("c", "v", "is", "r", "t"))
 
 # The ids of the built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {str(number) for number in (*range(14, 23), *range(45, 48))}
@@ -58,17 +59,18 @@ class WorkbookReader:
         row_no = 0
         for row in self._elements(self._sheets[sheet], "row"):
             row_no, column, texts = int(row.get("r", row_no + 1)), 0, {}
-            for cell in row.iterfind(f"{{{_MAIN}}}c"):
-                column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
+            for cell in row.findall(_CELL):
+                letters = cell.get("r", "").rstrip("0123456789")
+                column = _column_number(letters) if letters else column + 1
                 if (text := self._cell_text(cell)) is not None:
                     texts[column] = text
             if texts:
                 yield row_no, [texts.get(index + 1) for index in range(max(texts))]
 
     def _cell_text(self, cell: Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(f"{{{_MAIN}}}v")
+        kind, value = cell.get("t", "n"), cell.findtext(_VALUE)
         if kind == "inlineStr":
-            return "".join(map(_rich_text, cell.iterfind(f"{{{_MAIN}}}is")))
+            return "".join(map(_rich_text, cell.findall(_INLINE)))
         if not value:
             return None
         if kind == "s":
@@ -181,8 +183,8 @@ def _cell_xml(address: str, text: str) -> str:
 
 def _rich_text(item: Element) -> str:
     """The text of a string item, which is either one piece or several formatted runs."""
-    holders = [item, *item.iterfind(f"{{{_MAIN}}}r")]
-    return _unescape("".join(holder.findtext(f"{{{_MAIN}}}t", "") for holder in holders))
+    runs = (run.findtext(_TEXT, "") for run in item.findall(_RUN))
+    return _unescape(item.findtext(_TEXT) or "".join(runs))
 
 
 def _escape(text: str) -> str:
@@ -190,7 +192,7 @@ def _escape(text: str) -> str:
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text)
+    return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
 def _column_letters(number: int) -> str:
@@ -198,9 +200,10 @@ def _column_letters(number: int) -> str:
     return (_column_letters(rest) if rest else "") + chr(ord("A") + letter)
 
 
-def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    number = reduce(lambda total, letter: total * 26 + ord(letter) - ord("A") + 1, letters, 0)
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"{address!r} is no cell address")
+        raise ValueError(f"{letters!r} is no column")
     return number
