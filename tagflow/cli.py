@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +34,7 @@ from tagflow.plans.catalog import all_plans
 from tagflow.session import build_session, materialize
 from tagflow.sinks.csv_files import PREAMBLE
 from tagflow.sinks.named_files import TextFormat
+from tagflow.sources.archive import Prune, Quoting
 from tagflow.sources.database import Database, scan_table, scan_time_windows
 from tagflow.sources.history import DatabaseHistory, History, TableHistory
 from tagflow.sources.tables import read_parquet
@@ -119,7 +121,7 @@ class _Run:
             args.out,
             args.normalized_out,
             prune=args.prune,
-            quoted=args.quoted,
+            quoting=args.quoting,
             single_file=args.single_file,
             report_folder=args.reports,
         )
@@ -280,8 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     tags.add_argument("--tags", metavar="TABLE")
     command.add_argument("--out", required=True)
     command.add_argument("--normalized-out")
-    command.add_argument("--prune", choices=["overlap", "stamp"], default="overlap")
-    command.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
+    command.add_argument("--prune", choices=get_args(Prune), default="overlap")
+    command.add_argument("--quoting", choices=get_args(Quoting), default="none")
     command.add_argument("--single-file", action="store_true", help="write files, not folders")
 
     command = add(_Run.compact, reports)

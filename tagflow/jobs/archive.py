@@ -32,16 +32,16 @@ def filter_and_normalize(
     *,
     prune: archive.Prune = "overlap",
     file_span: timedelta = HOUR,
-    quoted: bool = False,
+    quoting: archive.Quoting = "none",
     single_file: bool = False,
     report_folder: str | None = None,
 ) -> DataFrame:
     """Pick the chosen tags' readings from ``start`` to ``end``, both included, out of an archive.
 
-    Files are chosen by the times in their names (see :func:`~tagflow.sources.archive.file_in_range`)
-    and the others are never opened. The readings go to ``output`` and, scaled to [0, 1] per tag,
+    Files are chosen by the times in their names, as :func:`tagflow.sources.archive.file_in_range`
+    describes, and no other is opened. The readings go to ``output`` and, scaled to [0, 1] per tag,
     to ``normalized_output``; each is a folder of parts unless ``single_file`` is set. Set
-    ``quoted`` for files that this library wrote.
+    ``quoting`` for files that this library wrote.
 
     CSV files whose names tell no time are reported as ``skipped_files``, and unreadable lines as
     ``quarantine``. Returns ``file_name``, ``ts``, ``tag``, ``num_value`` and, if it was asked
@@ -55,7 +55,7 @@ def filter_and_normalize(
 
     # The files are parsed once. Only what the outputs and the quarantine need is kept.
     in_range = archive.prune_files_by_name(files, start, end, prune, file_span)
-    chosen = mark_listed(archive.scan_csv_folder(spark, folder, in_range, quoted), tags)
+    chosen = mark_listed(archive.scan_csv_folder(spark, folder, in_range, quoting), tags)
     broken = F.col("verdict") != archive.OK
     wanted = F.col("listed") & in_time_range(F.col("ts"), start, end, "both")
     parsed = checkpoint(

@@ -17,7 +17,8 @@ from tagflow.operators.numbering import CHUNK_ROWS, nulls_last
 from tagflow.session import checkpoint
 from tagflow.sinks.csv_files import write_chunked_csv
 from tagflow.sinks.named_files import TextFormat
-from tagflow.sinks.tables import SnapshotTable, overwrite_table
+from tagflow.sinks.snapshots import SnapshotTable
+from tagflow.sinks.tables import overwrite_table
 from tagflow.sources.csv_files import Schema, read_chunked_csv
 from tagflow.sources.database import Database, scan_query
 

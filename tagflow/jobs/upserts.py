@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import schemas
-from tagflow.functions.times import DAY, period_no
+from tagflow.functions.times import DAY, TimeLike, as_datetime, period_no, time_literal
 from tagflow.session import work_folder
-from tagflow.sinks.tables import SnapshotTable, overwrite_table, report
+from tagflow.sinks.snapshots import SnapshotTable
+from tagflow.sinks.tables import overwrite_table, report
 
 
 class CurrentHistory(SnapshotTable):
@@ -41,13 +42,22 @@ class CurrentHistory(SnapshotTable):
 
 
 class LatestResults(SnapshotTable):
-    """One laboratory result per sample and parameter. A retest replaces the earlier result."""
+    """One laboratory result per sample and parameter. A retest replaces the earlier result.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.LAB_ITEMS)
+    It is partitioned by the day a result was ``entered``, so a load rewrites only the days that
+    hold a result it retests. Results from before ``first_day``, or without a time, count as
+    entered on the day before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, first_day: TimeLike) -> None:
+        self.entered = F.greatest("created", time_literal(as_datetime(first_day) - DAY))
+        super().__init__(spark, path, schemas.LAB_ITEMS, partition=period_no(self.entered, DAY))
 
     def upsert(self, load: DataFrame, day: int | None = None) -> None:
-        self.merge(load, self._winners, day)
+        def retested(stored: DataFrame) -> DataFrame:
+            return stored.join(load, ["sample_id", "param"], "left_semi")
+
+        self.merge(load, self._winners, day, involving=retested)
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from tagflow.operators.sheets import (
     unpivot_cells,
 )
 from tagflow.session import checkpoint
-from tagflow.sinks.tables import SnapshotTable, overwrite_table, report
-from tagflow.sinks.workbooks import path_part, write_workbooks
+from tagflow.sinks.snapshots import SnapshotTable
+from tagflow.sinks.tables import overwrite_table, report
+from tagflow.sinks.workbooks import write_sheet_workbooks
 from tagflow.sources.workbooks import scan_workbooks
 
 _SKIPPED = "skipped_workbooks"
@@ -39,34 +40,19 @@ def workbook_merge(
 
     ``workbooks`` is one file or a folder. Each sheet becomes ``<workbook>/<sheet>.xlsx``, with a
     header even if no row matches. Sheets without the flag or the key column are reported as
-    ``rejected_sheets`` and damaged files as ``skipped_workbooks``. Returns ``workbook``, ``sheet``,
-    ``file_name`` and the ``row_count`` below the header.
+    ``rejected_sheets`` and damaged files as ``skipped_workbooks``. Returns the manifest of
+    :func:`~tagflow.sinks.workbooks.write_sheet_workbooks`.
     """
     lookup = Lookup.from_sheet(scan_workbooks(spark, lookup_workbook, lookup_sheet).rows, lookup_key)
     merge = SheetMerge(lookup, flag_column, key_column)
     source = scan_workbooks(spark, workbooks)
     report(source.problems, report_folder, _SKIPPED)
-
-    stem = F.regexp_replace("workbook", r"(?i)\.xlsx\z", "")
-    file_name = F.format_string("%s/%s.xlsx", path_part(stem), path_part(F.col("sheet")))
-    sheets = checkpoint(sheet_headers(source.rows))
+    sheets = sheet_headers(source.rows)
     report(sheets.where(~merge.accepted).select(*SHEET, "header"), report_folder, "rejected_sheets")
-    accepted = sheets.where(merge.accepted)
 
-    place = [file_name.alias("workbook"), "sheet"]
-    headers = accepted.select(
-        *place, F.col("header_no").alias("row_no"), merge.merged_header.alias("cells")
-    )
-    pairs = merge.pairs(source.rows).select(
-        *place, "row_no", "lookup_no", F.col("merged_cells").alias("cells")
-    )
-    rows = pairs.unionByName(headers, allowMissingColumns=True)
-    written = write_workbooks(rows, folder, order_by=["row_no", "lookup_no"])
-    return (
-        accepted.withColumn("file_name", file_name)
-        .join(written, "file_name")
-        .select(*SHEET, "file_name", (F.col("row_count") - 1).alias("row_count"))
-    )
+    headers = sheets.where(merge.accepted).select(*SHEET, merge.merged_header.alias("header"))
+    rows = merge.pairs(source.rows).withColumn("cells", F.col("merged_cells"))
+    return write_sheet_workbooks(headers, rows, ["row_no", "lookup_no"], folder)
 
 
 def load_cells(

@@ -40,8 +40,8 @@ def soft_sensor(
     """Learn ``param`` from samples taken before ``train_before``, and predict it for the others.
 
     A result takes part if its sample's tag had a reading at most ``max_age`` old. The model is
-    saved as ``<path>/model`` beside the tags' ``ranges``, and the saved model makes the
-    predictions; ``<path>/errors`` compares its error with that of the training mean. Returns
+    saved as ``model`` under the new folder ``path``, beside the tags' ``ranges``, and the saved
+    model predicts; ``errors`` there compares its error with that of the training mean. Returns
     ``item_id``, ``sample_id``, ``actual`` and ``predicted``, which is null if nothing trains.
     """
     is_training = F.col("ts") < time_literal(train_before)
@@ -57,7 +57,7 @@ def soft_sensor(
     if training_mean is None:
         predictions = unseen.withColumn("predicted", F.lit(None).cast("double"))
     else:
-        _untrained_model().fit(training).write().overwrite().save(f"{path}/model")
+        _untrained_model().fit(training).save(f"{path}/model")
         predictions = PipelineModel.load(f"{path}/model").transform(unseen)
 
     errors = predictions.agg(

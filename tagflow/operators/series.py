@@ -25,6 +25,7 @@ from tagflow.session import checkpoint, shuffle_partitions
 
 MIN_HOT_ROWS = "spark.tagflow.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 4096
+_BUCKETS_PER_PARTITION = 32
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
@@ -190,12 +191,14 @@ class _Cuts:
 def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> _Cuts | None:
     """Cuts that leave no slice much above a quarter of a partition; None if no key needs any."""
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    total, largest = sizes.agg(F.sum("_size"), F.max("_size")).collect()[0]
+    partitions = shuffle_partitions(spark)
+    # Counting by hash bucket bounds every key's size without shuffling a row per key.
+    sizes = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
     if total is None:
         return None
     least = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-    hot_rows = max(total / shuffle_partitions(spark), least)
+    hot_rows = max(total / partitions, least)
     if largest <= hot_rows:
         return None
 

@@ -20,7 +20,7 @@ from tagflow.session import checkpoint, work_folder
 from tagflow.sinks.csv_files import PREAMBLE
 from tagflow.sinks.named_files import TextFormat
 from tagflow.sources.archive import is_csv, parse_lines
-from tagflow.sources.csv_files import number_records, read_csv, read_preamble_csv
+from tagflow.sources.csv_files import has_line_breaks, number_records, read_csv, read_preamble_csv
 from tagflow.sources.history import TableHistory
 from tagflow.sources.tables import read_table, read_tables
 
@@ -50,7 +50,7 @@ def interval_export(spark: SparkSession, data_dir: str) -> DataFrame:
         text_format=TextFormat("cp1252", preamble=PREAMBLE),
         report_folder=work,
     )
-    return read_preamble_csv(spark, f"{work}/files", "cp1252")
+    return _numbered_records(spark, data_dir, f"{work}/files", "cp1252")
 
 
 _CODE_PAGE = bytes(range(128, 256)).decode("cp1252", "ignore")
@@ -72,7 +72,7 @@ def interval_export_gapless(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     on_boundary = F.col("ts") == floor_time(F.col("ts"), TEN_MINUTES)
     counts = (
-        read_preamble_csv(spark, f"{work}/files")
+        _numbered_records(spark, data_dir, f"{work}/files", "utf-8")
         .groupBy("file_name")
         .agg(F.count("*").alias("row_count"), F.count_if(on_boundary).alias("boundary_rows"))
     )
@@ -163,8 +163,9 @@ SELECT {_BACKFILL_FIELDS} FROM ({sql.window_changes("FROM windows")})"""
 def range_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes in every hour of the week that is not logged yet, as numbers."""
     work = work_folder(spark, "range-export")
+    history = listed_history(spark, data_dir)
     windows = history_export.range_export(
-        listed_history(spark, data_dir),
+        history,
         working_log(spark, data_dir, work),
         plant.EXPORT_TYPE,
         plant.WEEK_START,
@@ -172,7 +173,8 @@ def range_export(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/files",
     )
     windows.write.parquet(f"{work}/windows")
-    return read_csv(spark, f"{work}/files", NUMERIC_RECORD)
+    multi_line = has_line_breaks(history.tag_list, "tag")
+    return read_csv(spark, f"{work}/files", NUMERIC_RECORD, multi_line=multi_line)
 
 
 RANGE_EXPORT_SQL = f"""
@@ -221,7 +223,7 @@ def export_then_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/filtered",
         f"{work}/normalized",
         prune="stamp",
-        quoted=True,
+        quoting="multi-line" if has_line_breaks(history.tag_list, "tag") else "single-line",
     ).drop("file_name")
 
 
@@ -329,3 +331,8 @@ FROM (SELECT tag, ts, EXISTS (FROM recorded r WHERE r.tag = l.tag AND r.ts = l.t
                      AND r.num_value IS NOT DISTINCT FROM l.num_value) AS agrees
       FROM ({sql.VALID_LINES}) l)
 GROUP BY tag"""
+
+
+def _numbered_records(spark: SparkSession, data_dir: str, folder: str, encoding: str) -> DataFrame:
+    multi_line = has_line_breaks(read_table(spark, data_dir, "tag_dictionary"), "formula")
+    return read_preamble_csv(spark, folder, encoding, multi_line=multi_line)

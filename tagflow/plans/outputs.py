@@ -7,16 +7,16 @@ from tagflow import schemas
 from tagflow.jobs.history_export import NUMERIC_RECORD, RAW_RECORD
 from tagflow.operators.filters import filter_finite, filter_tags
 from tagflow.operators.numbering import HISTORY_ORDER
-from tagflow.operators.sheets import SHEET
+from tagflow.operators.sheets import SHEET, data_rows, sheet_headers
 from tagflow.operators.windows import assign_windows, pending_windows
 from tagflow.plans import plant, sql
 from tagflow.plans.exports import working_log
 from tagflow.plans.work_units import DUE_HOURS
 from tagflow.session import checkpoint, work_folder
-from tagflow.sinks import csv_files, tables, workbooks
+from tagflow.sinks import csv_files, tables
+from tagflow.sinks.workbooks import write_sheet_workbooks
 from tagflow.sources.csv_files import read_chunked_csv, read_csv, read_preamble_csv
 from tagflow.sources.tables import read_table, read_tables
-from tagflow.sources.workbooks import scan_workbooks
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,19 +90,13 @@ WRITE_CHUNKED_CSV_SQL = sql.chunks(
 
 
 def write_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of sheet rows as ``.xlsx`` files again, with the filled cells found in them."""
-    folder = work_folder(spark, "workbooks")
-    workbooks.write_workbooks(read_table(spark, data_dir, "sheet_rows"), folder)
-    cells = F.posexplode("cells").alias("col_index", "cell_text")
-    rows = scan_workbooks(spark, folder).rows
-    return rows.select(*SHEET, "row_no", cells).where(F.col("cell_text").isNotNull())
-
-
-WRITE_WORKBOOKS_SQL = """
-SELECT * FROM (SELECT workbook, sheet, row_no,
-                      CAST(generate_subscripts(cells, 1) - 1 AS INT) AS col_index,
-                      unnest(cells) AS cell_text FROM sheet_rows)
-WHERE cell_text IS NOT NULL"""
+    """Every sheet as a workbook of its own, with the number of rows written for it."""
+    rows, folder = read_table(spark, data_dir, "sheet_rows"), work_folder(spark, "workbooks")
+    manifest = write_sheet_workbooks(sheet_headers(rows), data_rows(rows), ["row_no"], folder)
+    return manifest.groupBy(*SHEET).agg(F.sum("row_count").alias("row_count"))
+
+
+WRITE_WORKBOOKS_SQL = f"SELECT workbook, sheet, rows_in AS row_count FROM ({sql.SHEET_HEADERS})"
 
 
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ An ``order_by`` of None saves a sort where the rows come in the order of files a
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +17,16 @@ from tagflow.functions.times import SQL_TIME_FORMATS
 from tagflow.operators.numbering import CHUNK_ROWS, Order, chunk_rows
 from tagflow.operators.windows import WindowGrid
 from tagflow.sinks.named_files import TextFormat, write_named_files
+from tagflow.sinks.tables import save_replacing
 from tagflow.storage import Folder
 
 # The lines that open every numbered file, as the importing system expects them.
 PREAMBLE = ("[Data]", "Tagname,TimeStamp,Value")
 
-SUPERSEDED_FOLDER = "_superseded"
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` by a folder of CSV parts, each of which starts with a header."""
-    rows.write.mode("overwrite").csv(
-        path,
+    writer = rows.write.format("csv").options(
         header=True,
         escape='"',
         emptyValue="",
@@ -37,6 +34,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreTrailingWhiteSpace=False,
         timestampFormat=SQL_TIME_FORMATS["microsecond"],
     )
+    save_replacing(rows.sparkSession, writer, path)
 
 
 def write_single_csv(
@@ -150,10 +148,8 @@ def write_chunked_csv(
     )
 
     location, last_chunk = Folder.at(rows.sparkSession, folder), manifest.count()
-    kept_in = f"{SUPERSEDED_FOLDER}/{uuid4().hex[:12]}"
-    for file in location.file_names():
-        if (file_names.chunk_number(file, prefix) or 0) > last_chunk:
-            location.move(file, location, f"{kept_in}/{file}")
+    numbers = {file: file_names.chunk_number(file, prefix) for file in location.file_names()}
+    location.set_aside(file for file, number in numbers.items() if number and number > last_chunk)
 
     if summaries:
         manifest = manifest.join(chunks.groupBy("_chunk_no").agg(*summaries), "_chunk_no", "left")

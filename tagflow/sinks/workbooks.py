@@ -1,8 +1,7 @@
-"""``.xlsx`` workbooks, written on the executors."""
+"""``.xlsx`` workbooks, written on the executors. A file appears only when it is complete."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,40 +10,82 @@ from pyspark.sql import functions as F
 
 from tagflow import xlsx
 from tagflow.batches import consecutive_groups
-from tagflow.operators.numbering import Order
+from tagflow.functions.numbers import floor_div
+from tagflow.operators.series import Series, sum_before
+from tagflow.operators.sheets import SHEET
 from tagflow.session import checkpoint
 from tagflow.storage import Folder
 
 # Characters that would change the meaning of a path, and what stands for them in a name.
-_PATH_ESCAPES = {"%": "%25", "/": "%2F", "\\": "%5C"}
+_PATH_ESCAPES = {"%": "%25", "/": "%2F", "[": "%5B", "\\": "%5C"}
 
 
-def path_part(name: Column) -> Column:
-    """A name from the data made safe as one file or folder name. Different names stay different."""
-    for character, escape in _PATH_ESCAPES.items():
-        name = F.replace(name, F.lit(character), F.lit(escape))
-    return F.regexp_replace(name, r"\A\.", "%2E")
-
-
-def write_workbooks(rows: DataFrame, folder: str, order_by: Order | None = None) -> DataFrame:
-    """Write rows of ``workbook``, ``sheet`` and ``cells``; the first is a path inside ``folder``.
+def write_workbooks(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows of ``workbook``, ``sheet``, ``row_no`` and ``cells``, streaming each file.
 
-    With ``order_by`` a sheet's rows follow each other from row 1. Without it each goes to its
-    ``row_no``. Rows are streamed into the file, which appears only when it is complete. Returns
-    a manifest of ``file_name`` and ``row_count``, the rows of all sheets with their headers.
+    ``workbook`` is a path inside ``folder``. Returns a manifest of ``file_name`` and
+    ``row_count``, the rows of all of a file's sheets.
     """
     spark = rows.sparkSession
     target = Folder.at(spark, folder)
     ordered = (
-        rows.repartition(spark.sparkContext.defaultParallelism, "workbook")
-        .sortWithinPartitions("workbook", "sheet", *(order_by or ["row_no"]))
-        .select("workbook", "sheet", "cells", *([] if order_by else ["row_no"]))
+        rows.select(*SHEET, "row_no", "cells")
+        .repartition(spark.sparkContext.defaultParallelism, "workbook")
+        .sortWithinPartitions(*SHEET, "row_no")
     )
     with target.staging() as staging:
         write = partial(_write_partition, staging=staging, target=target)
         return checkpoint(ordered.mapInArrow(write, "file_name string, row_count bigint"))
 
 
+def write_sheet_workbooks(
+    headers: DataFrame,
+    rows: DataFrame,
+    order_by: Sequence[str],
+    folder: str,
+    rows_per_workbook: int = xlsx.MAX_ROWS - 1,
+) -> DataFrame:
+    """Write each sheet to ``<workbook>/<sheet>.xlsx``: its ``header``, then its rows' ``cells``.
+
+    ``order_by`` must tell a sheet's rows apart. A sheet without rows gets just its header, and one
+    with more than the format holds goes on in ``<sheet> [2].xlsx`` and so forth. Returns one row
+    per file: ``workbook``, ``sheet``, ``file_name``, the ``row_count`` below its header, and the
+    sheet's ``rows_before`` it.
+    """
+    place = F.col("place")
+    placed = checkpoint(
+        Series.of(rows, SHEET, order_by, cells=F.first("cells"))
+        .scan(place=sum_before(F.lit(1)))
+        .rows.select(
+            *SHEET,
+            floor_div(place, rows_per_workbook).alias("part"),
+            (F.pmod(place, F.lit(rows_per_workbook)) + 2).alias("row_no"),
+            "cells",
+        )
+    )
+    parts = placed.where(F.col("row_no") == 2).select(*SHEET, "part")
+    files = checkpoint(headers.join(parts, SHEET, "left").fillna(0, "part"))
+
+    part, stem = F.col("part"), F.regexp_replace("workbook", r"(?i)\.xlsx\z", "")
+    suffix = F.when(part > 0, F.format_string(" [%d]", part + 1)).otherwise("")
+    name = F.concat(_safe(stem), F.lit("/"), _safe(F.col("sheet")), suffix, F.lit(".xlsx"))
+    tops = files.select(*SHEET, "part", F.lit(1).alias("row_no"), F.col("header").alias("cells"))
+    written = write_workbooks(placed.unionByName(tops).withColumn("workbook", name), folder)
+    return files.join(written, name == F.col("file_name")).select(
+        *SHEET,
+        "file_name",
+        (F.col("row_count") - 1).alias("row_count"),
+        (part * rows_per_workbook).alias("rows_before"),
+    )
+
+
+def _safe(name: Column) -> Column:
+    """A name from the data as one file or folder name. Different names stay different."""
+    for character, escape in _PATH_ESCAPES.items():
+        name = F.replace(name, F.lit(character), F.lit(escape))
+    return F.regexp_replace(name, r"\A\.", "%2E")
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch], staging: Folder, target: Folder
 ) -> Iterator[pa.RecordBatch]:
@@ -58,9 +99,5 @@ def _write_partition(
 
 
 def _sheet_rows(batches: Iterator[pa.RecordBatch]) -> xlsx.Rows:
-    consecutive = count(1)
     for batch in batches:
-        placed = "row_no" in batch.schema.names
-        numbers = batch["row_no"].to_pylist() if placed else consecutive
-        for cells, row_no in zip(batch["cells"].to_pylist(), numbers, strict=False):
-            yield row_no, cells
+        yield from zip(batch["row_no"].to_pylist(), batch["cells"].to_pylist(), strict=True)

@@ -2,12 +2,13 @@
 
 Older exports quote nothing, so a comma in a value or a tag breaks its line. Such files are read
 as text and split here, which keeps every broken line for the quarantine and lets Spark divide a
-large file among tasks. The files that this library writes are quoted and are read as CSV.
+large file among tasks. The files that this library writes are quoted: read them with the quoting
+``single-line``, or ``multi-line`` if a field may hold a line break, which takes a task per file.
 """
 
 import re
 from datetime import timedelta
-from typing import Literal
+from typing import Literal, get_args
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tagflow.sources.csv_files import csv_reader
 from tagflow.storage import Folder
 
 Prune = Literal["overlap", "stamp"]
+Quoting = Literal["none", "single-line", "multi-line"]
 
 OK = "ok"
 _CSV_FILES = "*.csv"
@@ -38,7 +40,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_csv_folder(
-    spark: SparkSession, folder: str, only: DataFrame | None = None, quoted: bool = False
+    spark: SparkSession, folder: str, only: DataFrame | None = None, quoting: Quoting = "none"
 ) -> DataFrame:
     """The lines of the folder's CSV files, parsed as by :func:`parse_lines`.
 
@@ -48,8 +50,10 @@ def scan_csv_folder(
     if only is not None:
         names = sorted({name for (name,) in only.select("file_name").collect()})
         paths = [folder + "/" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in names]
-    if quoted:
-        return _scan_quoted(spark, paths)
+    if quoting not in get_args(Quoting):
+        raise ValueError(f"quoting must be one of {get_args(Quoting)}, not {quoting!r}")
+    if quoting != "none":
+        return _scan_quoted(spark, paths, multi_line=quoting == "multi-line")
     text = spark.read.schema("value string").text(paths, lineSep="\n", pathGlobFilter=_CSV_FILES)
     return parse_lines(_as_lines(text))
 
@@ -122,8 +126,9 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(scanned_file_name().alias("file_name"), without_return.alias("line_text"))
 
 
-def _scan_quoted(spark: SparkSession, paths: list[str]) -> DataFrame:
-    records = csv_reader(spark, "time string, value string, tag string, malformed string").csv(
+def _scan_quoted(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
+    schema = "time string, value string, tag string, malformed string"
+    records = csv_reader(spark, schema, line_sep=None, multi_line=multi_line).csv(
         paths, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed", pathGlobFilter=_CSV_FILES
     )
     fields = F.array(*(F.coalesce(name, F.lit("")) for name in ("time", "value", "tag")))

@@ -1,7 +1,8 @@
 """Readers for the quoted CSV files that the sinks write. Each adds the ``file_name`` of a row.
 
-A quoted field may hold line breaks, so Spark reads each of these files in one piece, and reading
-is as parallel as there are files. Empty text reads back as null.
+A quoted field may hold line breaks, and Spark must then read each file in one piece. Where the
+data has none, pass ``multi_line=False`` and large files are divided among tasks. Empty text reads
+back as null.
 """
 
 import codecs
@@ -24,10 +25,20 @@ from tagflow.storage import Folder
 Schema = StructType | str
 
 
-def csv_reader(spark: SparkSession, schema: Schema, line_sep: str = "\n") -> DataFrameReader:
-    """A reader for RFC 4180 files that fails on a record which does not fit the schema."""
-    options = {"multiLine": True, "escape": '"', "lineSep": line_sep, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options)
+def has_line_breaks(rows: DataFrame, text: str) -> bool:
+    """Whether files that hold this column's values need ``multi_line``."""
+    return not rows.where(column(text).rlike("[\r\n]")).isEmpty()
+
+
+def csv_reader(
+    spark: SparkSession, schema: Schema, line_sep: str | None = "\n", multi_line: bool = True
+) -> DataFrameReader:
+    """A reader for RFC 4180 files that fails on a record which does not fit the schema.
+
+    Without a ``line_sep`` it is detected, but line breaks inside fields may then be altered.
+    """
+    reader = spark.read.schema(schema).options(multiLine=multi_line, escape='"', mode="FAILFAST")
+    return reader if line_sep is None else reader.option("lineSep", line_sep)
 
 
 def read_csv(
@@ -36,18 +47,23 @@ def read_csv(
     schema: Schema,
     header: bool = False,
     line_sep: str = "\n",
+    multi_line: bool = True,
 ) -> DataFrame:
     """The records of a file, of a list of files or of all files in a folder."""
-    records = csv_reader(spark, schema, line_sep).csv(path, header=header)
+    records = csv_reader(spark, schema, line_sep, multi_line).csv(path, header=header)
     return records.select(scanned_file_name().alias("file_name"), "*")
 
 
 def read_preamble_csv(
-    spark: SparkSession, folder: str, encoding: str = "utf-8", line_sep: str = "\n"
+    spark: SparkSession,
+    folder: str,
+    encoding: str = "utf-8",
+    line_sep: str = "\n",
+    multi_line: bool = True,
 ) -> DataFrame:
     """The ``long_name``, ``ts`` and ``num_value`` in numbered files, without their preambles."""
     is_utf8 = codecs.lookup(encoding).name == "utf-8"
-    fields = csv_reader(spark, "name string, time string, value string", line_sep).csv(
+    fields = csv_reader(spark, "name string, time string, value string", line_sep, multi_line).csv(
         folder, mode="PERMISSIVE", encoding="UTF-8" if is_utf8 else "ISO-8859-1"
     )
     name = F.col("name") if is_utf8 else decode_code_page(F.col("name"), encoding)

@@ -7,7 +7,7 @@ names and workbooks are binary, so those sinks open files through Arrow's file s
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 # URI schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -37,6 +39,10 @@ class Folder:
             return cls(LocalFileSystem(), uri.getPath())
         return cls(*FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"))
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.filesystem, self._inside(name))
 
@@ -75,6 +81,12 @@ class Folder:
             self.filesystem.create_dir(posixpath.dirname(destination))
         self.filesystem.move(self._inside(name), destination)
 
+    def set_aside(self, names: Iterable[str]) -> None:
+        """Move outdated files under ``_superseded``, which readers skip and the owner clears."""
+        kept_in = f"{SUPERSEDED}/{uuid4().hex[:12]}"
+        for name in names:
+            self.move(name, self, f"{kept_in}/{name}")
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden subfolder for unfinished files, removed again on the way out."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagflow.sinks.tables import SnapshotTable
+from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.sources import archive
 from tagflow.streaming.runner import lacks_batch, run_batches
 
@@ -27,10 +27,10 @@ class _ArchiveWatcher(ABC):
         )
 
     def run(
-        self, folder: str, every: timedelta | None = None, quoted: bool = False
+        self, folder: str, every: timedelta | None = None, quoting: archive.Quoting = "none"
     ) -> StreamingQuery:
         def handle(files: DataFrame, batch_id: int) -> None:
-            lines = archive.scan_csv_folder(self._spark, folder, files, quoted)
+            lines = archive.scan_csv_folder(self._spark, folder, files, quoting)
             if lacks_batch(self.quarantine, batch_id):
                 self.quarantine.append(archive.invalid_lines(lines), batch_id)
             if lacks_batch(self.table, batch_id):

@@ -32,7 +32,7 @@ from tagflow.operators.series import Series, max_before
 from tagflow.operators.spans import merge_spans, reporting_spans
 from tagflow.session import checkpoint
 from tagflow.sinks.named_files import write_named_files
-from tagflow.sinks.tables import SnapshotTable
+from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.sources.archive import list_csv_files
 from tagflow.streaming.runner import lacks_batch, run_batches
 
@@ -242,7 +242,7 @@ class TagSessions:
             spans,
             lambda rows: merge_spans(rows, ["tag"], self._gap),
             batch_id,
-            involving=recent & within_reach,
+            involving=lambda stored: stored.where(recent & within_reach),
         )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.functions.times import DAY, TimeLike, time_literal
 from tagflow.session import checkpoint
-from tagflow.sinks.tables import SnapshotTable
+from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.storage import Folder
 from tagflow.streaming.runner import lacks_batch, run_batches, watch_table
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.session import configure
-from tagflow.sinks.tables import SnapshotTable
+from tagflow.sinks.snapshots import SnapshotTable
 
 
 def watch_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

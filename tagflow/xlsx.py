@@ -121,7 +121,9 @@ def write_workbook(file: BinaryIO, sheets: Iterable[tuple[str, Rows]]) -> int:
             names[number] = name
             with archive.open(f"xl/worksheets/sheet{number}.xml", "w") as part:
                 part.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-                for row_no, cells in rows:
+                for index, (row_no, cells) in enumerate(rows):
+                    if index == MAX_ROWS:
+                        raise ValueError(f"A sheet holds at most {MAX_ROWS} rows")
                     part.write(_row_xml(row_no, cells).encode())
                     row_count += 1
                 part.write(b"</sheetData></worksheet>")
@@ -164,8 +166,8 @@ def _index_parts(names: dict[int, str]) -> dict[str, str]:
 
 
 def _row_xml(row_no: int, cells: Cells) -> str:
-    if row_no > MAX_ROWS or len(cells) > MAX_COLUMNS:
-        raise ValueError(f"A sheet holds at most {MAX_ROWS} rows and {MAX_COLUMNS} columns")
+    if len(cells) > MAX_COLUMNS:
+        raise ValueError(f"A sheet holds at most {MAX_COLUMNS} columns")
     filled = (
         _cell_xml(f"{_column_letters(column)}{row_no}", text)
         for column, text in enumerate(cells, start=1)

@@ -90,7 +90,7 @@ def test_a_range_without_files_gives_just_a_header(spark, folder, tmp_path):
 def test_quoted_files_keep_commas_and_line_breaks_and_still_quarantine(spark, tmp_path):
     lines = ['2024-01-01 00:00:00,"1,5","two\nlines, ""x"""', *BROKEN]
     (tmp_path / "quoted.csv").write_text("\n".join(lines) + "\n")
-    parsed = archive.scan_csv_folder(spark, str(tmp_path), quoted=True)
+    parsed = archive.scan_csv_folder(spark, str(tmp_path), quoting="multi-line")
     assert_rows(archive.valid_lines(parsed), [("quoted.csv", at(0), "1,5", None, 'two\nlines, "x"')])
     assert_rows(archive.invalid_lines(parsed).select("bad_line", "verdict"), BROKEN.items())
 

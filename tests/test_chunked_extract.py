@@ -12,7 +12,7 @@ from tagflow.jobs.chunked_extract import (
     incremental_extract,
     reload_chunks,
 )
-from tagflow.sinks.tables import SnapshotTable
+from tagflow.sinks.snapshots import SnapshotTable
 from tests.helpers import assert_rows, at, contents, memory_database, table, versions
 
 RUN_DATE = date(2024, 6, 9)

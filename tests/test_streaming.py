@@ -9,7 +9,7 @@ import pytest
 
 from tagflow import schemas
 from tagflow.functions.times import HOUR
-from tagflow.sinks.tables import SnapshotTable
+from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.streaming.history import ChangesOnly, HistoryExport, LatestValues, TagSessions, WindowStats
 from tagflow.streaming.lab import ResultMatcher
 from tagflow.streaming.runner import lacks_batch, watch_table

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tagflow import schemas
 from tagflow.jobs.tables import refresh_staging_table, write_sorted_history
 from tagflow.jobs.upserts import CurrentHistory, LatestResults, daily_loads, keyed_results, merge_loads
-from tagflow.sinks.tables import SnapshotTable
+from tagflow.sinks.csv_files import write_csv
+from tagflow.sinks.snapshots import SnapshotTable
+from tagflow.sinks.tables import overwrite_table
 from tests.helpers import assert_rows, at, rows_of, settings, table
 
 DAY = 1440
@@ -86,12 +88,28 @@ def test_a_retest_wins_even_without_a_value(spark, tmp_path):
         (4, "S", None, "Ash", 4.0, "%", None),
         (5, None, at(0), "ash", 5.0, "%", None),
     ]
-    latest = LatestResults(spark, f"{tmp_path}/table")
+    latest = LatestResults(spark, f"{tmp_path}/table", first_day=at(0))
     latest.upsert(keyed_results(table(spark, schemas.LAB_ITEMS, items), str(tmp_path)))
     assert_rows(latest.read(), [items[1], items[3]])
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [items[4]])
 
 
+def test_replacing_a_table_deletes_nothing_and_survives_a_failure(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not Spark's")
+    path = f"{tmp_path}/t"
+    numbers = overwrite_table(spark.range(2).withColumn("part", F.col("id")), path, ["part"])
+    numbers = overwrite_table(numbers.withColumn("part", F.col("id") + 1), path, ["part"])
+    failing = numbers.withColumn("id", F.raise_error(F.lit("made-up failure")).cast("long"))
+    with pytest.raises(Exception, match="made-up failure"):
+        overwrite_table(failing, path, ["part"])
+    assert_rows(spark.read.parquet(path), [(0, 1), (1, 2)])
+    assert len(list(tmp_path.glob("t/_superseded/*/part=*/*.parquet"))) == 2
+
+    write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_a_day_without_rows_leaves_the_staging_table_empty(spark, tmp_path):
     history, tags = table(spark, schemas.TAG_HISTORY, HISTORY), table(spark, "tag string", [("a",)])
     assert refresh_staging_table(history, tags, at(0), at(DAY), f"{tmp_path}/t").count() == 2

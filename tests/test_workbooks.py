@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tagflow import schemas, xlsx
 from tagflow.jobs import workbooks as jobs
 from tagflow.operators.sheets import Lookup, SheetMerge
+from tagflow.sinks.workbooks import write_sheet_workbooks
 from tagflow.sources.workbooks import MISSING_SHEET, scan_workbooks
 from tests.helpers import AWKWARD_TEXTS, assert_rows, rows_of, table
 
@@ -64,7 +65,18 @@ def test_any_cells_survive_a_workbook(cells):
 
 def test_rows_beyond_the_format_are_refused_and_not_dropped():
     with pytest.raises(ValueError, match="at most"):
-        xlsx.write_workbook(io.BytesIO(), [("s", [(xlsx.MAX_ROWS + 1, ["x"])])])
+        xlsx.write_workbook(io.BytesIO(), [("s", enumerate([[]] * (xlsx.MAX_ROWS + 1), 1))])
+
+
+@pytest.mark.usefixtures("slice_small_keys")
+def test_a_sheet_that_is_too_long_goes_on_in_further_workbooks(spark, tmp_path):
+    headers = table(spark, "workbook string, sheet string, header array<string>", [("w", "s", ["n"])])
+    rows = table(spark, schemas.SHEET_ROWS, [("w", "s", n, [str(n)]) for n in range(25)])
+    manifest = write_sheet_workbooks(headers, rows, ["row_no"], str(tmp_path), rows_per_workbook=10)
+    files = [("w/s.xlsx", 10, 0), ("w/s [2].xlsx", 10, 10), ("w/s [3].xlsx", 5, 20)]
+    assert_rows(manifest.drop("workbook", "sheet"), files)
+    for name, count, before in files:
+        assert load(tmp_path / name) == {"s": [["n"], *([str(before + n)] for n in range(count))]}
 
 
 def test_shared_text_formulas_and_dates_are_read(spark, tmp_path):
