@@ -52,7 +52,9 @@ def pair_correlations(
     return (
         series.join(dealt, "tag")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .withColumns(
+            {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+        )
         .repartition(shuffle_partitions(readings.sparkSession), *tile)
         .groupBy(*tile)
         .applyInPandas(
@@ -76,7 +78,9 @@ def _correlate_tile(tags: pd.DataFrame, min_hours: int) -> Iterator[tuple]:
         partners, common = partners[enough], common[enough]
         own, theirs = (_unit_length(side, common) for side in (values[row], values[partners]))
         correlations = np.clip((own * theirs).sum(axis=1), -1, 1)
-        for name, count, correlation in zip(names[partners], common.sum(axis=1), correlations, strict=True):
+        for name, count, correlation in zip(
+            names[partners], common.sum(axis=1), correlations, strict=True
+        ):
             yield tag.plant_unit, tag.tag, name, count, correlation
 
 

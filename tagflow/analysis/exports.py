@@ -42,7 +42,9 @@ def log_file_audit(log: DataFrame, export_type: str, lines: DataFrame) -> DataFr
     )
     matched = files.join(windows.withColumn("file_name", F.explode(names)), "file_name", "left")
     finding = (
-        F.when(F.col("file_name").isNull(), "no_file").when(start.isNull(), "not_logged").otherwise("ok")
+        F.when(F.col("file_name").isNull(), "no_file")
+        .when(start.isNull(), "not_logged")
+        .otherwise("ok")
     )
     return matched.join(windows, ["start_time", "end_time"], "full").select(
         finding.alias("finding"), "start_time", "end_time", "file_name", "line_count"
@@ -54,7 +56,9 @@ def file_catalog(lines: DataFrame, file_names: DataFrame) -> DataFrame:
 
     Names drop fractions of a second, so a line counts as outside from one second after the end.
     """
-    named = file_names.distinct().select("file_name", F.inline(F.array(file_window(F.col("file_name")))))
+    named = file_names.distinct().select(
+        "file_name", F.inline(F.array(file_window(F.col("file_name"))))
+    )
     start, end = F.col("window_start"), F.col("window_end")
     time = F.when(F.col("verdict") == OK, F.col("ts"))
     outside = (time < start) | (seconds_between(end, time) >= 1)

@@ -24,7 +24,9 @@ def integrity_findings(
     """The ``rule_name`` and ``record_id`` of rows that the extracts would drop or misplace."""
     known = F.lit(True).alias("known")
     unknown = F.col("known").isNull()
-    owners = broadcast_if_small(requests.select("request_id", F.col("department").alias("owner"), known))
+    owners = broadcast_if_small(
+        requests.select("request_id", F.col("department").alias("owner"), known)
+    )
     taken = broadcast_if_small(samples.select("sample_id", F.col("created").alias("taken"), known))
 
     sample_rule = F.when(unknown, "sample_without_request").when(
@@ -110,7 +112,9 @@ def process_context(samples: DataFrame, readings: DataFrame, span: timedelta = H
     That is the latest reading, however old, and the count and mean of those in the ``span`` before.
     """
     moments = sampling_moments(samples)
-    context = latest_reading(moments, readings).join(trailing_mean(moments, readings, span), ["tag", "ts"])
+    context = latest_reading(moments, readings).join(
+        trailing_mean(moments, readings, span), ["tag", "ts"]
+    )
     return moments.join(broadcast_if_small(context), ["tag", "ts"], "left").select(
         "sample_id",
         "reading_ts",

@@ -32,7 +32,9 @@ def window_rollups(
     level = (
         filter_finite(readings)
         .select("tag", "ts", F.lit(1), value, value, value, reading, reading)
-        .toDF("tag", "window_start", "row_count", "min_value", "max_value", "total", "first", "last")
+        .toDF(
+            "tag", "window_start", "row_count", "min_value", "max_value", "total", "first", "last"
+        )
     )
     levels = []
     for length in lengths:
@@ -183,7 +185,7 @@ def balanced_windows(
     """
     times = filter_time(rows, start, end).select(F.unix_micros("ts").alias("micros"))
     shares = [number / count for number in range(1, count)]
-    cuts = [int(cut) for cut in times.approxQuantile("micros", shares, rank_error)] if shares else []
+    cuts = list(map(int, times.approxQuantile("micros", shares, rank_error))) if shares else []
     cuts = cuts or [to_micros(start)] * len(shares)
     bounds = F.lit([to_micros(start), *cuts, to_micros(end)])
 

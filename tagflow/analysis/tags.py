@@ -11,7 +11,7 @@ from tagflow.session import checkpoint
 
 
 def value_audit(history: DataFrame) -> DataFrame:
-    """Per tag, how many raw values survive the cast to numbers, and the commonest text that is lost."""
+    """Per tag, how many raw values survive the cast to numbers, and the commonest lost text."""
     raw, number, text, rows = (F.col(name) for name in ("raw_value", "number", "text", "rows"))
     # All of a tag's numbers share one group, so only distinct texts are shuffled.
     kinds = (
@@ -79,7 +79,9 @@ def dictionary_audit(dictionary: DataFrame, readings: DataFrame) -> DataFrame:
     described = (
         entries.join(broadcast_if_small(shared), "long_name", "left")
         .groupBy("tag")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.max("shared").alias("shared"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()), F.max("shared").alias("shared")
+        )
     )
     recorded = readings.groupBy("tag").agg(F.count("*").alias("readings"))
     return recorded.join(described, "tag", "full").select(
@@ -99,7 +101,8 @@ def unmatched_types(rows: DataFrame, merge: SheetMerge) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_distinct(*SHEET).alias("sheet_count"))
         .join(keys, "block_type", "left_anti")
     )
-    return _with_lookalike(unmatched, "block_type", keys).withColumnRenamed("lookalike", "likely_type")
+    suggested = _with_lookalike(unmatched, "block_type", keys)
+    return suggested.withColumnRenamed("lookalike", "likely_type")
 
 
 def plant_units(dictionary: DataFrame) -> DataFrame:
@@ -110,5 +113,7 @@ def plant_units(dictionary: DataFrame) -> DataFrame:
 
 def _with_lookalike(rows: DataFrame, name: str, known: DataFrame) -> DataFrame:
     """Add the least known name that differs from the row's at most in outer spaces and case."""
-    spellings = known.groupBy(loose_key(F.col(name)).alias("loose")).agg(F.min(name).alias("lookalike"))
+    spellings = known.groupBy(loose_key(F.col(name)).alias("loose")).agg(
+        F.min(name).alias("lookalike")
+    )
     return rows.join(spellings, loose_key(F.col(name)) == F.col("loose"), "left").drop("loose")

@@ -228,7 +228,9 @@ def _minutes(text: str) -> timedelta:
 def _parser() -> argparse.ArgumentParser:
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--jdbc-url")
-    database.add_argument("--user", help=f"its password is asked for, or read from {PASSWORD_VARIABLE}")
+    database.add_argument(
+        "--user", help=f"its password is asked for, or read from {PASSWORD_VARIABLE}"
+    )
     database.add_argument("--session-statement", help="SQL to run on each connection first")
     database.add_argument("--connections", type=int, default=8, help="most connections at a time")
 
@@ -254,7 +256,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tagflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(job: Callable[[_Run], DataFrame], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        job: Callable[[_Run], DataFrame], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         added = commands.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)
         added.add_argument("--show", type=int, default=20, help="rows of the result to print")

@@ -32,7 +32,9 @@ def write_sorted_history(history: DataFrame, path: str) -> DataFrame:
 
     Each file holds one stretch of that order, so a reader of a few tags skips most files.
     """
-    return overwrite_table(number_rows(history, HISTORY_ORDER).select("row_no", *history.columns), path)
+    return overwrite_table(
+        number_rows(history, HISTORY_ORDER).select("row_no", *history.columns), path
+    )
 
 
 def write_unified_series(

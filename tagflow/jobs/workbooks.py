@@ -43,7 +43,9 @@ def workbook_merge(
     ``rejected_sheets`` and damaged files as ``skipped_workbooks``. Returns the manifest of
     :func:`~tagflow.sinks.workbooks.write_sheet_workbooks`.
     """
-    lookup = Lookup.from_sheet(scan_workbooks(spark, lookup_workbook, lookup_sheet).rows, lookup_key)
+    lookup = Lookup.from_sheet(
+        scan_workbooks(spark, lookup_workbook, lookup_sheet).rows, lookup_key
+    )
     merge = SheetMerge(lookup, flag_column, key_column)
     source = scan_workbooks(spark, workbooks)
     report(source.problems, report_folder, _SKIPPED)

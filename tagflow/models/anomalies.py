@@ -84,7 +84,10 @@ def _hourly_levels(
     bounded = F.greatest(F.lit(-_GREATEST_LEVEL), F.least("level", F.lit(_GREATEST_LEVEL)))
     mean = F.avg(F.when(in_training, bounded)).over(whole_tag)
     return scaled.select(
-        "tag", "hour_start", (F.col("level") - mean).alias("level"), (bounded - mean).alias("bounded")
+        "tag",
+        "hour_start",
+        (F.col("level") - mean).alias("level"),
+        (bounded - mean).alias("bounded"),
     ).join(units, "tag")
 
 

@@ -25,7 +25,7 @@ _HITS = "seeker string, neighbor_tag string, cell int, distance double"
 
 
 def nearest_profiles(profiles: DataFrame, count: int = 5, recall: float = 0.97) -> DataFrame:
-    """Up to ``count`` rows per ``tag``: ``neighbor_no``, ``neighbor_tag`` and the true ``distance``.
+    """Up to ``count`` rows per ``tag``: ``neighbor_no``, ``neighbor_tag`` and their ``distance``.
 
     About the share ``recall`` of the neighbours are among the truly nearest.
     """
@@ -58,7 +58,9 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, recall: float = 0.97)
     return (
         profiles.join(broadcast_if_small(found), "profile")
         .select("tag", F.posexplode(others).alias("index", "hit"))
-        .select("tag", (F.col("index") + 1).alias("neighbor_no"), "hit.neighbor_tag", "hit.distance")
+        .select(
+            "tag", (F.col("index") + 1).alias("neighbor_no"), "hit.neighbor_tag", "hit.distance"
+        )
     )
 
 
@@ -82,12 +84,15 @@ def _probes_needed(
 def _search_cells(probing: DataFrame, filed: DataFrame, wanted: int) -> DataFrame:
     """The closest candidates per seeker and cell. A crowded cell is searched block by block."""
     # At most _MOST_CELLS rows.
-    sizes = F.broadcast(filed.groupBy("cell").agg(ceil_div(F.count("*"), _BLOCK_ROWS).alias("blocks")))
+    sizes = F.broadcast(
+        filed.groupBy("cell").agg(ceil_div(F.count("*"), _BLOCK_ROWS).alias("blocks"))
+    )
     tasks = shuffle_partitions(filed.sparkSession)
 
     def by_block(rows: DataFrame, block: Column):
         blocks = rows.join(sizes, "cell").select("tag", "profile", "cell", block.alias("block"))
-        return blocks.toDF(*blocks.columns).repartition(tasks, "cell", "block").groupBy("cell", "block")
+        spread = blocks.toDF(*blocks.columns).repartition(tasks, "cell", "block")
+        return spread.groupBy("cell", "block")
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one_block = F.pmod(F.xxhash64("tag"), "blocks")

@@ -31,7 +31,9 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
             F.max("median").alias("high"),
         )
         .where((F.size("medians") == HOURS) & (high - low > _FLAT))
-        .select("tag", F.transform("medians", lambda m: min_max_scale(m, low, high)).alias("profile"))
+        .select(
+            "tag", F.transform("medians", lambda m: min_max_scale(m, low, high)).alias("profile")
+        )
     )
 
 

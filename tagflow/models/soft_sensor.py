@@ -45,7 +45,9 @@ def soft_sensor(
     ``item_id``, ``sample_id``, ``actual`` and ``predicted``, which is null if nothing trains.
     """
     is_training = F.col("ts") < time_literal(train_before)
-    ranges = overwrite_table(tag_quantiles(readings.where(is_training), (10, 50, 90)), f"{path}/ranges")
+    ranges = overwrite_table(
+        tag_quantiles(readings.where(is_training), (10, 50, 90)), f"{path}/ranges"
+    )
     results = filter_finite(items.where(F.col("param") == param)).select(
         "item_id", "sample_id", F.col("num_value").alias("actual")
     )
@@ -72,14 +74,16 @@ def soft_sensor(
 def sample_features(
     samples: DataFrame, readings: DataFrame, ranges: DataFrame, max_age: timedelta
 ) -> DataFrame:
-    """The model's input for each sample with a recent reading, from what was known at its ``ts``."""
+    """The model's input for each sample with a recent reading, from what was known at ``ts``."""
     moments = sampling_moments(samples)
     level = F.try_divide(F.col("reading_value") - F.col("p50"), F.col("p90") - F.col("p10"))
     levels = (
         latest_reading(moments, readings)
         .where(F.col("reading_ts") >= F.col("ts") - F.lit(max_age))
         .join(broadcast_if_small(ranges), "tag", "left")
-        .select("tag", "ts", F.when(F.abs(level) < _FAULT_LEVEL, level).otherwise(0.0).alias("level"))
+        .select(
+            "tag", "ts", F.when(F.abs(level) < _FAULT_LEVEL, level).otherwise(0.0).alias("level")
+        )
     )
     return moments.join(broadcast_if_small(levels), ["tag", "ts"]).select(
         "sample_id", "ts", "material", "level"

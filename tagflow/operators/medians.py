@@ -22,5 +22,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str = "num_value") -
     return (
         ranked.rows.where((2 * below <= count) & (2 * (below + copies) >= count))
         .groupBy(*by)
-        .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"), F.max(count).alias("value_count"))
+        .agg(
+            (F.min(value) / 2 + F.max(value) / 2).alias("median"), F.max(count).alias("value_count")
+        )
     )

@@ -23,7 +23,7 @@ _FLAG_SET = r"\A1(\.0+)?\z"
 
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
-    """One row per sheet: its ``header``, the ``header_no`` of that row, and ``rows_in`` below it."""
+    """One row per sheet: its ``header``, that row's ``header_no``, and ``rows_in`` below it."""
     return rows.groupBy(*SHEET).agg(
         F.min_by("cells", "row_no").alias("header"),
         F.min("row_no").alias("header_no"),

@@ -59,7 +59,7 @@ class WindowGrid:
         return WindowGrid(start, min(start + count * self.step, self.last_end), self.step)
 
     def parts(self, size: int, numbers: Iterable[int] | None = None) -> list[WindowGrid]:
-        """Stretches of at most ``size`` adjacent windows, out of all or of ascending ``numbers``."""
+        """Stretches of at most ``size`` adjacent windows, of all or of ascending ``numbers``."""
         wanted = enumerate(range(self.count) if numbers is None else numbers)
         return [
             self.part(stretch[0], len(stretch))

@@ -91,7 +91,8 @@ def stamp_from_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.withColumn("stamp", file_names.stamp_from_file_name(F.col("file_name")))
 
 
-STAMP_FROM_FILE_NAME_SQL = f"SELECT DISTINCT file_name, {sql.LAST_STAMP} AS stamp FROM archive_lines"
+STAMP_FROM_FILE_NAME_SQL = f"""
+SELECT DISTINCT file_name, {sql.LAST_STAMP} AS stamp FROM archive_lines"""
 
 
 def format_sql_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def format_sql_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORMAT_SQL_TIME_SQL = """
-SELECT tag, ts, strftime(ts, '%Y-%m-%d') AS day_text, strftime(ts, '%Y-%m-%d %H:%M:%S') AS second_text,
+SELECT tag, ts, strftime(ts, '%Y-%m-%d') AS day_text,
+       strftime(ts, '%Y-%m-%d %H:%M:%S') AS second_text,
        strftime(ts, '%Y-%m-%d %H:%M:%S.%g') AS millisecond_text
 FROM process_values"""
 
@@ -148,7 +150,9 @@ def clamp_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours with history that are due for export, the last one cut off where the range ends."""
     limit = time_literal(plant.EXPORT_END)
     due = _history_hours(spark, data_dir).where(F.col("hour_start") < limit)
-    return due.select("hour_start", F.least(F.col("hour_start") + F.lit(HOUR), limit).alias("hour_end"))
+    return due.select(
+        "hour_start", F.least(F.col("hour_start") + F.lit(HOUR), limit).alias("hour_end")
+    )
 
 
 CLAMP_TIME_SQL = f"""

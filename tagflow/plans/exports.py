@@ -6,7 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.analysis.exports import file_catalog, log_coverage, log_file_audit, reconcile_with_history
+from tagflow.analysis.exports import (
+    file_catalog,
+    log_coverage,
+    log_file_audit,
+    reconcile_with_history,
+)
 from tagflow.export_log import ParquetExportLog
 from tagflow.functions.file_names import end_stamped_name
 from tagflow.functions.times import TEN_MINUTES, floor_time, time_literal
@@ -106,7 +111,8 @@ ts, nullif(raw_value, '') AS raw_value, tag"""
 BACKFILL_EXPORT_SQL = f"""
 WITH due AS (SELECT ({sql.BACKFILL_END}) AS window_end),
 windows AS (SELECT window_end - INTERVAL 1 HOUR AS window_start, window_end FROM due)
-SELECT {_BACKFILL_FIELDS} FROM ({sql.window_changes("FROM windows")}) JOIN export_tags USING (tag)"""
+SELECT {_BACKFILL_FIELDS}
+FROM ({sql.window_changes("FROM windows")}) JOIN export_tags USING (tag)"""
 
 
 def backfill_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +133,8 @@ def backfill_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_distinct("tag").alias("tag_count"))
     )
     runs = log.read().withColumn("file_name", end_stamped_name(F.col("end_time")))
-    return runs.join(counts, "file_name", "left").select(*runs.columns, *counts.columns[1:]).fillna(0)
+    counted = runs.join(counts, "file_name", "left").fillna(0)
+    return counted.select(*runs.columns, "row_count", "tag_count")
 
 
 BACKFILL_FIRST_RUN_SQL = f"""
@@ -155,7 +162,8 @@ def backfill_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKFILL_CATCH_UP_SQL = f"""
 WITH ends AS (
-    SELECT unnest(range(({sql.BACKFILL_END}), TIMESTAMP '2024-06-03', -INTERVAL 1 HOUR)) AS window_end),
+    SELECT unnest(range(({sql.BACKFILL_END}), TIMESTAMP '2024-06-03', -INTERVAL 1 HOUR))
+        AS window_end),
 windows AS (SELECT window_end - INTERVAL 1 HOUR AS window_start, window_end FROM ends)
 SELECT {_BACKFILL_FIELDS} FROM ({sql.window_changes("FROM windows")})"""
 
@@ -310,7 +318,8 @@ ARCHIVE_FILE_CATALOG_SQL = f"""
 SELECT file_name, layout, window_start, window_end, count(*) AS line_count,
        count(valid_ts) AS valid_lines, min(valid_ts) AS first_ts, max(valid_ts) AS last_ts,
        CASE WHEN layout <> 'other' THEN count(*) FILTER (
-           valid_ts < window_start OR valid_ts >= window_end + INTERVAL 1 SECOND) END AS outside_lines
+           valid_ts < window_start OR valid_ts >= window_end + INTERVAL 1 SECOND)
+           END AS outside_lines
 FROM (SELECT file_name, CASE verdict WHEN 'ok' THEN ts END AS valid_ts FROM ({sql.ARCHIVE_LINES}))
 JOIN ({sql.FILE_WINDOWS}) USING (file_name) GROUP BY file_name, layout, window_start, window_end"""
 

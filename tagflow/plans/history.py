@@ -119,7 +119,8 @@ def unified_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNIFIED_SERIES_TABLE_SQL = f"""
 SELECT 'numeric' AS historian, {sql.LONG_NAME} AS tag, ts, {sql.finite("num_value")} AS num_value
-FROM process_values JOIN tag_dictionary USING (tag) WHERE for_export = 1 AND {sql.FORMULA_LENGTH} > 10
+FROM process_values JOIN tag_dictionary USING (tag)
+WHERE for_export = 1 AND {sql.FORMULA_LENGTH} > 10
 UNION ALL
 SELECT 'text', tag, ts, {sql.number("raw_value")} FROM tag_history WHERE {sql.LISTED}"""
 

@@ -119,7 +119,8 @@ def append_export_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_EXPORT_LOG_SQL = f"""
-SELECT * FROM export_log UNION ALL SELECT 'csv', window_start, window_end FROM ({sql.PENDING_HOURS})"""
+SELECT * FROM export_log
+UNION ALL SELECT 'csv', window_start, window_end FROM ({sql.PENDING_HOURS})"""
 
 
 def _hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def normalize_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NORMALIZE_MIN_MAX_SQL = f"""
-SELECT *, {sql.normalized("num_value")} AS normalized FROM process_values WHERE isfinite(num_value)"""
+SELECT *, {sql.normalized("num_value")} AS normalized
+FROM process_values WHERE isfinite(num_value)"""
 
 
 def normalize_flagged_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ SELECT tag, (SELECT count(*) FROM process_values WHERE tag = t.tag) AS readings,
        (SELECT count(DISTINCT long_name) FROM named WHERE tag = t.tag) AS long_names,
        EXISTS (FROM named a JOIN named b USING (long_name) WHERE a.tag = t.tag AND b.tag <> a.tag)
            AS shared_name
-FROM (SELECT tag FROM tag_dictionary UNION SELECT tag FROM process_values) t WHERE tag IS NOT NULL"""
+FROM (SELECT tag FROM tag_dictionary UNION SELECT tag FROM process_values) t
+WHERE tag IS NOT NULL"""
 
 
 def resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ points AS (
     FROM (SELECT DISTINCT tag FROM segments))
 SELECT p.tag, grid_ts,
        CASE WHEN ts = grid_ts THEN s.num_value ELSE s.num_value + (next_value - s.num_value)
-           * ((epoch_us(grid_ts) - epoch_us(ts)) / (epoch_us(next_ts) - epoch_us(ts))) END AS num_value,
+           * ((epoch_us(grid_ts) - epoch_us(ts)) / (epoch_us(next_ts) - epoch_us(ts)))
+           END AS num_value,
        ts <> grid_ts AS interpolated
 FROM points p ASOF JOIN segments s ON p.tag = s.tag AND grid_ts >= ts
 WHERE ts = grid_ts OR next_ts <= ts + INTERVAL 1 HOUR"""
@@ -194,7 +197,7 @@ FROM series"""
 
 
 def tag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag's 1st, 50th and 99th percentile: bounds that spikes and failure codes leave alone."""
+    """Each tag's 1st, 50th and 99th percentile, as bounds that spikes and failures leave alone."""
     return summaries.tag_quantiles(read_table(spark, data_dir, "process_values"))
 
 
@@ -209,7 +212,8 @@ WITH RECURSIVE remaining AS (
     UNION ALL
     SELECT tag, v, pass + 1 FROM remaining WHERE pass < 10 WINDOW w AS (PARTITION BY tag)
     QUALIFY abs(v - avg(v) OVER w) <= 3 * stddev_pop(v) OVER w + 1e-6)
-SELECT tag, max(n) AS value_count, min(n) AS kept_count, CAST(count(DISTINCT n) - 1 AS INT) AS rounds,
+SELECT tag, max(n) AS value_count, min(n) AS kept_count,
+       CAST(count(DISTINCT n) - 1 AS INT) AS rounds,
        max(low) AS low_value, min(high) AS high_value
 FROM (SELECT tag, count(*) AS n, min(v) AS low, max(v) AS high FROM remaining GROUP BY tag, pass)
 GROUP BY tag"""

@@ -28,7 +28,8 @@ def filter_time_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
     return _charted_history(spark, data_dir, "left")
 
 
-FILTER_TIME_HALF_OPEN_SQL = "SELECT * FROM tag_history WHERE ts >= '2024-06-06' AND ts < '2024-06-09'"
+FILTER_TIME_HALF_OPEN_SQL = """
+SELECT * FROM tag_history WHERE ts >= '2024-06-06' AND ts < '2024-06-09'"""
 
 
 def filter_time_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +122,10 @@ JOIN_CHILDREN_SQL = sql.WANTED_ITEMS
 
 
 def join_children_parent_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those samples' child links, numbered by a time of the parent that is not among the columns."""
-    extract = plant.DEPARTMENT.children(*read_tables(spark, data_dir, "lab_children", "lab_samples"))
+    """Those samples' child links, numbered by a parent's time that is not among the columns."""
+    extract = plant.DEPARTMENT.children(
+        *read_tables(spark, data_dir, "lab_children", "lab_samples")
+    )
     return number_rows(extract.rows(spark), nulls_last(*extract.order_by)).drop(*extract.unwritten)
 
 

@@ -97,7 +97,8 @@ SELECT DISTINCT start_time AS window_start, end_time AS window_end
 FROM export_log WHERE export_type = 'csv' AND start_time < end_time"""
 
 BACKFILL_END = """
-SELECT coalesce(min(start_time), TIMESTAMP '2024-06-10') FROM export_log WHERE export_type = 'csv'"""
+SELECT coalesce(min(start_time), TIMESTAMP '2024-06-10')
+FROM export_log WHERE export_type = 'csv'"""
 
 INTERVAL_RECORDS = f"""
 SELECT {window_no(10)} AS window_no, ts = time_bucket(INTERVAL 10 MINUTE, ts) AS on_boundary,
@@ -125,7 +126,8 @@ VALID_LINES = f"SELECT * FROM ({ARCHIVE_LINES}) WHERE verdict = 'ok' AND suffix(
 FILE_WINDOWS = rf"""
 SELECT file_name,
        CASE WHEN single IS NOT NULL THEN 'end'
-            WHEN opening IS NOT NULL AND closing IS NOT NULL THEN 'range' ELSE 'other' END AS layout,
+            WHEN opening IS NOT NULL AND closing IS NOT NULL THEN 'range'
+            ELSE 'other' END AS layout,
        CASE layout WHEN 'end' THEN single - INTERVAL 1 HOUR WHEN 'range' THEN opening END
            AS window_start,
        CASE layout WHEN 'end' THEN single WHEN 'range' THEN closing END AS window_end
@@ -158,7 +160,8 @@ WHERE accepted AND regexp_full_match({cell("Use flag")}, '1(\.0+)?')"""
 
 BLOCK_PAIRS = f"""
 SELECT b.*, t.row_no AS lookup_no, type_key, signal_name, unit
-FROM ({FLAGGED_BLOCKS}) b JOIN block_types t ON block_type IS NOT DISTINCT FROM nullif(type_key, '')"""
+FROM ({FLAGGED_BLOCKS}) b
+JOIN block_types t ON block_type IS NOT DISTINCT FROM nullif(type_key, '')"""
 
 MERGED_HEADER = """
 [CASE WHEN own IN ('Type:', 'Name', 'Unit') THEN own || '_x' ELSE own END FOR own IN header] ||

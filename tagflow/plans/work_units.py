@@ -57,7 +57,8 @@ SELECT * FROM (
     FROM ({sql.windows("2024-01-01", "2024-06-09 23:30:00", "1 HOUR")})) w
 WHERE export_type IS NOT NULL AND NOT EXISTS (
     FROM export_log l
-    WHERE l.export_type = w.export_type AND start_time <= window_start AND end_time >= window_end)"""
+    WHERE l.export_type = w.export_type
+      AND start_time <= window_start AND end_time >= window_end)"""
 
 
 def earliest_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tagflow.jobs.workbooks import proposed_tags, upsert_allow_list
 from tagflow.operators.sheets import Lookup, SheetMerge
 from tagflow.plans import plant, sql
 from tagflow.session import work_folder
-from tagflow.sources.tables import read_table, read_tables
+from tagflow.sources.tables import read_tables
 
 
 def block_merge(block_types: DataFrame) -> SheetMerge:

@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagflow.functions.file_names import chunk_number, chunk_prefix, last_name_part, scanned_file_name
+from tagflow.functions.file_names import (
+    chunk_number,
+    chunk_prefix,
+    last_name_part,
+    scanned_file_name,
+)
 from tagflow.functions.text import column, decode_code_page
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.session import checkpoint

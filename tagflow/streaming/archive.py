@@ -48,14 +48,16 @@ class ArchiveLoad(_ArchiveWatcher):
     """Loads the archive into a typed table. Running it again adds only files that are new."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "file_name string, ts timestamp, num_value double, tag string")
+        super().__init__(
+            spark, path, "file_name string, ts timestamp, num_value double, tag string"
+        )
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
         self.table.append(readings, batch_id)
 
 
 class ArchiveRanges(_ArchiveWatcher):
-    """Keeps each tag's minimum and maximum current, so that normalising needs no pass of its own."""
+    """Keeps each tag's minimum and maximum current, so normalising needs no pass of its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (

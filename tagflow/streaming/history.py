@@ -132,11 +132,13 @@ class ChangesOnly:
 
 
 class LatestValues:
-    """Keeps every tag's current row in ``table``. A correction replaces it; an older row does not."""
+    """Keeps every tag's current row in ``table``. A correction replaces it, an older row never."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoint"
-        self.table = SnapshotTable(spark, f"{path}/table", f"{schemas.TAG_HISTORY}, rows_seen bigint")
+        self.table = SnapshotTable(
+            spark, f"{path}/table", f"{schemas.TAG_HISTORY}, rows_seen bigint"
+        )
 
     def run(self, history: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         return run_batches(_current_rows(history), self._handle, self._checkpoint, every, "update")
@@ -221,7 +223,7 @@ class TagSessions:
         return run_batches(history, self._handle, self._checkpoint, every)
 
     def with_pauses(self) -> DataFrame:
-        """The sessions with the ``pause_seconds`` before each. A tag has at most one per ``gap``."""
+        """The sessions with the ``pause_seconds`` before each. A tag has at most one per gap."""
         previous_end = F.lag("last_ts").over(Window.partitionBy("tag").orderBy("first_ts"))
         pause = seconds_between(previous_end, F.col("first_ts"))
         return self.table.read().withColumn("pause_seconds", pause)

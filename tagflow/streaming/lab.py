@@ -75,7 +75,7 @@ class ResultMatcher:
         return run_batches(joined, self._handle, self._checkpoint, every)
 
     def _timed(self, stream: DataFrame, time: str) -> DataFrame:
-        """The stream with the clock's ticks mixed in, and a watermark on ``created`` as ``time``."""
+        """The stream with the clock's ticks, and ``created`` as the watermarked ``time``."""
         ticks = watch_table(self._spark, self._clock, "created timestamp")
         return (
             stream.where(F.col("created").isNotNull())

@@ -31,7 +31,7 @@ _DATE_FORMAT_IDS = {str(number) for number in (*range(14, 23), *range(45, 48))}
 # Text that a spreadsheet can hold as a number without losing a digit or a leading zero.
 _PLAIN_NUMBER = re.compile(r"-?(0|[1-9][0-9]{0,14})(\.[0-9]+)?")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
 class WorkbookReader:
@@ -140,7 +140,8 @@ def _index_parts(names: dict[int, str]) -> dict[str, str]:
         for n, name in names.items()
     )
     targets = "".join(
-        f'<Relationship Id="rId{n}" Type="{_RELATIONS}/worksheet" Target="worksheets/sheet{n}.xml"/>'
+        f'<Relationship Id="rId{n}" Type="{_RELATIONS}/worksheet" '
+        f'Target="worksheets/sheet{n}.xml"/>'
         for n in names
     )
     types = "".join(

@@ -55,7 +55,9 @@ def folder(tmp_path):
 def test_filter_and_normalize(spark, folder, tmp_path, prune, normalized):
     outputs = (f"{tmp_path}/filtered.csv", f"{tmp_path}/normalized.csv")
     options = {"prune": prune, "single_file": True, "report_folder": str(tmp_path)}
-    result = filter_and_normalize(spark, str(folder), at(60), at(150), ["a", "b"], *outputs, **options)
+    result = filter_and_normalize(
+        spark, str(folder), at(60), at(150), ["a", "b"], *outputs, **options
+    )
     scaled = rows_of(result.orderBy("tag", "ts").select("normalized"))
     assert [value for (value,) in scaled] == [*normalized, None, None]
     filtered, scaled = ((tmp_path / name).read_text().splitlines() for name in outputs)
@@ -63,19 +65,27 @@ def test_filter_and_normalize(spark, folder, tmp_path, prune, normalized):
     assert scaled[:2] == ["timestamp,value,tag", "2024-01-01 01:00:00.000,0.0,a"]
     assert len(filtered) == len(scaled) == len(normalized) + 3
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/skipped_files"), [("ExportData_20240101020000 - Copy [1].csv",)]
+        spark.read.parquet(f"{tmp_path}/skipped_files"), [
+            ("ExportData_20240101020000 - Copy [1].csv",)
+        ]
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine").select("bad_line", "verdict"), BROKEN.items()
     )
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("bad_line", "verdict"), BROKEN.items())
 
 
 @pytest.mark.parametrize(("prune", "count"), [("stamp", 3), ("overlap", 4)])
 def test_files_outside_the_range_are_not_scanned(spark, folder, prune, count):
-    files = archive.prune_files_by_name(archive.list_csv_files(spark, str(folder)), at(60), at(150), prune)
+    files = archive.prune_files_by_name(
+        archive.list_csv_files(spark, str(folder)), at(60), at(150), prune
+    )
     assert len(archive.scan_csv_folder(spark, str(folder), files).inputFiles()) == count
 
 
 def test_listed_names_are_not_taken_for_patterns(spark, folder):
-    everything = archive.scan_csv_folder(spark, str(folder), archive.list_csv_files(spark, str(folder)))
+    everything = archive.scan_csv_folder(
+        spark, str(folder), archive.list_csv_files(spark, str(folder))
+    )
     assert_rows(everything, rows_of(archive.scan_csv_folder(spark, str(folder))))
 
 
@@ -91,7 +101,9 @@ def test_quoted_files_keep_commas_and_line_breaks_and_still_quarantine(spark, tm
     lines = ['2024-01-01 00:00:00,"1,5","two\nlines, ""x"""', *BROKEN]
     (tmp_path / "quoted.csv").write_text("\n".join(lines) + "\n")
     parsed = archive.scan_csv_folder(spark, str(tmp_path), quoting="multi-line")
-    assert_rows(archive.valid_lines(parsed), [("quoted.csv", at(0), "1,5", None, 'two\nlines, "x"')])
+    assert_rows(
+        archive.valid_lines(parsed), [("quoted.csv", at(0), "1,5", None, 'two\nlines, "x"')]
+    )
     assert_rows(archive.invalid_lines(parsed).select("bad_line", "verdict"), BROKEN.items())
 
 
@@ -114,7 +126,8 @@ def test_compacting_drops_repeats_and_compacting_again_changes_nothing(spark, fo
 
 
 def test_watchers_count_each_file_once_however_old_it_is(spark, folder, tmp_path):
-    load, ranges = ArchiveLoad(spark, f"{tmp_path}/load"), ArchiveRanges(spark, f"{tmp_path}/ranges")
+    load = ArchiveLoad(spark, f"{tmp_path}/load")
+    ranges = ArchiveRanges(spark, f"{tmp_path}/ranges")
     for job in (load, ranges):
         job.run(str(folder))
     restored = folder / "restored.csv"

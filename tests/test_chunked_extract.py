@@ -41,7 +41,9 @@ def test_links_follow_their_parents_time_which_is_not_written(spark, tmp_path):
 def test_a_query_brings_its_own_columns_and_its_chunks_load_back(spark, tmp_path):
     database = memory_database(spark, {"results (n INT, note VARCHAR(9))": [(2, "b"), (1, "a")]})
     query = SourceQuery(database, 'SELECT n AS "id", note AS "Free text" FROM results', "id")
-    chunked_extract(spark, [Extract("results", query, ["id"])], f"{tmp_path}/out", run_date=RUN_DATE)
+    chunked_extract(
+        spark, [Extract("results", query, ["id"])], f"{tmp_path}/out", run_date=RUN_DATE
+    )
     assert contents(tmp_path / "out") == {"090624_results_1.csv": b"id,Free text\n1,a\n2,b\n"}
     schema = "id int, `Free text` string"
     loaded = reload_chunks(spark, f"{tmp_path}/out", "results", RUN_DATE, schema, f"{tmp_path}/t")
@@ -55,9 +57,13 @@ def test_extracts_may_not_share_a_name(spark, tmp_path):
 
 def test_each_run_extracts_only_what_is_new_even_if_it_was_backdated(spark, tmp_path):
     def run(day, *rows):
-        extract = Extract("items", table(spark, "id int, created timestamp", rows), ["id"], ["created"])
+        extract = Extract(
+            "items", table(spark, "id int, created timestamp", rows), ["id"], ["created"]
+        )
         paths = (f"{tmp_path}/out", f"{tmp_path}/progress")
-        return incremental_extract(spark, extract, "id", "created", *paths, run_date=date(2024, 1, day))
+        return incremental_extract(
+            spark, extract, "id", "created", *paths, run_date=date(2024, 1, day)
+        )
 
     known = [(1, at(0)), (2, None), (3, datetime(2024, 1, 2))]
     with patch.object(SnapshotTable, "append", side_effect=OSError), pytest.raises(OSError):

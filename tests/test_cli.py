@@ -10,8 +10,10 @@ PERIOD = ["--start", "2024-01-01", "--end", "2024-01-01 01:00"]
 @pytest.fixture(scope="module")
 def jdbc(spark):
     tables = {
-        "points (sensor VARCHAR(9), ts TIMESTAMP, reading DOUBLE)": [("a", at(m), m // 2) for m in (0, 1, 2)],
-        "names (tag VARCHAR(9), formula VARCHAR(30), for_export SMALLINT)": [("a", 'SOURCE("p/å")', 1)],
+        "points (sensor VARCHAR(9), ts TIMESTAMP, reading DOUBLE)": [
+            ("a", at(m), m // 2) for m in (0, 1, 2)
+        ],
+        "names (tag VARCHAR(9), formula VARCHAR(30), for_export INT)": [("a", 'SOURCE("p/å")', 1)],
     }
     return ["--jdbc-url", memory_database(spark, tables).url]
 
@@ -21,8 +23,11 @@ def run(*arguments):
 
 
 def test_interval_export_from_a_database(jdbc, tmp_path):
-    inputs = ["--readings", "db:points:tag=SENSOR,ts=TS,num_value=READING", "--dictionary", "db:names"]
-    run("interval-export", *inputs, *jdbc, *PERIOD, "--out", tmp_path, "--encoding", "cp1252", "--crlf")
+    inputs = [
+        "--readings", "db:points:tag=SENSOR,ts=TS,num_value=READING", "--dictionary", "db:names"
+    ]
+    outputs = ["--out", tmp_path, "--encoding", "cp1252", "--crlf"]
+    run("interval-export", *inputs, *jdbc, *PERIOD, *outputs)
     files = contents(tmp_path)
     assert len(files) == 6
     assert files["dataset_00000000.csv"].endswith(b"p\\\xe5,2024-01-01 00:02:00.000,1.0\r\n")
@@ -30,7 +35,9 @@ def test_interval_export_from_a_database(jdbc, tmp_path):
 
 def test_export_filter_and_compact(jdbc, tmp_path, capsys):
     archive = tmp_path / "archive"
-    inputs = ["--history", "db:points:tag=SENSOR,ts=TS,raw_value=READING", "--tags", "db:names", *jdbc]
+    inputs = [
+        "--history", "db:points:tag=SENSOR,ts=TS,raw_value=READING", "--tags", "db:names", *jdbc
+    ]
     logged = ["--log", tmp_path / "log", "--export-type", "csv", "--out", archive]
     run("range-export", *inputs, *logged, *PERIOD)
     assert "exported" in capsys.readouterr().out
@@ -51,7 +58,8 @@ def test_export_filter_and_compact(jdbc, tmp_path, capsys):
 def test_extract(jdbc, tmp_path):
     extracts = tmp_path / "extracts.toml"
     extracts.write_text('[tags]\nquery = "SELECT tag FROM names"\norder_by = ["TAG"]\n')
-    run("extract", "--extracts", extracts, *jdbc, "--run-date", "2024-06-09", "--out", tmp_path / "out")
+    outputs = ["--run-date", "2024-06-09", "--out", tmp_path / "out"]
+    run("extract", "--extracts", extracts, *jdbc, *outputs)
     assert contents(tmp_path / "out") == {"090624_tags_1.csv": b"TAG\na\n"}
     with pytest.raises(SystemExit, match="--jdbc-url"):
         run("extract", "--extracts", extracts, "--out", tmp_path / "out")
@@ -62,7 +70,7 @@ def test_merge_workbooks(tmp_path):
     book = tmp_path / "plant.xlsx"
     with book.open("wb") as file:
         xlsx.write_workbook(file, [("Kiln", [(1, ["use", "kind"]), (2, ["1", "FAN"])])])
-    names = ["--lookup-sheet", "Kiln", "--lookup-key", "kind", "--flag-column", "use", "--key-column", "kind"]
+    names = ["--lookup-sheet=Kiln", "--lookup-key=kind", "--flag-column=use", "--key-column=kind"]
     run("merge-workbooks", "--workbooks", book, "--lookup", book, *names, "--out", tmp_path / "out")
     assert list(contents(tmp_path / "out/plant")) == ["Kiln.xlsx"]
 

@@ -37,7 +37,9 @@ def write_chunks(rows, folder, **options):
 
 
 def test_a_file_with_most_rows_is_written_by_several_tasks_and_joined_in_order(spark, tmp_path):
-    rows = spark.range(5000).withColumn("name", F.when(F.col("id") < 4990, "big").otherwise("small"))
+    rows = spark.range(5000).withColumn(
+        "name", F.when(F.col("id") < 4990, "big").otherwise("small")
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         manifest = write_lines(rows, tmp_path, text_format=TextFormat(preamble=["top"]))
     assert_rows(manifest.select("file_name", "row_count"), [("big", 4990), ("small", 10)])
@@ -84,7 +86,9 @@ def test_only_the_first_chunk_has_a_header(spark, tmp_path, count, expected):
 @pytest.mark.parametrize("line_sep", ["\n", "\r\n"])
 def test_any_text_survives_the_chunks(spark, tmp_path, line_sep):
     draw = random.Random(1)
-    noise = ["".join(draw.choices('",\r\n \\#a\t\ufeffø', k=draw.randint(1, 6))) for _ in range(300)]
+    noise = [
+        "".join(draw.choices('",\r\n \\#a\t\ufeffø', k=draw.randint(1, 6))) for _ in range(300)
+    ]
     rows = [(text, index) for index, text in enumerate([*AWKWARD_TEXTS, *noise])]
     schema = '`note, "free"` string, `a.b` int'
     frame = table(spark, schema, [*rows, (None, None)])
@@ -101,7 +105,8 @@ def test_any_text_survives_the_chunks(spark, tmp_path, line_sep):
 def test_typed_values_survive_the_chunks(spark, tmp_path):
     schema = "id bigint, ts timestamp, day date, x double, grams decimal(10,2), ok boolean"
     rows = [
-        (2**63 - 1, at(0) + timedelta(microseconds=7), date(1999, 12, 31), 0.1 + 0.2, Decimal("1.10"), True),
+        (2**63 - 1, at(0) + timedelta(microseconds=7), None, 0.1 + 0.2, Decimal("1.10"), True),
+        (1, None, date(1999, 12, 31), None, None, None),
         (-1, at(5), None, -math.inf, None, False),
         (0, None, None, 1e21, Decimal("0.00"), None),
     ]

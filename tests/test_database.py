@@ -28,7 +28,9 @@ LINKS = [(-(2**63) + 1, " p ", Decimal("1.10")), (0, None, None), (2**63 - 1, ""
 
 @pytest.fixture(scope="module")
 def database(spark):
-    history = '"Sensor name" VARCHAR(300), taken TIMESTAMP, reading VARCHAR(30), retrieval VARCHAR(9)'
+    history = (
+        '"Sensor name" VARCHAR(300), taken TIMESTAMP, reading VARCHAR(30), retrieval VARCHAR(9)'
+    )
     return memory_database(
         spark,
         {
@@ -36,7 +38,7 @@ def database(spark):
             "links (id BIGINT, parent VARCHAR(9), grams DECIMAL(10, 2))": LINKS,
             "nothing (id BIGINT, note VARCHAR(9))": [],
             "staged (id BIGINT, taken TIMESTAMP)": [(1, at(1))],
-            "exports (kind VARCHAR(9), since TIMESTAMP, till TIMESTAMP)": [("csv", at(60), at(120))],
+            "exports (kind CHAR(3), since TIMESTAMP, till TIMESTAMP)": [("csv", at(60), at(120))],
         },
     )
 
@@ -91,7 +93,9 @@ def test_the_session_statement_runs_before_the_query(spark):
 @pytest.mark.parametrize("windows_per_query", [1, 3, None])
 def test_joining_windows_into_one_query_changes_nothing(spark, database, sent, windows_per_query):
     grid = WindowGrid(at(0), at(70), TEN_MINUTES)
-    rows = source.scan_time_windows(spark, database, "history", COLUMNS, grid, "neither", windows_per_query)
+    rows = source.scan_time_windows(
+        spark, database, "history", COLUMNS, grid, "neither", windows_per_query
+    )
     assert_rows(rows.where("tag = 'A'"), [("A", at(5), "1", 0), ("A", at(65), "1", 6)])
     assert all('"TAKEN" > {ts' in query and '"TAKEN" < {ts' in query for query in sent)
 
@@ -124,7 +128,9 @@ def test_spark_finds_the_changes_if_the_source_cannot(spark, database):
 
 def test_export_from_a_historian_asks_only_for_unlogged_windows(spark, database, sent, tmp_path):
     condition = "retrieval = 'CHANGES' OR 1 = 0"
-    history = DatabaseHistory(database, "history", COLUMNS, table(spark, "tag string", [("a",)]), condition)
+    history = DatabaseHistory(
+        database, "history", COLUMNS, table(spark, "tag string", [("a",)]), condition
+    )
     log = DatabaseExportLog(spark, database, "exports", ("KIND", "SINCE", "TILL"))
     range_export(history, log, "csv", at(0), at(240), str(tmp_path))
     assert list(contents(tmp_path).values()) == [b"2024-01-01 00:05:00.000,,a\n", b"", b""]
@@ -134,5 +140,7 @@ def test_export_from_a_historian_asks_only_for_unlogged_windows(spark, database,
 
 
 def test_a_database_table_is_emptied_before_it_is_refilled(spark, database):
-    write_database_table(table(spark, "ID bigint, TAKEN timestamp", [(2, at(2))]), database, "staged")
+    write_database_table(
+        table(spark, "ID bigint, TAKEN timestamp", [(2, at(2))]), database, "staged"
+    )
     assert_rows(source.scan_table(spark, database, "staged"), [(2, at(2))])

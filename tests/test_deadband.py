@@ -38,7 +38,8 @@ def compress(values):
 @pytest.mark.parametrize("partitions", [2, 64], ids=["whole tags", "sliced tags"])
 def test_compression_equals_a_sequential_walk(spark, partitions):
     rows = [(tag, at(i), value) for tag, values in SHAPES.items() for i, value in enumerate(values)]
-    odd = [("wave", at(3), -5.0), ("wave", at(-1), math.nan), ("none", at(0), None), ("one", at(0), 1.0)]
+    odd = [("wave", at(3), -5.0), ("wave", at(-1), math.nan)]
+    odd += [("none", at(0), None), ("one", at(0), 1.0)]
     readings = table(spark, schemas.PROCESS_VALUES, rows + odd)
     expected = [(tag, *kept) for tag, values in SHAPES.items() for kept in compress(values)]
     small_batches = {

@@ -23,9 +23,13 @@ def assert_near_rank(values, estimate, share):
 
 
 def test_quantiles_are_own_values_near_the_right_rank(spark, data_dir):
-    exact = "SELECT tag, list(num_value) AS v FROM process_values WHERE isfinite(num_value) GROUP BY tag"
+    exact = """
+        SELECT tag, list(num_value) AS v FROM process_values
+        WHERE isfinite(num_value) GROUP BY tag"""
     by_tag = {row["tag"]: sorted(row["v"]) for row in run_sql(data_dir, exact).to_pylist()}
-    for tag, count, low, high, *estimates in rows_of(readings.tag_quantiles_approx(spark, data_dir)):
+    for tag, count, low, high, *estimates in rows_of(
+        readings.tag_quantiles_approx(spark, data_dir)
+    ):
         values = by_tag.pop(tag)
         assert (count, low, high) == (len(values), values[0], values[-1])
         for estimate, share in zip(estimates, (0.01, 0.5, 0.99), strict=True):
@@ -76,5 +80,7 @@ def test_equal_times_leave_windows_empty(spark):
 def test_clipping_stops_after_its_last_pass(spark):
     ladder = [0.0] * 50 + [100.0**power for power in range(5)]
     rows = [("ladder", value) for value in ladder] + [("flat", 1e300)] * 3 + [("flat", None)]
-    clipped = summaries.clipped_ranges(table(spark, "tag string, num_value double", rows), max_passes=3)
+    clipped = summaries.clipped_ranges(
+        table(spark, "tag string, num_value double", rows), max_passes=3
+    )
     assert_rows(clipped, [("ladder", 55, 52, 3, 0.0, 100.0), ("flat", 3, 3, 0, 1e300, 1e300)])

@@ -20,17 +20,24 @@ def check(spark):
 
 def test_only_finite_decimal_text_is_a_number(check):
     spelled = {"1.5": 1.5, "-2": -2, "1e3": 1000, "+7": 7, ".5": 0.5, "5.": 5, "007": 7, " 42 ": 42}
-    others = ["ON", "1,5", "NaN", "inf", "1d", "0x1F", "1e999", "1_000", "", ".", "1\n", "\t1", "٣", None]
+    others = [
+        "ON", "1,5", "NaN", "inf", "1d", "0x1F", "1e999", "1_000", "", ".", "1\n", "\t1", "٣", None
+    ]
     check(numbers.try_float, "string", spelled | dict.fromkeys(others))
 
 
 def test_nan_and_infinities_count_as_missing(check):
-    check(numbers.finite, "double", {1.5: 1.5} | dict.fromkeys([math.nan, math.inf, -math.inf, None]))
-    check(numbers.is_finite, "double", {0.0: True, math.nan: False, -math.inf: False, math.inf: False})
+    check(
+        numbers.finite, "double", {1.5: 1.5} | dict.fromkeys([math.nan, math.inf, -math.inf, None])
+    )
+    check(
+        numbers.is_finite, "double", {0.0: True, math.nan: False, -math.inf: False, math.inf: False}
+    )
 
 
 def test_integer_division_is_exact_in_both_directions(check):
-    check(lambda x: numbers.floor_div(x, 10), "bigint", {-11: -2, -10: -1, 9: 0, 2**62 + 1: 2**62 // 10})
+    floors = {-11: -2, -10: -1, 9: 0, 2**62 + 1: 2**62 // 10}
+    check(lambda x: numbers.floor_div(x, 10), "bigint", floors)
     check(lambda x: numbers.ceil_div(x, 10), "bigint", {-11: -1, -1: 0, 10: 1, 11: 2})
 
 
@@ -86,7 +93,9 @@ def test_only_real_times_in_the_exact_form_are_parsed(check):
         "0000-01-01 00:00:00",
     ]
     check(times.parse_time, "string", real | dict.fromkeys(others))
-    check(lambda x: times.parse_time(x, seconds_optional=True), "string", {"2024-01-01 00:30": at(30)})
+    check(
+        lambda x: times.parse_time(x, seconds_optional=True), "string", {"2024-01-01 00:30": at(30)}
+    )
 
 
 def test_times_keep_microseconds_only_where_they_have_them(check):

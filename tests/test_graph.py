@@ -52,5 +52,7 @@ def test_families_equal_a_search_from_every_id(spark, links):
 def test_lineage_equals_a_search_from_every_root(spark, links):
     edges = proper(links)
     roots = {a for a, _ in edges} - {b for _, b in edges}
-    expected = [(root, *found) for root in roots for found in distances(root, edges).items() if found[1]]
+    expected = [
+        (root, *found) for root in roots for found in distances(root, edges).items() if found[1]
+    ]
     assert_rows(descendants(table(spark, "parent string, child string", links)), expected)

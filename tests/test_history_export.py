@@ -42,12 +42,17 @@ def out(tmp_path):
     return tmp_path / "out"
 
 
-def test_range_export_skips_logged_windows_and_a_second_run_writes_nothing(spark, history, log, out):
+def test_logged_windows_are_skipped_and_a_second_run_writes_nothing(spark, history, log, out):
     log.append_rows(table(spark, schemas.EXPORT_LOG, [("csv", at(50), at(130))]))
     windows = range_export(history, log, "csv", at(0), at(210), str(out))
     assert_rows(
         windows.select("window_end", "status", "row_count"),
-        [(at(60), "exported", 4), (at(120), "skipped", None), (at(180), "exported", 0), (at(210), "exported", 1)],
+        [
+            (at(60), "exported", 4),
+            (at(120), "skipped", None),
+            (at(180), "exported", 0),
+            (at(210), "exported", 1),
+        ],
     )
     assert contents(out) == {
         FIRST_HOUR: FIRST_HOUR_NUMBERS,
@@ -119,7 +124,9 @@ def test_catching_up_never_logs_past_an_unwritten_window(history, log, out):
 
 
 def test_only_windows_with_late_listed_rows_are_exported_again(spark, history, out):
-    logged = [("csv", at(0), at(60)), ("csv", at(0), at(60)), ("csv", at(0), at(30)), ("x", at(0), at(90))]
+    logged = [
+        ("csv", at(0), at(60)), ("csv", at(0), at(60)), ("csv", at(0), at(30)), ("x", at(0), at(90))
+    ]
     out.mkdir()
     (out / FIRST_HOUR).write_text("stale")
     (out / "other.csv").write_text("untouched")

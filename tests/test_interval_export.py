@@ -17,14 +17,17 @@ def inputs(spark):
     readings = [("a", at(minute), float(minute)) for minute in (0, 5, 10, 15, 20)]
     readings += [("odd", at(16), math.nan), ("short", at(5), 1.0), ("unknown", at(5), 1.0)]
     dictionary = [("a", 'SOURCE("p/a")', 1), ("odd", 'SOURCE("å€,Δ🙂")', 1), ("short", "A+B", 1)]
-    return table(spark, schemas.PROCESS_VALUES, readings), table(spark, schemas.TAG_DICTIONARY, dictionary)
+    return table(spark, schemas.PROCESS_VALUES, readings), table(
+        spark, schemas.TAG_DICTIONARY, dictionary
+    )
 
 
 def test_every_window_gets_a_file_and_a_rerun_changes_no_byte(spark, inputs, tmp_path):
     for _ in range(2):
         interval_export(*inputs, at(0), at(35), f"{tmp_path}/out", report_folder=str(tmp_path))
     assert contents(tmp_path / "out") == {
-        "dataset_00000000.csv": HEAD + b"p\\a,2024-01-01 00:00:00.000,0.0\np\\a,2024-01-01 00:05:00.000,5.0\n",
+        "dataset_00000000.csv": HEAD
+        + b"p\\a,2024-01-01 00:00:00.000,0.0\np\\a,2024-01-01 00:05:00.000,5.0\n",
         "dataset_00000001.csv": HEAD
         + b"p\\a,2024-01-01 00:10:00.000,10.0\np\\a,2024-01-01 00:15:00.000,15.0\n"
         + '"å€,Δ🙂",2024-01-01 00:16:00.000,\n'.encode(),
@@ -36,7 +39,9 @@ def test_every_window_gets_a_file_and_a_rerun_changes_no_byte(spark, inputs, tmp
 
 def test_open_windows_in_a_windows_code_page(spark, inputs, tmp_path):
     text_format = TextFormat("cp1252", "\r\n", PREAMBLE)
-    interval_export(*inputs, at(10), at(12), str(tmp_path), closed="neither", text_format=text_format)
+    interval_export(
+        *inputs, at(10), at(12), str(tmp_path), closed="neither", text_format=text_format
+    )
     assert contents(tmp_path)["dataset_00000000.csv"].split(b"\r\n")[2:] == [
         b"p\\a,2024-01-01 00:15:00.000,15.0",
         b'"\xe5\x80,??",2024-01-01 00:16:00.000,',
@@ -46,7 +51,9 @@ def test_open_windows_in_a_windows_code_page(spark, inputs, tmp_path):
     assert_rows(back, [("p\\a", at(15), 15.0), ("å€,??", at(16), None)])
 
 
-@pytest.mark.parametrize(("start", "options"), [(20, {"first_index": 2}), (0, {"keep_existing": True})])
+@pytest.mark.parametrize(
+    ("start", "options"), [(20, {"first_index": 2}), (0, {"keep_existing": True})]
+)
 def test_a_resumed_export_equals_an_unbroken_one(inputs, tmp_path, start, options):
     interval_export(*inputs, at(0), at(40), f"{tmp_path}/unbroken")
     interval_export(*inputs, at(0), at(20), f"{tmp_path}/resumed")

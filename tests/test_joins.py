@@ -71,11 +71,17 @@ def test_children_keep_their_own_columns_and_what_is_carried(spark):
 
 
 def test_lookup_matches_missing_keys_and_suffixes_shared_names(spark):
-    blocks = table(spark, "name string, `Block type` string", [("p", "PUMP"), ("x", "?"), ("n", None)])
-    lookup = table(spark, "`Type.:` string, name string", [("PUMP", "a"), ("PUMP", "b"), (None, "c")])
+    blocks = table(
+        spark, "name string, `Block type` string", [("p", "PUMP"), ("x", "?"), ("n", None)]
+    )
+    lookup = table(
+        spark, "`Type.:` string, name string", [("PUMP", "a"), ("PUMP", "b"), (None, "c")]
+    )
     merged = joins.join_lookup(blocks, lookup, "Block type", "Type.:")
     assert merged.columns == ["name_x", "Block type", "Type.:", "name_y"]
-    assert_rows(merged, [("p", "PUMP", "PUMP", "a"), ("p", "PUMP", "PUMP", "b"), ("n", None, None, "c")])
+    assert_rows(
+        merged, [("p", "PUMP", "PUMP", "a"), ("p", "PUMP", "PUMP", "b"), ("n", None, None, "c")]
+    )
 
 
 def test_flags_and_updates_take_any_column_name(spark):

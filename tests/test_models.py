@@ -55,20 +55,23 @@ def share_of_true_neighbors(found, profiles):
     for tag, profile in profiles.items():
         hits = by_tag[tag]
         assert hits == sorted(hits)
-        assert len({neighbor for _, neighbor in hits} - {tag}) == len(hits) == min(5, len(matrix) - 1)
+        assert len(hits) == min(5, len(matrix) - 1)
+        assert len({neighbor for _, neighbor in hits} - {tag}) == len(hits)
         limit = np.sort(np.linalg.norm(matrix - profile, axis=1))[len(hits)]
         good += [distance <= limit + 1e-9 for distance, _ in hits]
     return np.mean(good or [1])
 
 
 def test_neighbors_of_the_plants_tags(spark, data_dir, true_profiles):
-    assert share_of_true_neighbors(models.similar_tags_approx(spark, data_dir), true_profiles) >= 0.9
+    found = models.similar_tags_approx(spark, data_dir)
+    assert share_of_true_neighbors(found, true_profiles) >= 0.9
 
 
 def test_neighbors_without_any_clusters_and_with_many_equal_profiles(spark):
     points = np.random.default_rng(0).random((2000, 24))
     profiles = {f"t{n}": point for n, point in enumerate([*points, *[points[0]] * 300])}
-    assert share_of_true_neighbors(nearest_profiles(profile_table(spark, profiles)), profiles) >= 0.93
+    found = nearest_profiles(profile_table(spark, profiles))
+    assert share_of_true_neighbors(found, profiles) >= 0.93
 
 
 @pytest.mark.parametrize("count", [1, 3])
@@ -77,14 +80,17 @@ def test_few_tags_get_all_the_others(spark, count):
     assert share_of_true_neighbors(nearest_profiles(profile_table(spark, profiles)), profiles) == 1
 
 
-def test_clusters_explain_most_of_the_spread_whatever_the_layout(spark, data_dir, true_profiles, tmp_path):
+def test_clusters_explain_most_of_the_spread_whatever_the_layout(
+    spark, data_dir, true_profiles, tmp_path
+):
     clustered = rows_of(models.tag_profile_clusters(spark, data_dir))
     assert sorted(tag for tag, *_ in clustered) == sorted(true_profiles)
     for tag, number, distance in clustered:
         centre = np.mean([true_profiles[other] for other, n, _ in clustered if n == number], axis=0)
         assert distance == pytest.approx(math.dist(true_profiles[tag], centre))
     matrix = np.stack(list(true_profiles.values()))
-    assert sum(distance**2 for *_, distance in clustered) <= ((matrix - matrix.mean(0)) ** 2).sum() / 2
+    spread = ((matrix - matrix.mean(0)) ** 2).sum()
+    assert sum(distance**2 for *_, distance in clustered) <= spread / 2
 
     shuffled = daily_profiles(read_table(spark, data_dir, "process_values")).repartition(5)
     again = cluster_profiles(shuffled, f"{tmp_path}/centres")
@@ -114,7 +120,8 @@ def test_the_forecast_beats_the_training_median(spark, data_dir):
 
 
 def test_the_forecast_fills_unseen_hours_and_ignores_the_day_itself(spark):
-    rows = [("a", at(0), 2.0), ("a", at(1), 4.0), ("a", at(2), math.nan), ("a", at(DAY), 1e6), ("b", at(0), 1.0)]
+    rows = [("a", at(0), 2.0), ("a", at(1), 4.0), ("a", at(2), math.nan), ("b", at(0), 1.0)]
+    rows += [("a", at(DAY), 1e6)]
     forecast = forecast_day(table(spark, schemas.PROCESS_VALUES, rows), at(DAY), min_readings=2)
     assert_rows(forecast, [("a", at(DAY + 60 * h), None if h else 1e6, 3.0) for h in range(24)])
 
@@ -132,7 +139,9 @@ def test_the_soft_sensor_beats_the_mean_without_seeing_later_results(spark, data
     baseline = np.linalg.norm(found.actual - known.actual[known.trains].mean())
     assert np.linalg.norm(found.actual - found.predicted) <= 0.75 * baseline
 
-    items, samples, readings = read_tables(spark, data_dir, "lab_items", "lab_samples", "process_values")
+    items, samples, readings = read_tables(
+        spark, data_dir, "lab_items", "lab_samples", "process_values"
+    )
     later = samples.where(F.col("created") >= time_literal(models.TRAIN_BEFORE))
     altered = items.join(later.select("sample_id", F.lit(50.0).alias("shift")), "sample_id", "left")
     altered = altered.withColumn("num_value", F.col("num_value") + F.zeroifnull("shift"))
@@ -142,7 +151,9 @@ def test_the_soft_sensor_beats_the_mean_without_seeing_later_results(spark, data
 
 
 @pytest.mark.parametrize(("train_before", "predicted"), [(0, [None, None]), (10, [2.0])])
-def test_the_soft_sensor_with_no_or_one_example_to_learn_from(spark, tmp_path, train_before, predicted):
+def test_the_soft_sensor_with_no_or_one_example_to_learn_from(
+    spark, tmp_path, train_before, predicted
+):
     taken = {"first": 0, "oldest allowed": 120, "too old": 121}
     samples = [(name, 1, None, at(minute), None, "a", None) for name, minute in taken.items()]
     items = [(n, name, None, "ash", 2.0, None, None) for n, name in enumerate(taken)]
@@ -166,7 +177,9 @@ def test_an_hour_in_which_a_tag_breaks_ranks_scores_highest(spark):
             # In hour 78 the tag stays well within its usual range but moves the wrong way.
             factor = math.sin(hour * math.pi / 12) * (-0.8 if (tag, hour) == ("c", 78) else 1)
             rows.append((tag, at(60 * hour), 100 + loading * (factor + noise.normal(0, 0.05))))
-    units = table(spark, "tag string, plant_unit string", [(tag, "kiln") for tag in [*loadings, "constant"]])
+    units = table(
+        spark, "tag string, plant_unit string", [(tag, "kiln") for tag in [*loadings, "constant"]]
+    )
     scores = unit_anomaly_scores(table(spark, schemas.PROCESS_VALUES, rows), units, at(3 * DAY))
     worst, runner_up, *rest = rows_of(scores.orderBy(F.desc("score")))
     assert (*worst[:3], *worst[4:]) == ("kiln", at(60 * 78), 6, "c", True)
@@ -176,15 +189,21 @@ def test_an_hour_in_which_a_tag_breaks_ranks_scores_highest(spark):
 
 def test_a_unit_of_many_blocks_gives_each_pair_once(spark):
     draw = np.random.default_rng(2)
-    series = {f"t{n}": {h: draw.normal(1e6) for h in range(12) if draw.random() < 0.8} for n in range(14)}
+    series = {
+        f"t{n}": {h: draw.normal(1e6) for h in range(12) if draw.random() < 0.8} for n in range(14)
+    }
     series["flat"] = dict.fromkeys(range(12), 0.1)
-    rows = [(tag, at(60 * hour), value) for tag, hours in series.items() for hour, value in hours.items()]
+    rows = [(tag, at(60 * hour), value) for tag in series for hour, value in series[tag].items()]
     units = table(spark, "tag string, plant_unit string", [(tag, "kiln") for tag in series])
-    found = pair_correlations(table(spark, schemas.PROCESS_VALUES, rows), units, min_hours=8, block_tags=4)
+    found = pair_correlations(
+        table(spark, schemas.PROCESS_VALUES, rows), units, min_hours=8, block_tags=4
+    )
     expected = []
     for a, b in combinations(sorted(series), 2):
         common = [(series[a][hour], series[b][hour]) for hour in series[a] if hour in series[b]]
         if len(common) >= 8:
-            correlation = None if a == "flat" else pytest.approx(np.corrcoef(np.transpose(common))[0, 1])
+            correlation = None if a == "flat" else pytest.approx(
+                np.corrcoef(np.transpose(common))[0, 1]
+            )
             expected.append(("kiln", a, b, len(common), correlation))
     assert sorted(rows_of(found)) == expected

@@ -27,7 +27,9 @@ def test_a_large_group_of_copies_is_spread_over_tasks(spark):
     assert [number for _, number in rows_of(numbered)] == list(range(1, 8001))
 
 
-@pytest.mark.parametrize(("tags", "sizes"), [(0, []), (50, [50]), (51, [50, 1]), (120, [50, 50, 20])])
+@pytest.mark.parametrize(
+    ("tags", "sizes"), [(0, []), (50, [50]), (51, [50, 1]), (120, [50, 50, 20])]
+)
 def test_only_the_last_batch_is_short(spark, tags, sizes):
     batches = numbering.batch_tags(table(spark, "tag string", [(f"t{n}",) for n in range(tags)]))
     assert_rows(batches.groupBy("batch_no").count(), enumerate(sizes))

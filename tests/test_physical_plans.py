@@ -50,7 +50,9 @@ def test_filters_and_column_choice_reach_the_scan(plan):
     assert "ReadSchema: struct<tag:string,num_value:double>" in plan(readings.tag_min_max)
 
 
-@pytest.mark.parametrize("build", [history.resample_hold, readings.resample_linear, readings.chart_envelope])
+@pytest.mark.parametrize(
+    "build", [history.resample_hold, readings.resample_linear, readings.chart_envelope]
+)
 def test_a_window_per_tag_sees_only_aggregated_rows(plan, build):
     text = plan(build)
     assert "partial_" in text.split("Window [")[-1]

@@ -36,10 +36,13 @@ SENSITIVE_TO_SKEW = {
 SKEW = {
     "tag_history": """
         SELECT * REPLACE ('hot' AS tag) FROM tag_history UNION ALL
-        SELECT 'hot', TIMESTAMP '2024-06-04 11:00:00', NULL, TIMESTAMP '2024-06-05' FROM range(3000)""",
+        SELECT 'hot', TIMESTAMP '2024-06-04 11:00:00', NULL, TIMESTAMP '2024-06-05'
+        FROM range(3000)""",
     "export_tags": "SELECT 'hot' FROM range(2)",
     "process_values": "SELECT * REPLACE ('GRID_LOAD' AS tag) FROM process_values",
-    "lab_samples": "SELECT * REPLACE (sample_id || '+' AS sample_id, 'GRID_LOAD' AS source_tag) FROM lab_samples",
+    "lab_samples": """
+        SELECT * REPLACE (sample_id || '+' AS sample_id, 'GRID_LOAD' AS source_tag)
+        FROM lab_samples""",
 }
 
 

@@ -23,7 +23,9 @@ def test_holding_carries_old_null_and_corrected_values(spark):
         ("b", at(61), "x", at(61)),
         ("c", at(121), "too late", at(121)),
     ]
-    held = resample_hold(table(spark, schemas.TAG_HISTORY, history), WindowGrid(at(0), at(130), HOUR))
+    held = resample_hold(
+        table(spark, schemas.TAG_HISTORY, history), WindowGrid(at(0), at(130), HOUR)
+    )
     assert_rows(
         held,
         [
@@ -37,7 +39,12 @@ def test_holding_carries_old_null_and_corrected_values(spark):
 
 def test_interpolation_bridges_an_hour_but_no_more(readings):
     rows = readings(
-        ("a", -40, 0.0), ("a", 5, math.nan), ("a", 20, 1.0), ("a", 20, 6.0), ("a", 81, 9.0), ("b", 5, 1.0)
+        ("a", -40, 0.0),
+        ("a", 5, math.nan),
+        ("a", 20, 1.0),
+        ("a", 20, 6.0),
+        ("a", 81, 9.0),
+        ("b", 5, 1.0),
     )
     assert_rows(
         resample_linear(rows, WindowGrid(at(0), at(90), TEN_MINUTES)),
@@ -54,7 +61,9 @@ def test_values_are_weighted_by_how_long_they_held(readings):
 
 
 def test_missing_values_and_constant_tags_normalise_to_null(readings):
-    rows = readings(("a", 0, 10.0), ("a", 1, 15.0), ("a", 2, 30.0), ("a", 3, math.inf), ("b", 4, 7.0))
+    rows = readings(
+        ("a", 0, 10.0), ("a", 1, 15.0), ("a", 2, 30.0), ("a", 3, math.inf), ("b", 4, 7.0)
+    )
     assert_rows(
         normalize_min_max(rows).select("ts", "normalized"),
         [(at(0), 0.0), (at(1), 0.25), (at(2), 1.0), (at(3), None), (at(4), None)],

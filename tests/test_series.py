@@ -37,7 +37,9 @@ def random_history(seed, count=400):
 def random_readings(seed, count=400):
     draw = random.Random(seed)
     values = [None, math.nan, math.inf, 1.0, 2.5, -3.0, *[4.0] * 15]
-    return [(draw.choice(TAGS), at(5 * draw.randrange(200)), draw.choice(values)) for _ in range(count)]
+    return [
+        (draw.choice(TAGS), at(5 * draw.randrange(200)), draw.choice(values)) for _ in range(count)
+    ]
 
 
 def finite_by_tag(readings):
@@ -106,13 +108,17 @@ def test_copies_that_would_fill_a_slice_are_merged_before_the_shuffle(spark):
 
 
 def test_evenly_spread_keys_are_shuffled_once(spark):
-    rows = spark.range(2000).select(F.floor(F.col("id") / 10).alias("tag"), "id", F.lit(1).alias("v"))
+    rows = spark.range(2000).select(
+        F.floor(F.col("id") / 10).alias("tag"), "id", F.lit(1).alias("v")
+    )
     assert plan_of(changes_only(rows, ["tag"], ["id"], "v")).count("Exchange") == 1
 
 
 def test_null_equals_null_when_looking_for_changes(spark):
     values = [None, "1", "1", "2", None, None, "2", "2", "1"]
-    history = table(spark, schemas.TAG_HISTORY, [("a", at(i), v, at(i)) for i, v in enumerate(values, 1)])
+    history = table(
+        spark, schemas.TAG_HISTORY, [("a", at(i), v, at(i)) for i, v in enumerate(values, 1)]
+    )
     assert_rows(changes_only(history).select("ts"), [(at(i),) for i in (1, 2, 4, 5, 7, 9)])
 
 
@@ -164,7 +170,9 @@ def test_moments_see_only_readings_up_to_their_time(spark):
 
 def test_medians_are_exact(spark):
     draw = random.Random(6)
-    groups = {"hot": [float(draw.randrange(90)) for _ in range(300)], "one": [2.0], "two": [1.0, 4.0]}
+    groups = {
+        "hot": [float(draw.randrange(90)) for _ in range(300)], "one": [2.0], "two": [1.0, 4.0]
+    }
     groups["ties"] = [1.0, 1.0, 5.0, 5.0, 5.0]
     rows = [(tag, value) for tag, values in groups.items() for value in [*values, None, math.nan]]
     assert_rows(

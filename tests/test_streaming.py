@@ -10,7 +10,13 @@ import pytest
 from tagflow import schemas
 from tagflow.functions.times import HOUR
 from tagflow.sinks.snapshots import SnapshotTable
-from tagflow.streaming.history import ChangesOnly, HistoryExport, LatestValues, TagSessions, WindowStats
+from tagflow.streaming.history import (
+    ChangesOnly,
+    HistoryExport,
+    LatestValues,
+    TagSessions,
+    WindowStats,
+)
 from tagflow.streaming.lab import ResultMatcher
 from tagflow.streaming.runner import lacks_batch, watch_table
 from tests.helpers import assert_rows, at, nulls_first, table, versions
@@ -24,7 +30,8 @@ def arrivals():
         stored = 10 * draw.randrange(30)
         delay = draw.choice([0, 0, 0, 10, 20, 25, 3 * DAY, -20])
         value = draw.choice(["1", "1", "1", "2", "ON", None])
-        rows += [(draw.choice("aaab"), at(stored - delay), value, at(stored))] * draw.choice([1, 1, 2])
+        row = (draw.choice("aaab"), at(stored - delay), value, at(stored))
+        rows += [row] * draw.choice([1, 1, 2])
     return sorted(rows, key=lambda row: nulls_first((row[3], row[1], row[2])))
 
 
@@ -63,9 +70,12 @@ def test_export_writes_each_row_once_and_never_changes_a_file(spark, feed, tmp_p
     assert first_files.items() < all_files.items() == versions(out).items()
     assert any(name.startswith("ExportData_late1_") for name in all_files)
 
-    records = [tuple(record) for path in out.iterdir() for record in csv.reader(path.read_text().splitlines())]
+    lines = [line for path in out.iterdir() for line in path.read_text().splitlines()]
+    records = map(tuple, csv.reader(lines))
     numbers = {"1": "1.0", "2": "2.0"}
-    expected = [(f"{ts}.000", numbers.get(value, ""), tag) for tag, ts, value, _ in ARRIVALS if tag == "a"]
+    expected = [
+        (f"{ts}.000", numbers.get(value, ""), tag) for tag, ts, value, _ in ARRIVALS if tag == "a"
+    ]
     assert Counter(records) == Counter(expected)
 
 
@@ -121,7 +131,9 @@ def test_a_late_row_unites_sessions_that_end_on_different_days(spark, feed, tmp_
 def test_results_meet_their_samples_whichever_stream_is_ahead(spark, tmp_path):
     inputs = {
         "samples": "sample_id string, created timestamp",
-        "items": "item_id bigint, sample_id string, created timestamp, param string, num_value double",
+        "items": (
+            "item_id bigint, sample_id string, created timestamp, param string, num_value double"
+        ),
     }
     matcher = ResultMatcher(spark, str(tmp_path), within=HOUR, salts=3)
 
@@ -151,7 +163,9 @@ def test_results_meet_their_samples_whichever_stream_is_ahead(spark, tmp_path):
 def test_a_job_can_keep_running(spark, tmp_path):
     job = WindowStats(spark, str(tmp_path))
     table(spark, schemas.TAG_HISTORY, ARRIVALS[:1]).write.parquet(f"{tmp_path}/in")
-    query = job.run(watch_table(spark, f"{tmp_path}/in", schemas.TAG_HISTORY), timedelta(seconds=0.2))
+    query = job.run(
+        watch_table(spark, f"{tmp_path}/in", schemas.TAG_HISTORY), timedelta(seconds=0.2)
+    )
     try:
         query.processAllAvailable()
         assert query.isActive

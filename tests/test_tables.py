@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tagflow import schemas
 from tagflow.jobs.tables import refresh_staging_table, write_sorted_history
-from tagflow.jobs.upserts import CurrentHistory, LatestResults, daily_loads, keyed_results, merge_loads
+from tagflow.jobs.upserts import (
+    CurrentHistory,
+    LatestResults,
+    daily_loads,
+    keyed_results,
+    merge_loads,
+)
 from tagflow.sinks.csv_files import write_csv
 from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.sinks.tables import overwrite_table
@@ -61,7 +67,9 @@ def test_a_failed_merge_leaves_the_table_readable(spark, tmp_path):
     numbers.append(spark.range(3), progress=1)
 
     def fail(rows):
-        return rows.select(F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).alias("id"))
+        return rows.select(
+            F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).alias("id")
+        )
 
     with pytest.raises(Exception, match="made-up failure"):
         numbers.merge(spark.range(1), fail, progress=2)

@@ -29,13 +29,20 @@ PROGRAM_MADE = {
     "xl/styles.xml": f"""<styleSheet {MAIN}>
         <numFmts><numFmt numFmtId="164" formatCode="0.0 &quot;mm&quot;"/>
         <numFmt numFmtId="165" formatCode="dd.mm.yyyy"/></numFmts>
-        <cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+        <cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+        </styleSheet>""",
     "xl/worksheets/one.xml": f"""<worksheet {MAIN}><sheetData>
         <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c></row>
         <row><c s="1"><f>1+2</f><v>3.0</v></c><c t="b"><v>1</v></c><c s="2"><v>45292</v></c></row>
         <row r="9"><c r="A9" s="1"/></row></sheetData></worksheet>""",
 }
-LOOKUP = [["Type:", "name"], ["PUMP", "speed"], ["PUMP", "current"], ["VALVE", "position"], [None, "unknown"]]
+LOOKUP = [
+    ["Type:", "name"],
+    ["PUMP", "speed"],
+    ["PUMP", "current"],
+    ["VALVE", "position"],
+    [None, "unknown"],
+]
 
 
 def save(path, sheets):
@@ -56,7 +63,9 @@ def load(path):
         return {name: [cells for _, cells in reader.rows(name)] for name in reader.sheet_names}
 
 
-@given(st.lists(st.none() | st.text() | st.sampled_from([*AWKWARD_TEXTS, "1.0", "007"]), max_size=30))
+@given(
+    st.lists(st.none() | st.text() | st.sampled_from([*AWKWARD_TEXTS, "1.0", "007"]), max_size=30)
+)
 def test_any_cells_survive_a_workbook(cells):
     file = io.BytesIO()
     xlsx.write_workbook(file, [('A & <"b">', [(7, [*cells, "last"])])])
@@ -70,7 +79,9 @@ def test_rows_beyond_the_format_are_refused_and_not_dropped():
 
 @pytest.mark.usefixtures("slice_small_keys")
 def test_a_sheet_that_is_too_long_goes_on_in_further_workbooks(spark, tmp_path):
-    headers = table(spark, "workbook string, sheet string, header array<string>", [("w", "s", ["n"])])
+    headers = table(
+        spark, "workbook string, sheet string, header array<string>", [("w", "s", ["n"])]
+    )
     rows = table(spark, schemas.SHEET_ROWS, [("w", "s", n, [str(n)]) for n in range(25)])
     manifest = write_sheet_workbooks(headers, rows, ["row_no"], str(tmp_path), rows_per_workbook=10)
     files = [("w/s.xlsx", 10, 0), ("w/s [2].xlsx", 10, 10), ("w/s [3].xlsx", 5, 20)]
@@ -109,7 +120,9 @@ def test_damaged_workbooks_and_missing_sheets_are_reported(spark, tmp_path):
 
 
 def test_every_accepted_sheet_becomes_a_workbook(spark, tmp_path):
-    line_1 = [["name", "Block type", "Use flag"], ["p1", "PUMP", "1", "beyond"], ["p2", "PUMP", "0"]]
+    line_1 = [
+        ["name", "Block type", "Use flag"], ["p1", "PUMP", "1", "beyond"], ["p2", "PUMP", "0"]
+    ]
     line_1 += [["v1", "VALVE", "1.00"], ["x1", "OTHER", "1"], ["n1", "", "1"], ["short"]]
     line_2 = [["Use flag", "Block type", "area"], ["0", "PUMP", "north"]]
     save(tmp_path / "in/plant.xlsx", {"Line 1": line_1, "../2": line_2, "Notes": [["Use flag"]]})
@@ -125,7 +138,8 @@ def test_every_accepted_sheet_becomes_a_workbook(spark, tmp_path):
         lookup_key="Type:",
         report_folder=str(tmp_path),
     )
-    assert_rows(manifest.select("file_name", "row_count"), [("plant/Line 1.xlsx", 4), ("plant/%2E.%2F2.xlsx", 0)])
+    files = [("plant/Line 1.xlsx", 4), ("plant/%2E.%2F2.xlsx", 0)]
+    assert_rows(manifest.select("file_name", "row_count"), files)
     assert load(tmp_path / "out/plant/Line 1.xlsx")["Line 1"] == [
         ["name_x", "Block type", "Use flag", "Type:", "name_y"],
         ["p1", "PUMP", "1", "PUMP", "speed"],
@@ -134,13 +148,19 @@ def test_every_accepted_sheet_becomes_a_workbook(spark, tmp_path):
         ["n1", "", "1", None, "unknown"],
     ]
     assert load(tmp_path / "out/plant/%2E.%2F2.xlsx") == {"../2": [[*line_2[0], "Type:", "name"]]}
-    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_sheets"), [("plant.xlsx", "Notes", ["Use flag"])])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/rejected_sheets"), [("plant.xlsx", "Notes", ["Use flag"])]
+    )
 
 
 def test_the_first_of_two_equal_headers_counts_and_unnamed_columns_stay(spark):
     lookup = table(spark, schemas.SHEET_ROWS, [("w", "s", n, row) for n, row in enumerate(LOOKUP)])
-    rows = [["flag", None, "name", "flag", "name"], ["1", "x", "PUMP", "0"], ["0", "x", "PUMP", "1"]]
-    sheets = table(spark, schemas.SHEET_ROWS, [("w", "s", 5 * n, row) for n, row in enumerate(rows)])
+    rows = [
+        ["flag", None, "name", "flag", "name"], ["1", "x", "PUMP", "0"], ["0", "x", "PUMP", "1"]
+    ]
+    sheets = table(
+        spark, schemas.SHEET_ROWS, [("w", "s", 5 * n, row) for n, row in enumerate(rows)]
+    )
     header = ["flag", None, "name_x", "flag", "name_x", "Type:", "name_y"]
     merge = SheetMerge(Lookup.from_sheet(lookup, "Type:"), "flag", "name")
     assert_rows(merge.layouts(sheets), [("w", "s", 2, True, 1, 2, header)])
@@ -153,6 +173,8 @@ def test_merging_tags_again_changes_nothing_and_never_removes_one(spark, tmp_pat
     proposals = table(spark, "tag string, unit string", [("both", "kg"), ("new", "m")])
     for _ in range(2):
         merged = jobs.upsert_allow_list(listed, proposals, str(tmp_path))
-        assert_rows(merged, [("old", "kept", None), ("both", "confirmed", "kg"), ("new", "added", "m")])
+        assert_rows(
+            merged, [("old", "kept", None), ("both", "confirmed", "kg"), ("new", "added", "m")]
+        )
     later = jobs.upsert_allow_list(listed.limit(0), proposals.limit(0), str(tmp_path))
     assert_rows(later.drop("outcome"), [("old", None), ("both", "kg"), ("new", "m")])
