@@ -13,7 +13,7 @@ from tagflow.functions.times import DAY, HOUR, TEN_MINUTES, TimeLike, floor_time
 from tagflow.operators.filters import filter_finite, filter_time
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.numbering import count_cuts_reached
-from tagflow.session import checkpoint
+from tagflow.session import checkpoint, materialize
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _HLL_PRECISION = 14
@@ -136,17 +136,22 @@ def clipped_ranges(
     def is_far(number: Column) -> Column:
         return F.abs(number - F.col("mean")) > F.col("reach")
 
+    def size(tags: DataFrame) -> int:
+        return tags.agg(F.sum("kept_count")).head()[0] or 0
+
     unsettled = (low < high) & (is_far(low) | is_far(high))
     latest = checkpoint(values.groupBy("tag").agg(F.count("*").alias("value_count"), *statistics))
-    settled = []
-    while len(settled) < max_passes and not latest.where(unsettled).isEmpty():
+    settled, scanned = [], size(latest)
+    while len(settled) < max_passes and (needed := size(latest.where(unsettled))):
         settled.append(latest.where(~unsettled))
-        latest = checkpoint(
-            values.join(broadcast_if_small(latest.where(unsettled)), "tag")
-            .where((value >= low) & (value <= high) & ~is_far(value))
-            .groupBy("tag", "value_count")
-            .agg(*statistics)
+        kept = values.join(broadcast_if_small(latest.where(unsettled)), "tag").where(
+            (value >= low) & (value <= high) & ~is_far(value)
         )
+        # Once most tags have settled, later passes read a copy of just the others' values.
+        if 4 * needed <= scanned:
+            kept = materialize(kept.select("tag", value, "value_count"))
+            values, scanned = kept.drop("value_count"), needed
+        latest = checkpoint(kept.groupBy("tag", "value_count").agg(*statistics))
     counted = (tags.withColumn("rounds", F.lit(n)) for n, tags in enumerate([*settled, latest]))
     return reduce(lambda left, right: left.union(right), counted).select(
         "tag", "value_count", "kept_count", "rounds", low, high

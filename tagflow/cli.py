@@ -211,7 +211,8 @@ class _Run:
         return DatabaseExportLog(self.spark, self._database, table, tuple(columns.values()))
 
     def _text_format(self, preamble: Sequence[str] = ()) -> TextFormat:
-        return TextFormat(self.args.encoding, "\r\n" if self.args.crlf else "\n", preamble)
+        args = self.args
+        return TextFormat(args.encoding, "\r\n" if args.crlf else "\n", preamble, args.time_format)
 
 
 def _table_and_columns(location: str, schema: str) -> tuple[str, dict[str, str]]:
@@ -238,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--out", required=True, metavar="FOLDER")
     files.add_argument("--encoding", default="utf-8")
     files.add_argument("--crlf", action="store_true", help="end lines the Windows way")
+    files.add_argument("--time-format", help="a pattern such as yyyy-MM-dd; exact by default")
 
     period = argparse.ArgumentParser(add_help=False)
     period.add_argument("--start", required=True, type=as_datetime)

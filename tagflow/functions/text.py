@@ -68,12 +68,15 @@ def csv_header(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *(csv_field(F.lit(name)) for name in columns))
 
 
-def csv_record(rows: DataFrame, columns: Sequence[str], quoted: bool = True) -> Column:
+def csv_record(
+    rows: DataFrame, columns: Sequence[str], time_format: str | None = None, quoted: bool = True
+) -> Column:
     """The named columns of ``rows`` as one CSV record, without a line end.
 
-    With ``quoted=False`` text is written as it is, for readers that split at every comma.
+    Times are exact unless a ``time_format`` pattern is given. With ``quoted=False`` text is
+    written as it is, for readers that split at every comma.
     """
-    fields = [_as_field(column(name), rows.schema[name].dataType, quoted) for name in columns]
+    fields = [_as_field(rows.schema[name], time_format, quoted) for name in columns]
     if len(fields) == 1:
         # Readers skip empty lines, so a lone empty field is spelled out.
         return F.coalesce(blank_to_null(fields[0]), F.lit('""'))
@@ -90,9 +93,13 @@ def decode_code_page(latin1_text: Column, encoding: str) -> Column:
     return F.translate(latin1_text, "".join(differing), "".join(differing.values()))
 
 
-def _as_field(value: Column, data_type: T.DataType, quoted: bool) -> Column:
+def _as_field(field: T.StructField, time_format: str | None, quoted: bool) -> Column:
+    value, data_type = column(field.name), field.dataType
     if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
-        text = format_exact_time(value.cast("timestamp"))
+        time = value.cast("timestamp")
+        if time_format is not None:
+            return csv_field(F.date_format(time, time_format))
+        text = format_exact_time(time)
     elif isinstance(data_type, T.BinaryType):
         text = F.hex(value)
     elif isinstance(data_type, T.NumericType) or not quoted:

@@ -6,6 +6,7 @@ alone. ``windows_per_commit`` windows are exported by one Spark job and logged t
 bounds the work that a stop can cost.
 """
 
+import logging
 from datetime import timedelta
 from functools import reduce
 from itertools import batched
@@ -34,6 +35,8 @@ from tagflow.sinks.named_files import TextFormat, write_named_files
 from tagflow.sources.history import History
 from tagflow.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 WINDOWS_PER_COMMIT = 168
 
 # The fields of the end-stamped and of the range-stamped files.
@@ -99,6 +102,7 @@ def range_export(
     spark = pending.sparkSession
     # At most one number per window of the requested range, however large the history or the log.
     numbers = sorted(row.window_no for row in pending.select("window_no").collect())
+    _log.info("Exporting %d windows and skipping %d", len(numbers), grid.count - len(numbers))
     Folder.at(spark, folder).make()
     manifests = []
     for batch in batched(numbers, windows_per_commit):
@@ -150,7 +154,7 @@ def reexport_late_windows(
         folder,
         key="file_name",
         file_name=F.col("file_name"),
-        line=csv_record(kept, _NUMERIC_COLUMNS),
+        line=csv_record(kept, _NUMERIC_COLUMNS, text_format.time_format),
         order_by=None,
         text_format=text_format,
     )

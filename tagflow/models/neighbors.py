@@ -11,7 +11,7 @@ from math import ceil, isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.numbers import ceil_div
@@ -21,6 +21,7 @@ from tagflow.session import checkpoint, shuffle_partitions
 _MOST_CELLS = 16_384
 _TRIAL_SEARCHES = 256
 _BLOCK_ROWS = 2048
+_FAR_AWAY = 1e6
 _HITS = "seeker string, neighbor_tag string, cell int, distance double"
 
 
@@ -40,8 +41,7 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, recall: float = 0.97)
         hits = profiles.sparkSession.createDataFrame([], _HITS)
     else:
         cells = min(isqrt(distinct), _MOST_CELLS)
-        centres = _matrix(_sample(seekers, cells, seed=0))
-        filed = checkpoint(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        centres, filed = _file_in_cells(candidates, _matrix(_sample(seekers, cells, seed=0)))
         trial = _sample(seekers, _TRIAL_SEARCHES, seed=1)
         probes = _probes_needed(trial, filed, centres, wanted, recall)
         probing = seekers.withColumn("cell", F.explode(_nearest_cells(centres, probes)))
@@ -64,6 +64,18 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, recall: float = 0.97)
     )
 
 
+def _file_in_cells(candidates: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    """Better centres, after one k-means step evens out the cells, and each candidate's ``cell``."""
+    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(centres.shape[1])))
+    first_cells = candidates.withColumn("cell", _nearest_cells(centres, 1)[0])
+    means = first_cells.groupBy("cell").agg(mean.alias("profile")).toPandas()
+    centres = _matrix(means.sort_values("cell"))
+    filed = checkpoint(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
+    used = [cell for (cell,) in filed.select("cell").distinct().collect()]
+    centres[np.setdiff1d(range(len(centres)), used)] = _FAR_AWAY
+    return centres, filed
+
+
 def _probes_needed(
     trial: pd.DataFrame, filed: DataFrame, centres: np.ndarray, wanted: int, recall: float
 ) -> int:
@@ -77,7 +89,7 @@ def _probes_needed(
     turns = _squared_distances(_matrix(trial), centres).argsort(axis=1).argsort(axis=1)
     turn_of_cell = dict(zip(trial["tag"], turns, strict=True))
     needed = [turn_of_cell[h.seeker][h.cell] + 1 for h in truth if h.seeker != h.neighbor_tag]
-    # Every cell holds at least its centre, so `wanted` cells always yield enough neighbours.
+    # Empty cells are probed last, so `wanted` cells always yield enough neighbours.
     return min(len(centres), max(wanted, ceil(np.quantile(needed or [1], recall))))
 
 
@@ -89,7 +101,7 @@ def _search_cells(probing: DataFrame, filed: DataFrame, wanted: int) -> DataFram
     )
     tasks = shuffle_partitions(filed.sparkSession)
 
-    def by_block(rows: DataFrame, block: Column):
+    def by_block(rows: DataFrame, block: Column) -> GroupedData:
         blocks = rows.join(sizes, "cell").select("tag", "profile", "cell", block.alias("block"))
         spread = blocks.toDF(*blocks.columns).repartition(tasks, "cell", "block")
         return spread.groupBy("cell", "block")

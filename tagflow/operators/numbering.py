@@ -30,11 +30,13 @@ def nulls_last(*names: str) -> list[Column]:
 def sort_evenly(rows: DataFrame, order_by: Order) -> DataFrame:
     """Sort into partitions of similar size that hold consecutive stretches of the order.
 
-    A plain sort sends all rows that tie to one task. Here the partition a row comes from breaks
-    ties, which spreads a large group of copies and stays the same when a task is run again.
+    A plain sort sends all rows that tie to one task. Here a row's place in its input partition
+    breaks ties, which spreads a large group of copies. The place is taken after a cheap local sort
+    on a hash of the row, so that a task which is run again sends every row the same way.
     """
     return (
-        rows.withColumn("_origin", F.spark_partition_id())
+        rows.sortWithinPartitions(F.xxhash64(*map(column, rows.columns)))
+        .withColumn("_origin", F.monotonically_increasing_id())
         .repartitionByRange(*order_by, "_origin")
         .sortWithinPartitions(*order_by)
         .drop("_origin")

@@ -137,9 +137,6 @@ class Series:
     def where(self, condition: Column) -> Series:
         return replace(self, rows=self.rows.where(condition))
 
-    def with_columns(self, **columns: Column) -> Series:
-        return replace(self, rows=self.rows.withColumns(columns))
-
     def scan(self, **scans: Scan) -> Series:
         """Add one column per scan, each computed as if every key were one window partition."""
         groups = self.groups

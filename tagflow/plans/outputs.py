@@ -11,7 +11,6 @@ from tagflow.operators.sheets import SHEET, data_rows, sheet_headers
 from tagflow.operators.windows import assign_windows, pending_windows
 from tagflow.plans import plant, sql
 from tagflow.plans.exports import working_log
-from tagflow.plans.work_units import DUE_HOURS
 from tagflow.session import checkpoint, work_folder
 from tagflow.sinks import csv_files, tables
 from tagflow.sinks.workbooks import write_sheet_workbooks
@@ -113,7 +112,7 @@ OVERWRITE_TABLE_SQL = f"SELECT * FROM tag_history WHERE {sql.LISTED}"
 def append_export_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the export log after the pending hours were added to it."""
     log = working_log(spark, data_dir, work_folder(spark, "log"))
-    pending = checkpoint(pending_windows(DUE_HOURS, log.read(), plant.EXPORT_TYPE))
+    pending = checkpoint(pending_windows(plant.DUE_HOURS, log.read(), plant.EXPORT_TYPE))
     log.append(plant.EXPORT_TYPE, pending)
     return log.read()
 

@@ -16,6 +16,7 @@ DAYS = WindowGrid(WEEK_START, WEEK_END, DAY)
 # The hourly file export: its key in the log and how far it is due.
 EXPORT_TYPE = "csv"
 EXPORT_END = datetime(2024, 6, 9, 23, 30)
+DUE_HOURS = WindowGrid(WEEK_START, EXPORT_END, HOUR)
 
 # The days that are charted, both ends included.
 CHART_START = datetime(2024, 6, 6)

@@ -11,14 +11,12 @@ from tagflow.operators.windows import WindowGrid
 from tagflow.plans import plant, sql
 from tagflow.sources.tables import read_table
 
-DUE_HOURS = WindowGrid(plant.WEEK_START, plant.EXPORT_END, HOUR)
-
 
 def window_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly window that is due, empty ones included, with its number of history rows."""
-    history = windows.assign_windows(read_table(spark, data_dir, "tag_history"), DUE_HOURS)
+    history = windows.assign_windows(read_table(spark, data_dir, "tag_history"), plant.DUE_HOURS)
     sizes = history.groupBy("window_no").agg(F.count("*").alias("row_count"))
-    return DUE_HOURS.windows(spark).join(sizes, "window_no", "left").fillna(0)
+    return plant.DUE_HOURS.windows(spark).join(sizes, "window_no", "left").fillna(0)
 
 
 WINDOW_GRID_SQL = f"""
@@ -39,7 +37,7 @@ SELECT *, {sql.window_no(10)} AS window_no FROM tag_history WHERE {sql.IN_WEEK}"
 def pending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The due hours that the file export has not logged."""
     log = read_table(spark, data_dir, "export_log")
-    return windows.pending_windows(DUE_HOURS, log, plant.EXPORT_TYPE).drop("export_type")
+    return windows.pending_windows(plant.DUE_HOURS, log, plant.EXPORT_TYPE).drop("export_type")
 
 
 PENDING_WINDOWS_SQL = sql.PENDING_HOURS

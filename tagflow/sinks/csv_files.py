@@ -48,7 +48,7 @@ def write_single_csv(
         folder or ".",
         key="_file",
         file_name=F.col("_file"),
-        line=csv_record(rows, rows.columns),
+        line=csv_record(rows, rows.columns, text_format.time_format),
         order_by=order_by,
         all_keys=rows.sparkSession.range(1).select(F.lit(name).alias("_file")),
         text_format=replace(text_format, preamble=[header]),
@@ -69,7 +69,7 @@ def write_end_stamped_csv(
     last_length = grid.last_end - grid.start - (grid.count - 1) * grid.step
     _require_distinct_stamps(last_length if grid.count > 1 else grid.step)
     name = file_names.end_stamped_name(grid.end_of(F.col("window_no")), prefix)
-    line = csv_record(rows, columns)
+    line = csv_record(rows, columns, text_format.time_format)
     return _write_windows(rows, grid, None, folder, name, line, order_by, text_format)
 
 
@@ -92,7 +92,7 @@ def write_range_stamped_csv(
     _require_distinct_stamps(grid.step)
     number = F.col("window_no")
     name = file_names.range_stamped_name(grid.start_of(number), grid.end_of(number), prefix)
-    line = csv_record(rows, columns)
+    line = csv_record(rows, columns, text_format.time_format)
     return _write_windows(rows, grid, windows, folder, name, line, order_by, text_format)
 
 
@@ -108,7 +108,7 @@ def write_preamble_csv(
 ) -> DataFrame:
     """Write one file per window, numbered from ``first_index``, with a preamble before its rows."""
     name = file_names.numbered_name(F.col("window_no") + first_index)
-    line, order_by = csv_record(rows, columns), list(map(column, columns))
+    line, order_by = csv_record(rows, columns, text_format.time_format), list(map(column, columns))
     return _write_windows(rows, grid, windows, folder, name, line, order_by, text_format)
 
 
@@ -134,7 +134,7 @@ def write_chunked_csv(
     """
     columns = columns or rows.columns
     prefix = file_names.chunk_prefix(run_date, name)
-    record = csv_record(rows, columns)
+    record = csv_record(rows, columns, text_format.time_format)
     with_header = F.concat(csv_header(columns), F.lit(text_format.line_sep), record)
     chunks = chunk_rows(rows, order_by, chunk_size, row_no="_row_no", chunk_no="_chunk_no")
     manifest = write_named_files(

@@ -29,11 +29,15 @@ _COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 @dataclass(frozen=True)
 class TextFormat:
-    """How lines become bytes. A character that the encoding lacks is written as ``?``."""
+    """How rows become bytes. A character that the encoding lacks is written as ``?``.
+
+    ``time_format`` is a Spark datetime pattern for the CSV sinks; by default times are exact.
+    """
 
     encoding: str = "utf-8"
     line_sep: str = "\n"
     preamble: Sequence[str] = ()
+    time_format: str | None = None
 
     def __post_init__(self) -> None:
         if "".encode(self.encoding):

@@ -13,17 +13,19 @@ from tagflow.storage import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_STATE_FILE = "_current.json"
+# Steps write these in turn, so the last good state survives even where replacing is not atomic.
+_STATE_FILES = ("_state-even.json", "_state-odd.json")
 _PARTITION = "_partition"
 _WHOLE = "all"
 
 
 @dataclass
 class _State:
-    """The Parquet folders that make up each partition, and the last step that was applied."""
+    """The Parquet folders that make up each partition after a number of steps."""
 
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: int | None = None
+    steps: int = 0
 
 
 class SnapshotTable:
@@ -72,7 +74,7 @@ class SnapshotTable:
         self._commit(state, progress)
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        """Make ``rows`` the whole table. Passing the table's own rows compacts many appends."""
         folders = {partition: [folder] for partition, folder in self._write(rows).items()}
         self._commit(_State(folders, self.progress), progress)
 
@@ -105,10 +107,11 @@ class SnapshotTable:
         return sorted(f"{self._path}/{name}" for name in _data_folders(self._folder) - current)
 
     def _state(self) -> _State:
-        if self._folder.size_of(_STATE_FILE) is None:
-            return _State()
-        with self._folder.open(_STATE_FILE) as file:
-            return _State(**json.load(file))
+        states = [_State()]
+        for name in filter(self._folder.size_of, _STATE_FILES):
+            with self._folder.open(name) as file:
+                states.append(_State(**json.load(file)))
+        return max(states, key=lambda state: state.steps)
 
     def _read(self, state: _State, partitions: Iterable[str]) -> DataFrame:
         names = (name for partition in partitions for name in state.folders.get(partition, []))
@@ -129,10 +132,12 @@ class SnapshotTable:
     def _commit(self, state: _State, progress: int | None) -> None:
         if progress is not None:
             state.progress = progress if state.progress is None else max(progress, state.progress)
+        state.steps += 1
+        name = _STATE_FILES[state.steps & 1]
         with self._folder.staging() as staging:
-            with staging.create(_STATE_FILE) as file:
+            with staging.create(name) as file:
                 file.write(json.dumps(asdict(state)).encode())
-            staging.move(_STATE_FILE, self._folder, _STATE_FILE)
+            staging.move(name, self._folder, name)
 
 
 def _data_folders(root: Folder) -> set[str]:

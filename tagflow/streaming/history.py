@@ -127,7 +127,9 @@ class ChangesOnly:
             .select(*batch.columns, "late")
         )
         # Copies were merged above. Late ones must all come out, so they are taken from the batch.
-        late = batch.join(emitted.where("late"), ["tag", "stored_at", "ts"], "left_semi")
+        arrival = ["tag", "stored_at", "ts"]
+        late_arrivals = broadcast_if_small(emitted.where("late").select(*arrival))
+        late = batch.join(late_arrivals, arrival, "left_semi")
         return emitted.where(~F.col("late")).unionByName(late.withColumn("late", F.lit(True)))
 
 
@@ -141,7 +143,9 @@ class LatestValues:
         )
 
     def run(self, history: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        return run_batches(_current_rows(history), self._handle, self._checkpoint, every, "update")
+        cores = history.sparkSession.sparkContext.defaultParallelism
+        updates = _current_rows(history)
+        return run_batches(updates, self._handle, self._checkpoint, every, "update", cores)
 
     def _handle(self, updated: DataFrame, batch_id: int) -> None:
         # The stream's state holds the totals, so applying a batch twice does no harm.

@@ -72,7 +72,8 @@ class ResultMatcher:
             F.col("item_created") <= F.col("sample_created") + F.lit(self._within),
         ]
         joined = waiting.join(arriving, matches, "left")
-        return run_batches(joined, self._handle, self._checkpoint, every)
+        cores = self._spark.sparkContext.defaultParallelism
+        return run_batches(joined, self._handle, self._checkpoint, every, state_partitions=cores)
 
     def _timed(self, stream: DataFrame, time: str) -> DataFrame:
         """The stream with the clock's ticks, and ``created`` as the watermarked ``time``."""

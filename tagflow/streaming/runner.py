@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagflow.session import configure
+from tagflow.session import configure, settings
 from tagflow.sinks.snapshots import SnapshotTable
 
 
@@ -21,18 +21,26 @@ def run_batches(
     checkpoint: str,
     every: timedelta | None,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass the stream's micro-batches to ``handle``.
 
     With ``every`` the query keeps running at that interval. Without it the call works through
-    what has arrived and returns, which suits a scheduler.
+    what has arrived and returns, which suits a scheduler. ``state_partitions`` is for a stream with
+    state, which pays for each partition in every batch and so wants fewer than a batch job.
     """
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
     writer = writer.option("checkpointLocation", checkpoint)
-    if every is not None:
-        return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    # A query takes its own copy of the settings as it starts.
+    own = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with settings(stream.sparkSession, own):
+        query = writer.start()
+    if every is None:
+        query.awaitTermination()
     return query
 
 

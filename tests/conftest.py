@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tagflow.operators.series import MIN_HOT_ROWS
-from tagflow.session import CHECKPOINT_DIR, configure
-from tests.helpers import settings
+from tagflow.session import CHECKPOINT_DIR, configure, settings
 
 
 @pytest.fixture(scope="session")

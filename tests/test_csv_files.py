@@ -4,17 +4,21 @@ import math
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tagflow.functions.times import TEN_MINUTES
 from tagflow.operators.numbering import nulls_last
 from tagflow.operators.windows import WindowGrid
-from tagflow.sinks import csv_files
+from tagflow.session import settings
+from tagflow.sinks import csv_files, named_files
 from tagflow.sinks.named_files import TextFormat, write_named_files
 from tagflow.sources.csv_files import number_records, read_chunked_csv, read_csv
-from tests.helpers import AWKWARD_TEXTS, assert_rows, at, contents, rows_of, settings, table
+from tagflow.storage import Folder
+from tests.helpers import AWKWARD_TEXTS, assert_rows, at, contents, rows_of, table
 
 RUN_DATE = date(2024, 6, 9)
 
@@ -55,6 +59,27 @@ def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
     assert contents(tmp_path) == {"a": b"earlier"}
 
 
+@pytest.mark.parametrize("lines", [[["1", "2"]], [["1"], ["2"]]], ids=["one piece", "two pieces"])
+def test_tasks_that_run_twice_leave_each_line_once(spark, tmp_path, lines):
+    target = Folder.at(spark, str(tmp_path))
+    with target.staging() as staging, patch.object(named_files, "TaskContext") as context:
+        context.get().partitionId.return_value = 0
+        writer, pieces = named_files._PieceWriter(staging, target, TextFormat()), []
+        for share in lines:
+            batch = pa.record_batch({"key": ["a"] * len(share), "line": share})
+            _lost, [reported] = (list(writer.write_pieces([batch])) for _attempt in range(2))
+            pieces += reported.to_pylist()
+        for _attempt in range(2):
+            list(writer.publish([pa.record_batch({"file_name": ["a"], "pieces": [pieces]})]))
+    assert contents(tmp_path) == {"a": b"1\n2\n"}
+
+
+def test_times_can_be_written_in_a_chosen_format(spark, tmp_path):
+    rows = table(spark, "n int, ts timestamp", [(1, at(5)), (2, None)])
+    write_chunks(rows, tmp_path, text_format=TextFormat(time_format="MMM d, yyyy"))
+    assert contents(tmp_path) == {"090624_items_1.csv": b'n,ts\n1,"Jan 1, 2024"\n2,\n'}
+
+
 def test_a_name_from_the_data_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="points outside"):
         write_lines(spark.range(1).withColumn("name", F.lit("../escaped")), tmp_path / "out")

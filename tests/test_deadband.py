@@ -5,7 +5,8 @@ import pytest
 
 from tagflow import schemas
 from tagflow.operators.deadband import deadband_compress
-from tests.helpers import assert_rows, at, settings, table
+from tagflow.session import settings
+from tests.helpers import assert_rows, at, table
 
 COUNT = 1500
 

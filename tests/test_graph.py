@@ -4,7 +4,8 @@ from collections import defaultdict, deque
 import pytest
 
 from tagflow.operators.graph import connected_families, descendants
-from tests.helpers import assert_rows, settings, table
+from tagflow.session import settings
+from tests.helpers import assert_rows, table
 
 
 @pytest.fixture(scope="module")

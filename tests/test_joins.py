@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from tagflow import schemas
 from tagflow.operators import filters, joins
-from tests.helpers import assert_rows, plan_of, settings, table
+from tagflow.session import settings
+from tests.helpers import assert_rows, plan_of, table
 
 DICTIONARY = [
     ("a", 'SOURCE("x/a")', 1),

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagflow.operators import numbering
-from tests.helpers import assert_rows, largest_share, rows_of, settings, table
+from tagflow.session import settings
+from tests.helpers import assert_rows, largest_share, rows_of, table
 
 SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -19,8 +20,10 @@ def test_numbers_run_on_across_partitions_with_nulls_last(spark):
     assert largest_share(numbered) < 0.25
 
 
-def test_a_large_group_of_copies_is_spread_over_tasks(spark):
-    rows = spark.range(0, 8000, 1, 16).select(F.when(F.rand(1) < 0.5, F.col("id")).alias("value"))
+@pytest.mark.parametrize("input_partitions", [1, 16])
+def test_a_large_group_of_copies_is_spread_over_tasks(spark, input_partitions):
+    half_null = F.when(F.rand(1) < 0.5, F.col("id")).alias("value")
+    rows = spark.range(0, 8000, 1, input_partitions).select(half_null)
     with settings(spark, SMALL_PARTITIONS):
         numbered = numbering.number_rows(rows, ["value"])
     assert largest_share(numbered) < 0.25

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tagflow.plans import exports, history, plant, readings, selections
-from tests.helpers import plan_of, settings
+from tagflow.session import settings
+from tests.helpers import plan_of
 
 
 @pytest.fixture

@@ -6,8 +6,9 @@ import pytest
 from tagflow import schemas
 from tagflow.operators.joins import BROADCAST_LIMIT
 from tagflow.plans.catalog import all_plans, sql_of
+from tagflow.session import settings
 from tests.comparison import assert_matches_sql, run_sql
-from tests.helpers import plan_of, settings
+from tests.helpers import plan_of
 
 PLANS = all_plans()
 

@@ -18,7 +18,8 @@ from tagflow.operators.changes import changes_only, history_changes, stuck_runs
 from tagflow.operators.medians import exact_median
 from tagflow.operators.series import Series
 from tagflow.operators.spans import merge_spans
-from tests.helpers import assert_rows, at, nulls_first, plan_of, rows_of, settings, table
+from tagflow.session import settings
+from tests.helpers import assert_rows, at, nulls_first, plan_of, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("slice_small_keys")
 

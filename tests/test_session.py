@@ -2,9 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from tagflow.session import CHECKPOINT_DIR, configure, shared_folder, work_folder
+from tagflow.session import CHECKPOINT_DIR, configure, settings, shared_folder, work_folder
 from tagflow.storage import Folder
-from tests.helpers import settings
 
 
 def cluster_session(configured):

@@ -14,10 +14,11 @@ from tagflow.jobs.upserts import (
     keyed_results,
     merge_loads,
 )
+from tagflow.session import settings
 from tagflow.sinks.csv_files import write_csv
 from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.sinks.tables import overwrite_table
-from tests.helpers import assert_rows, at, rows_of, settings, table
+from tests.helpers import assert_rows, at, rows_of, table
 
 DAY = 1440
 HISTORY = [
