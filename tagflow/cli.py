@@ -129,7 +129,9 @@ class _Run:
     def compact(self) -> DataFrame:
         """Rewrite an archive folder as one sorted file per day."""
         args = self.args
-        return archive.compact_archive(self.spark, args.archive, args.out, args.reports)
+        return archive.compact_archive(
+            self.spark, args.archive, args.out, args.reports, args.quoting
+        ).orderBy("file_name")
 
     def extract(self) -> DataFrame:
         """Write the results of queries, or whole tables, as sorted and numbered CSV chunks."""
@@ -248,6 +250,10 @@ def _parser() -> argparse.ArgumentParser:
     reports = argparse.ArgumentParser(add_help=False)
     reports.add_argument("--reports", metavar="FOLDER", help="where to list rejected input")
 
+    archived = argparse.ArgumentParser(add_help=False)
+    archived.add_argument("--archive", required=True, metavar="FOLDER")
+    archived.add_argument("--quoting", choices=get_args(Quoting), default="none")
+
     logged = argparse.ArgumentParser(add_help=False)
     for name in ("--history", "--tags", "--log"):
         logged.add_argument(name, required=True, metavar="TABLE")
@@ -281,19 +287,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_Run.range_export, logged, period, files, database)
 
-    command = add(_Run.filter, period, database, reports)
-    command.add_argument("--archive", required=True, metavar="FOLDER")
+    command = add(_Run.filter, archived, period, database, reports)
     tags = command.add_mutually_exclusive_group(required=True)
     tags.add_argument("--tag", action="append", help="a tag to keep; may be repeated")
     tags.add_argument("--tags", metavar="TABLE")
     command.add_argument("--out", required=True)
     command.add_argument("--normalized-out")
     command.add_argument("--prune", choices=get_args(Prune), default="overlap")
-    command.add_argument("--quoting", choices=get_args(Quoting), default="none")
     command.add_argument("--single-file", action="store_true", help="write files, not folders")
 
-    command = add(_Run.compact, reports)
-    command.add_argument("--archive", required=True, metavar="FOLDER")
+    command = add(_Run.compact, archived, reports)
     command.add_argument("--out", required=True, metavar="FOLDER")
 
     command = add(_Run.extract, files, database)

@@ -10,6 +10,7 @@ from tagflow import schemas
 from tagflow.functions.text import column
 from tagflow.sinks.tables import write_database_table
 from tagflow.sources.database import Database, scan_table
+from tagflow.sources.tables import empty_table, read_parquet
 from tagflow.storage import Folder
 
 COLUMNS = ("export_type", "start_time", "end_time")
@@ -41,8 +42,9 @@ class ParquetExportLog(ExportLog):
     path: str
 
     def read(self) -> DataFrame:
-        paths = [self.path] if Folder.at(self.spark, self.path).exists() else []
-        return self.spark.read.schema(schemas.EXPORT_LOG).parquet(*paths)
+        if not Folder.at(self.spark, self.path).exists():
+            return empty_table(self.spark, schemas.EXPORT_LOG)
+        return read_parquet(self.spark, self.path, schemas.EXPORT_LOG)
 
     def append_rows(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)

@@ -74,17 +74,21 @@ def filter_and_normalize(
 
 
 def compact_archive(
-    spark: SparkSession, folder: str, target: str, report_folder: str | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    report_folder: str | None = None,
+    quoting: archive.Quoting = "none",
 ) -> DataFrame:
     """Rewrite many small, overlapping files as one range-stamped file per day, without repeats.
 
-    Lines are sorted by tag, time and value, and keep the archive's unquoted layout, so compacting
-    the result changes nothing. Unreadable lines are reported as ``quarantine``. Returns the
+    Lines are sorted by tag, time and value, and keep the archive's ``quoting``, so compacting the
+    result changes nothing. Unreadable lines are reported as ``quarantine``. Returns the
     ``file_name`` and ``row_count`` of each file in ``target``.
     """
     if Folder.at(spark, folder) == Folder.at(spark, target):
         raise ValueError("The compacted files need a folder of their own")
-    parsed = archive.scan_csv_folder(spark, folder)
+    parsed = archive.scan_csv_folder(spark, folder, quoting=quoting)
     report(archive.invalid_lines(parsed), report_folder, "quarantine")
 
     columns = ["ts", "raw_value", "tag"]
@@ -95,7 +99,7 @@ def compact_archive(
         target,
         key="day",
         file_name=range_stamped_name(period_start(day, DAY), period_start(day + 1, DAY)),
-        line=csv_record(lines, columns, quoted=False),
+        line=csv_record(lines, columns, quoted=quoting != "none"),
         order_by=["tag", "ts", "raw_value"],
     ).drop("day")
 

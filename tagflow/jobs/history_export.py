@@ -33,6 +33,7 @@ from tagflow.session import checkpoint
 from tagflow.sinks.csv_files import write_end_stamped_csv, write_range_stamped_csv
 from tagflow.sinks.named_files import TextFormat, write_named_files
 from tagflow.sources.history import History
+from tagflow.sources.tables import empty_table
 from tagflow.storage import Folder
 
 _log = logging.getLogger(__name__)
@@ -169,6 +170,6 @@ def _with_number(rows: DataFrame) -> DataFrame:
 def _all_of(spark: SparkSession, manifests: list[DataFrame]) -> DataFrame:
     schema = "window_start timestamp, window_end timestamp, file_name string, row_count bigint"
     if not manifests:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     every = reduce(lambda left, right: left.unionByName(right), manifests)
     return every.select("window_start", "window_end", "file_name", "row_count")

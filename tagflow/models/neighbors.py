@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.numbers import ceil_div
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.session import checkpoint, shuffle_partitions
+from tagflow.sources.tables import empty_table
 
 _MOST_CELLS = 16_384
 _TRIAL_SEARCHES = 256
@@ -38,7 +39,7 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, recall: float = 0.97)
     seekers = candidates.where(F.col("place") == 1).select("tag", "profile")
     distinct = seekers.count()
     if distinct == 0:
-        hits = profiles.sparkSession.createDataFrame([], _HITS)
+        hits = empty_table(profiles.sparkSession, _HITS)
     else:
         cells = min(isqrt(distinct), _MOST_CELLS)
         centres, filed = _file_in_cells(candidates, _matrix(_sample(seekers, cells, seed=0)))

@@ -25,7 +25,12 @@ from tagflow.session import checkpoint, work_folder
 from tagflow.sinks.csv_files import PREAMBLE
 from tagflow.sinks.named_files import TextFormat
 from tagflow.sources.archive import is_csv, parse_lines
-from tagflow.sources.csv_files import has_line_breaks, number_records, read_csv, read_preamble_csv
+from tagflow.sources.csv_files import (
+    has_line_breaks,
+    read_csv,
+    read_numbered_csv,
+    read_preamble_csv,
+)
 from tagflow.sources.history import TableHistory
 from tagflow.sources.tables import read_table, read_tables
 
@@ -102,7 +107,7 @@ def backfill_export(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/files",
         now=plant.WEEK_END,
     )
-    return number_records(read_csv(spark, f"{work}/files", RAW_RECORD))
+    return read_numbered_csv(spark, f"{work}/files", RAW_RECORD)
 
 
 _BACKFILL_FIELDS = f"""{sql.end_name("window_end")} AS file_name,
@@ -128,7 +133,7 @@ def backfill_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
             now="2024-06-09 12:34:56.789",
         )
     counts = (
-        read_csv(spark, f"{work}/files", RAW_RECORD)
+        read_numbered_csv(spark, f"{work}/files", RAW_RECORD)
         .groupBy("file_name")
         .agg(F.count("*").alias("row_count"), F.count_distinct("tag").alias("tag_count"))
     )
@@ -157,7 +162,7 @@ def backfill_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
         now=plant.WEEK_END,
         until=plant.WEEK_START,
     )
-    return number_records(read_csv(spark, f"{work}/files", RAW_RECORD))
+    return read_numbered_csv(spark, f"{work}/files", RAW_RECORD)
 
 
 BACKFILL_CATCH_UP_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagflow.functions.text import column
+from tagflow.sources.tables import empty_table
 from tagflow.storage import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -115,7 +116,9 @@ class SnapshotTable:
 
     def _read(self, state: _State, partitions: Iterable[str]) -> DataFrame:
         names = (name for partition in partitions for name in state.folders.get(partition, []))
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{n}" for n in names))
+        if paths := [f"{self._path}/{name}" for name in names]:
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        return empty_table(self._spark, self._schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return where each partition went."""

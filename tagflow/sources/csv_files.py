@@ -24,6 +24,7 @@ from tagflow.functions.file_names import (
 )
 from tagflow.functions.text import column, decode_code_page
 from tagflow.operators.joins import broadcast_if_small
+from tagflow.operators.series import Series, sum_before
 from tagflow.session import checkpoint
 from tagflow.storage import Folder
 
@@ -59,6 +60,33 @@ def read_csv(
     return records.select(scanned_file_name().alias("file_name"), "*")
 
 
+def read_numbered_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The records of headerless files of any size, each with its ``row_no`` in its file.
+
+    The files are divided among tasks even if fields hold line breaks. A line starts a record
+    exactly if an even number of quotation marks comes before it, which a running sum tells, and
+    only the records of several lines are then put together again.
+    """
+    text = spark.read.text(folder, lineSep="\n").withColumn("file_name", scanned_file_name())
+    line, quotes = F.col("value"), F.regexp_count("value", F.lit('"'))
+    starts, balanced = (count.bitwiseAND(1) == 0 for count in (F.col("quotes_before"), quotes))
+    lines = (
+        Series.of(_placed(text), ["file_name"], ["_block", "_place", "value"])
+        .scan(quotes_before=sum_before(quotes))
+        .scan(starts_before=sum_before(starts.cast("long")))
+        .rows.withColumn("row_no", F.col("starts_before") + starts.cast("long"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_block", "_place", line)))
+    rejoined = (
+        lines.where(~(starts & balanced))
+        .groupBy("file_name", "row_no")
+        .agg(F.array_join(in_order["value"], "\n"))
+    )
+    records = lines.where(starts & balanced).select("file_name", "row_no", line).union(rejoined)
+    fields = F.from_csv(line, schema, {"escape": '"', "mode": "FAILFAST"})
+    return records.withColumn("fields", fields).select("file_name", "row_no", "fields.*")
+
+
 def read_preamble_csv(
     spark: SparkSession,
     folder: str,
@@ -126,11 +154,7 @@ def number_records(scan: DataFrame) -> DataFrame:
     where they are.
     """
     block = ["file_name", "_block"]
-    placed = checkpoint(
-        scan.withColumns(
-            {"_block": F.input_file_block_start(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    placed = _placed(scan)
     sizes = placed.groupBy(*block).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
     up_to_here = F.sum("size").over(Window.partitionBy("file_name").orderBy("_block"))
     shifts = sizes.select(*block, (up_to_here - F.col("last")).alias("_shift"))
@@ -141,6 +165,12 @@ def number_records(scan: DataFrame) -> DataFrame:
     )
 
 
+def _placed(scan: DataFrame) -> DataFrame:
+    """The rows with a fixed ``_block`` and ``_place``, which sort as the file does."""
+    place = {"_block": F.input_file_block_start(), "_place": F.monotonically_increasing_id()}
+    return checkpoint(scan.withColumns(place))
+
+
 def _first_record(folder: Folder, file_name: str) -> list[str]:
     with io.TextIOWrapper(folder.open(file_name), encoding="utf-8-sig", newline="") as text:
         return next(csv.reader(text), [])

@@ -1,6 +1,7 @@
 """Parquet tables with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tagflow import schemas
 from tagflow.session import configure
@@ -15,6 +16,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimiser removes from any plan it is part of."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table in the given schema. Times stored without a zone are taken as UTC."""
     return configure(spark).read.schema(schema).parquet(str(path))

@@ -107,6 +107,13 @@ def test_quoted_files_keep_commas_and_line_breaks_and_still_quarantine(spark, tm
     assert_rows(archive.invalid_lines(parsed).select("bad_line", "verdict"), BROKEN.items())
 
 
+def test_compacting_quoted_files_keeps_their_quotes(spark, tmp_path):
+    record = b'2024-01-01 00:00:00.000,1.0,"a, ""b"""\n'
+    (tmp_path / "hour.csv").write_bytes(record * 2)
+    compact_archive(spark, str(tmp_path), f"{tmp_path}/days", quoting="single-line")
+    assert list(contents(tmp_path / "days").values()) == [record]
+
+
 def test_compacting_drops_repeats_and_compacting_again_changes_nothing(spark, folder, tmp_path):
     (folder / "late.csv").write_text('2024-01-02 00:00:00.000001,"x,2" pipe\n')
     before = versions(folder)

@@ -10,19 +10,25 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tagflow.functions.text import csv_record
 from tagflow.functions.times import TEN_MINUTES
 from tagflow.operators.numbering import nulls_last
 from tagflow.operators.windows import WindowGrid
 from tagflow.session import settings
 from tagflow.sinks import csv_files, named_files
 from tagflow.sinks.named_files import TextFormat, write_named_files
-from tagflow.sources.csv_files import number_records, read_chunked_csv, read_csv
+from tagflow.sources.csv_files import number_records, read_chunked_csv, read_csv, read_numbered_csv
 from tagflow.storage import Folder
 from tests.helpers import AWKWARD_TEXTS, assert_rows, at, contents, rows_of, table
 
 RUN_DATE = date(2024, 6, 9)
 
 
+def random_texts():
+    draw, alphabet = random.Random(1), '",\r\n \\#a\t\ufeffø'
+    return ["".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(300)]
+
+
 def write_lines(rows, folder, line=None, **options):
     return write_named_files(
         rows,
@@ -98,6 +104,16 @@ def test_records_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert_rows(names, [("a b+%20.txt",), ("c.txt",)])
 
 
+@pytest.mark.usefixtures("slice_small_keys")
+def test_records_with_line_breaks_are_rejoined_across_blocks(spark, tmp_path):
+    rows = list(enumerate([*AWKWARD_TEXTS, "\n\n", '"\n' * 300, *random_texts()], start=1))
+    frame = table(spark, "id int, note string", rows).withColumn("name", F.lit("a.csv"))
+    write_lines(frame, tmp_path, csv_record(frame, ["id", "note"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        back = read_numbered_csv(spark, str(tmp_path), "id int, note string")
+    assert_rows(back, [("a.csv", number, number, text) for number, text in rows])
+
+
 @pytest.mark.parametrize(
     ("count", "expected"),
     [(0, []), (2, ["id\n0\n1\n"]), (5, ["id\n0\n1\n", "2\n3\n", "4\n"])],
@@ -110,11 +126,7 @@ def test_only_the_first_chunk_has_a_header(spark, tmp_path, count, expected):
 
 @pytest.mark.parametrize("line_sep", ["\n", "\r\n"])
 def test_any_text_survives_the_chunks(spark, tmp_path, line_sep):
-    draw = random.Random(1)
-    noise = [
-        "".join(draw.choices('",\r\n \\#a\t\ufeffø', k=draw.randint(1, 6))) for _ in range(300)
-    ]
-    rows = [(text, index) for index, text in enumerate([*AWKWARD_TEXTS, *noise])]
+    rows = [(text, index) for index, text in enumerate([*AWKWARD_TEXTS, *random_texts()])]
     schema = '`note, "free"` string, `a.b` int'
     frame = table(spark, schema, [*rows, (None, None)])
     write_chunks(frame, tmp_path, chunk_size=7, text_format=TextFormat(line_sep=line_sep))
