@@ -98,6 +98,8 @@ class SnapshotTable:
                 partitions = partitions.union(involving(self.read()).select(self._partition))
             touched = [str(value) for (value,) in partitions.distinct().collect()]
         written = self._write(reduce(self._read(state, touched).unionByName(load)))
+        if strays := written.keys() - touched:
+            raise ValueError(f"The merge moved rows into partitions it did not read: {strays}")
         for partition in touched:
             state.folders[partition] = [written[partition]] if partition in written else []
         self._commit(state, progress)

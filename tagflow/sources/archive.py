@@ -4,6 +4,8 @@ Older exports quote nothing, so a comma in a value or a tag breaks its line. Suc
 as text and split here, which keeps every broken line for the quarantine and lets Spark divide a
 large file among tasks. The files that this library writes are quoted: read them with the quoting
 ``single-line``, or ``multi-line`` if a field may hold a line break, which takes a task per file.
+
+As everywhere in Spark, names that start with a dot or an underscore are not data.
 """
 
 import re

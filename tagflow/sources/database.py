@@ -69,8 +69,8 @@ def scan_table(
 ) -> DataFrame:
     """A table with the columns and types it has at the source. Filters on it reach the source.
 
-    ``split_by`` names a number, date or time column. Its range is then divided among
-    ``max_connections`` queries; without it a single connection reads everything.
+    ``split_by`` names an evenly spread number, date or time column, such as a serial id. Its range
+    is divided among ``max_connections`` queries; without it one connection reads everything.
     """
     reader = database.reader(spark).option("dbtable", table)
     if split_by is not None:

@@ -14,6 +14,10 @@ from tagflow.streaming.runner import lacks_batch, run_batches, watch_table
 
 _END_OF_TIME = datetime(9999, 1, 1)
 
+# A watermark starts in 1970 and would drop rows from a clock that was reset to then or earlier,
+# so times are moved on by this much while they are in the join.
+_PAST_EPOCH = datetime(1970, 1, 2) - datetime.min
+
 # No real row has this salt, so the clock's ticks match only each other.
 _TICK_SALT = -1
 
@@ -84,7 +88,8 @@ class ResultMatcher:
                 ticks.withColumns({"sample_id": F.lit(""), "salt": F.lit(_TICK_SALT)}),
                 allowMissingColumns=True,
             )
-            .withColumnRenamed("created", time)
+            .withColumn(time, F.col("created") + F.lit(_PAST_EPOCH))
+            .drop("created")
             .withWatermark(time, self._delay)
         )
 
@@ -98,4 +103,7 @@ class ResultMatcher:
         copies = joined.where(~matched).groupBy("sample_id", "sample_created").count()
         unmatched = copies.where(F.col("count") == self._salts)
         rows = joined.where(matched).unionByName(unmatched, allowMissingColumns=True)
-        self.table.append(rows, batch_id)
+        times = {
+            name: F.col(name) - F.lit(_PAST_EPOCH) for name in ("sample_created", "item_created")
+        }
+        self.table.append(rows.withColumns(times), batch_id)

@@ -66,7 +66,7 @@ def check(spark, name, data_dir):
 
 @pytest.mark.parametrize("name", sorted({n for n in PLANS if sql_of(PLANS[n])} - SENSITIVE_TO_SKEW))
 def test_plan_equals_its_sql(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.001")
+    check(spark, name, f"{data_root}/sf0.01")
 
 
 @pytest.mark.usefixtures("slice_small_keys")

@@ -3,7 +3,7 @@
 import csv
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -146,7 +146,7 @@ def test_results_meet_their_samples_whichever_stream_is_ahead(spark, tmp_path):
         return [(minute, sample, at(minute), "ash", 1.0) for sample, minute in entries]
 
     run(
-        samples=[("A", at(0)), ("none", at(0)), ("timeless", None)],
+        samples=[("A", at(0)), ("none", datetime(1970, 1, 1)), ("timeless", None)],
         items=items(("A", -1), ("A", 0), ("A", 60), ("none", 61), ("B", 510)),
     )
     run(samples=[("B", at(500)), ("last", at(900))], items=items(("B", 520)))

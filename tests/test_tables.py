@@ -78,6 +78,12 @@ def test_a_failed_merge_leaves_the_table_readable(spark, tmp_path):
     assert numbers.progress == 1
 
 
+def test_a_merge_cannot_lose_rows_to_a_partition_it_did_not_read(spark, tmp_path):
+    numbers = SnapshotTable(spark, str(tmp_path), "id bigint", partition=F.col("id"))
+    with pytest.raises(ValueError, match="did not read"):
+        numbers.merge(spark.range(1), lambda rows: rows.withColumn("id", F.lit(7)))
+
+
 def test_replaced_folders_stay_for_their_readers_and_are_listed(spark, tmp_path):
     numbers = SnapshotTable(spark, str(tmp_path), "id bigint")
     numbers.replace(spark.range(2))
