@@ -51,6 +51,16 @@ def log_file_audit(log: DataFrame, export_type: str, lines: DataFrame) -> DataFr
     )
 
 
+def file_contents(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Rows with a ``file_name``, plus the ``row_count``, ``first_ts`` and ``last_ts`` in it."""
+    found = records.groupBy("file_name").agg(
+        F.count("*").alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return files.join(found, "file_name", "left").select(
+        *files.columns, F.zeroifnull("rows").alias("row_count"), "first_ts", "last_ts"
+    )
+
+
 def file_catalog(lines: DataFrame, file_names: DataFrame) -> DataFrame:
     """Each file's layout and window from its name, beside the times it really holds.
 

@@ -26,7 +26,7 @@ from tagflow.session import checkpoint, shuffle_partitions
 MIN_HOT_ROWS = "spark.tagflow.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 4096
 _BUCKETS_PER_PARTITION = 32
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
 
 # Helper columns of a sliced series, both null on keys that were left whole.
@@ -83,51 +83,42 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in a strict order per key, shuffled once so that any number of scans can follow."""
+    """Rows in ascending order per key, nulls first. One shuffle serves any number of scans."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    sliced: bool = False
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        by_range: bool = False,
-        **merged: Column,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merged: Column
     ) -> Series:
-        """Arrange ``rows`` by key, ascending in ``order`` with nulls first.
+        """The keys and the order columns of ``rows`` as a series.
 
-        Rows that agree in keys and order become one row. The keyword arguments are aggregates
-        over them, such as ``copies=F.count("*")``; all other columns are left behind. With
-        ``by_range`` the partitions hold consecutive ranges of keys and slices.
+        The keyword arguments are aggregates, such as ``value=F.max("value")``, that merge rows
+        which agree in all of those into one. Without any, such rows are merged only if they are
+        many, and a column ``copies`` says how many each row stands for.
         """
-        keys, order = tuple(keys), tuple(order)
-        cuts = _choose_cuts(rows, keys, order)
-        groups = (*keys, IS_CUT, SLICE) if cuts else keys
-        if cuts:
+        series = cls(rows, tuple(keys), tuple(order))
+        if cuts := _choose_cuts(rows, series.keys, series.order):
             # At most _SLICES_PER_PARTITION cuts per shuffle partition, whatever the table's size.
             with_cuts = join_null_safe(rows, F.broadcast(cuts.by_key), keys, "left")
             rows = count_cuts_reached(
                 with_cuts, SLICE, F.struct(*order), F.col("_cuts"), cuts.most_per_key
             )
-
-        def spread(some: DataFrame) -> DataFrame:
-            return some.repartitionByRange(*groups) if by_range else some.repartition(*groups)
-
-        def merge(some: DataFrame) -> DataFrame:
-            if not merged:
-                return some.select(*groups, *order).distinct()
-            aggregates = (aggregate.alias(name) for name, aggregate in merged.items())
-            return some.groupBy(*groups, *order).agg(*aggregates)
-
-        # No cut can part rows that tie. Where they would fill a slice they are merged before they
-        # are shuffled; otherwise one shuffle serves the merge and all the scans.
-        arranged = spread(merge(rows)) if cuts and cuts.heavy_ties else merge(spread(rows))
-        return cls(arranged, keys, order, sliced=cuts is not None)
+            series = replace(series, sliced=True)
+
+        columns = (*series.groups, *order)
+        aggregates = [aggregate.alias(name) for name, aggregate in merged.items()]
+        if cuts and cuts.heavy_ties:
+            # No cut can part rows that tie, so they are merged before they are shuffled.
+            rows = rows.groupBy(*columns).agg(*(aggregates or [F.count("*").alias("copies")]))
+        elif aggregates:
+            rows = rows.repartition(*series.groups).groupBy(*columns).agg(*aggregates)
+        else:
+            rows = rows.select(*columns, F.lit(1).alias("copies"))
+        return replace(series, rows=rows)
 
     @property
     def groups(self) -> tuple[str, ...]:
@@ -137,10 +128,14 @@ class Series:
     def where(self, condition: Column) -> Series:
         return replace(self, rows=self.rows.where(condition))
 
-    def scan(self, **scans: Scan) -> Series:
-        """Add one column per scan, each computed as if every key were one window partition."""
+    def scan(self, *, by_range: bool = False, **scans: Scan) -> Series:
+        """Add one column per scan, each computed as if every key were one window partition.
+
+        With ``by_range`` the result's partitions hold consecutive ranges of keys and slices.
+        """
         groups = self.groups
-        rows = self.rows.withColumns(
+        rows = self.rows.repartitionByRange(*groups) if by_range else self.rows
+        rows = rows.withColumns(
             {
                 name: scan.look(scan.value, _window(groups, self.order, scan.backwards))
                 for name, scan in scans.items()
@@ -148,7 +143,8 @@ class Series:
         )
         if self.sliced:
             # One row per slice of a cut key, which is at most twice the number of cuts.
-            rows = join_null_safe(rows, F.broadcast(self._across_slices(scans)), groups, "left")
+            across = F.broadcast(self._across_slices(scans))
+            rows = join_null_safe(rows, across, [*self.keys, SLICE], "left")
         combined = {
             name: scan.combine(F.col(name), F.col(f"_rest_{name}") if self.sliced else F.lit(None))
             for name, scan in scans.items()
@@ -168,7 +164,7 @@ class Series:
             s.look(F.col(name), _window(self.keys, [SLICE], s.backwards)).alias(f"_rest_{name}")
             for name, s in scans.items()
         )
-        return summaries.select(*self.groups, *across)
+        return summaries.select(*self.keys, SLICE, *across)
 
 
 def reading_series(readings: DataFrame) -> Series:
@@ -186,7 +182,7 @@ class _Cuts:
 
 
 def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> _Cuts | None:
-    """Cuts that leave no slice much above a quarter of a partition; None if no key needs any."""
+    """Cuts that leave no slice much above an eighth of a partition; None if no key needs any."""
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     # Counting by hash bucket bounds every key's size without shuffling a row per key.

@@ -2,7 +2,8 @@
 
 A plan is a function of a session and that folder. It supplies the settings in
 :mod:`tagflow.plans.plant`, writes into a new folder under ``spark.checkpoint.dir`` and returns a
-DataFrame; where files are the product, it returns what is read back from them.
+DataFrame; where files are the product, it returns what is read back from them. Runs on an
+archive, on workbook files or on a database take that location in place of the tables' folder.
 
 A constant ``<PLAN>_SQL`` beside a plan states the same result in plain DuckDB SQL, without regard
 to scale. The tests hold each plan to it.

@@ -48,6 +48,14 @@ def working_log(spark: SparkSession, data_dir: str, work: str) -> ParquetExportL
     return log
 
 
+def numbered_records(
+    spark: SparkSession, data_dir: str, folder: str, encoding: str = "utf-8"
+) -> DataFrame:
+    """The records in a folder of numbered files that were written with the plant's dictionary."""
+    multi_line = has_line_breaks(read_table(spark, data_dir, "tag_dictionary"), "formula")
+    return read_preamble_csv(spark, folder, encoding, multi_line=multi_line)
+
+
 def interval_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week's numbered files as a legacy importer takes them: code page 1252, open windows."""
     work = work_folder(spark, "interval-export")
@@ -60,7 +68,7 @@ def interval_export(spark: SparkSession, data_dir: str) -> DataFrame:
         text_format=TextFormat("cp1252", preamble=PREAMBLE),
         report_folder=work,
     )
-    return _numbered_records(spark, data_dir, f"{work}/files", "cp1252")
+    return numbered_records(spark, data_dir, f"{work}/files", "cp1252")
 
 
 _CODE_PAGE = bytes(range(128, 256)).decode("cp1252", "ignore")
@@ -82,7 +90,7 @@ def interval_export_gapless(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     on_boundary = F.col("ts") == floor_time(F.col("ts"), TEN_MINUTES)
     counts = (
-        _numbered_records(spark, data_dir, f"{work}/files", "utf-8")
+        numbered_records(spark, data_dir, f"{work}/files")
         .groupBy("file_name")
         .agg(F.count("*").alias("row_count"), F.count_if(on_boundary).alias("boundary_rows"))
     )
@@ -345,8 +353,3 @@ FROM (SELECT tag, ts, EXISTS (FROM recorded r WHERE r.tag = l.tag AND r.ts = l.t
                      AND r.num_value IS NOT DISTINCT FROM l.num_value) AS agrees
       FROM ({sql.VALID_LINES}) l)
 GROUP BY tag"""
-
-
-def _numbered_records(spark: SparkSession, data_dir: str, folder: str, encoding: str) -> DataFrame:
-    multi_line = has_line_breaks(read_table(spark, data_dir, "tag_dictionary"), "formula")
-    return read_preamble_csv(spark, folder, encoding, multi_line=multi_line)

@@ -6,7 +6,7 @@ from tagflow.functions.times import DAY, HOUR, TEN_MINUTES
 from tagflow.jobs.chunked_extract import Department
 from tagflow.operators.windows import WindowGrid
 
-# The week under review, and its ten-minute, hourly and daily windows.
+# The week of readings, and its ten-minute, hourly and daily windows.
 WEEK_START = datetime(2024, 6, 3)
 WEEK_END = datetime(2024, 6, 10)
 INTERVALS = WindowGrid(WEEK_START, WEEK_END, TEN_MINUTES)

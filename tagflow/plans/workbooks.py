@@ -1,15 +1,17 @@
-"""The engineering workbooks, once their rows are in a table: checks and the tags they call for."""
+"""The engineering workbooks: their merge, checks on it, and the tags they call for."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import xlsx
 from tagflow.analysis.tags import unmatched_types
-from tagflow.jobs.workbooks import proposed_tags, upsert_allow_list
-from tagflow.operators.sheets import Lookup, SheetMerge
+from tagflow.jobs.workbooks import proposed_tags, upsert_allow_list, workbook_merge
+from tagflow.operators.joins import broadcast_if_small
+from tagflow.operators.sheets import SHEET, Lookup, SheetMerge, unpivot_cells
 from tagflow.plans import plant, sql
 from tagflow.session import work_folder
 from tagflow.sources.tables import read_tables
+from tagflow.sources.workbooks import scan_workbooks
 
 
 def block_merge(block_types: DataFrame) -> SheetMerge:
@@ -18,6 +20,34 @@ def block_merge(block_types: DataFrame) -> SheetMerge:
     return SheetMerge(lookup, plant.FLAG_COLUMN, plant.TYPE_COLUMN)
 
 
+def merged_cells(
+    spark: SparkSession, workbooks: str, lookup_workbook: str, lookup_sheet: str
+) -> DataFrame:
+    """Merge a folder of workbooks, and read the results' filled cells back under their origins."""
+    work = work_folder(spark, "merge")
+    manifest = workbook_merge(
+        spark,
+        workbooks,
+        lookup_workbook,
+        lookup_sheet,
+        f"{work}/merged",
+        flag_column=plant.FLAG_COLUMN,
+        key_column=plant.TYPE_COLUMN,
+        lookup_key=plant.LOOKUP_KEY,
+        report_folder=work,
+    )
+    written = scan_workbooks(spark, f"{work}/merged", recursive=True).rows
+    cells = unpivot_cells(written).withColumnRenamed("workbook", "file_name")
+    origins = broadcast_if_small(manifest.select("file_name", "workbook", "rows_before"))
+    return cells.join(origins, "file_name").select(
+        *SHEET,
+        (F.col("rows_before") + F.col("row_no") - 1).alias("out_row"),
+        F.col("col_no").alias("out_col"),
+        "column_name",
+        "cell_text",
+    )
+
+
 def workbook_merge_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check before merging: which sheets are rejected, and what the others will come to."""
     rows, block_types = read_tables(spark, data_dir, "sheet_rows", "block_types")

@@ -52,6 +52,12 @@ class ArchiveLoad(_ArchiveWatcher):
             spark, path, "file_name string, ts timestamp, num_value double, tag string"
         )
 
+    def all_lines(self) -> DataFrame:
+        """Every line seen so far with its ``verdict``: as a reading, or else as a ``bad_line``."""
+        loaded = self.table.read().withColumn("verdict", F.lit(archive.OK))
+        lines = loaded.unionByName(self.quarantine.read(), allowMissingColumns=True)
+        return lines.select("file_name", "verdict", "ts", "num_value", "tag", "bad_line")
+
     def _store(self, readings: DataFrame, batch_id: int) -> None:
         self.table.append(readings, batch_id)
 

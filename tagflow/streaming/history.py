@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagflow import schemas
-from tagflow.functions.file_names import STAMPED_PREFIX, range_stamped_name
+from tagflow.functions.file_names import STAMPED_PREFIX, range_stamped_name, stamp_from_file_name
 from tagflow.functions.numbers import try_float
 from tagflow.functions.text import csv_record
 from tagflow.functions.times import (
@@ -25,6 +25,7 @@ from tagflow.functions.times import (
     period_start,
     seconds_between,
 )
+from tagflow.jobs.history_export import NUMERIC_RECORD
 from tagflow.operators.filters import Tags, filter_tags
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.numbering import HISTORY_ORDER
@@ -34,6 +35,7 @@ from tagflow.session import checkpoint
 from tagflow.sinks.named_files import write_named_files
 from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.sources.archive import list_csv_files
+from tagflow.sources.csv_files import read_csv
 from tagflow.streaming.runner import lacks_batch, run_batches
 
 # Of a tag's rows, the greatest in this order is its current one.
@@ -57,6 +59,12 @@ class HistoryExport:
     def run(self, history: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         return run_batches(history, self._handle, self._checkpoint, every)
 
+    def records(self, multi_line: bool = True) -> DataFrame:
+        """Everything exported so far, with the ``window_start`` that its file's name gives."""
+        start = stamp_from_file_name(F.col("file_name")) - F.lit(self._step)
+        records = read_csv(self._spark, self._folder, NUMERIC_RECORD, multi_line=multi_line)
+        return records.select("file_name", start.alias("window_start"), "ts", "num_value", "tag")
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = filter_tags(batch, self._tags).withColumns(
             {

@@ -104,8 +104,10 @@ def test_thousands_of_slices_keep_the_plan_small(spark):
 
 def test_copies_that_would_fill_a_slice_are_merged_before_the_shuffle(spark):
     rows = spark.range(9000).select(F.lit(1).alias("key"), F.greatest("id", F.lit(3000)).alias("n"))
-    plan = plan_of(Series.of(rows, ["key"], ["n"], copies=F.count("*")).rows)
-    assert "partial_count" in plan.rsplit("Exchange hashpartitioning", 1)[1]
+    for merged in ({}, {"copies": F.count("*")}):
+        series = Series.of(rows, ["key"], ["n"], **merged)
+        assert "partial_count" in plan_of(series.rows).rsplit("Exchange hashpartitioning", 1)[1]
+        assert_rows(series.rows.where("n = 3000").select("copies"), [(3001,)])
 
 
 def test_evenly_spread_keys_are_shuffled_once(spark):
