@@ -6,7 +6,7 @@ aggregations and equi-joins, so an id with very many never has them gathered in
 """
 
 from collections.abc import Iterator
-from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,38 +16,47 @@ from pyspark.sql import functions as F
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.session import materialize
 
+# Arrow's default batch size. A task with fewer links would only see less.
+_LINKS_PER_BATCH = 10_000
+
 
 def connected_families(links: DataFrame) -> DataFrame:
-    """Each linked ``id`` with its ``family_id``, the least id it is connected to, and the size.
+    """Each linked ``id`` with its ``family_id``, the least id it is connected to, and the size."""
+    members = component_names(links)
+    families = members.groupBy("name").agg(
+        F.min("id").alias("family_id"), F.count("*").alias("family_size")
+    )
+    return members.join(broadcast_if_small(families), "name").drop("name")
+
+
+def component_names(links: DataFrame) -> DataFrame:
+    """Each linked ``id`` with a ``name``: one of the ids, the same for all that are connected.
 
     In every pass the ids are ranked at random, and each takes the name of the first-ranked id that
     it is seen to be connected to. Links between equal names disappear. Seeing only its direct
     neighbours already shrinks the graph by a constant share per pass (randomised contraction;
     Bögeholz, Brand and Todor, ICDE 2020). Here an id also sees whatever shares its batch of
-    links, which settles most families at once, because related samples have neighbouring ids.
+    links, which settles most components at once where related ids are close in order.
     """
-    edges = materialize(_proper(links).orderBy("child"))
-    renamings = []
-    for seed in count():
-        ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in edges.columns}
-        seen = edges.withColumns(ranks).mapInArrow(_name_within_batches, "id string, name string")
-        first = F.min_by("name", F.xxhash64(F.lit(seed), "name"))
-        renaming = materialize(seen.groupBy("id").agg(first.alias("name")))
-        renamings.append(renaming)
-        renamed = _rename(_rename(edges, "parent", renaming), "child", renaming)
+    id_type = links.schema["child"].dataType.simpleString()
+    edges, renamings = materialize(_proper(links)), []
+    while remaining := edges.count():
+        seed = F.lit(len(renamings))
+        ranks = {f"{end}_rank": F.xxhash64(seed, end) for end in edges.columns}
+        batches = edges.orderBy("child").coalesce(ceil(remaining / _LINKS_PER_BATCH))
+        seen = batches.withColumns(ranks).mapInArrow(
+            _name_within_batches, f"id {id_type}, name {id_type}"
+        )
+        first = F.min_by("name", F.xxhash64(seed, "name"))
+        renamings.append(materialize(seen.groupBy("id").agg(first.alias("name"))))
+        renamed = _rename(_rename(edges, "parent", renamings[-1]), "child", renamings[-1])
         ordered = renamed.select(F.least("parent", "child"), F.greatest("parent", "child"))
-        edges = materialize(_proper(ordered.toDF("parent", "child")).orderBy("child"))
-        if edges.isEmpty():
-            break
+        edges = materialize(_proper(ordered.toDF("parent", "child")))
 
-    names = renamings.pop()
+    names = renamings.pop() if renamings else edges.toDF("id", "name")
     while renamings:
-        names = _rename(renamings.pop(), "name", names)
-    members = materialize(names)
-    families = members.groupBy("name").agg(
-        F.min("id").alias("family_id"), F.count("*").alias("family_size")
-    )
-    return members.join(broadcast_if_small(families), "name").drop("name")
+        names = materialize(_rename(renamings.pop(), "name", names))
+    return names
 
 
 def descendants(links: DataFrame) -> DataFrame:
