@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.numbers import floor_div
 from tagflow.llm.documents import keyed_texts
 from tagflow.llm.offsets import with_block_offsets
+from tagflow.llm.text_batches import slices_by_size
 from tagflow.llm.tokens import ID_BYTES, SharedTokenizer, pack_ids
 from tagflow.operators.numbering import sort_evenly
 from tagflow.session import materialize
@@ -23,7 +25,7 @@ from tagflow.session import materialize
 SEQUENCE_TOKENS = 1024
 
 _TOKENIZED = "doc_id long, ids binary, doc_tokens long, block int, block_start long"
-_DOCUMENTS_AT_ONCE = 512
+_BYTES_AT_ONCE = 12 * 2**20
 
 
 def pack_documents(
@@ -94,16 +96,15 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     ending = pack_ids([end_id])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, block, so_far = tokenizer.encoder(), TaskContext.get().partitionId(), 0
+        block, so_far = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-                some = batch.slice(first, _DOCUMENTS_AT_ONCE)
-                ids = [encode(text) + ending for text in some["text"].to_pylist()]
-                counts = np.array([len(packed) // ID_BYTES for packed in ids], np.int64)
+            for run in slices_by_size(batch["text"], _BYTES_AT_ONCE):
+                ids = pc.binary_join_element_wise(tokenizer.encode(batch["text"][run]), ending, b"")
+                counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
                 yield pa.record_batch(
                     {
-                        "doc_id": some["doc_id"],
-                        "ids": pa.array(ids, pa.binary()),
+                        "doc_id": batch["doc_id"][run],
+                        "ids": ids,
                         "doc_tokens": counts,
                         "block": np.full(len(ids), block, np.int32),
                         "block_start": so_far + np.cumsum(counts) - counts,

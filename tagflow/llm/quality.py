@@ -5,12 +5,10 @@ and the labels next to it. A document's score is the mean of its lines' probabil
 good, weighted by their lengths.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from tagflow.llm import crf
 from tagflow.llm.documents import document_text, keyed_texts
 from tagflow.llm.expressions import total
 from tagflow.llm.line_features import FEATURES, WORD_BUCKETS, Lines
+from tagflow.llm.text_batches import slices_by_size
 from tagflow.session import materialize
 
 _LINE_SCORES = "array<struct<line_no: int, chars: int, good: double>>"
@@ -96,7 +95,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     @F.arrow_udf(_LINE_SCORES)
     def label_lines(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.line_scores(some) for some in _slices(texts)])
+        runs = slices_by_size(texts, _BYTES_AT_ONCE)
+        return pa.concat_arrays([model.line_scores(texts[run]) for run in runs])
 
     # Marked like this, the function is not run a second time for a filter on the score.
     labelled = docs.withColumn("line_scores", label_lines.asNondeterministic()(document_text()))
@@ -127,14 +127,6 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     return sample.select("draw", "text", "quality").toArrow().sort_by("draw")
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts in runs of a few megabytes, which bounds the memory that their features take."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _BYTES_AT_ONCE)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(texts)], strict=True):
-        yield texts[start:end]
-
-
 def _weighted_mean(line_scores: Column) -> Column:
     good = total(F.transform(line_scores, lambda line: line["chars"] * line["good"]), "double")
     return F.coalesce(F.try_divide(good, total(line_scores["chars"])), F.lit(0.0))

@@ -1,31 +1,30 @@
-"""Token ids from a ``tokenizers`` file, for use inside tasks.
+"""Token ids from a ``tokenizers`` file, for batches of texts inside tasks.
 
-Most of a corpus is the same words again. A byte-level BPE tokenizer never merges across a single
-space between two words, so each word's ids are remembered, which is several times faster and gives
-the same ids. Any other tokenizer is given whole texts.
+Most of a corpus is the same words again. A byte-level BPE tokenizer never merges a word with the
+space or the full stop after it, so a batch is cut at such places and each distinct word is
+tokenized once. That is several times faster and gives the same ids. Any other kind of tokenizer
+is given whole texts.
 """
 
 import json
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# Together these keep what a worker remembers near 100 MB.
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_CHARS = 32
-
-_SPACE_BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
-# Latin letters and then punctuation, which byte-level splitting always makes two pieces of.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Byte-level splitting leaves such a word in one piece, so it can go straight to the model.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # A byte-level vocabulary spells each byte that is not printable with a code point from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
-_BYTE_SPELLING = {byte: 256 + index for index, byte in enumerate(_UNPRINTABLE)}
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -41,36 +40,18 @@ class SharedTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(tokenizer.to_str()))
-        # A Python worker keeps a broadcast value from task to task, and so the words in this dict.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
-
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to its packed ids, with no special tokens added."""
-        tokenizer, remembered = self._shared.value
-        model = tokenizer.model
-
-        def encode_whole(text: str) -> bytes:
-            return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-
-        def learn(word: str) -> bytes:
-            if plain := _PLAIN_WORD.fullmatch(word):
-                letters = f" {plain[1]}".encode().decode("latin-1").translate(_BYTE_SPELLING)
-                tokens = model.tokenize(letters) + model.tokenize(plain[2])
-                ids = pack_ids([token.id for token in tokens])
-            else:
-                ids = encode_whole(f" {word}")
-            if len(remembered) >= _MAX_REMEMBERED_WORDS:
-                remembered.clear()
-            if len(word) <= _MAX_REMEMBERED_CHARS:
-                remembered[word] = ids
-            return ids
-
-        def encode_by_word(text: str) -> bytes:
-            first, *words = _SPACE_BETWEEN_WORDS.split(text)
-            known = remembered.get
-            return encode_whole(first) + b"".join([known(word) or learn(word) for word in words])
-
-        return encode_by_word if self._by_word else encode_whole
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, with no special tokens added. No text may be null."""
+        tokenizer = self._tokenizer.value
+        if not self._by_word:
+            return pa.array([_encode(tokenizer, text) for text in texts.to_pylist()], pa.binary())
+        words, first_words = _cut_into_words(texts)
+        distinct = words.dictionary_encode()
+        ids = pa.array(_encode_words(tokenizer, distinct.dictionary), pa.binary())
+        per_text = pa.ListArray.from_arrays(first_words, ids.take(distinct.indices))
+        return pc.binary_join(per_text, b"")
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -81,8 +62,44 @@ def _keeps_words_apart(settings: dict) -> bool:
         and splitting["use_regex"]
         and not splitting["add_prefix_space"]
         and not settings["model"].get("dropout")
-        and all(
-            re.fullmatch(r"<\S+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
+        and not any(
+            re.search("[ .,]", token["content"]) or token["rstrip"] or token["single_word"]
             for token in settings["added_tokens"]
         )
     )
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and where each text's pieces start, as the offsets of a list."""
+    _, offsets, content = texts.buffers()
+    offset_type = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    bounds = np.frombuffer(offsets, offset_type)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+    # Whether a character that is surely not white space ends here: ASCII, or of two bytes.
+    ends_visible = (data > 32) & (data < 127)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    starts_piece = np.zeros(len(data) + 1, bool)
+    starts_piece[1:-1] = (ends_visible[:-1] & (data[1:] == 32)) | (is_letter[:-1] & is_stop[1:])
+    starts_piece[bounds - bounds[0]] = True
+
+    cuts = np.flatnonzero(starts_piece)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds - bounds[0]).astype(np.int32)
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[bytes]:
+    tokenize = tokenizer.model.tokenize
+    plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    for word, is_plain in zip(words.to_numpy(zero_copy_only=False), plain.tolist(), strict=True):
+        if is_plain:
+            spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            yield pack_ids([token.id for token in tokenize(spelled)])
+        else:
+            yield _encode(tokenizer, word)

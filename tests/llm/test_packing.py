@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,15 +25,16 @@ def packed(ids):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_never_changes_the_ids(spark, name):
+def test_tokenizing_each_word_once_never_changes_the_ids(spark, name):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    encode = SharedTokenizer(spark, tokenizer_file(name)).encoder()
+    shared = SharedTokenizer(spark, tokenizer_file(name))
 
     @settings(max_examples=400)
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30))
     def agrees(fragments):
-        for text in ("".join(fragments), " ".join(fragments)):
-            assert encode(text) == packed(plain.encode(text, add_special_tokens=False).ids)
+        texts = ["".join(fragments), "", " ".join(fragments), *fragments]
+        expected = [packed(plain.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert shared.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
 
     agrees()
 
