@@ -7,7 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tagflow.llm.text_batches import slices_by_size
+
 WORD_BUCKETS = 2**14
+_BYTES_AT_ONCE = 2 * 2**20
 
 # A line's features include the share of its words that match each of these.
 _WORD_SHAPES = (
@@ -49,6 +52,12 @@ class Lines:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Lines":
+        """Working them out takes many times the memory of the texts, so it is done in parts."""
+        parts = [vars(cls._of(texts[run])) for run in slices_by_size(texts, _BYTES_AT_ONCE)]
+        return cls(**{name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
+
+    @classmethod
+    def _of(cls, texts: pa.Array) -> "Lines":
         split = pc.split_pattern(texts, "\n")
         owners = pc.list_parent_indices(split).to_numpy()
         numbers = np.arange(len(owners)) - np.searchsorted(owners, owners)
@@ -88,7 +97,7 @@ class Lines:
             chars=chars[filled],
             shapes=np.column_stack(shapes),
             word_counts=word_counts,
-            word_buckets=buckets.astype(np.intp)[ids],
+            word_buckets=buckets.astype(np.uint16)[ids],
         )
 
     def with_neighbours(self, lengths: np.ndarray) -> np.ndarray:

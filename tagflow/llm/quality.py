@@ -5,6 +5,7 @@ and the labels next to it. A document's score is the mean of its lines' probabil
 good, weighted by their lengths.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from tagflow.session import materialize
 
 _LINE_SCORES = "array<struct<line_no: int, chars: int, good: double>>"
 _BYTES_AT_ONCE = 4 * 2**20
+_SIZES = (4, FEATURES, WORD_BUCKETS)
 
 # Standard deviations of the weights' priors. Words are many and each is rare, so theirs is tight.
 _TRANSITION_SPREAD, _SHAPE_SPREAD, _WORD_SPREAD = 3.0, 6.0, 0.4
@@ -32,6 +34,12 @@ class QualityModel:
     shape_weights: np.ndarray
     word_weights: np.ndarray
 
+    @classmethod
+    def of(cls, weights: np.ndarray) -> "QualityModel":
+        """From all three kinds of weights in one vector."""
+        transitions, shape_weights, word_weights = np.split(weights, np.cumsum(_SIZES[:-1]))
+        return cls(transitions.reshape(2, 2), shape_weights, word_weights)
+
     def line_scores(self, texts: pa.Array) -> pa.Array:
         """Per text, its lines that are not blank, each with its probability of being good."""
         lines = Lines.of(texts)
@@ -61,29 +69,16 @@ def fit_quality_model(
     take over a tenth of the bytes is not sampled. Labels that are null, have no id or contradict
     each other are ignored. Without any, every line is as likely good as bad.
     """
-    sample = _sample(docs, labels, max_documents, max_bytes)
-    lines = Lines.of(sample["text"].combine_chunks())
-    line_labels = np.repeat(sample["quality"].to_numpy(), lines.per_text)
-    # Lines inherit their document's label, so no document shows a change of label. Every fourth
-    # document is chained to the next, which teaches the model what a mixed text looks like.
-    lengths = np.add.reduceat(lines.per_text, np.flatnonzero(np.arange(len(sample)) % 4 != 1))
-    features = lines.with_neighbours(lengths)
-    sizes = (4, FEATURES, WORD_BUCKETS)
-    spreads = np.repeat([_TRANSITION_SPREAD, _SHAPE_SPREAD, _WORD_SPREAD], sizes)
 
-    def model_at(point: np.ndarray) -> QualityModel:
-        transitions, shape_weights, word_weights = np.split(point * spreads, np.cumsum(sizes[:-1]))
-        return QualityModel(transitions.reshape(2, 2), shape_weights, word_weights)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            yield pa.record_batch({"weights": [_fit(pa.concat_batches(parts), iterations)]})
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        model = model_at(point)
-        loss, by_line, by_transition = crf.negative_log_likelihood(
-            model.log_odds(lines, features), model.transitions, lengths, line_labels
-        )
-        parts = [by_transition.ravel(), by_line @ features, lines.word_gradient(by_line)]
-        return loss + point @ point / 2, np.concatenate(parts) * spreads + point
-
-    return model_at(crf.minimize(objective, sum(sizes), iterations))
+    sample = _sample(docs, labels, max_documents, max_bytes)
+    # The sample is bounded, so one task can fit it, and only the weights come back.
+    together = sample.repartition(1).sortWithinPartitions("draw")
+    fitted = together.mapInArrow(fit, "weights array<double>").collect()
+    return QualityModel.of(np.array(fitted[0].weights) if fitted else np.zeros(sum(_SIZES)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -103,7 +98,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return labelled.withColumn("score", _weighted_mean(F.col("line_scores")))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """The ``text`` and ``quality`` of the sample, which is drawn on sizes so that no text moves."""
     quality = F.col("quality").cast("int")
     agreed = (
@@ -124,7 +119,28 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     fitting = drawn.withColumn("so_far", F.sum("bytes").over(Window.orderBy("draw")))
     chosen = materialize(fitting.where(F.col("so_far") <= max_bytes))
     sample = texts.join(F.broadcast(chosen), "doc").dropDuplicates(["draw"])
-    return sample.select("draw", "text", "quality").toArrow().sort_by("draw")
+    return sample.select("draw", "text", "quality")
+
+
+def _fit(sample: pa.RecordBatch, iterations: int) -> np.ndarray:
+    """The most probable weights, given the sample and their priors."""
+    lines = Lines.of(sample["text"])
+    line_labels = np.repeat(sample["quality"].to_numpy(), lines.per_text)
+    # Lines inherit their document's label, so no document shows a change of label. Every fourth
+    # document is chained to the next, which teaches the model what a mixed text looks like.
+    lengths = np.add.reduceat(lines.per_text, np.flatnonzero(np.arange(len(sample)) % 4 != 1))
+    features = lines.with_neighbours(lengths)
+    spreads = np.repeat([_TRANSITION_SPREAD, _SHAPE_SPREAD, _WORD_SPREAD], _SIZES)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = QualityModel.of(point * spreads)
+        loss, by_line, by_transition = crf.negative_log_likelihood(
+            model.log_odds(lines, features), model.transitions, lengths, line_labels
+        )
+        parts = [by_transition.ravel(), by_line @ features, lines.word_gradient(by_line)]
+        return loss + point @ point / 2, np.concatenate(parts) * spreads + point
+
+    return crf.minimize(objective, len(spreads), iterations) * spreads
 
 
 def _weighted_mean(line_scores: Column) -> Column:
