@@ -1,6 +1,5 @@
 """Session settings, and the shared folder that holds checkpoints and working data."""
 
-import tempfile
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 _FOLDER_LOCK = threading.Lock()
 
 # Applied only where the session has no setting of its own.
@@ -67,7 +67,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without the setting gets a temporary folder. A cluster must name one.
+    A local session without the setting gets one in its warehouse. A cluster must name one.
     """
     context = spark.sparkContext
     with _FOLDER_LOCK:
@@ -75,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
             root = spark.conf.get(CHECKPOINT_DIR, None)
             if root is None and not _on_one_machine(spark):
                 raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-            context.setCheckpointDir(root or f"file://{tempfile.mkdtemp(prefix='tagflow-')}")
+            context.setCheckpointDir(root or f"{spark.conf.get(_WAREHOUSE_DIR)}/checkpoints")
     return context.getCheckpointDir()
 
 
