@@ -4,13 +4,19 @@ Whether a reading is kept depends on the last kept one, its *anchor*, so no wind
 decide it and each series is walked in order. A tag too large for one task is walked in slices:
 
 1. Each slice works out which of its readings could be the first one kept, whatever anchor it
-   inherits, and which anchor it would then hand on. For noisy data these are a handful.
-2. Following those hand-overs from a tag's first slice gives every slice its true anchor.
+   inherits, and which anchor it would then hand on. For noisy data these are a handful. For a
+   counter they can be all of its readings, and the slice then leaves them in the shared folder.
+2. Following those hand-overs from a tag's first slice gives every slice its true anchor. That
+   takes one row and one binary search per slice.
 3. All slices are compressed at once.
 """
 
 import heapq
+import struct
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.batches import consecutive_groups
+from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.series import IS_CUT, SLICE, overall, reading_series
+from tagflow.session import work_folder
+from tagflow.storage import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# An entry of a hand-over table: the highest and the lowest value so far, and the anchor handed on.
+_ENTRY = "<3d"
+_INLINE_ENTRIES = 16
+
 
 def deadband_compress(readings: DataFrame, bands: int = 100) -> DataFrame:
     """Keep each tag's first reading and those that are over a band away from the last kept one.
@@ -43,8 +56,7 @@ def deadband_compress(readings: DataFrame, bands: int = 100) -> DataFrame:
         return ordered.select("stretch", "tag", "ts", "num_value", "band", *columns)
 
     if series.sliced:
-        # One anchor per slice, and the number of slices does not grow with the table.
-        anchors = F.broadcast(_inherited_anchors(in_order(rows.where(IS_CUT))))
+        anchors = broadcast_if_small(_inherited_anchors(in_order(rows.where(IS_CUT))))
         anchored = rows.join(anchors, "stretch", "left")
     else:
         anchored = rows.withColumn("anchor", F.lit(None).cast("double"))
@@ -52,13 +64,20 @@ def deadband_compress(readings: DataFrame, bands: int = 100) -> DataFrame:
     return in_order(anchored, "anchor").mapInArrow(_compress, schema)
 
 
+def hand_overs(slices: DataFrame, folder: Folder) -> DataFrame:
+    """One short row per slice, with its hand-over ``table`` or the ``file`` of a long one."""
+    schema = "stretch string, tag string, ts timestamp, band double, table binary, file string"
+    return slices.mapInArrow(partial(_list_hand_overs, folder=folder), schema)
+
+
 def _inherited_anchors(slices: DataFrame) -> DataFrame:
-    schema = slices.withColumn("handed_on", F.col("num_value")).schema
+    folder = Folder.at(slices.sparkSession, work_folder(slices.sparkSession, "hand-overs"))
+    folder.make()
     return (
-        slices.mapInArrow(_list_hand_overs, schema)
+        hand_overs(slices, folder)
         .repartition("tag")
         .sortWithinPartitions("tag", "ts")
-        .mapInArrow(_follow_hand_overs, "stretch string, anchor double")
+        .mapInArrow(partial(_follow_hand_overs, folder=folder), "stretch string, anchor double")
     )
 
 
@@ -78,34 +97,48 @@ def _compress(batches: Batches) -> Batches:
         yield batch.select(["tag", "ts", "num_value"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _list_hand_overs(batches: Batches) -> Batches:
+def _list_hand_overs(batches: Batches, folder: Folder) -> Batches:
     for _, parts in consecutive_groups(batches, "stretch"):
-        rows = pa.Table.from_batches(list(parts))
+        rows = pa.concat_batches(list(parts))
         values, band = rows["num_value"].to_numpy(), rows["band"][0].as_py()
         entries = _possible_entries(values, band)
+        high, low = np.maximum.accumulate(values[entries]), np.minimum.accumulate(values[entries])
         handed_on = values[_last_kept(values.tolist(), band, entries)]
-        yield from rows.take(entries).append_column("handed_on", pa.array(handed_on)).to_batches()
+        table, name = np.column_stack([high, low, handed_on]).astype("<f8").tobytes(), ""
+        if len(entries) > _INLINE_ENTRIES:
+            with folder.create(name := uuid4().hex) as file:
+                file.write(table)
+            table = b""
+        first = rows.select(["stretch", "tag", "ts", "band"]).slice(0, 1)
+        yield first.append_column("table", [table]).append_column("file", [name])
 
 
-def _follow_hand_overs(batches: Batches) -> Batches:
-    for _, of_tag in consecutive_groups(batches, "tag"):
+def _follow_hand_overs(batches: Batches, folder: Folder) -> Batches:
+    for _, parts in consecutive_groups(batches, "tag"):
         anchor, inherited = None, {}
-        for stretch, entries in consecutive_groups(of_tag, "stretch"):
-            inherited[stretch] = anchor
-            anchor = _hand_over(anchor, entries)
+        for row in (row for part in parts for row in part.drop_columns("ts").to_pylist()):
+            inherited[row["stretch"]] = anchor
+            with folder.open(row["file"]) if row["file"] else pa.BufferReader(row["table"]) as file:
+                anchor = _hand_over(anchor, row["band"], file)
         anchors = pa.array(inherited.values(), pa.float64())
         yield pa.record_batch({"stretch": list(inherited), "anchor": anchors})
 
 
-def _hand_over(anchor: float | None, entries: Batches) -> float | None:
-    """The anchor after a slice, given the one before it."""
-    for batch in entries:
-        if anchor is None:
-            return batch["handed_on"][0].as_py()
-        moved = np.abs(batch["num_value"].to_numpy() - anchor) > batch["band"].to_numpy()
-        if moved.any():
-            return batch["handed_on"][moved.argmax()].as_py()
-    return anchor
+def _hand_over(anchor: float | None, band: float, table: pa.NativeFile) -> float:
+    """The anchor after a slice, given the one before it. Only a few entries are read."""
+    size = struct.calcsize(_ENTRY)
+
+    def entry(index: int) -> tuple[float, float, float]:
+        return struct.unpack(_ENTRY, table.read_at(size, index * size))
+
+    def has_left_band(index: int) -> bool:
+        high, low, _ = entry(index)
+        return anchor is None or high - anchor > band or anchor - low > band
+
+    last = table.size() // size - 1
+    if not has_left_band(last):
+        return anchor
+    return entry(bisect_left(range(last), True, key=has_left_band))[2]
 
 
 def _possible_entries(values: np.ndarray, band: float) -> list[int]:

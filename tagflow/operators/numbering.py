@@ -14,6 +14,7 @@ Order = Sequence[str | Column]
 
 CHUNK_ROWS = 5000
 BATCH_TAGS = 50
+_COPIES_AT_ONCE = 2**16
 
 # A total order on the text historian. Rows that tie on all of it are copies of each other.
 HISTORY_ORDER = ("tag", "ts", "stored_at", "raw_value")
@@ -74,6 +75,15 @@ def chunk_rows(
     return numbered.withColumn(chunk_no, ceil_div(F.col(row_no), chunk_size))
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row that many times, with a ``copy_no`` from 1. Two steps keep the arrays short."""
+    step, first = F.lit(_COPIES_AT_ONCE).cast("long"), F.col("copy_no")
+    firsts = F.sequence(F.lit(1), times.cast("long"), step)
+    blocks = rows.where(times > 0).withColumn("copy_no", F.explode(firsts))
+    in_block = F.sequence(first, F.least(first + step - 1, times))
+    return blocks.withColumn("copy_no", F.explode(in_block))
+
+
 def number_tags(tag_list: DataFrame) -> DataFrame:
     """The list's tags with a ``tag_no`` from 1: nulls first, then in code point order."""
     return number_rows(tag_list.select("tag"), ["tag"], "tag_no")

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagflow.operators.filters import filter_finite
-from tagflow.operators.joins import join_null_safe
+from tagflow.operators.joins import broadcast_if_small, join_null_safe
 from tagflow.operators.numbering import count_cuts_reached
-from tagflow.session import checkpoint, shuffle_partitions
+from tagflow.session import materialize, shuffle_partitions
 
 MIN_HOT_ROWS = "spark.tagflow.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 4096
@@ -83,7 +83,7 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in ascending order per key, nulls first. One shuffle serves any number of scans."""
+    """Rows in ascending order per key, nulls first. Scans asked for together share a shuffle."""
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -92,18 +92,23 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merged: Column
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        copies_may_merge: bool = False,
+        **merged: Column,
     ) -> Series:
-        """The keys and the order columns of ``rows`` as a series.
+        """The keys and the order columns of ``rows`` as a series, by default row for row.
 
-        The keyword arguments are aggregates, such as ``value=F.max("value")``, that merge rows
-        which agree in all of those into one. Without any, such rows are merged only if they are
-        many, and a column ``copies`` says how many each row stands for.
+        Aggregates such as ``value=F.max("value")`` merge the rows that agree in all of those
+        columns. No cut can part such rows, so a caller who has no aggregate but does not need them
+        apart should say ``copies_may_merge``. Each row then stands for its number of ``copies``.
         """
         series = cls(rows, tuple(keys), tuple(order))
         if cuts := _choose_cuts(rows, series.keys, series.order):
-            # At most _SLICES_PER_PARTITION cuts per shuffle partition, whatever the table's size.
-            with_cuts = join_null_safe(rows, F.broadcast(cuts.by_key), keys, "left")
+            with_cuts = join_null_safe(rows, cuts.by_key, keys, "left")
             rows = count_cuts_reached(
                 with_cuts, SLICE, F.struct(*order), F.col("_cuts"), cuts.most_per_key
             )
@@ -111,13 +116,14 @@ class Series:
 
         columns = (*series.groups, *order)
         aggregates = [aggregate.alias(name) for name, aggregate in merged.items()]
-        if cuts and cuts.heavy_ties:
-            # No cut can part rows that tie, so they are merged before they are shuffled.
+        if cuts and cuts.heavy_ties and (aggregates or copies_may_merge):
             rows = rows.groupBy(*columns).agg(*(aggregates or [F.count("*").alias("copies")]))
         elif aggregates:
             rows = rows.repartition(*series.groups).groupBy(*columns).agg(*aggregates)
+        elif copies_may_merge:
+            rows = rows.select(*columns, F.lit(1).cast("long").alias("copies"))
         else:
-            rows = rows.select(*columns, F.lit(1).alias("copies"))
+            rows = rows.select(*columns)
         return replace(series, rows=rows)
 
     @property
@@ -131,10 +137,12 @@ class Series:
     def scan(self, *, by_range: bool = False, **scans: Scan) -> Series:
         """Add one column per scan, each computed as if every key were one window partition.
 
-        With ``by_range`` the result's partitions hold consecutive ranges of keys and slices.
+        With ``by_range`` the partitions of a series that is not sliced hold consecutive ranges of
+        keys. A sliced series is stored after its shuffle, and the slices' summaries are taken from
+        that, so its source is not computed again.
         """
         groups = self.groups
-        rows = self.rows.repartitionByRange(*groups) if by_range else self.rows
+        rows = self.rows.repartitionByRange(*groups) if by_range and not self.sliced else self.rows
         rows = rows.withColumns(
             {
                 name: scan.look(scan.value, _window(groups, self.order, scan.backwards))
@@ -142,8 +150,8 @@ class Series:
             }
         )
         if self.sliced:
-            # One row per slice of a cut key, which is at most twice the number of cuts.
-            across = F.broadcast(self._across_slices(scans))
+            rows = materialize(rows)
+            across = broadcast_if_small(replace(self, rows=rows)._across_slices(scans))
             rows = join_null_safe(rows, across, [*self.keys, SLICE], "left")
         combined = {
             name: scan.combine(F.col(name), F.col(f"_rest_{name}") if self.sliced else F.lit(None))
@@ -199,7 +207,7 @@ def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(fraction, seed=0)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_at"))
-    by_key = checkpoint(
+    by_key = broadcast_if_small(
         sample.withColumn(SLICE, F.floor((rank - 1) / (slice_rows * fraction)))
         .where(F.col(SLICE) > 0)
         .groupBy(*keys, SLICE)

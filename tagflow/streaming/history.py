@@ -28,10 +28,10 @@ from tagflow.functions.times import (
 from tagflow.jobs.history_export import NUMERIC_RECORD
 from tagflow.operators.filters import Tags, filter_tags
 from tagflow.operators.joins import broadcast_if_small
-from tagflow.operators.numbering import HISTORY_ORDER
+from tagflow.operators.numbering import HISTORY_ORDER, repeat_rows
 from tagflow.operators.series import Series, max_before
 from tagflow.operators.spans import merge_spans, reporting_spans
-from tagflow.session import checkpoint
+from tagflow.session import checkpoint, materialize
 from tagflow.sinks.named_files import write_named_files
 from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.sources.archive import list_csv_files
@@ -115,30 +115,27 @@ class ChangesOnly:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The rows depend on the state before the batch, so the state moves on last.
         if lacks_batch(self.table, batch_id):
-            self.table.append(self._emitted(batch), batch_id)
+            batch = self._judged(batch)
+            times = F.when(F.col("late"), F.col("copies")).otherwise(F.col("changed").cast("int"))
+            self.table.append(repeat_rows(batch, times), batch_id)
         if lacks_batch(self._current, batch_id):
-            self._current.merge(batch, _current_rows, batch_id)
+            self._current.merge(batch.select("tag", *_CURRENT_ORDER), _current_rows, batch_id)
 
-    def _emitted(self, batch: DataFrame) -> DataFrame:
+    def _judged(self, batch: DataFrame) -> DataFrame:
+        """The batch, stored once, with the columns ``copies``, ``late`` and ``changed``."""
         # Times never fall among the rows that are not late, so the last of those is simply the
         # greatest row so far. One running maximum tells both lateness and change.
         row = F.struct(*_CURRENT_ORDER)
-        in_arrival_order = Series.of(batch, ["tag"], ["stored_at", "ts", "raw_value"])
+        arrival_order = ["stored_at", "ts", "raw_value"]
+        series = Series.of(batch, ["tag"], arrival_order, copies_may_merge=True)
         stored = broadcast_if_small(self._current.read().select("tag", row.alias("stored")))
         before = F.greatest("in_batch", "stored")
         changed = before.isNull() | ~before["raw_value"].eqNullSafe(F.col("raw_value"))
-        emitted = checkpoint(
-            in_arrival_order.scan(in_batch=max_before(row))
-            .rows.join(stored, "tag", "left")
-            .withColumn("late", F.coalesce(before["ts"] > F.col("ts"), F.lit(False)))
-            .where(F.col("late") | changed)
-            .select(*batch.columns, "late")
+        late = F.coalesce(before["ts"] > F.col("ts"), F.lit(False))
+        compared = series.scan(in_batch=max_before(row)).rows.join(stored, "tag", "left")
+        return materialize(
+            compared.select(*batch.columns, "copies", late.alias("late"), changed.alias("changed"))
         )
-        # Copies were merged above. Late ones must all come out, so they are taken from the batch.
-        arrival = ["tag", "stored_at", "ts"]
-        late_arrivals = broadcast_if_small(emitted.where("late").select(*arrival))
-        late = batch.join(late_arrivals, arrival, "left_semi")
-        return emitted.where(~F.col("late")).unionByName(late.withColumn("late", F.lit(True)))
 
 
 class LatestValues:

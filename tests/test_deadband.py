@@ -1,10 +1,12 @@
 import math
 import random
+from unittest.mock import patch
 
 import pytest
 
 from tagflow import schemas
-from tagflow.operators.deadband import deadband_compress
+from tagflow.operators import deadband
+from tagflow.operators.deadband import deadband_compress, hand_overs
 from tagflow.session import settings
 from tests.helpers import assert_rows, at, table
 
@@ -49,3 +51,15 @@ def test_compression_equals_a_sequential_walk(spark, partitions):
     }
     with settings(spark, small_batches):
         assert_rows(deadband_compress(readings), [*expected, ("one", at(0), 1.0)])
+
+
+def test_a_rising_tag_with_a_third_of_the_rows_is_never_gathered_in_one_task(spark):
+    rising = [float(step) for step in range(20_000)]
+    rows = [("counter", at(index), value) for index, value in enumerate(rising)]
+    rows += [(f"tag {index % 400}", at(index), 1.0) for index in range(40_000)]
+    with patch.object(deadband, "hand_overs", wraps=hand_overs) as listing:
+        kept = deadband_compress(table(spark, schemas.PROCESS_VALUES, rows))
+    assert_rows(kept.where("tag = 'counter'").drop("tag"), compress(rising))
+    gathered = hand_overs(*listing.call_args.args).where("tag = 'counter'").toArrow()
+    assert 1 < len(gathered) < 64
+    assert gathered.nbytes < 20_000

@@ -104,10 +104,26 @@ def test_thousands_of_slices_keep_the_plan_small(spark):
 
 def test_copies_that_would_fill_a_slice_are_merged_before_the_shuffle(spark):
     rows = spark.range(9000).select(F.lit(1).alias("key"), F.greatest("id", F.lit(3000)).alias("n"))
-    for merged in ({}, {"copies": F.count("*")}):
+    for merged in ({"copies_may_merge": True}, {"copies": F.count("*")}):
         series = Series.of(rows, ["key"], ["n"], **merged)
         assert "partial_count" in plan_of(series.rows).rsplit("Exchange hashpartitioning", 1)[1]
         assert_rows(series.rows.where("n = 3000").select("copies"), [(3001,)])
+    assert Series.of(rows, ["key"], ["n"]).rows.count() == 9000
+
+
+def test_a_sliced_series_reads_its_source_once_after_measuring_it(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    history = table(spark, schemas.TAG_HISTORY, random_history(0))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        history_changes(history.mapInArrow(counted, history.schema)).collect()
+    counting_sampling_and_shuffling = 3
+    assert reads.value == counting_sampling_and_shuffling * 400
 
 
 def test_evenly_spread_keys_are_shuffled_once(spark):
