@@ -1,5 +1,6 @@
 """Matching of a stream of laboratory results with a stream of samples."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.storage import Folder
 from tagflow.streaming.runner import lacks_batch, run_batches, watch_table
 
+_log = logging.getLogger(__name__)
+
 _END_OF_TIME = datetime(9999, 1, 1)
 
 # A watermark starts in 1970 and would drop rows from a clock that was reset to then or earlier,
@@ -22,11 +25,18 @@ _PAST_EPOCH = datetime(1970, 1, 2) - datetime.min
 _TICK_SALT = -1
 
 
+def discarded_rows(query: StreamingQuery) -> int:
+    """How many rows came too late in a matcher's recent batches. A sample counts once per salt."""
+    joins = (join for progress in query.recentProgress for join in progress.stateOperators)
+    return sum(join.numRowsDroppedByWatermark for join in joins)
+
+
 class ResultMatcher:
     """Appends to ``table`` each result entered ``within`` a time of its sample's creation.
 
     A sample that gets none is appended once, with empty result columns, when both streams have
     moved past its deadline. Both streams must be in ``created`` order, give or take ``lateness``.
+    Rows that come later than that can no longer be matched; see :func:`discarded_rows`.
 
     Results are spread over ``salts`` copies of their sample, so a standard sample that is measured
     all the time does not fill one state partition.
@@ -53,7 +63,7 @@ class ResultMatcher:
         """Declare that both streams have been read up to ``time``, by default to their end.
 
         An idle stream would otherwise hold back the last samples without a result for ever. The
-        tick takes effect in the next micro-batch; older rows in later ones are ignored.
+        tick takes effect in the next micro-batch; older rows in later ones are discarded.
         """
         tick = self._spark.range(1).select(time_literal(time).alias("created"))
         tick.write.mode("append").parquet(self._clock)
@@ -77,7 +87,10 @@ class ResultMatcher:
         ]
         joined = waiting.join(arriving, matches, "left")
         cores = self._spark.sparkContext.defaultParallelism
-        return run_batches(joined, self._handle, self._checkpoint, every, state_partitions=cores)
+        query = run_batches(joined, self._handle, self._checkpoint, every, state_partitions=cores)
+        if discarded := discarded_rows(query):
+            _log.warning("Rows that came too late to be matched: %d", discarded)
+        return query
 
     def _timed(self, stream: DataFrame, time: str) -> DataFrame:
         """The stream with the clock's ticks, and ``created`` as the watermarked ``time``."""

@@ -11,8 +11,9 @@ from tagflow.sinks.snapshots import SnapshotTable
 
 
 def watch_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder."""
-    return configure(spark).readStream.schema(schema).parquet(path)
+    """A stream of the Parquet files that appear in a folder, however old they claim to be."""
+    # By default a stream passes over files that are a week older than the newest it has seen.
+    return configure(spark).readStream.option("maxFileAge", "36500d").schema(schema).parquet(path)
 
 
 def run_batches(

@@ -1,9 +1,11 @@
 """Each job is stopped after every delivery, and made to repeat a batch that it had finished."""
 
 import csv
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -17,7 +19,7 @@ from tagflow.streaming.history import (
     TagSessions,
     WindowStats,
 )
-from tagflow.streaming.lab import ResultMatcher
+from tagflow.streaming.lab import ResultMatcher, discarded_rows
 from tagflow.streaming.runner import lacks_batch, watch_table
 from tests.helpers import assert_rows, at, nulls_first, table, versions
 
@@ -90,7 +92,18 @@ def test_changes_equal_a_row_by_row_walk(spark, feed, tmp_path):
         if tag not in last or last[tag][1] != value:
             expected.append((*row, False))
         last[tag] = ts, value
-    assert_rows(feed(ChangesOnly(spark, str(tmp_path)), *HALVES).table.read(), expected)
+    deliveries = (ARRIVALS[start:end] for start, end in pairwise([0, 1, 40, 47, 101, None]))
+    assert_rows(feed(ChangesOnly(spark, str(tmp_path)), *deliveries).table.read(), expected)
+
+
+def test_a_file_dated_long_ago_that_arrives_after_a_restart_counts_once(spark, feed, tmp_path):
+    job = feed(LatestValues(spark, str(tmp_path)), [("a", at(1), "1", at(1))])
+    known = set(tmp_path.glob("in/*.parquet"))
+    restored = table(spark, schemas.TAG_HISTORY, [("b", at(2), "1", at(2))])
+    restored.write.mode("append").parquet(f"{tmp_path}/in")
+    for path in set(tmp_path.glob("in/*.parquet")) - known:
+        os.utime(path, (1e9, 1e9))
+    assert_rows(feed(job, [], []).table.read().select("tag", "rows_seen"), [("a", 1), ("b", 1)])
 
 
 def test_a_correction_becomes_current_and_an_older_row_does_not(spark, feed, tmp_path):
@@ -140,7 +153,8 @@ def test_results_meet_their_samples_whichever_stream_is_ahead(spark, tmp_path):
     def run(**deliveries):
         for name, rows in deliveries.items():
             table(spark, inputs[name], rows).write.mode("append").parquet(f"{tmp_path}/{name}")
-        matcher.run(*(watch_table(spark, f"{tmp_path}/{name}", inputs[name]) for name in inputs))
+        streams = (watch_table(spark, f"{tmp_path}/{name}", inputs[name]) for name in inputs)
+        return matcher.run(*streams)
 
     def items(*entries):
         return [(minute, sample, at(minute), "ash", 1.0) for sample, minute in entries]
@@ -158,6 +172,7 @@ def test_results_meet_their_samples_whichever_stream_is_ahead(spark, tmp_path):
         matcher.table.read().select("sample_id", "item_id"),
         [("A", 0), ("A", 60), ("B", 510), ("B", 520), ("none", None), ("last", None)],
     )
+    assert discarded_rows(run(items=items(("A", 5)))) == 1
 
 
 def test_a_job_can_keep_running(spark, tmp_path):
