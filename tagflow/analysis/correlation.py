@@ -5,8 +5,6 @@ to one value per hour, a unit's tags are dealt into blocks, and each pair of blo
 piece of matrix work, so even a very large unit is spread over the cluster.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,19 +56,20 @@ def pair_correlations(
         .repartition(shuffle_partitions(readings.sparkSession), *tile)
         .groupBy(*tile)
         .applyInPandas(
-            lambda tags: pd.DataFrame(_correlate_tile(tags, min_hours), columns=list(_PAIR)),
+            lambda tags: _correlate_tile(tags, min_hours),
             ", ".join(f"{name} {kind}" for name, kind in _PAIR.items()),
         )
     )
 
 
-def _correlate_tile(tags: pd.DataFrame, min_hours: int) -> Iterator[tuple]:
+def _correlate_tile(tags: pd.DataFrame, min_hours: int) -> pd.DataFrame:
     hours = np.unique(np.concatenate(tags["hours"].to_numpy()))
     values = np.full((len(tags), len(hours)), np.nan)
     for row, tag in enumerate(tags.itertuples()):
         values[row, np.searchsorted(hours, tag.hours)] = tag.levels
 
     names, blocks = tags["tag"].to_numpy(), tags["block"].to_numpy()
+    found = []
     for row, tag in enumerate(tags.itertuples()):
         partners = np.flatnonzero((names > tag.tag) & (blocks == tag.other))
         common = ~np.isnan(values[partners] * values[row])
@@ -78,10 +77,10 @@ def _correlate_tile(tags: pd.DataFrame, min_hours: int) -> Iterator[tuple]:
         partners, common = partners[enough], common[enough]
         own, theirs = (_unit_length(side, common) for side in (values[row], values[partners]))
         correlations = np.clip((own * theirs).sum(axis=1), -1, 1)
-        for name, count, correlation in zip(
-            names[partners], common.sum(axis=1), correlations, strict=True
-        ):
-            yield tag.plant_unit, tag.tag, name, count, correlation
+        found.append((np.full(len(partners), row), partners, common.sum(axis=1), correlations))
+    first, second, *measures = map(np.concatenate, zip(*found, strict=True))
+    columns = [tags["plant_unit"].to_numpy()[first], names[first], names[second], *measures]
+    return pd.DataFrame(dict(zip(_PAIR, columns, strict=True)))
 
 
 def _unit_length(values: np.ndarray, used: np.ndarray) -> np.ndarray:

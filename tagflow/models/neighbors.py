@@ -19,17 +19,22 @@ from tagflow.operators.joins import broadcast_if_small
 from tagflow.session import checkpoint, shuffle_partitions
 from tagflow.sources.tables import empty_table
 
-_MOST_CELLS = 16_384
-_TRIAL_SEARCHES = 256
 _BLOCK_ROWS = 2048
 _FAR_AWAY = 1e6
 _HITS = "seeker string, neighbor_tag string, cell int, distance double"
 
 
-def nearest_profiles(profiles: DataFrame, count: int = 5, recall: float = 0.97) -> DataFrame:
+def nearest_profiles(
+    profiles: DataFrame,
+    count: int = 5,
+    recall: float = 0.97,
+    most_cells: int = 16_384,
+    trial_searches: int = 256,
+) -> DataFrame:
     """Up to ``count`` rows per ``tag``: ``neighbor_no``, ``neighbor_tag`` and their ``distance``.
 
-    About the share ``recall`` of the neighbours are among the truly nearest.
+    About the share ``recall`` of the neighbours are among the truly nearest, as measured on
+    ``trial_searches`` tags. ``most_cells`` bounds the centres that every task is sent.
     """
     profiles = checkpoint(profiles)
     # A search also finds the tag itself. Tags with one and the same profile share a search, and
@@ -41,9 +46,9 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, recall: float = 0.97)
     if distinct == 0:
         hits = empty_table(profiles.sparkSession, _HITS)
     else:
-        cells = min(isqrt(distinct), _MOST_CELLS)
+        cells = min(isqrt(distinct), most_cells)
         centres, filed = _file_in_cells(candidates, _matrix(_sample(seekers, cells, seed=0)))
-        trial = _sample(seekers, _TRIAL_SEARCHES, seed=1)
+        trial = _sample(seekers, trial_searches, seed=1)
         probes = _probes_needed(trial, filed, centres, wanted, recall)
         probing = seekers.withColumn("cell", F.explode(_nearest_cells(centres, probes)))
         hits = _search_cells(probing, filed, wanted)
@@ -96,7 +101,7 @@ def _probes_needed(
 
 def _search_cells(probing: DataFrame, filed: DataFrame, wanted: int) -> DataFrame:
     """The closest candidates per seeker and cell. A crowded cell is searched block by block."""
-    # At most _MOST_CELLS rows.
+    # One row per cell, so at most most_cells.
     sizes = F.broadcast(
         filed.groupBy("cell").agg(ceil_div(F.count("*"), _BLOCK_ROWS).alias("blocks"))
     )

@@ -8,7 +8,7 @@ import logging
 from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,11 @@ def sample_features(
 
 
 def _untrained_model() -> Pipeline:
-    # Hashing needs no list of materials, and takes new and missing ones as they come.
-    features = FeatureHasher(inputCols=["material", "level"], outputCol="features", numFeatures=512)
+    # Every known material has a weight of its own. New and missing ones share one more.
+    features = [
+        StringIndexer(inputCol="material", outputCol="material_no", handleInvalid="keep"),
+        OneHotEncoder(inputCol="material_no", outputCol="is_material", handleInvalid="keep"),
+        VectorAssembler(inputCols=["is_material", "level"], outputCol="features"),
+    ]
     regression = LinearRegression(labelCol="actual", predictionCol="predicted", regParam=1e-4)
-    return Pipeline(stages=[features, regression])
+    return Pipeline(stages=[*features, regression])
