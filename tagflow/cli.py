@@ -26,7 +26,9 @@ from tagflow.functions.text import column
 from tagflow.functions.times import as_datetime
 from tagflow.jobs import archive, history_export
 from tagflow.jobs.chunked_extract import Extract, SourceQuery, chunked_extract
+from tagflow.jobs.gap_fill import fill_gaps
 from tagflow.jobs.interval_export import interval_export
+from tagflow.jobs.interval_load import load_interval_files
 from tagflow.jobs.workbooks import workbook_merge
 from tagflow.operators.numbering import CHUNK_ROWS
 from tagflow.operators.windows import WindowGrid
@@ -120,8 +122,10 @@ class _Run:
             args.tag or self._table(args.tags, schemas.EXPORT_TAGS),
             args.out,
             args.normalized_out,
+            args.series_out,
             prune=args.prune,
             quoting=args.quoting,
+            keep_text=args.keep_text,
             single_file=args.single_file,
             report_folder=args.reports,
         )
@@ -133,6 +137,36 @@ class _Run:
             self.spark, args.archive, args.out, args.reports, args.quoting
         ).orderBy("file_name")
 
+    def fill_gaps(self) -> DataFrame:
+        """Export the changes that the log counts as done but the archive lacks."""
+        args = self.args
+        return fill_gaps(
+            self._table(args.history, schemas.TAG_HISTORY),
+            self._table(args.tags, schemas.EXPORT_TAGS),
+            self._log().read(),
+            args.export_type,
+            args.archive,
+            args.out,
+            quoting=args.quoting,
+            report_folder=args.reports,
+        ).manifest.orderBy("file_name")
+
+    def interval_load(self) -> DataFrame:
+        """Load numbered files into a table, and list the windows to export again."""
+        args = self.args
+        return load_interval_files(
+            self.spark,
+            args.files,
+            args.start,
+            args.end,
+            args.out,
+            step=args.minutes,
+            first_index=args.first_index,
+            encoding=args.encoding,
+            line_sep="\r\n" if args.crlf else "\n",
+            report_folder=args.reports,
+        ).failed_windows.orderBy("window_no")
+
     def extract(self) -> DataFrame:
         """Write the results of queries, or whole tables, as sorted and numbered CSV chunks."""
         args = self.args
@@ -164,6 +198,7 @@ class _Run:
             flag_column=args.flag_column,
             key_column=args.key_column,
             lookup_key=args.lookup_key,
+            continue_long_sheets=args.continue_long_sheets,
             report_folder=args.reports,
         ).orderBy("file_name")
 
@@ -252,7 +287,7 @@ def _parser() -> argparse.ArgumentParser:
 
     archived = argparse.ArgumentParser(add_help=False)
     archived.add_argument("--archive", required=True, metavar="FOLDER")
-    archived.add_argument("--quoting", choices=get_args(Quoting), default="none")
+    archived.add_argument("--quoting", choices=get_args(Quoting), default="auto")
 
     logged = argparse.ArgumentParser(add_help=False)
     for name in ("--history", "--tags", "--log"):
@@ -293,12 +328,28 @@ def _parser() -> argparse.ArgumentParser:
     tags.add_argument("--tags", metavar="TABLE")
     command.add_argument("--out", required=True)
     command.add_argument("--normalized-out")
+    command.add_argument("--series-out", help="where to write both series of each tag, for a chart")
+    command.add_argument("--keep-text", action="store_true", help="write values as they were read")
     command.add_argument("--prune", choices=get_args(Prune), default="overlap")
     command.add_argument("--single-file", action="store_true", help="write files, not folders")
 
     command = add(_Run.compact, archived, reports)
     command.add_argument("--out", required=True, metavar="FOLDER")
 
+    command = add(_Run.fill_gaps, archived, database, reports)
+    for name in ("--history", "--tags", "--log"):
+        command.add_argument(name, required=True, metavar="TABLE")
+    command.add_argument("--export-type", required=True, help="the export's key in the log")
+    command.add_argument("--out", required=True, metavar="FOLDER")
+
+    command = add(_Run.interval_load, period, reports)
+    command.add_argument("--files", required=True, metavar="FOLDER")
+    command.add_argument("--out", required=True, metavar="FOLDER")
+    command.add_argument("--minutes", type=_minutes, default="10", help="window length")
+    command.add_argument("--first-index", type=int, default=0, help="number of the first file")
+    command.add_argument("--encoding", default="utf-8")
+    command.add_argument("--crlf", action="store_true", help="lines end the Windows way")
+
     command = add(_Run.extract, files, database)
     command.add_argument("--extracts", required=True, type=Path, metavar="TOML")
     command.add_argument("--run-date", type=date.fromisoformat, help="today by default")
@@ -307,6 +358,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_Run.merge_workbooks, reports)
     command.add_argument("--workbooks", required=True, help="a workbook or a folder of them")
     command.add_argument("--lookup", required=True, metavar="WORKBOOK")
+    command.add_argument(
+        "--continue-long-sheets", action="store_true", help="go on in further workbooks"
+    )
     for name in ("--lookup-sheet", "--lookup-key", "--flag-column", "--key-column"):
         command.add_argument(name, required=True, metavar="NAME")
     command.add_argument("--out", required=True, metavar="FOLDER")

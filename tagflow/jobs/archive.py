@@ -9,7 +9,7 @@ from tagflow.functions.file_names import range_stamped_name
 from tagflow.functions.text import csv_record
 from tagflow.functions.times import DAY, HOUR, TimeLike, period_no, period_start
 from tagflow.operators.filters import Tags, in_time_range, mark_listed
-from tagflow.operators.normalize import normalize_min_max
+from tagflow.operators.normalize import chart_points, normalize_min_max
 from tagflow.session import checkpoint
 from tagflow.sinks.csv_files import write_csv, write_single_csv
 from tagflow.sinks.named_files import write_named_files
@@ -29,10 +29,12 @@ def filter_and_normalize(
     tags: Tags,
     output: str,
     normalized_output: str | None = None,
+    series_output: str | None = None,
     *,
     prune: archive.Prune = "overlap",
     file_span: timedelta = HOUR,
-    quoting: archive.Quoting = "none",
+    quoting: archive.Quoting = "auto",
+    keep_text: bool = False,
     single_file: bool = False,
     report_folder: str | None = None,
 ) -> DataFrame:
@@ -40,8 +42,9 @@ def filter_and_normalize(
 
     Files are chosen by the times in their names, as :func:`tagflow.sources.archive.file_in_range`
     describes, and no other is opened. The readings go to ``output`` and, scaled to [0, 1] per tag,
-    to ``normalized_output``; each is a folder of parts unless ``single_file`` is set. Set
-    ``quoting`` for files that this library wrote.
+    to ``normalized_output``; each is a folder of parts unless ``single_file`` is set. With
+    ``keep_text``, ``output`` has each value as it was read, so that states and messages survive.
+    ``series_output`` gets every tag's original and normalised series, in drawing order.
 
     CSV files whose names tell no time are reported as ``skipped_files``, and unreadable lines as
     ``quarantine``. Returns ``file_name``, ``ts``, ``tag``, ``num_value`` and, if it was asked
@@ -61,12 +64,20 @@ def filter_and_normalize(
     parsed = checkpoint(
         chosen.where(broken | wanted)
         .withColumn("line_text", F.when(broken, F.col("line_text")))
-        .drop("raw_value", "listed")
+        .withColumn("raw_value", F.when(F.lit(keep_text), F.col("raw_value")))
+        .drop("listed")
     )
     report(archive.invalid_lines(parsed), report_folder, "quarantine")
 
-    readings = archive.valid_lines(parsed).select("file_name", "ts", "tag", "num_value")
-    _write_result(readings, "num_value", output, single_file)
+    valid = archive.valid_lines(parsed)
+    _write_result(valid, "raw_value" if keep_text else "num_value", output, single_file)
+    readings = valid.select("file_name", "ts", "tag", "num_value")
+    if series_output is not None:
+        points, drawing_order = chart_points(readings), ["series_label", "point_no"]
+        if single_file:
+            write_single_csv(points, series_output, drawing_order)
+        else:
+            write_csv(points.orderBy(*drawing_order), series_output)
     if normalized_output is not None:
         readings = normalize_min_max(readings)
         _write_result(readings, "normalized", normalized_output, single_file)
@@ -78,7 +89,7 @@ def compact_archive(
     folder: str,
     target: str,
     report_folder: str | None = None,
-    quoting: archive.Quoting = "none",
+    quoting: archive.Quoting = "auto",
 ) -> DataFrame:
     """Rewrite many small, overlapping files as one range-stamped file per day, without repeats.
 

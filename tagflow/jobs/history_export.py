@@ -22,6 +22,7 @@ from tagflow.functions.times import HOUR, TimeLike, from_micros
 from tagflow.operators.changes import changes_only
 from tagflow.operators.filters import filter_tags
 from tagflow.operators.joins import broadcast_if_small
+from tagflow.operators.numbering import HISTORY_ORDER
 from tagflow.operators.windows import (
     WindowGrid,
     join_windows,
@@ -32,6 +33,7 @@ from tagflow.operators.windows import (
 from tagflow.session import checkpoint
 from tagflow.sinks.csv_files import write_end_stamped_csv, write_range_stamped_csv
 from tagflow.sinks.named_files import TextFormat, write_named_files
+from tagflow.sinks.tables import report
 from tagflow.sources.history import History
 from tagflow.sources.tables import empty_table
 from tagflow.storage import Folder
@@ -70,8 +72,11 @@ def backfill_export(
     count = 1 if until is None else WindowGrid(until, end, step).count
     Folder.at(first.sparkSession, folder).make()
     manifests = []
-    for grid in reversed(WindowGrid(end - count * step, end, step).parts(windows_per_commit)):
-        rows = history.changes(grid, range(grid.count))
+    whole = WindowGrid(end - count * step, end, step)
+    history = history.prepared_for(whole, range(count), windows_per_commit)
+    for numbers in reversed(list(batched(range(count), windows_per_commit))):
+        grid, own_number = whole.part(numbers[0], len(numbers)), F.col("window_no") - numbers[0]
+        rows = history.changes(whole, numbers).withColumn("window_no", own_number)
         written = write_end_stamped_csv(
             rows, grid, folder, _RAW_COLUMNS, order_by=None, text_format=text_format
         )
@@ -106,6 +111,7 @@ def range_export(
     _log.info("Exporting %d windows and skipping %d", len(numbers), grid.count - len(numbers))
     Folder.at(spark, folder).make()
     manifests = []
+    history = history.prepared_for(grid, numbers, windows_per_commit)
     for batch in batched(numbers, windows_per_commit):
         rows = _with_number(history.changes(grid, batch))
         written = write_range_stamped_csv(
@@ -133,12 +139,16 @@ def reexport_late_windows(
     export_type: str,
     folder: str,
     text_format: TextFormat = TextFormat(),
+    report_folder: str | None = None,
 ) -> DataFrame:
     """Export again, in full, every logged window that got a reading after its end.
 
     The ordinary exports skip a logged window for good. This replaces just those windows' files
     and leaves the log as it is. Returns one row per window: ``file_name``, ``start_time``,
     ``end_time``, its ``late_rows`` and the ``row_count`` written.
+
+    Windows that differ only in fractions of a second share a file, which holds a reading of
+    several of them once. Such names are reported as ``shared_files``.
     """
     window = ["start_time", "end_time"]
     placed = join_windows(filter_tags(history, tag_list), logged_windows(log, export_type))
@@ -150,13 +160,18 @@ def reexport_late_windows(
     )
     again = placed.join(broadcast_if_small(affected.drop("late_rows")), window)
     kept = _with_number(checkpoint(changes_only(again, ["file_name", *window, "tag"], sort=True)))
+    shared = checkpoint(affected.groupBy("file_name").count().where(F.col("count") > 1))
+    report(shared, report_folder, "shared_files")
+    lines, order = kept, None
+    if not shared.isEmpty():
+        lines, order = kept.drop(*window).distinct(), HISTORY_ORDER
     write_named_files(
-        kept,
+        lines,
         folder,
         key="file_name",
         file_name=F.col("file_name"),
         line=csv_record(kept, _NUMERIC_COLUMNS, text_format.time_format),
-        order_by=None,
+        order_by=order,
         text_format=text_format,
     )
     written = kept.groupBy(*window).agg(F.count("*").alias("row_count"))

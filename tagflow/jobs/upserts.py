@@ -82,10 +82,13 @@ def daily_loads(rows: DataFrame, arrival: Column) -> dict[int, DataFrame]:
 
 
 def merge_loads(table: CurrentHistory | LatestResults, loads: Mapping[int, DataFrame]) -> None:
-    """Merge the loads day by day, going on from where the table stopped.
+    """Merge the loads day by day, skipping only those that were merged with the same rows.
 
-    The last day that was merged is merged again, as it may have grown since.
+    Days may therefore come in any order across calls, and a day that has grown is merged again.
     """
     for day, load in sorted(loads.items()):
-        if not table.has_reached(day + 1):
+        checksum = F.sum(F.xxhash64(*load.columns).cast("decimal(38, 0)"))
+        content = load.agg(F.concat_ws(":", F.count("*"), checksum)).first()[0]
+        if not table.has_receipt(day, content):
             table.upsert(load, day)
+            table.add_receipt(day, content)

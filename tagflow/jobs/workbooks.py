@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.operators.filters import distinct_tags
+from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.sheets import (
     SHEET,
     Lookup,
@@ -34,6 +35,7 @@ def workbook_merge(
     flag_column: str,
     key_column: str,
     lookup_key: str,
+    continue_long_sheets: bool = False,
     report_folder: str | None = None,
 ) -> DataFrame:
     """Keep every sheet's flagged rows, enrich them from a lookup sheet, and write the results.
@@ -42,6 +44,9 @@ def workbook_merge(
     header even if no row matches. Sheets without the flag or the key column are reported as
     ``rejected_sheets`` and damaged files as ``skipped_workbooks``. Returns the manifest of
     :func:`~tagflow.sinks.workbooks.write_sheet_workbooks`.
+
+    A result with more rows than a sheet can hold fails the job. With ``continue_long_sheets`` it
+    goes on in further workbooks, which are reported as ``continued_sheets``.
     """
     lookup = Lookup.from_sheet(
         scan_workbooks(spark, lookup_workbook, lookup_sheet).rows, lookup_key
@@ -49,12 +54,17 @@ def workbook_merge(
     merge = SheetMerge(lookup, flag_column, key_column)
     source = scan_workbooks(spark, workbooks)
     report(source.problems, report_folder, _SKIPPED)
-    sheets = sheet_headers(source.rows)
+    sheets = broadcast_if_small(sheet_headers(source.rows))
     report(sheets.where(~merge.accepted).select(*SHEET, "header"), report_folder, "rejected_sheets")
 
     headers = sheets.where(merge.accepted).select(*SHEET, merge.merged_header.alias("header"))
-    rows = merge.pairs(source.rows).withColumn("cells", F.col("merged_cells"))
-    return write_sheet_workbooks(headers, rows, ["row_no", "lookup_no"], folder)
+    rows = merge.pairs(source.rows, sheets).withColumn("cells", F.col("merged_cells"))
+    manifest = write_sheet_workbooks(
+        headers, rows, ["row_no", "lookup_no"], folder, continue_long_sheets=continue_long_sheets
+    )
+    if continue_long_sheets:
+        report(manifest.where(F.col("rows_before") > 0), report_folder, "continued_sheets")
+    return manifest
 
 
 def load_cells(

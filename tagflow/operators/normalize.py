@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tagflow.functions.numbers import finite, min_max_scale
 from tagflow.operators.filters import distinct_tags, update_where
 from tagflow.operators.joins import broadcast_if_small
+from tagflow.operators.numbering import repeat_rows
+from tagflow.operators.series import Series, sum_before
 
 
 def tag_min_max(rows: DataFrame, by: str = "tag", value: str = "num_value") -> DataFrame:
@@ -40,15 +42,31 @@ def normalize_listed(readings: DataFrame, tag_list: DataFrame) -> DataFrame:
 
 def compare_series(readings: DataFrame) -> DataFrame:
     """Two chart points per reading, labelled ``Original <tag>`` and ``Normalized <tag>``."""
-    both = normalize_min_max(readings).select(
-        "tag",
-        "ts",
+    return _as_points(normalize_min_max(readings), ["tag", "ts"])
+
+
+def chart_points(readings: DataFrame) -> DataFrame:
+    """:func:`compare_series` with a ``point_no`` from 1 per series, by time and then by value."""
+    copies = F.col("copies")
+    series = Series.of(readings, ["tag"], ["ts", "num_value"], copies=F.count("*"))
+    counted = series.scan(earlier=sum_before(copies)).rows
+    scaled = counted.join(broadcast_if_small(tag_min_max(readings)), "tag", "left")
+    numbered = repeat_rows(scaled, copies).withColumns(
+        {"normalized": _scaled("num_value"), "point_no": F.col("earlier") + F.col("copy_no")}
+    )
+    points = _as_points(numbered, ["point_no", "tag", "ts"])
+    return points.select("series_label", "point_no", "tag", "ts", "point_value")
+
+
+def _as_points(normalized: DataFrame, kept: list[str]) -> DataFrame:
+    both = normalized.select(
+        *kept,
         finite(F.col("num_value")).alias("Original"),
         F.col("normalized").alias("Normalized"),
     )
-    points = both.unpivot(["tag", "ts"], ["Original", "Normalized"], "kind", "point_value")
+    points = both.unpivot(kept, ["Original", "Normalized"], "kind", "point_value")
     label = F.concat_ws(" ", "kind", "tag")
-    return points.select("tag", "ts", label.alias("series_label"), "point_value")
+    return points.select(*kept, label.alias("series_label"), "point_value")
 
 
 def _scaled(value: str) -> Column:

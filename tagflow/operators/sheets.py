@@ -31,10 +31,15 @@ def sheet_headers(rows: DataFrame) -> DataFrame:
     )
 
 
-def data_rows(rows: DataFrame) -> DataFrame:
-    """The rows below the headers, each with its sheet's ``header``."""
-    headers = broadcast_if_small(sheet_headers(rows).drop("rows_in"))
-    return rows.join(headers, SHEET).where(F.col("row_no") > F.col("header_no")).drop("header_no")
+def data_rows(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The rows below the headers, each with its sheet's ``header``.
+
+    A caller who has the :func:`sheet_headers` ready to be joined can pass them.
+    """
+    if headers is None:
+        headers = broadcast_if_small(sheet_headers(rows))
+    below = rows.join(headers, SHEET).where(F.col("row_no") > F.col("header_no"))
+    return below.drop("header_no", "rows_in")
 
 
 def has_column(name: str) -> Column:
@@ -123,14 +128,15 @@ class SheetMerge:
         own, other = F.col("header"), F.lit(list(self.lookup.header)).cast("array<string>")
         return F.concat(_suffixed(own, other, SUFFIXES[0]), _suffixed(other, own, SUFFIXES[1]))
 
-    def flagged(self, rows: DataFrame) -> DataFrame:
+    def flagged(self, rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
         """The flagged data rows of the accepted sheets, with their ``sheet_key``."""
         is_flagged = self.accepted & cell(self.flag_column).rlike(_FLAG_SET)
-        return data_rows(rows).where(is_flagged).withColumn("sheet_key", cell(self.key_column))
+        flagged = data_rows(rows, headers).where(is_flagged)
+        return flagged.withColumn("sheet_key", cell(self.key_column))
 
-    def pairs(self, rows: DataFrame) -> DataFrame:
+    def pairs(self, rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
         """Each flagged row with each lookup row of its key, and their ``merged_cells``."""
-        paired = join_lookup(self.flagged(rows), self.lookup.rows, "sheet_key", "key")
+        paired = join_lookup(self.flagged(rows, headers), self.lookup.rows, "sheet_key", "key")
         own_cells = _fit_width(F.col("cells"), F.size("header"))
         return paired.withColumn("merged_cells", F.concat(own_cells, "lookup_cells"))
 

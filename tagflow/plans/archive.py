@@ -7,16 +7,28 @@ from tagflow.functions.file_names import stamp_from_file_name
 from tagflow.functions.text import blank_to_null
 from tagflow.functions.times import time_literal
 from tagflow.jobs.archive import compact_archive, filter_and_normalize
-from tagflow.plans.plant import CHART_END, CHART_START
+from tagflow.jobs.gap_fill import fill_gaps
+from tagflow.jobs.history_export import RAW_RECORD
+from tagflow.jobs.interval_load import load_interval_files
+from tagflow.operators.filters import mark_listed
+from tagflow.plans.plant import CHART_END, CHART_START, EXPORT_TYPE, WEEK_END, WEEK_START
 from tagflow.session import work_folder
-from tagflow.sources.archive import Prune, list_csv_files, prune_files_by_name, scan_csv_folder
-from tagflow.sources.csv_files import number_records, read_csv
+from tagflow.sources.archive import (
+    OK,
+    Prune,
+    Quoting,
+    list_csv_files,
+    prune_files_by_name,
+    scan_csv_folder,
+)
+from tagflow.sources.csv_files import number_records, read_csv, read_numbered_csv
+from tagflow.sources.tables import read_tables
 
 
 def charted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files whose stamp lies in the charted days. No other file is opened."""
     chosen = prune_files_by_name(list_csv_files(spark, folder), CHART_START, CHART_END, "stamp")
-    return scan_csv_folder(spark, folder, chosen).select("file_name", "line_text")
+    return scan_csv_folder(spark, folder, chosen, "none").select("file_name", "line_text")
 
 
 def charted_readings(spark: SparkSession, folder: str, tag_list: DataFrame) -> DataFrame:
@@ -33,7 +45,7 @@ def overlapping_readings(spark: SparkSession, folder: str, tag_list: DataFrame)
 
 
 def normalized_csv(spark: SparkSession, folder: str, tag_list: DataFrame) -> DataFrame:
-    """The normalised CSV that the filter job writes with its default settings, read back."""
+    """The normalised CSV that the filter job writes from the overlapping files, read back."""
     work, schema = work_folder(spark, "filter"), "timestamp timestamp, value double, tag string"
     _filter(folder, tag_list, work, f"{work}/normalized", "overlap")
     records = read_csv(spark, f"{work}/normalized", schema, header=True, multi_line=False)
@@ -43,15 +55,64 @@ def normalized_csv(spark: SparkSession, folder: str, tag_list: DataFrame) -> Dat
 def compacted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of the archive after it was compacted into one file per day."""
     work = work_folder(spark, "compact")
-    compact_archive(spark, folder, f"{work}/days", work)
+    compact_archive(spark, folder, f"{work}/days", work, "none")
     value = blank_to_null(F.col("raw_value")).alias("raw_value")
-    lines = scan_csv_folder(spark, f"{work}/days")
+    lines = scan_csv_folder(spark, f"{work}/days", quoting="none")
     return number_records(lines.select("file_name", "ts", value, "tag"))
 
 
+def charted_series(spark: SparkSession, folder: str, tag_list: DataFrame) -> DataFrame:
+    """The original and normalised series that the filter job writes for a chart, read back."""
+    work = work_folder(spark, "filter")
+    _filter(folder, tag_list, work, f"{work}/normalized", "stamp", series=f"{work}/series")
+    schema = "series_label string, point_no bigint, tag string, ts timestamp, point_value double"
+    return read_csv(spark, f"{work}/series", schema, header=True).drop("file_name")
+
+
+def charted_texts(spark: SparkSession, folder: str, tag_list: DataFrame) -> DataFrame:
+    """The filtered file, with values as they were read, from quoted and unquoted files alike."""
+    work, schema = work_folder(spark, "filter"), "timestamp timestamp, value string, tag string"
+    _filter(folder, tag_list, work, f"{work}/normalized", "stamp", quoting="auto", keep_text=True)
+    records = read_csv(spark, f"{work}/filtered", schema, header=True)
+    return records.drop("file_name").toDF("ts", "raw_value", "tag")
+
+
+def filled_gaps(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """The logged changes that the archive lacks, as exported, marking tags it has never held."""
+    work = work_folder(spark, "gap-fill")
+    tables = read_tables(spark, data_dir, "tag_history", "export_tags", "export_log")
+    out = f"{work}/files"
+    filled = fill_gaps(*tables, EXPORT_TYPE, folder, out, quoting="none", report_folder=work)
+    marked = mark_listed(read_numbered_csv(spark, out, RAW_RECORD), filled.archived_tags)
+    return marked.select("ts", "raw_value", "tag", (~F.col("listed")).alias("new_tag"))
+
+
+def loaded_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The week's numbered files as loaded: each record with its verdict, and each absent file."""
+    work = work_folder(spark, "interval-load")
+    load = load_interval_files(
+        spark, folder, WEEK_START, WEEK_END, f"{work}/table", encoding="cp1252", report_folder=work
+    )
+    absent = load.failed_windows.where(F.col("verdict") == "no_file")
+    return (
+        load.table.withColumn("verdict", F.lit(OK))
+        .unionByName(load.quarantine, allowMissingColumns=True)
+        .unionByName(absent, allowMissingColumns=True)
+        .select("file_name", "verdict", "long_name", "ts", "num_value")
+    )
+
+
 def _filter(
-    folder: str, tag_list: DataFrame, work: str, normalized: str | None, prune: Prune
+    folder: str,
+    tag_list: DataFrame,
+    work: str,
+    normalized: str | None,
+    prune: Prune,
+    series: str | None = None,
+    quoting: Quoting = "none",
+    keep_text: bool = False,
 ) -> DataFrame:
+    """The plant's own archive quotes nothing, so a leading quotation mark is part of its text."""
     return filter_and_normalize(
         tag_list.sparkSession,
         folder,
@@ -60,6 +121,9 @@ def _filter(
         tag_list,
         f"{work}/filtered",
         normalized,
+        series,
         prune=prune,
+        quoting=quoting,
+        keep_text=keep_text,
         report_folder=work,
     )

@@ -244,7 +244,6 @@ def export_then_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/filtered",
         f"{work}/normalized",
         prune="stamp",
-        quoting="multi-line" if has_line_breaks(history.tag_list, "tag") else "single-line",
     ).drop("file_name")
 
 

@@ -1,11 +1,12 @@
-"""A whole table written in each of the output layouts, and read back from there."""
+"""A table, or its week where files go by window, written in each layout and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import schemas
+from tagflow.functions.numbers import finite
 from tagflow.jobs.history_export import NUMERIC_RECORD, RAW_RECORD
-from tagflow.operators.filters import filter_finite, filter_tags
+from tagflow.operators.filters import filter_tags
 from tagflow.operators.numbering import HISTORY_ORDER
 from tagflow.operators.sheets import SHEET, data_rows, sheet_headers
 from tagflow.operators.windows import assign_windows, pending_windows
@@ -14,8 +15,15 @@ from tagflow.plans.exports import working_log
 from tagflow.session import checkpoint, work_folder
 from tagflow.sinks import csv_files, tables
 from tagflow.sinks.workbooks import write_sheet_workbooks
-from tagflow.sources.csv_files import read_chunked_csv, read_csv, read_preamble_csv
+from tagflow.sources.csv_files import (
+    has_line_breaks,
+    read_chunked_csv,
+    read_csv,
+    read_numbered_csv,
+    read_preamble_csv,
+)
 from tagflow.sources.tables import read_table, read_tables
+from tagflow.sources.workbooks import scan_workbooks
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +45,7 @@ def write_end_stamped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = assign_windows(read_table(spark, data_dir, "tag_history"), plant.HOURS)
     columns = ["ts", "raw_value", "tag"]
     csv_files.write_end_stamped_csv(rows, plant.HOURS, folder, columns, HISTORY_ORDER)
-    return read_csv(spark, folder, RAW_RECORD)
+    return read_numbered_csv(spark, folder, RAW_RECORD).drop("row_no")
 
 
 _HOUR = "date_trunc('hour', ts)"
@@ -48,31 +56,34 @@ FROM tag_history WHERE {sql.IN_WEEK}"""
 
 
 def write_range_stamped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week's finite readings in one file per hour, named by its start and its end."""
+    """The week's readings in one file per hour, named by its start and its end."""
     folder = work_folder(spark, "range-stamped")
     columns = ["ts", "num_value", "tag"]
     rows = _hourly_readings(spark, data_dir)
     csv_files.write_range_stamped_csv(rows, plant.HOURS, folder, columns, order_by=columns)
-    return read_csv(spark, folder, NUMERIC_RECORD)
+    return read_numbered_csv(spark, folder, NUMERIC_RECORD).drop("row_no")
 
 
+_WEEK_OF_READINGS = f"""
+SELECT tag, ts, {sql.finite("num_value")} AS num_value FROM process_values WHERE {sql.IN_WEEK}"""
 WRITE_RANGE_STAMPED_CSV_SQL = f"""
 SELECT {sql.range_name(_HOUR, f"{_HOUR} + INTERVAL 1 HOUR")} AS file_name, ts, num_value, tag
-FROM process_values WHERE {sql.IN_WEEK} AND isfinite(num_value)"""
+FROM ({_WEEK_OF_READINGS})"""
 
 
 def write_preamble_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week's finite readings, under their short names, in one numbered file per hour."""
+    """The week's readings, under their short names, in one numbered file per hour."""
     folder = work_folder(spark, "numbered")
     rows = _hourly_readings(spark, data_dir)
     csv_files.write_preamble_csv(rows, plant.HOURS, folder, ["tag", "ts", "num_value"])
-    return read_preamble_csv(spark, folder).withColumnRenamed("long_name", "tag")
+    records = read_preamble_csv(spark, folder, multi_line=has_line_breaks(rows, "tag"))
+    return records.withColumnRenamed("long_name", "tag")
 
 
 WRITE_PREAMBLE_CSV_SQL = f"""
 SELECT printf('dataset_%08d.csv', {sql.window_no(60)}) AS file_name,
        nullif(tag, '') AS tag, ts, num_value
-FROM process_values WHERE {sql.IN_WEEK} AND isfinite(num_value)"""
+FROM ({_WEEK_OF_READINGS})"""
 
 
 def write_chunked_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +100,24 @@ WRITE_CHUNKED_CSV_SQL = sql.chunks(
 
 
 def write_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sheet as a workbook of its own, with the number of rows written for it."""
+    """Every sheet as a workbook of its own, with the filled rows and cells read back from it."""
     rows, folder = read_table(spark, data_dir, "sheet_rows"), work_folder(spark, "workbooks")
     manifest = write_sheet_workbooks(sheet_headers(rows), data_rows(rows), ["row_no"], folder)
-    return manifest.groupBy(*SHEET).agg(F.sum("row_count").alias("row_count"))
+    written = scan_workbooks(spark, folder, recursive=True).rows.where(F.col("row_no") > 1)
+    filled = F.size(F.filter("cells", lambda text: text != ""))
+    found = written.groupBy(F.col("workbook").alias("file_name")).agg(
+        F.count_if(filled > 0).alias("filled_rows"), F.sum(filled).alias("filled_cells")
+    )
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("filled_rows", "filled_cells"))
+    return manifest.join(found, "file_name", "left").groupBy(*SHEET).agg(*counts)
 
 
-WRITE_WORKBOOKS_SQL = f"SELECT workbook, sheet, rows_in AS row_count FROM ({sql.SHEET_HEADERS})"
+WRITE_WORKBOOKS_SQL = f"""
+SELECT workbook, sheet, count(*) FILTER (filled > 0) AS filled_rows,
+       CAST(sum(filled) AS BIGINT) AS filled_cells
+FROM (SELECT *, if(row_no > header_no, len([part FOR part IN cells IF part <> '']), 0) AS filled
+      FROM sheet_rows JOIN ({sql.SHEET_HEADERS}) USING (workbook, sheet))
+GROUP BY ALL"""
 
 
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +145,5 @@ UNION ALL SELECT 'csv', window_start, window_end FROM ({sql.PENDING_HOURS})"""
 
 
 def _hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_windows(filter_finite(read_table(spark, data_dir, "process_values")), plant.HOURS)
+    readings = assign_windows(read_table(spark, data_dir, "process_values"), plant.HOURS)
+    return readings.withColumn("num_value", finite(F.col("num_value")))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow.analysis import summaries
 from tagflow.analysis.correlation import pair_correlations
 from tagflow.analysis.tags import dictionary_audit, plant_units
+from tagflow.functions.numbers import finite
 from tagflow.operators import deadband, normalize, resample
 from tagflow.operators.changes import stuck_runs
-from tagflow.operators.filters import filter_finite, filter_flag, filter_tags, filter_time
+from tagflow.operators.filters import filter_flag, filter_tags, filter_time
 from tagflow.plans import plant, sql
 from tagflow.session import work_folder
 from tagflow.sinks.tables import overwrite_table
@@ -26,13 +27,14 @@ FROM process_values GROUP BY tag"""
 
 
 def normalize_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finite reading beside its value on its tag's scale from 0 to 1."""
-    return normalize.normalize_min_max(filter_finite(read_table(spark, data_dir, "process_values")))
+    """Every reading beside its value on its tag's scale from 0 to 1; both null if not finite."""
+    readings = read_table(spark, data_dir, "process_values")
+    return normalize.normalize_min_max(readings.withColumn("num_value", finite(readings.num_value)))
 
 
 NORMALIZE_MIN_MAX_SQL = f"""
 SELECT *, {sql.normalized("num_value")} AS normalized
-FROM process_values WHERE isfinite(num_value)"""
+FROM (SELECT * REPLACE ({sql.finite("num_value")} AS num_value) FROM process_values)"""
 
 
 def normalize_flagged_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def merged_cells(
         flag_column=plant.FLAG_COLUMN,
         key_column=plant.TYPE_COLUMN,
         lookup_key=plant.LOOKUP_KEY,
+        continue_long_sheets=True,
         report_folder=work,
     )
     written = scan_workbooks(spark, f"{work}/merged", recursive=True).rows

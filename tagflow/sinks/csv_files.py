@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions import file_names
+from tagflow.functions.file_names import PREAMBLE
 from tagflow.functions.text import column, csv_header, csv_record
 from tagflow.functions.times import SQL_TIME_FORMATS
 from tagflow.operators.numbering import CHUNK_ROWS, Order, chunk_rows
@@ -20,9 +21,6 @@ from tagflow.sinks.named_files import TextFormat, write_named_files
 from tagflow.sinks.tables import save_replacing
 from tagflow.storage import Folder
 
-# The lines that open every numbered file, as the importing system expects them.
-PREAMBLE = ("[Data]", "Tagname,TimeStamp,Value")
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` by a folder of CSV parts, each of which starts with a header."""

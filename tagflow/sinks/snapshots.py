@@ -27,6 +27,7 @@ class _State:
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: int | None = None
     steps: int = 0
+    receipts: dict[str, str] = field(default_factory=dict)
 
 
 class SnapshotTable:
@@ -63,6 +64,15 @@ class SnapshotTable:
         reached = self.progress
         return reached is not None and reached >= progress
 
+    def has_receipt(self, load: int, content: str) -> bool:
+        """Whether the numbered load was applied with just this content."""
+        return self._state().receipts.get(str(load)) == content
+
+    def add_receipt(self, load: int, content: str) -> None:
+        state = self._state()
+        state.receipts[str(load)] = content
+        self._commit(state, None)
+
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
         state = self._state()

@@ -2,19 +2,23 @@
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import column
 from tagflow.sources.database import Database, keep_wall_clock
-from tagflow.storage import Folder
+from tagflow.storage import SUPERSEDED, Folder
 
 _log = logging.getLogger(__name__)
 
 # The files that a Spark writer leaves in a table's folder and in its partition folders.
 _SPARK_OUTPUT = re.compile(r"([^/]+=[^/]*/)*\.?(part-[^/]+|_SUCCESS(\.crc)?)")
+_COMPLETE = "_SUCCESS"
+_PUBLISHED = ".published"
 
 
 def save_replacing(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
@@ -22,25 +26,48 @@ def save_replacing(spark: SparkSession, writer: DataFrameWriter, path: str) -> N
 
     Spark's overwrite mode deletes the whole folder first, so a failed job or a mistyped path
     loses data. Here the new files are finished first, the earlier ones are set aside rather than
-    deleted, and nothing else in the folder is touched.
+    deleted, and nothing else in the folder is touched. This is for plain folders that other
+    programs read: ``_SUCCESS`` is absent for as long as tasks are moving files.
     """
     folder = Folder.at(spark, path)
     if not folder.exists():
         writer.save(path)
         return
     earlier = list(filter(_SPARK_OUTPUT.fullmatch, folder.file_names(recursive=True)))
+    superseded = folder / f"{SUPERSEDED}/{uuid4().hex[:12]}"
     with folder.staging() as staging:
         writer.mode("append").save(f"{path}/{staging.name}")
-        folder.set_aside(earlier)
-        for name in staging.file_names(recursive=True):
-            staging.move(name, folder, name)
+        superseded.make()
+        _move_if_present(folder, _COMPLETE, superseded)
+        _move_in_tasks(spark, folder, earlier, superseded)
+        parts = [name for name in staging.file_names(recursive=True) if name != _COMPLETE]
+        _move_in_tasks(spark, staging, parts, folder)
+        _move_if_present(staging, _COMPLETE, folder)
 
 
 def overwrite_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Replace the content of the Parquet table at ``path``, and return the table."""
+    """Replace the content of the Parquet table at ``path`` in one step, and return the table.
+
+    Each version is a folder of its own, published by creating one empty marker that names it. No
+    file is moved, and until that marker exists :func:`read_current` gives the whole old version.
+    """
     spark = rows.sparkSession
-    save_replacing(spark, rows.write.format("parquet").partitionBy(*partition_by), path)
-    return spark.read.schema(rows.schema).parquet(path).select(*map(column, rows.columns))
+    folder = Folder.at(spark, path)
+    current = _current_version(folder)
+    number = int(current.partition("-")[0]) + 1 if current else 1
+    version = f"{number:010d}-{uuid4().hex[:12]}"
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
+    folder.create(version + _PUBLISHED).close()
+    table = spark.read.schema(rows.schema).parquet(f"{path}/{version}")
+    return table.select(*map(column, rows.columns))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a table that :func:`overwrite_table` or :func:`report` wrote."""
+    version = _current_version(Folder.at(spark, path))
+    if version is None:
+        raise FileNotFoundError(f"No table has been published at {path}")
+    return spark.read.parquet(f"{path}/{version}")
 
 
 def write_database_table(
@@ -58,3 +85,25 @@ def report(rows: DataFrame, folder: str | None, name: str) -> None:
         rows = overwrite_table(rows, f"{folder}/{name}")
     if count := rows.count():
         _log.warning("%s: %d%s", name, count, f" (listed in {folder}/{name})" if folder else "")
+
+
+def _current_version(folder: Folder) -> str | None:
+    markers = (name for name in folder.file_names() if name.endswith(_PUBLISHED))
+    return max((name.removesuffix(_PUBLISHED) for name in markers), default=None)
+
+
+def _move_in_tasks(spark: SparkSession, source: Folder, names: list[str], target: Folder) -> None:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                _move_if_present(source, name, target)
+            yield batch
+
+    files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    files.mapInArrow(move, files.schema).write.format("noop").mode("append").save()
+
+
+def _move_if_present(source: Folder, name: str, target: Folder) -> None:
+    """A task that is run again finds some of its files moved already."""
+    if source.size_of(name) is not None:
+        source.move(name, target, name)

@@ -44,13 +44,15 @@ def write_sheet_workbooks(
     order_by: Sequence[str],
     folder: str,
     rows_per_workbook: int = xlsx.MAX_ROWS - 1,
+    continue_long_sheets: bool = True,
 ) -> DataFrame:
     """Write each sheet to ``<workbook>/<sheet>.xlsx``: its ``header``, then its rows' ``cells``.
 
     ``order_by`` must tell a sheet's rows apart. A sheet without rows gets just its header, and one
-    with more than the format holds goes on in ``<sheet> [2].xlsx`` and so forth. Returns one row
-    per file: ``workbook``, ``sheet``, ``file_name``, the ``row_count`` below its header, and the
-    sheet's ``rows_before`` it.
+    with more than the format holds goes on in ``<sheet> [2].xlsx`` and so forth. Without
+    ``continue_long_sheets`` that is an error, and nothing is written. Returns one row per file:
+    ``workbook``, ``sheet``, ``file_name``, the ``row_count`` below its header, and the sheet's
+    ``rows_before`` it.
     """
     place = F.col("place")
     placed = checkpoint(
@@ -65,6 +67,8 @@ def write_sheet_workbooks(
     )
     parts = placed.where(F.col("row_no") == 2).select(*SHEET, "part")
     files = checkpoint(headers.join(parts, SHEET, "left").fillna(0, "part"))
+    if not continue_long_sheets and (long := files.where(F.col("part") > 0).head()):
+        raise ValueError(f"{long.sheet} of {long.workbook} has over {rows_per_workbook} rows")
 
     part, stem = F.col("part"), F.regexp_replace("workbook", r"(?i)\.xlsx\z", "")
     suffix = F.when(part > 0, F.format_string(" [%d]", part + 1)).otherwise("")

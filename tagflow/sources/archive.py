@@ -1,11 +1,9 @@
 """A folder of headerless ``time,value,tag`` files whose names carry their time window.
 
-Older exports quote nothing, so a comma in a value or a tag breaks its line. Such files are read
-as text and split here, which keeps every broken line for the quarantine and lets Spark divide a
-large file among tasks. The files that this library writes are quoted: read them with the quoting
-``single-line``, or ``multi-line`` if a field may hold a line break, which takes a task per file.
-
-As everywhere in Spark, names that start with a dot or an underscore are not data.
+Older exports quote nothing, so a comma in a value or a tag breaks its line. This library quotes
+where it has to. The quoting ``auto`` reads both kinds alike, even within one file: a field is
+quoted if it starts with a quotation mark. With ``none`` every such mark is plain text. Either way
+each broken line is kept for the quarantine, and a large file is divided among tasks.
 """
 
 import re
@@ -19,16 +17,14 @@ from pyspark.sql import functions as F
 from tagflow.functions.file_names import file_window, scanned_file_name, stamp_from_file_name
 from tagflow.functions.numbers import try_float
 from tagflow.functions.times import HOUR, TimeLike, parse_time, time_literal
-from tagflow.sources.csv_files import csv_reader
+from tagflow.sources.byte_ranges import FIELD, read_lines, spark_can_open
 from tagflow.storage import Folder
 
 Prune = Literal["overlap", "stamp"]
-Quoting = Literal["none", "single-line", "multi-line"]
+Quoting = Literal["auto", "none"]
 
 OK = "ok"
-_CSV_FILES = "*.csv"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_csv(file_name: Column) -> Column:
@@ -42,36 +38,34 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_csv_folder(
-    spark: SparkSession, folder: str, only: DataFrame | None = None, quoting: Quoting = "none"
+    spark: SparkSession, folder: str, only: DataFrame | None = None, quoting: Quoting = "auto"
 ) -> DataFrame:
     """The lines of the folder's CSV files, parsed as by :func:`parse_lines`.
 
     ``only`` is a part of the folder's listing. No file outside it is opened.
     """
-    paths = [folder]
-    if only is not None:
-        names = sorted({name for (name,) in only.select("file_name").collect()})
-        paths = [folder + "/" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in names]
     if quoting not in get_args(Quoting):
         raise ValueError(f"quoting must be one of {get_args(Quoting)}, not {quoting!r}")
-    if quoting != "none":
-        return _scan_quoted(spark, paths, multi_line=quoting == "multi-line")
-    text = spark.read.schema("value string").text(paths, lineSep="\n", pathGlobFilter=_CSV_FILES)
+    location = Folder.at(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(folder)
+    if only is None:
+        names = [name for name in location.file_names() if name.endswith(".csv")]
+    else:
+        names = sorted({name for (name,) in only.select("file_name").collect()})
+    if quoting == "auto":
+        lines = _as_lines(read_lines(spark, folder, names, join_quoted=True))
+        return _judge(lines.withColumn("fields", _quoted_fields(F.col("line_text"))))
+
+    ordinary = filter(spark_can_open, names)
+    paths = [folder + "/" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in ordinary]
+    scanned = spark.read.schema("value string").text(paths, lineSep="\n")
+    text = scanned.select(scanned_file_name().alias("file_name"), "value")
+    if awkward := [name for name in names if not spark_can_open(name)]:
+        text = text.unionByName(read_lines(spark, folder, awkward, join_quoted=False))
     return parse_lines(_as_lines(text))
 
 
-def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``file_name`` of each CSV file that appears in the folder.
-
-    It carries names and not lines, because Spark's file stream repeats the other files of a batch
-    when one name holds a bracket. Repeated names do no harm to :func:`scan_csv_folder`.
-    """
-    # By default a stream passes over files that are a week older than the newest it has seen.
-    options = {"pathGlobFilter": _CSV_FILES, "maxFileAge": "36500d"}
-    files = spark.readStream.load(folder, "binaryFile", _FILE_ENTRY, **options)
-    return files.select(scanned_file_name().alias("file_name"))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split unquoted lines, given as ``file_name`` and ``line_text``, at every comma.
 
@@ -125,22 +119,22 @@ def prune_files_by_name(
 def _as_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(scanned_file_name().alias("file_name"), without_return.alias("line_text"))
+    return text.select("file_name", without_return.alias("line_text"))
 
 
-def _scan_quoted(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
-    schema = "time string, value string, tag string, malformed string"
-    records = csv_reader(spark, schema, line_sep=None, multi_line=multi_line).csv(
-        paths, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed", pathGlobFilter=_CSV_FILES
-    )
-    fields = F.array(*(F.coalesce(name, F.lit("")) for name in ("time", "value", "tag")))
-    well_formed = F.col("malformed").isNull()
-    return _judge(
-        records.select(
-            scanned_file_name().alias("file_name"),
-            F.coalesce("malformed", F.array_join(fields, ",")).alias("line_text"),
-            F.when(well_formed, fields).otherwise(F.array()).alias("fields"),
-        )
+def _quoted_fields(line: Column) -> Column:
+    """The three fields of a record that may quote some of them; none if it is not such a record."""
+    record = rf"\A({FIELD}),({FIELD}),({FIELD})\z"
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.array(*(F.regexp_extract(line, record, group) for group in (1, 2, 3)))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(record), F.transform(fields, unquoted))
+        .otherwise(F.array())
     )
 
 

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.functions.file_names import (
+    PREAMBLE,
     chunk_number,
     chunk_prefix,
     last_name_part,
     scanned_file_name,
 )
+from tagflow.functions.numbers import finite
 from tagflow.functions.text import column, decode_code_page
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.series import Series, sum_before
@@ -94,18 +96,41 @@ def read_preamble_csv(
     line_sep: str = "\n",
     multi_line: bool = True,
 ) -> DataFrame:
-    """The ``long_name``, ``ts`` and ``num_value`` in numbered files, without their preambles."""
+    """The records of :func:`scan_preamble_csv`. Like the other readers, it fails on a bad one."""
+    problem = F.format_string("%s has the unreadable record %s", "file_name", "bad_line")
+    is_readable = F.when(F.col("bad_line").isNull(), True).otherwise(F.raise_error(problem))
+    records = scan_preamble_csv(spark, folder, encoding, line_sep, multi_line)
+    return records.where(is_readable).drop("bad_line")
+
+
+def scan_preamble_csv(
+    spark: SparkSession,
+    folder: str,
+    encoding: str = "utf-8",
+    line_sep: str = "\n",
+    multi_line: bool = True,
+) -> DataFrame:
+    """The ``long_name``, ``ts`` and ``num_value`` in numbered files, without their preambles.
+
+    A record that is not three fields with a real time has its text in ``bad_line``.
+    """
     is_utf8 = codecs.lookup(encoding).name == "utf-8"
-    fields = csv_reader(spark, "name string, time string, value string", line_sep, multi_line).csv(
-        folder, mode="PERMISSIVE", encoding="UTF-8" if is_utf8 else "ISO-8859-1"
+    schema = "name string, time string, value string, malformed string"
+    fields = csv_reader(spark, schema, line_sep, multi_line).csv(
+        folder,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="malformed",
+        encoding="UTF-8" if is_utf8 else "ISO-8859-1",
     )
     name = F.col("name") if is_utf8 else decode_code_page(F.col("name"), encoding)
-    # Preamble lines are told from records by having no year in their second field.
-    return fields.where(F.col("time").rlike(r"\A\d{4}-")).select(
+    line, time = F.concat_ws(",", "name", "time", "value"), F.col("time")
+    ts = F.when(time.rlike(r"\A\d{4}-"), time.try_cast("timestamp"))
+    return fields.where(~line.isin(*PREAMBLE)).select(
         scanned_file_name().alias("file_name"),
         name.alias("long_name"),
-        F.col("time").cast("timestamp").alias("ts"),
-        F.col("value").cast("double").alias("num_value"),
+        ts.alias("ts"),
+        finite(F.col("value").try_cast("double")).alias("num_value"),
+        F.coalesce("malformed", F.when(ts.isNull(), line)).alias("bad_line"),
     )
 
 

@@ -54,14 +54,15 @@ def scan_workbooks(
     """Read one workbook or a folder of them: every sheet, or only the one named ``sheet``.
 
     A first pass reads just the lists of sheets. The sheets are then spread over the tasks, so the
-    unit of work is bounded by the format's row limit and not by the size of a workbook.
+    unit of work is bounded by the format's row limit and not by the size of a workbook. Every
+    file is tried, whatever its name, and one that is no workbook is among the problems.
     """
     folder = Folder.at(spark, path)
     if folder.is_file():
         parent, name = posixpath.split(folder.path)
         folder, names = Folder(folder.filesystem, parent), [name]
     elif folder.exists():
-        names = [name for name in folder.file_names(recursive) if _is_workbook(name)]
+        names = [name for name in folder.file_names(recursive) if not _is_lock_file(name)]
     else:
         raise FileNotFoundError(path)
 
@@ -84,9 +85,9 @@ def scan_workbooks(
     return Workbooks(rows, problems)
 
 
-def _is_workbook(name: str) -> bool:
+def _is_lock_file(name: str) -> bool:
     """Spreadsheet programs mark an open file with a lock file whose name starts with ``~$``."""
-    return name.lower().endswith(".xlsx") and not posixpath.basename(name).startswith("~$")
+    return posixpath.basename(name).startswith("~$")
 
 
 def _list_sheets(

@@ -12,7 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.sources import archive
-from tagflow.streaming.runner import lacks_batch, run_batches
+from tagflow.sources.tables import read_parquet
+from tagflow.storage import Folder
+from tagflow.streaming.runner import lacks_batch, run_batches, watch_table
+
+_ARRIVAL = "file_name string"
 
 
 class _ArchiveWatcher(ABC):
@@ -20,14 +24,14 @@ class _ArchiveWatcher(ABC):
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
-        self._checkpoint = f"{path}/checkpoint"
+        self._checkpoint, self._arrivals = f"{path}/checkpoint", f"{path}/arrivals"
         self.table = SnapshotTable(spark, f"{path}/table", schema)
         self.quarantine = SnapshotTable(
             spark, f"{path}/quarantine", "file_name string, verdict string, bad_line string"
         )
 
     def run(
-        self, folder: str, every: timedelta | None = None, quoting: archive.Quoting = "none"
+        self, folder: str, every: timedelta | None = None, quoting: archive.Quoting = "auto"
     ) -> StreamingQuery:
         def handle(files: DataFrame, batch_id: int) -> None:
             lines = archive.scan_csv_folder(self._spark, folder, files, quoting)
@@ -35,10 +39,24 @@ class _ArchiveWatcher(ABC):
                 self.quarantine.append(archive.invalid_lines(lines), batch_id)
             if lacks_batch(self.table, batch_id):
                 self._store(archive.valid_lines(lines), batch_id)
+            if every is not None:
+                self._announce(folder)
 
-        arrivals = archive.watch_csv_folder(self._spark, folder)
+        self._announce(folder)
+        arrivals = watch_table(self._spark, self._arrivals, _ARRIVAL)
         return run_batches(arrivals, handle, self._checkpoint, every)
 
+    def _announce(self, folder: str) -> None:
+        """Append the names of new files to the table that the stream follows.
+
+        A stream on the folder itself would miss names that start with a dot or an underscore. Even
+        an empty announcement starts a batch, so a running job keeps looking.
+        """
+        Folder.at(self._spark, self._arrivals).make()
+        known = read_parquet(self._spark, self._arrivals, _ARRIVAL)
+        new = archive.list_csv_files(self._spark, folder).join(known, "file_name", "left_anti")
+        new.write.mode("append").parquet(self._arrivals)
+
     @abstractmethod
     def _store(self, readings: DataFrame, batch_id: int) -> None:
         """Apply one batch of readings to the table."""

@@ -2,10 +2,18 @@ import os
 
 import pytest
 
+from tagflow import schemas
+from tagflow.export_log import ParquetExportLog
 from tagflow.jobs.archive import compact_archive, filter_and_normalize
+from tagflow.jobs.gap_fill import fill_gaps
+from tagflow.jobs.history_export import range_export
+from tagflow.jobs.interval_load import load_interval_files
+from tagflow.sinks.tables import read_current
 from tagflow.sources import archive
+from tagflow.sources.byte_ranges import read_lines
+from tagflow.sources.history import TableHistory
 from tagflow.streaming.archive import ArchiveLoad, ArchiveRanges
-from tests.helpers import assert_rows, at, contents, rows_of, versions
+from tests.helpers import assert_rows, at, contents, rows_of, table, versions
 
 FILES = {
     "ExportData_20240101010000.csv": ["00:30:00.000,5,a"],
@@ -65,12 +73,12 @@ def test_filter_and_normalize(spark, folder, tmp_path, prune, normalized):
     assert scaled[:2] == ["timestamp,value,tag", "2024-01-01 01:00:00.000,0.0,a"]
     assert len(filtered) == len(scaled) == len(normalized) + 3
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/skipped_files"), [
+        read_current(spark, f"{tmp_path}/skipped_files"), [
             ("ExportData_20240101020000 - Copy [1].csv",)
         ]
     )
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine").select("bad_line", "verdict"), BROKEN.items()
+        read_current(spark, f"{tmp_path}/quarantine").select("bad_line", "verdict"), BROKEN.items()
     )
 
 
@@ -79,12 +87,12 @@ def test_files_outside_the_range_are_not_scanned(spark, folder, prune, count):
     files = archive.prune_files_by_name(
         archive.list_csv_files(spark, str(folder)), at(60), at(150), prune
     )
-    assert len(archive.scan_csv_folder(spark, str(folder), files).inputFiles()) == count
+    assert len(archive.scan_csv_folder(spark, str(folder), files, "none").inputFiles()) == count
 
 
 def test_listed_names_are_not_taken_for_patterns(spark, folder):
     everything = archive.scan_csv_folder(
-        spark, str(folder), archive.list_csv_files(spark, str(folder))
+        spark, str(folder), archive.list_csv_files(spark, str(folder)), "none"
     )
     assert_rows(everything, rows_of(archive.scan_csv_folder(spark, str(folder))))
 
@@ -100,7 +108,7 @@ def test_a_range_without_files_gives_just_a_header(spark, folder, tmp_path):
 def test_quoted_files_keep_commas_and_line_breaks_and_still_quarantine(spark, tmp_path):
     lines = ['2024-01-01 00:00:00,"1,5","two\nlines, ""x"""', *BROKEN]
     (tmp_path / "quoted.csv").write_text("\n".join(lines) + "\n")
-    parsed = archive.scan_csv_folder(spark, str(tmp_path), quoting="multi-line")
+    parsed = archive.scan_csv_folder(spark, str(tmp_path))
     assert_rows(
         archive.valid_lines(parsed), [("quoted.csv", at(0), "1,5", None, 'two\nlines, "x"')]
     )
@@ -110,15 +118,15 @@ def test_quoted_files_keep_commas_and_line_breaks_and_still_quarantine(spark, tm
 def test_compacting_quoted_files_keeps_their_quotes(spark, tmp_path):
     record = b'2024-01-01 00:00:00.000,1.0,"a, ""b"""\n'
     (tmp_path / "hour.csv").write_bytes(record * 2)
-    compact_archive(spark, str(tmp_path), f"{tmp_path}/days", quoting="single-line")
+    compact_archive(spark, str(tmp_path), f"{tmp_path}/days")
     assert list(contents(tmp_path / "days").values()) == [record]
 
 
 def test_compacting_drops_repeats_and_compacting_again_changes_nothing(spark, folder, tmp_path):
     (folder / "late.csv").write_text('2024-01-02 00:00:00.000001,"x,2" pipe\n')
     before = versions(folder)
-    manifest = compact_archive(spark, str(folder), f"{tmp_path}/once")
-    compact_archive(spark, f"{tmp_path}/once", f"{tmp_path}/twice")
+    manifest = compact_archive(spark, str(folder), f"{tmp_path}/once", quoting="none")
+    compact_archive(spark, f"{tmp_path}/once", f"{tmp_path}/twice", quoting="none")
     assert_rows(
         manifest.select("file_name", "row_count"),
         [
@@ -148,3 +156,77 @@ def test_watchers_count_each_file_once_however_old_it_is(spark, folder, tmp_path
         ranges.table.read(),
         [("a", 10, 9, 5, 90, at(190)), ("b", 3, 3, -1, 7, at(100)), ("c", 1, 1, 99, 99, at(110))],
     )
+
+
+@pytest.mark.parametrize("quoting", ["auto", "none"])
+def test_files_of_any_name_are_read_in_batch_and_stream(spark, tmp_path, quoting):
+    names = ["_x.csv", ".x.csv", "a:b.csv", "plain.csv"]
+    for name in names:
+        (tmp_path / name).write_text("2024-01-01 00:00:00,1,a\n")
+    lines = archive.scan_csv_folder(spark, str(tmp_path), quoting=quoting)
+    assert_rows(archive.valid_lines(lines).select("file_name"), zip(names))
+    load = ArchiveLoad(spark, f"{tmp_path}/load")
+    load.run(str(tmp_path), quoting=quoting)
+    assert_rows(load.table.read().select("file_name"), zip(names))
+
+
+@pytest.mark.parametrize("range_bytes", [1, 37, 1000])
+def test_records_are_the_same_however_a_file_is_divided(spark, tmp_path, range_bytes):
+    time = "2024-01-01 00:00:00"
+    records = [
+        f'{time},"like a record:\n{time},1,a\n",a',
+        f'{time},"cut off',
+        "",
+        f'{time},2" pipe,a',
+        f'{time},1,"two\nlines"',
+        '2024-02-30 00:00:00,"no such',
+        'day",a',
+    ]
+    (tmp_path / "mixed.csv").write_text("\n".join(records))
+    lines = read_lines(spark, str(tmp_path), ["mixed.csv"], True, range_bytes)
+    assert_rows(lines.select("value"), zip(records))
+
+
+def test_the_filter_finds_every_exported_tag_without_a_setting(spark, tmp_path):
+    tags, files = ["plain", 'pipe 2"', "a,b", "two\nlines"], f"{tmp_path}/files"
+    rows = table(spark, schemas.TAG_HISTORY, [(tag, at(1), "1", at(1)) for tag in tags])
+    log = ParquetExportLog(spark, f"{tmp_path}/log")
+    range_export(TableHistory(rows, rows.select("tag")), log, "csv", at(0), at(60), files)
+    found = filter_and_normalize(spark, files, at(0), at(60), tags, f"{tmp_path}/out")
+    assert_rows(found.select("tag"), zip(tags))
+
+
+def test_the_filter_keeps_texts_and_writes_the_chart_series(spark, tmp_path):
+    lines = ["00:02:00.000,007,a", "00:01:00.000,RUNNING,a", "00:02:00.000,9,a"]
+    text = "".join(f"2024-01-01 {line}\n" for line in lines)
+    (tmp_path / "ExportData_20240101010000.csv").write_text(text)
+    outputs = [tmp_path / "out" / name for name in ("filtered", "normalized", "series")]
+    options = {"keep_text": True, "single_file": True}
+    filter_and_normalize(spark, str(tmp_path), at(0), at(60), ["a"], *outputs, **options)
+    filtered, _, series = (path.read_text().splitlines()[1:] for path in outputs)
+    assert filtered == sorted(text.splitlines())
+    assert [line.rpartition(",")[2] for line in series] == ["", "0.0", "1.0", "", "7.0", "9.0"]
+    assert series[4].startswith("Original a,2,a,")
+
+
+def test_only_logged_changes_that_the_archive_lacks_fill_its_gaps(spark, folder, tmp_path):
+    readings = [("a", 30, "5"), ("a", 31, "5"), ("a", 32, "ON"), ("new", 1, "1"), ("a", 70, "6")]
+    history = table(spark, schemas.TAG_HISTORY, [(t, at(m), v, at(m)) for t, m, v in readings])
+    log = table(spark, schemas.EXPORT_LOG, [("csv", at(0), at(60)), ("csv", at(20), at(40))])
+    for _ in range(2):
+        fill_gaps(history, ["a", "new"], log, "csv", str(folder), f"{tmp_path}/out")
+    expected = b"2024-01-01 00:32:00.000,ON,a\n2024-01-01 00:01:00.000,1,new\n"
+    assert contents(tmp_path / "out") == {"ExportData_20240101010000.csv": expected}
+
+
+def test_loading_numbered_files_tells_every_kind_of_failed_export(spark, tmp_path):
+    head, record = "[Data]\nTagname,TimeStamp,Value\n", "a,2024-01-01 00:05:00,1\n"
+    files = tmp_path / "files"
+    files.mkdir()
+    # The failures are made up for the test.
+    for number, text in {5: head + record, 6: head + record, 8: head + "a,cut\n", 9: ""}.items():
+        (files / f"dataset_{number:08d}.csv").write_text(text)
+    load = load_interval_files(spark, str(files), at(0), at(50), f"{tmp_path}/t", first_index=5)
+    assert_rows(load.table, [("dataset_00000005.csv", "a", at(5), 1.0)])
+    verdicts = [(1, "wrong_window"), (2, "no_file"), (3, "unreadable"), (4, "bad_preamble")]
+    assert_rows(load.failed_windows.select("window_no", "verdict"), verdicts)

@@ -12,6 +12,7 @@ from tagflow.jobs.history_export import range_export
 from tagflow.jobs.tables import snapshot_table
 from tagflow.operators.windows import WindowGrid
 from tagflow.sinks.tables import write_database_table
+from tagflow.sinks.tables import read_current
 from tagflow.sources import database as source
 from tagflow.sources.history import DatabaseHistory
 from tests.helpers import assert_rows, at, contents, memory_database, plan_of, table
@@ -72,7 +73,7 @@ def test_a_snapshot_is_exact_however_the_read_is_divided(spark, database, tmp_pa
 
 def test_an_empty_source_gives_an_empty_table_with_its_columns(spark, database, tmp_path):
     snapshot_table(spark, database, "nothing", f"{tmp_path}/copy", "ID")
-    assert spark.read.parquet(f"{tmp_path}/copy").dtypes == [("ID", "bigint"), ("NOTE", "string")]
+    assert read_current(spark, f"{tmp_path}/copy").dtypes == [("ID", "bigint"), ("NOTE", "string")]
 
 
 def test_filters_reach_a_source_that_is_read_in_parallel(spark, database):

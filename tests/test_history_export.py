@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagflow import schemas
 from tagflow.export_log import ParquetExportLog
 from tagflow.jobs.history_export import backfill_export, range_export, reexport_late_windows
+from tagflow.sinks.tables import read_current
 from tagflow.sources.history import TableHistory
 from tests.helpers import assert_rows, at, contents, table, versions
 
@@ -134,3 +135,14 @@ def test_only_windows_with_late_listed_rows_are_exported_again(spark, history, o
     report = reexport_late_windows(history.rows, history.tag_list, log, "csv", str(out))
     assert_rows(report, [(FIRST_HOUR, at(0), at(60), 1, 4)])
     assert contents(out) == {FIRST_HOUR: FIRST_HOUR_NUMBERS, "other.csv": b"untouched"}
+
+
+def test_windows_that_share_a_file_name_write_a_reading_once(spark, tmp_path):
+    history = table(spark, schemas.TAG_HISTORY, [("a", at(5), "1", at(90))])
+    log = table(spark, schemas.EXPORT_LOG, [("csv", at(0), at(60)), ("csv", at(0.001), at(60))])
+    windows = reexport_late_windows(
+        history, history.select("tag"), log, "csv", f"{tmp_path}/out", report_folder=str(tmp_path)
+    )
+    assert_rows(windows.select("row_count"), [(1,), (1,)])
+    assert list(contents(tmp_path / "out").values()) == [b"2024-01-01 00:05:00.000,1.0,a\n"]
+    assert read_current(spark, f"{tmp_path}/shared_files").count() == 1

@@ -6,6 +6,7 @@ from tagflow import schemas
 from tagflow.jobs.interval_export import interval_export
 from tagflow.sinks.csv_files import PREAMBLE
 from tagflow.sinks.named_files import TextFormat
+from tagflow.sinks.tables import read_current
 from tagflow.sources.csv_files import read_preamble_csv
 from tests.helpers import assert_rows, at, contents, table, versions
 
@@ -34,7 +35,7 @@ def test_every_window_gets_a_file_and_a_rerun_changes_no_byte(spark, inputs, tmp
         "dataset_00000002.csv": HEAD + b"p\\a,2024-01-01 00:20:00.000,20.0\n",
         "dataset_00000003.csv": HEAD,
     }
-    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_formulas"), [("short", "A+B", 1)])
+    assert_rows(read_current(spark, f"{tmp_path}/rejected_formulas"), [("short", "A+B", 1)])
 
 
 def test_open_windows_in_a_windows_code_page(spark, inputs, tmp_path):

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tagflow.models.neighbors import nearest_profiles
 from tagflow.models.profiles import cluster_profiles, daily_profiles
 from tagflow.models.soft_sensor import soft_sensor
 from tagflow.plans import models
+from tagflow.sinks.tables import read_current
 from tagflow.sources.tables import read_table, read_tables
 from tests.comparison import run_sql
 from tests.helpers import assert_rows, at, rows_of, table
@@ -95,7 +97,7 @@ def test_clusters_explain_most_of_the_spread_whatever_the_layout(
     shuffled = daily_profiles(read_table(spark, data_dir, "process_values")).repartition(5)
     again = cluster_profiles(shuffled, f"{tmp_path}/centres")
     assert_rows(again.drop("distance"), [row[:2] for row in clustered])
-    assert spark.read.parquet(f"{tmp_path}/centres").count() == 4
+    assert read_current(spark, f"{tmp_path}/centres").count() == 4
 
 
 def test_equal_profiles_form_one_cluster(spark, tmp_path):
@@ -147,7 +149,7 @@ def test_the_soft_sensor_beats_the_mean_without_seeing_later_results(spark, data
     altered = altered.withColumn("num_value", F.col("num_value") + F.zeroifnull("shift"))
     again = soft_sensor(altered, samples, readings, "density", models.TRAIN_BEFORE, str(tmp_path))
     assert np.allclose(again.orderBy("item_id").toPandas().predicted, found.predicted)
-    assert spark.read.parquet(f"{tmp_path}/errors").head().predictions == len(found)
+    assert read_current(spark, f"{tmp_path}/errors").head().predictions == len(found)
 
 
 @pytest.mark.parametrize(("train_before", "predicted"), [(0, [None, None]), (10, [2.0])])
@@ -187,6 +189,20 @@ def test_an_hour_in_which_a_tag_breaks_ranks_scores_highest(spark):
     assert 0.5 < statistics.median(row[3] for row in rest) < 1.5
 
 
+def test_the_plants_own_units_show_an_hour_whose_readings_were_spoiled(spark, data_root, tmp_path):
+    data_dir, hour = f"{data_root}/sf0.01", "2024-06-09 12:00:00"
+    # The fault is made up for the test: half of all tags read far too high for an hour.
+    spoiled = f"""
+        SELECT * REPLACE (if(date_trunc('hour', ts) = '{hour}' AND hash(tag) % 2 = 0,
+                             3 * abs(num_value) + 100, num_value) AS num_value)
+        FROM process_values"""
+    for name, sql in {"process_values": spoiled, "tag_dictionary": "FROM tag_dictionary"}.items():
+        pq.write_table(run_sql(data_dir, sql), tmp_path / f"{name}.parquet")
+    scores = models.unit_anomaly_scores(spark, str(tmp_path)).where("held_out")
+    by_hour = scores.groupBy(F.col("hour_start").cast("string")).agg(F.median("score"))
+    assert max(rows_of(by_hour), key=lambda row: row[1] or 0)[0] == hour
+
+
 def test_a_unit_of_many_blocks_gives_each_pair_once(spark):
     draw = np.random.default_rng(2)
     series = {

@@ -17,7 +17,8 @@ from tagflow.jobs.upserts import (
 from tagflow.session import settings
 from tagflow.sinks.csv_files import write_csv
 from tagflow.sinks.snapshots import SnapshotTable
-from tagflow.sinks.tables import overwrite_table
+from tagflow.sinks.tables import overwrite_table, read_current
+from tagflow.storage import Folder
 from tests.helpers import assert_rows, at, rows_of, table
 
 DAY = 1440
@@ -54,7 +55,7 @@ def test_merging_goes_on_after_a_stop_and_rewrites_only_touched_days(spark, load
     resumed = CurrentHistory(spark, str(tmp_path))
     with patch.object(resumed, "upsert") as upsert:
         merge_loads(resumed, loads)
-    assert [call.args[1] for call in upsert.call_args_list] == [second, third]
+    assert [call.args[1] for call in upsert.call_args_list] == [third]
 
     earlier_files = set(resumed.read().inputFiles())
     resumed.upsert(loads[third], third)
@@ -62,6 +63,22 @@ def test_merging_goes_on_after_a_stop_and_rewrites_only_touched_days(spark, load
     assert_rows(resumed.read(), CURRENT)
 
 
+def test_earlier_and_grown_days_are_merged_in_later_calls(spark, loads, tmp_path):
+    first, second, third = loads
+    calls = [{third: loads[third]}, {first: loads[first].where("tag = 'a'")}, loads]
+    for some in calls:
+        merge_loads(CurrentHistory(spark, str(tmp_path)), some)
+    assert_rows(CurrentHistory(spark, str(tmp_path)).read(), CURRENT)
+
+
+def test_a_csv_folder_is_replaced_and_its_old_parts_are_kept(spark, tmp_path):
+    for value in (1, 2):
+        write_csv(spark.range(value, value + 1, numPartitions=1), f"{tmp_path}/out")
+    assert [part.read_text() for part in tmp_path.glob("out/*.csv")] == ["id\n2\n"]
+    assert [part.read_text() for part in tmp_path.glob("out/_superseded/*/*.csv")] == ["id\n1\n"]
+    assert (tmp_path / "out/_SUCCESS").exists()
+
+
 def test_a_failed_merge_leaves_the_table_readable(spark, tmp_path):
     numbers = SnapshotTable(spark, str(tmp_path), "id bigint")
     assert numbers.read().isEmpty()
@@ -106,7 +123,7 @@ def test_a_retest_wins_even_without_a_value(spark, tmp_path):
     latest = LatestResults(spark, f"{tmp_path}/table", first_day=at(0))
     latest.upsert(keyed_results(table(spark, schemas.LAB_ITEMS, items), str(tmp_path)))
     assert_rows(latest.read(), [items[1], items[3]])
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [items[4]])
+    assert_rows(read_current(spark, f"{tmp_path}/quarantine"), [items[4]])
 
 
 def test_replacing_a_table_deletes_nothing_and_survives_a_failure(spark, tmp_path):
@@ -117,19 +134,22 @@ def test_replacing_a_table_deletes_nothing_and_survives_a_failure(spark, tmp_pat
     failing = numbers.withColumn("id", F.raise_error(F.lit("made-up failure")).cast("long"))
     with pytest.raises(Exception, match="made-up failure"):
         overwrite_table(failing, path, ["part"])
-    assert_rows(spark.read.parquet(path), [(0, 1), (1, 2)])
-    assert len(list(tmp_path.glob("t/_superseded/*/part=*/*.parquet"))) == 2
+    assert_rows(read_current(spark, path), [(0, 1), (1, 2)])
+    assert len(list(tmp_path.glob("t/0000000001-*/part=*/*.parquet"))) == 2
+    with patch.object(Folder, "create", side_effect=OSError), pytest.raises(OSError):
+        overwrite_table(numbers.limit(1), path)
+    assert_rows(read_current(spark, path), [(0, 1), (1, 2)])
 
     write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
-    assert spark.read.parquet(path).count() == 2
+    assert read_current(spark, path).count() == 2
 
 
 def test_a_day_without_rows_leaves_the_staging_table_empty(spark, tmp_path):
     history, tags = table(spark, schemas.TAG_HISTORY, HISTORY), table(spark, "tag string", [("a",)])
     assert refresh_staging_table(history, tags, at(0), at(DAY), f"{tmp_path}/t").count() == 2
     refresh_staging_table(history, tags, at(DAY), at(2 * DAY), f"{tmp_path}/t")
-    staged = spark.read.parquet(f"{tmp_path}/t")
+    staged = read_current(spark, f"{tmp_path}/t")
     assert staged.isEmpty()
     assert staged.columns == ["ts", "raw_value", "tag"]
 

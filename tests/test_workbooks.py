@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tagflow import schemas, xlsx
 from tagflow.jobs import workbooks as jobs
 from tagflow.operators.sheets import Lookup, SheetMerge
+from tagflow.sinks.tables import read_current
 from tagflow.sinks.workbooks import write_sheet_workbooks
 from tagflow.sources.workbooks import MISSING_SHEET, scan_workbooks
 from tests.helpers import AWKWARD_TEXTS, assert_rows, rows_of, table
@@ -83,6 +84,8 @@ def test_a_sheet_that_is_too_long_goes_on_in_further_workbooks(spark, tmp_path):
         spark, "workbook string, sheet string, header array<string>", [("w", "s", ["n"])]
     )
     rows = table(spark, schemas.SHEET_ROWS, [("w", "s", n, [str(n)]) for n in range(25)])
+    with pytest.raises(ValueError, match="over 10 rows"):
+        write_sheet_workbooks(headers, rows, ["row_no"], str(tmp_path), 10, False)
     manifest = write_sheet_workbooks(headers, rows, ["row_no"], str(tmp_path), rows_per_workbook=10)
     files = [("w/s.xlsx", 10, 0), ("w/s [2].xlsx", 10, 10), ("w/s [3].xlsx", 5, 20)]
     assert_rows(manifest.drop("workbook", "sheet"), files)
@@ -106,6 +109,7 @@ def test_damaged_workbooks_and_missing_sheets_are_reported(spark, tmp_path):
     save_parts(tmp_path / "cut.xlsx", cut)
     (tmp_path / "text.xlsx").write_text("no zip file")
     (tmp_path / "empty.xlsx").touch()
+    (tmp_path / "old.xls").write_text("another format")
     (tmp_path / "~$good.xlsx").write_text("lock")
     save(tmp_path / "good.xlsx", {"Other": [["x"]], "Line 1": [["y"]]})
     save(tmp_path / "other.xlsx", {"line 1": [["z"]]})
@@ -115,6 +119,7 @@ def test_damaged_workbooks_and_missing_sheets_are_reported(spark, tmp_path):
         "cut.xlsx": "unreadable",
         "text.xlsx": "unreadable",
         "empty.xlsx": "unreadable",
+        "old.xls": "unreadable",
         "other.xlsx": MISSING_SHEET,
     }
 
@@ -149,7 +154,7 @@ def test_every_accepted_sheet_becomes_a_workbook(spark, tmp_path):
     ]
     assert load(tmp_path / "out/plant/%2E.%2F2.xlsx") == {"../2": [[*line_2[0], "Type:", "name"]]}
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/rejected_sheets"), [("plant.xlsx", "Notes", ["Use flag"])]
+        read_current(spark, f"{tmp_path}/rejected_sheets"), [("plant.xlsx", "Notes", ["Use flag"])]
     )
 
 
