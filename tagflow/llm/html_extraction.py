@@ -193,7 +193,8 @@ def _role(element: Element) -> str:
 
 
 def _hint_words(element: Element) -> set[str]:
-    if not element.attributes:
+    """A heading's id only repeats its words, so it tells nothing about its role."""
+    if not element.attributes or element.tag in HEADINGS:
         return set()
     names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
     roles = " ".join(name for name in names.split() if not name.startswith(_QUALIFIERS))

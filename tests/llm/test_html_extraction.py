@@ -44,7 +44,7 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_nothing_inside_the_article_is_lost_and_its_text_is_normalised():
-    page = """<ARTICLE><header><h1>Fish &amp; chips</h2></header><P title="a > b">  One
+    page = """<ARTICLE><header><h1 id=menu>Fish &amp; chips</h2></header><P title="a > b">  One
         <b>two</b><i>3</i>&nbsp;&#x1F642; &lt;p&gt; 1 < 2<p><a href=x>A link</a><p>.
         <ul><li>Salt<li>Oil</ul><blockquote>Said</blockquote><pre>a\n  b</pre></ARTICLE>"""
     assert main_text(page) == "Fish & chips\nOne two3 🙂 <p> 1 < 2\nA link\n.\nSalt\nOil\nSaid\na b"
