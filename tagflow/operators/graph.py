@@ -18,6 +18,7 @@ from tagflow.session import materialize
 
 # Arrow's default batch size. A task with fewer links would only see less.
 _LINKS_PER_BATCH = 10_000
+_JUMP_GROWTH = 8
 
 
 def connected_families(links: DataFrame) -> DataFrame:
@@ -63,31 +64,49 @@ def descendants(links: DataFrame) -> DataFrame:
     """One row per ``root`` and ``id`` reachable from it, with the fewest links as ``generation``.
 
     A root is a parent that is nobody's child. Chains of single parents are bridged first, so
-    that the search proper only steps from one blend, an id with several parents, to the next.
+    that the search proper only steps from one blend, an id with several parents, to the next. Its
+    steps double in length while that keeps their number in bounds, and each pass writes only the
+    rows that it improved.
     """
     bridges = _bridge_chains(materialize(_proper(links)))
-    into_blends = bridges.where(~F.col("single"))
-    blends = into_blends.select(F.col("id").alias("top"))
+    jumps = materialize(_shortest(bridges.where(~F.col("single")), "top", "steps"))
+    most_jumps = _JUMP_GROWTH * jumps.count()
+    blends = jumps.select(F.col("id").alias("top"))
     roots = bridges.select("top").distinct().join(blends, "top", "left_anti")
-    reached = materialize(
-        roots.select(
-            F.col("top").alias("root"),
-            F.col("top").alias("id"),
-            F.lit(0).cast("long").alias("generation"),
-            F.lit(True).alias("improved"),
-        )
-    )
-    while not (frontier := reached.where("improved")).isEmpty():
-        known = reached.withColumn("improved", F.lit(False))
-        found = _step(frontier, into_blends).withColumn("improved", F.lit(True))
-        # On a tie the known row sorts first, which is what ends the search in a cycle.
-        best = F.min(F.struct("generation", "improved")).alias("best")
-        shortest = known.unionByName(found).groupBy("root", "id").agg(best)
-        reached = materialize(shortest.select("root", "id", "best.*"))
-    reached_blends = reached.where(F.col("generation") > 0).drop("improved")
+    origins = roots.select("top", "top", F.lit(0).cast("long")).toDF("root", "id", "generation")
+    frontier = known = materialize(origins)
+    while not (improved := materialize(_improvements(_step(frontier, jumps), known))).isEmpty():
+        known = known.unionByName(improved)
+        # Every path of fewer blends than a doubled jump is known by now, so none is skipped.
+        if _paths_of_two(jumps) <= most_jumps:
+            twice = _step(jumps.toDF("root", "id", "generation"), jumps).toDF(*jumps.columns)
+            jumps, frontier = materialize(_shortest(twice, "top", "steps")), known
+        else:
+            frontier = improved
+    reached = materialize(_shortest(known, "root", "generation"))
+    reached_blends = reached.where(F.col("generation") > 0)
     return reached_blends.unionByName(_step(reached, bridges.where("single")))
 
 
+def _shortest(paths: DataFrame, start: str, length: str) -> DataFrame:
+    return paths.groupBy(start, "id").agg(F.min(length).alias(length))
+
+
+def _improvements(found: DataFrame, known: DataFrame) -> DataFrame:
+    """The found paths that are shorter than any known one, which ends the search in a cycle."""
+    marked = known.withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
+    best = marked.groupBy("root", "id").agg(F.min(F.struct("generation", "new")).alias("best"))
+    return best.where("best.new").select("root", "id", "best.generation")
+
+
+def _paths_of_two(jumps: DataFrame) -> float:
+    """How many rows joining the jumps end to start would give, without joining them."""
+    ends = jumps.select(F.posexplode(F.array("top", "id")).alias("arrives", "id"))
+    arriving, leaving = F.sum("arrives").cast("double"), F.sum(1 - F.col("arrives"))
+    through = ends.groupBy("id").agg((arriving * leaving).alias("paths"))
+    return through.agg(F.sum("paths")).first()[0] or 0
+
+
 def _proper(links: DataFrame) -> DataFrame:
     return links.select("parent", "child").where(F.col("parent") != F.col("child")).distinct()
 

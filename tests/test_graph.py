@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict, deque
+from unittest.mock import patch
 
 import pytest
 
+from tagflow.operators import graph
 from tagflow.operators.graph import connected_families, descendants
 from tagflow.session import settings
 from tests.helpers import assert_rows, table
@@ -57,3 +59,14 @@ def test_lineage_equals_a_search_from_every_root(spark, links):
         (root, *found) for root in roots for found in distances(root, edges).items() if found[1]
     ]
     assert_rows(descendants(table(spark, "parent string, child string", links)), expected)
+
+
+@pytest.mark.parametrize(("blends", "growth"), [(200, 8), (6, 0)], ids=["doubling", "single steps"])
+def test_a_chain_of_blends_takes_few_passes(spark, monkeypatch, blends, growth):
+    edges = [(f"b{n}", f"{side}{n}") for n in range(blends) for side in "xy"]
+    edges += [(f"{side}{n}", f"b{n + 1}") for n in range(blends) for side in "xy"]
+    monkeypatch.setattr(graph, "_JUMP_GROWTH", growth)
+    with patch.object(graph, "materialize", wraps=graph.materialize) as written:
+        found = descendants(table(spark, "parent string, child string", edges))
+    assert written.call_count < 30
+    assert_rows(found, [("b0", *path) for path in distances("b0", edges).items() if path[1]])
