@@ -20,10 +20,12 @@ from tagflow.jobs import interval_export as interval_job
 from tagflow.jobs.archive import filter_and_normalize
 from tagflow.jobs.history_export import NUMERIC_RECORD, RAW_RECORD
 from tagflow.jobs.tables import refresh_staging_table
+from tagflow.operators.windows import assign_windows
 from tagflow.plans import plant, sql
 from tagflow.session import checkpoint, work_folder
 from tagflow.sinks.csv_files import PREAMBLE
 from tagflow.sinks.named_files import TextFormat
+from tagflow.sinks.tables import overwrite_table
 from tagflow.sources.archive import is_csv, parse_lines
 from tagflow.sources.csv_files import (
     has_line_breaks,
@@ -258,9 +260,12 @@ def staging_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill one staging table for each day of the week, and summarise what it then holds."""
     history, tag_list = read_tables(spark, data_dir, "tag_history", "export_tags")
     path = work_folder(spark, "staging")
+    days = assign_windows(history, plant.DAYS)
+    by_day = overwrite_table(days, work_folder(spark, "days"), ["window_no"])
     summaries = []
-    for day in plant.DAYS.parts(1):
-        staged = refresh_staging_table(history, tag_list, day.start, day.end, path)
+    for number, day in enumerate(plant.DAYS.parts(1)):
+        of_day = by_day.where(F.col("window_no") == number)
+        staged = refresh_staging_table(of_day, tag_list, day.start, day.end, path)
         summary = staged.groupBy(time_literal(day.start).alias("window_start"), "tag").agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("raw_value").isNull()).alias("null_values"),
