@@ -1,4 +1,6 @@
 import os
+from datetime import timedelta
+from time import monotonic
 
 import pytest
 
@@ -230,3 +232,17 @@ def test_loading_numbered_files_tells_every_kind_of_failed_export(spark, tmp_pat
     assert_rows(load.table, [("dataset_00000005.csv", "a", at(5), 1.0)])
     verdicts = [(1, "wrong_window"), (2, "no_file"), (3, "unreadable"), (4, "bad_preamble")]
     assert_rows(load.failed_windows.select("window_no", "verdict"), verdicts)
+
+
+def test_a_running_watcher_finds_a_file_that_comes_later(spark, folder, tmp_path):
+    load = ArchiveLoad(spark, f"{tmp_path}/load")
+    query = load.run(str(folder), timedelta(seconds=0.2))
+    try:
+        (tmp_path / "draft").write_text("2024-01-01 00:00:00,1,later\n")
+        (tmp_path / "draft").rename(folder / "_later.csv")
+        deadline = monotonic() + 120
+        while load.table.read().where("tag = 'later'").isEmpty():
+            assert not query.awaitTermination(1) and monotonic() < deadline
+    finally:
+        query.stop()
+    assert load.table.read().count() == 14
