@@ -139,17 +139,17 @@ def _best_with_siblings(
     while best.parent is not None and chars[best.parent] == chars[best]:
         best = best.parent
 
-    kept = set()
+    kept, in_content = set(), best.parent is not None and _hint(best.parent) > 1
     for sibling in (element for element in elements if element.parent is best.parent):
         style = sibling.attributes.get("class")
         alike = (sibling.tag, style) == (best.tag, best.attributes.get("class"))
         if around is not None:
             belongs = alike and scores.get(sibling, 0) >= enough
         elif sibling.tag in _CONTAINERS:
-            repeated = alike and (style is not None or sibling.tag == "section")
+            repeated = alike and (in_content or style is not None or sibling.tag == "section")
             belongs = repeated or scores.get(sibling, 0) >= enough
         else:
-            belongs = sibling.tag in HEADINGS or chars[sibling] >= _PARAGRAPH_CHARS
+            belongs = in_content or sibling.tag in HEADINGS or chars[sibling] >= _PARAGRAPH_CHARS
         if belongs:
             kept.add(sibling)
     return best, kept

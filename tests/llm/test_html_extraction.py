@@ -43,6 +43,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == f"{ONE}\n{TWO}\n{THREE}"
 
 
+def test_short_parts_stay_beside_a_part_that_outweighs_them():
+    page = f"<main><p>Lead.</p><div>{BODY}</div><div><p>End.</p></div></main><p>Imprint</p>"
+    assert main_text(page) == f"Lead.\n{ONE}\n{TWO}\n{THREE}\nEnd."
+
+
 def test_nothing_inside_the_article_is_lost_and_its_text_is_normalised():
     page = """<ARTICLE><header><h1 id=menu>Fish &amp; chips</h2></header><P title="a > b">  One
         <b>two</b><i>3</i>&nbsp;&#x1F642; &lt;p&gt; 1 < 2<p><a href=x>A link</a><p>.
