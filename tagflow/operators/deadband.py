@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.batches import consecutive_groups
-from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.series import IS_CUT, SLICE, overall, reading_series
 from tagflow.session import work_folder
 from tagflow.storage import Folder
@@ -56,7 +55,7 @@ def deadband_compress(readings: DataFrame, bands: int = 100) -> DataFrame:
         return ordered.select("stretch", "tag", "ts", "num_value", "band", *columns)
 
     if series.sliced:
-        anchors = broadcast_if_small(_inherited_anchors(in_order(rows.where(IS_CUT))))
+        anchors = series.per_slice(_inherited_anchors(in_order(rows.where(IS_CUT))))
         anchored = rows.join(anchors, "stretch", "left")
     else:
         anchored = rows.withColumn("anchor", F.lit(None).cast("double"))

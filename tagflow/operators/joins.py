@@ -26,9 +26,18 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     split a join that reads straight from an aggregation.
     """
     side = checkpoint(side)
+    return broadcast_by_size(side, measure_bytes(side))
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory."""
+    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES))
+    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
+def broadcast_by_size(side: DataFrame, size: int) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a side whose size is known without computing it."""
     limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = sum(map(_field_bytes, side.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    size = side.agg(F.sum(row_bytes)).collect()[0][0] or 0
     return F.broadcast(side) if size <= limit else side.hint("merge")
 
 

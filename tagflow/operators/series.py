@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagflow.operators.filters import filter_finite
-from tagflow.operators.joins import broadcast_if_small, join_null_safe
+from tagflow.operators.joins import broadcast_by_size, join_null_safe, measure_bytes
 from tagflow.operators.numbering import count_cuts_reached
-from tagflow.session import materialize, shuffle_partitions
+from tagflow.session import checkpoint, shuffle_partitions
 
 MIN_HOT_ROWS = "spark.tagflow.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 4096
@@ -83,12 +83,13 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in ascending order per key, nulls first. Scans asked for together share a shuffle."""
+    """Rows in ascending order per key, nulls first. One shuffle serves any number of scans."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     sliced: bool = False
+    cut_bytes: int = 0
 
     @classmethod
     def of(
@@ -108,15 +109,17 @@ class Series:
         """
         series = cls(rows, tuple(keys), tuple(order))
         if cuts := _choose_cuts(rows, series.keys, series.order):
-            with_cuts = join_null_safe(rows, cuts.by_key, keys, "left")
+            by_key = broadcast_by_size(cuts.by_key, cuts.size)
+            with_cuts = join_null_safe(rows, by_key, keys, "left")
             rows = count_cuts_reached(
                 with_cuts, SLICE, F.struct(*order), F.col("_cuts"), cuts.most_per_key
             )
-            series = replace(series, sliced=True)
+            series = replace(series, sliced=True, cut_bytes=cuts.size)
 
         columns = (*series.groups, *order)
         aggregates = [aggregate.alias(name) for name, aggregate in merged.items()]
-        if cuts and cuts.heavy_ties and (aggregates or copies_may_merge):
+        merge_first = cuts and cuts.heavy_ties and (aggregates or copies_may_merge)
+        if merge_first:
             rows = rows.groupBy(*columns).agg(*(aggregates or [F.count("*").alias("copies")]))
         elif aggregates:
             rows = rows.repartition(*series.groups).groupBy(*columns).agg(*aggregates)
@@ -124,6 +127,9 @@ class Series:
             rows = rows.select(*columns, F.lit(1).cast("long").alias("copies"))
         else:
             rows = rows.select(*columns)
+        if cuts:
+            is_shuffled = aggregates and not merge_first
+            rows = _shared(rows if is_shuffled else rows.repartition(*series.groups))
         return replace(series, rows=rows)
 
     @property
@@ -131,6 +137,13 @@ class Series:
         """The columns that name a stretch of rows which one task handles."""
         return (*self.keys, IS_CUT, SLICE) if self.sliced else self.keys
 
+    def per_slice(self, side: DataFrame) -> DataFrame:
+        """Prepare a table with a row per slice for a join, going by the measured size of the cuts.
+
+        There are at most two slices per cut, and a column holds about as much as a cut does.
+        """
+        return broadcast_by_size(side, 2 * len(side.columns) * self.cut_bytes)
+
     def where(self, condition: Column) -> Series:
         return replace(self, rows=self.rows.where(condition))
 
@@ -138,8 +151,7 @@ class Series:
         """Add one column per scan, each computed as if every key were one window partition.
 
         With ``by_range`` the partitions of a series that is not sliced hold consecutive ranges of
-        keys. A sliced series is stored after its shuffle, and the slices' summaries are taken from
-        that, so its source is not computed again.
+        keys. The summaries of a sliced series are read from the same shuffle as its rows.
         """
         groups = self.groups
         rows = self.rows.repartitionByRange(*groups) if by_range and not self.sliced else self.rows
@@ -150,8 +162,7 @@ class Series:
             }
         )
         if self.sliced:
-            rows = materialize(rows)
-            across = broadcast_if_small(replace(self, rows=rows)._across_slices(scans))
+            across = self.per_slice(self._across_slices(scans))
             rows = join_null_safe(rows, across, [*self.keys, SLICE], "left")
         combined = {
             name: scan.combine(F.col(name), F.col(f"_rest_{name}") if self.sliced else F.lit(None))
@@ -187,6 +198,7 @@ class _Cuts:
     by_key: DataFrame
     most_per_key: int
     heavy_ties: bool
+    size: int
 
 
 def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> _Cuts | None:
@@ -207,7 +219,7 @@ def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(fraction, seed=0)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_at"))
-    by_key = broadcast_if_small(
+    by_key = checkpoint(
         sample.withColumn(SLICE, F.floor((rank - 1) / (slice_rows * fraction)))
         .where(F.col(SLICE) > 0)
         .groupBy(*keys, SLICE)
@@ -217,7 +229,17 @@ def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     )
     repeats = F.size(F.array_distinct("_cuts")) < F.size("_cuts")
     most, heavy_ties = by_key.agg(F.max(F.size("_cuts")), F.bool_or(repeats)).collect()[0]
-    return _Cuts(by_key, most, heavy_ties) if most else None
+    return _Cuts(by_key, most, heavy_ties, measure_bytes(by_key)) if most else None
+
+
+def _shared(shuffled: DataFrame) -> DataFrame:
+    """The same rows, in a form that all branches of a plan read from one shuffle.
+
+    Spark reuses a shuffle only if the branches agree on it, and each would push its own filters and
+    choice of columns below it. Neither gets past a filter that names every column and is not
+    deterministic. This one keeps every row, and never gets as far as hashing.
+    """
+    return shuffled.where((F.spark_partition_id() >= 0) | (F.xxhash64(*shuffled.columns) == 0))
 
 
 def _aggregate(
