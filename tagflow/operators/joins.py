@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagflow.functions.text import blank_to_null, column, long_name_length, tag_from_formula
-from tagflow.session import checkpoint
+from tagflow.session import checkpoint_measured
 
 BROADCAST_LIMIT = "spark.tagflow.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -25,20 +25,23 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     adaptive execution splits hot keys; the checkpoint matters there too, because Spark does not
     split a join that reads straight from an aggregation.
     """
-    side = checkpoint(side)
-    return broadcast_by_size(side, measure_bytes(side))
+    side, measured = checkpoint_measured(side, size=total_bytes(side))
+    return broadcast_by_size(side, measured.size)
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """About what the rows take in memory."""
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate of about what the rows take in memory."""
     row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_by_size(side: DataFrame, size: int) -> DataFrame:
     """Like :func:`broadcast_if_small`, for a side whose size is known without computing it."""
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(side) if size <= limit else side.hint("merge")
+    return F.broadcast(side) if size <= broadcast_limit(side.sparkSession) else side.hint("merge")
 
 
 def join_null_safe(

@@ -28,6 +28,11 @@ def nulls_last(*names: str) -> list[Column]:
     return [column(name).asc_nulls_last() for name in names]
 
 
+def place_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
+
+
 def sort_evenly(rows: DataFrame, order_by: Order) -> DataFrame:
     """Sort into partitions of similar size that hold consecutive stretches of the order.
 

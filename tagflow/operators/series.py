@@ -1,7 +1,7 @@
 """Window functions over ordered series, for tables in which one key may hold most rows.
 
-``Window.partitionBy("tag")`` gives a tag's whole history to one task. A :class:`Series` measures
-its keys first, and if one outgrows a shuffle partition it cuts the large keys into consecutive
+``Window.partitionBy("tag")`` gives a tag's whole history to one task. A :class:`Series` samples
+its rows first, and if a key outgrows a shuffle partition it cuts the large keys into consecutive
 slices at sampled positions. A window function then runs twice: over the rows of each slice, and
 over one summary row per slice, which supplies what the other slices contribute. Results are exact
 wherever the cuts fall; the sample decides only how evenly the work is spread.
@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagflow.operators.filters import filter_finite
-from tagflow.operators.joins import broadcast_by_size, join_null_safe, measure_bytes
-from tagflow.operators.numbering import count_cuts_reached
-from tagflow.session import checkpoint, shuffle_partitions
+from tagflow.operators.joins import broadcast_by_size, join_null_safe, total_bytes
+from tagflow.operators.numbering import count_cuts_reached, place_in_partition
+from tagflow.session import checkpoint_measured, shuffle_partitions
 
 MIN_HOT_ROWS = "spark.tagflow.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 4096
-_BUCKETS_PER_PARTITION = 32
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
+_MIN_SAMPLES_PER_TASK = 1024
 
 # Helper columns of a sliced series, both null on keys that were left whole.
 SLICE = "_slice"
@@ -205,31 +205,52 @@ def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     """Cuts that leave no slice much above an eighth of a partition; None if no key needs any."""
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    # Counting by hash bucket bounds every key's size without shuffling a row per key.
-    sizes = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
-    if total is None:
-        return None
+    wanted = partitions * _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
+    per_task = max(wanted / spark.sparkContext.defaultParallelism, _MIN_SAMPLES_PER_TASK)
+    sample, total = _sample(rows.select(*keys, F.struct(*order).alias("_at")), per_task)
     least = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
     hot_rows = max(total / partitions, least)
-    if largest <= hot_rows:
+    if total <= hot_rows:
         return None
 
     slice_rows = max(hot_rows / _SLICES_PER_PARTITION, 2)
+    # Thinned to this fraction, the sample has a size that depends on the partitions alone.
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(fraction, seed=0)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_at"))
-    by_key = checkpoint(
-        sample.withColumn(SLICE, F.floor((rank - 1) / (slice_rows * fraction)))
+    weight = 1 / F.least("_chance", F.lit(fraction))
+    in_order = Window.partitionBy(*keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    by_key = (
+        sample.where(F.col("_draw") < fraction)
+        .withColumn("_rank", F.sum(weight).over(in_order))
+        .withColumn(SLICE, F.floor((F.col("_rank") - weight) / slice_rows))
         .where(F.col(SLICE) > 0)
         .groupBy(*keys, SLICE)
-        .agg(F.min("_at").alias("_at"))
+        .agg(F.min("_at").alias("_at"), F.max("_rank").alias("_rank"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"), F.lit(True).alias(IS_CUT))
+        .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"), F.max("_rank").alias("_rows"))
+    )
+    by_key, found = checkpoint_measured(
+        by_key.withColumn(IS_CUT, F.lit(True)),
+        largest=F.max("_rows"),
+        most=F.max(F.size("_cuts")),
+        heavy_ties=F.max(F.size(F.array_distinct("_cuts")) < F.size("_cuts")),
+        size=total_bytes(by_key),
     )
-    repeats = F.size(F.array_distinct("_cuts")) < F.size("_cuts")
-    most, heavy_ties = by_key.agg(F.max(F.size("_cuts")), F.bool_or(repeats)).collect()[0]
-    return _Cuts(by_key, most, heavy_ties, measure_bytes(by_key)) if most else None
+    if (found.largest or 0) <= hot_rows:
+        return None
+    return _Cuts(by_key.drop("_rows"), found.most, found.heavy_ties, found.size)
+
+
+def _sample(rows: DataFrame, per_task: float) -> tuple[DataFrame, float]:
+    """A sample and an estimate of the number of rows, from one pass over a table of unknown size.
+
+    A task keeps its first ``per_task`` rows, and later ones with a ``_chance`` that falls with
+    their place. Each kept row has the ``_draw`` that was below it, so the sample can be thinned.
+    """
+    chance = F.least(per_task / (place_in_partition() + 1), F.lit(1.0))
+    drawn = rows.withColumns({"_chance": chance, "_draw": F.rand(seed=0)})
+    kept = drawn.where(F.col("_draw") < F.col("_chance"))
+    sample, estimate = checkpoint_measured(kept, rows=F.sum(1 / F.col("_chance")))
+    return sample, estimate.rows or 0
 
 
 def _shared(shuffled: DataFrame) -> DataFrame:

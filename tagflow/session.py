@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _WAREHOUSE_DIR = "spark.sql.warehouse.dir"
@@ -90,6 +90,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """A :func:`checkpoint`, and aggregates over all its rows that are taken as it is written."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(rows.observe(observation, *named)), Row(**observation.get)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, whose true size the planner knows.
 

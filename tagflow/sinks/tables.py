@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import column
@@ -81,9 +81,13 @@ def write_database_table(
 
 def report(rows: DataFrame, folder: str | None, name: str) -> None:
     """Make known what a job set aside: as the table ``<folder>/<name>`` and as a warning."""
-    if folder is not None:
-        rows = overwrite_table(rows, f"{folder}/{name}")
-    if count := rows.count():
+    if folder is None:
+        count = rows.count()
+    else:
+        written = Observation()
+        overwrite_table(rows.observe(written, F.count("*").alias("rows")), f"{folder}/{name}")
+        count = written.get["rows"]
+    if count:
         _log.warning("%s: %d%s", name, count, f" (listed in {folder}/{name})" if folder else "")
 
 

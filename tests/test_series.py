@@ -92,6 +92,28 @@ def test_no_slice_is_large_when_one_key_has_half_the_rows_in_a_burst(spark):
     assert series.rows.groupBy(*series.groups).count().agg(F.max("count")).head()[0] < 20_000 / 16
 
 
+def test_sliced_changes_read_their_source_once_after_one_probing_pass(spark):
+    rows, seen = random_history(5, count=3000), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    history = table(spark, schemas.TAG_HISTORY, rows).mapInArrow(counted, schemas.TAG_HISTORY)
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        changes = history_changes(history)
+        assert scans.SLICE in plan_of(changes) and seen.value == len(rows)
+        assert len(rows_of(changes)) == len(history_runs(rows))
+    assert seen.value == 2 * len(rows)
+
+
+def test_a_key_at_the_end_of_a_long_partition_is_cut_as_finely_as_one_at_its_start(spark):
+    key = F.when(F.col("id") < 60_000, -1).when(F.col("id") >= 140_000, -2).otherwise(F.col("id"))
+    series = Series.of(spark.range(0, 200_000, 1, 1).withColumn("key", key), ["key"], ["id"])
+    assert series.rows.groupBy(*series.groups).count().agg(F.max("count")).head()[0] < 200_000 / 24
+
+
 def test_thousands_of_slices_keep_the_plan_small(spark):
     rows = spark.range(20_000).select(F.lit("only").alias("key"), "id")
     with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
@@ -122,8 +144,8 @@ def test_a_sliced_series_reads_its_source_once_after_measuring_it(spark):
     history = table(spark, schemas.TAG_HISTORY, random_history(0))
     with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
         history_changes(history.mapInArrow(counted, history.schema)).collect()
-    counting_sampling_and_shuffling = 3
-    assert reads.value == counting_sampling_and_shuffling * 400
+    sampling_and_shuffling = 2
+    assert reads.value == sampling_and_shuffling * 400
 
 
 def test_evenly_spread_keys_are_shuffled_once(spark):

@@ -1,8 +1,16 @@
 from unittest.mock import Mock
 
 import pytest
-
-from tagflow.session import CHECKPOINT_DIR, configure, settings, shared_folder, work_folder
+from pyspark.sql import functions as F
+
+from tagflow.session import (
+    CHECKPOINT_DIR,
+    checkpoint_measured,
+    configure,
+    settings,
+    shared_folder,
+    work_folder,
+)
 from tagflow.storage import Folder
 
 
@@ -37,3 +45,10 @@ def test_a_path_and_its_uri_are_the_same_folder(spark, tmp_path):
     path = tmp_path / "with space, ø and %20"
     assert Folder.at(spark, str(path)) == Folder.at(spark, f"file:{path}")
     assert Folder.at(spark, str(path)).path == str(path)
+
+
+@pytest.mark.parametrize(("condition", "rows"), [("id < 7", 7), ("hash(id) = 0", 0), ("false", 0)])
+def test_a_checkpoint_is_measured_even_if_the_planner_finds_it_empty(spark, condition, rows):
+    joined = spark.range(20).where(condition).distinct().join(spark.range(30), "id")
+    stored, measured = checkpoint_measured(joined, rows=F.count("*"))
+    assert measured.rows == stored.count() == rows
