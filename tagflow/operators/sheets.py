@@ -97,7 +97,7 @@ class Lookup:
     @classmethod
     def from_sheet(cls, sheet: DataFrame, key: str) -> Lookup:
         """From the rows of a single sheet that has a column headed ``key``."""
-        headers = sheet_headers(sheet).take(2)
+        headers = sheet_headers(sheet.coalesce(1)).take(2)
         if len(headers) != 1 or key not in headers[0].header:
             raise ValueError(f"The lookup must be exactly one sheet with the column {key!r}")
         header = tuple(headers[0].header)

@@ -5,7 +5,7 @@ from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow import xlsx
@@ -13,7 +13,7 @@ from tagflow.batches import consecutive_groups
 from tagflow.functions.numbers import floor_div
 from tagflow.operators.series import Series, sum_before
 from tagflow.operators.sheets import SHEET
-from tagflow.session import checkpoint
+from tagflow.session import checkpoint, checkpoint_measured, shuffle_partitions
 from tagflow.storage import Folder
 
 # Characters that would change the meaning of a path, and what stands for them in a name.
@@ -26,16 +26,8 @@ def write_workbooks(rows: DataFrame, folder: str) -> DataFrame:
     ``workbook`` is a path inside ``folder``. Returns a manifest of ``file_name`` and
     ``row_count``, the rows of all of a file's sheets.
     """
-    spark = rows.sparkSession
-    target = Folder.at(spark, folder)
-    ordered = (
-        rows.select(*SHEET, "row_no", "cells")
-        .repartition(spark.sparkContext.defaultParallelism, "workbook")
-        .sortWithinPartitions(*SHEET, "row_no")
-    )
-    with target.staging() as staging:
-        write = partial(_write_partition, staging=staging, target=target)
-        return checkpoint(ordered.mapInArrow(write, "file_name string, row_count bigint"))
+    tasks = shuffle_partitions(rows.sparkSession)
+    return _write_gathered(rows.repartition(tasks, "workbook"), folder)
 
 
 def write_sheet_workbooks(
@@ -54,33 +46,66 @@ def write_sheet_workbooks(
     ``workbook``, ``sheet``, ``file_name``, the ``row_count`` below its header, and the sheet's
     ``rows_before`` it.
     """
-    place = F.col("place")
-    placed = checkpoint(
-        Series.of(rows, SHEET, order_by, cells=F.first("cells"))
-        .scan(place=sum_before(F.lit(1)))
-        .rows.select(
-            *SHEET,
-            floor_div(place, rows_per_workbook).alias("part"),
-            (F.pmod(place, F.lit(rows_per_workbook)) + 2).alias("row_no"),
-            "cells",
-        )
+    rows = checkpoint(rows.select(*SHEET, *order_by, "cells", F.lit(True).alias("is_data")))
+    sheets, found = checkpoint_measured(
+        rows.unionByName(headers.select(*SHEET, "header"), allowMissingColumns=True)
+        .groupBy(*SHEET)
+        .agg(F.max("header").alias("cells"), F.count("is_data").alias("rows")),
+        longest=F.max(F.struct("rows", *SHEET)),
+        files=F.sum(_last_part(rows_per_workbook) + 1),
+    )
+    longest = found.longest
+    if longest is None or longest.rows <= rows_per_workbook:
+        rows = rows.withColumn("part", F.lit(0))
+    elif continue_long_sheets:
+        rows = _in_parts(rows, order_by, rows_per_workbook)
+    else:
+        raise ValueError(f"{longest.sheet} of {longest.workbook} has over {rows_per_workbook} rows")
+
+    parts = F.sequence(F.lit(0), _last_part(rows_per_workbook))
+    files = sheets.withColumn("part", F.explode(parts))
+    header_first = Window.partitionBy(*SHEET).orderBy(F.asc_nulls_first("is_data"), *order_by)
+    tasks = min(found.files or 1, shuffle_partitions(rows.sparkSession))
+    _write_gathered(
+        rows.unionByName(files, allowMissingColumns=True)
+        .withColumn("workbook", _file_name())
+        .repartition(tasks, "workbook")
+        .withColumn("row_no", F.row_number().over(header_first)),
+        folder,
     )
-    parts = placed.where(F.col("row_no") == 2).select(*SHEET, "part")
-    files = checkpoint(headers.join(parts, SHEET, "left").fillna(0, "part"))
-    if not continue_long_sheets and (long := files.where(F.col("part") > 0).head()):
-        raise ValueError(f"{long.sheet} of {long.workbook} has over {rows_per_workbook} rows")
+    rows_before = F.col("part") * rows_per_workbook
+    return files.select(
+        *SHEET,
+        _file_name().alias("file_name"),
+        F.least(F.col("rows") - rows_before, F.lit(rows_per_workbook)).alias("row_count"),
+        rows_before.alias("rows_before"),
+    )
+
 
+def _write_gathered(rows: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`write_workbooks`, for rows that are partitioned by workbook already."""
+    target = Folder.at(rows.sparkSession, folder)
+    ordered = rows.select(*SHEET, "row_no", "cells").sortWithinPartitions(*SHEET, "row_no")
+    with target.staging() as staging:
+        write = partial(_write_partition, staging=staging, target=target)
+        return checkpoint(ordered.mapInArrow(write, "file_name string, row_count bigint"))
+
+
+def _in_parts(rows: DataFrame, order_by: Sequence[str], rows_per_part: int) -> DataFrame:
+    """Add each row's ``part`` of its sheet, without gathering a long sheet in one task."""
+    series = Series.of(rows, SHEET, order_by, cells=F.first("cells"), is_data=F.first("is_data"))
+    placed = series.scan(place=sum_before(F.lit(1))).rows
+    return placed.select(*rows.columns, floor_div(F.col("place"), rows_per_part).alias("part"))
+
+
+def _last_part(rows_per_part: int) -> Column:
+    return floor_div(F.greatest(F.col("rows") - 1, F.lit(0)), rows_per_part)
+
+
+def _file_name() -> Column:
     part, stem = F.col("part"), F.regexp_replace("workbook", r"(?i)\.xlsx\z", "")
     suffix = F.when(part > 0, F.format_string(" [%d]", part + 1)).otherwise("")
-    name = F.concat(_safe(stem), F.lit("/"), _safe(F.col("sheet")), suffix, F.lit(".xlsx"))
-    tops = files.select(*SHEET, "part", F.lit(1).alias("row_no"), F.col("header").alias("cells"))
-    written = write_workbooks(placed.unionByName(tops).withColumn("workbook", name), folder)
-    return files.join(written, name == F.col("file_name")).select(
-        *SHEET,
-        "file_name",
-        (F.col("row_count") - 1).alias("row_count"),
-        (part * rows_per_workbook).alias("rows_before"),
-    )
+    return F.concat(_safe(stem), F.lit("/"), _safe(F.col("sheet")), suffix, F.lit(".xlsx"))
 
 
 def _safe(name: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagflow.batches import consecutive_groups
 from tagflow.operators.joins import broadcast_if_small
-from tagflow.session import checkpoint
+from tagflow.session import checkpoint_measured
 from tagflow.storage import Folder
 from tagflow.xlsx import WorkbookReader
 
@@ -67,12 +67,13 @@ def scan_workbooks(
         raise FileNotFoundError(path)
 
     tasks, schema = spark.sparkContext.defaultParallelism, from_arrow_schema(_RECORD)
-    records = checkpoint(
+    records, counted = checkpoint_measured(
         spark.createDataFrame(pa.table({"workbook": pa.array(names, pa.string())}))
         .mapInArrow(partial(_list_sheets, folder=folder, wanted=sheet), schema)
         .repartition(tasks, "workbook", "sheet")
         .sortWithinPartitions("workbook")
-        .mapInArrow(partial(_read_sheets, folder=folder), schema)
+        .mapInArrow(partial(_read_sheets, folder=folder), schema),
+        problems=F.count("problem"),
     )
     problems = (
         records.where(F.col("problem").isNotNull())
@@ -80,9 +81,10 @@ def scan_workbooks(
         .agg(F.min("problem").alias("problem"))
     )
     rows = records.drop("problem")
-    if not problems.isEmpty():
-        rows = rows.join(broadcast_if_small(problems.select("workbook")), "workbook", "left_anti")
-    return Workbooks(rows, problems)
+    if not counted.problems:
+        return Workbooks(rows, problems.limit(0))
+    skipped = broadcast_if_small(problems.select("workbook"))
+    return Workbooks(rows.join(skipped, "workbook", "left_anti"), problems)
 
 
 def _is_lock_file(name: str) -> bool:

@@ -158,6 +158,23 @@ def test_every_accepted_sheet_becomes_a_workbook(spark, tmp_path):
     )
 
 
+def test_a_merge_takes_few_spark_jobs(spark, tmp_path):
+    save(tmp_path / "plant.xlsx", {"Line 1": [["kind", "flag"], ["PUMP", "1"]]})
+    save(tmp_path / "lookup.xlsx", {"Signals": LOOKUP})
+    paths = (f"{tmp_path}/plant.xlsx", f"{tmp_path}/lookup.xlsx", "Signals", f"{tmp_path}/out")
+    columns = {"flag_column": "flag", "key_column": "kind", "lookup_key": "Type:"}
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    jobs.workbook_merge(spark, *paths, **columns, report_folder=str(tmp_path))
+    assert 0 < len(set(tracker.getJobIdsForGroup()) - before) <= 20
+
+
+def test_no_sheets_give_no_workbooks(spark, tmp_path):
+    rows = table(spark, schemas.SHEET_ROWS, [])
+    headers = rows.withColumnRenamed("cells", "header")
+    assert_rows(write_sheet_workbooks(headers, rows, ["row_no"], str(tmp_path)), [])
+
+
 def test_the_first_of_two_equal_headers_counts_and_unnamed_columns_stay(spark):
     lookup = table(spark, schemas.SHEET_ROWS, [("w", "s", n, row) for n, row in enumerate(LOOKUP)])
     rows = [
