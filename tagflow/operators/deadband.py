@@ -33,6 +33,7 @@ Batches = Iterator[pa.RecordBatch]
 # An entry of a hand-over table: the highest and the lowest value so far, and the anchor handed on.
 _ENTRY = "<3d"
 _INLINE_ENTRIES = 16
+_RUN_READINGS = 64
 
 
 def deadband_compress(readings: DataFrame, bands: int = 100) -> DataFrame:
@@ -87,13 +88,24 @@ def _compress(batches: Batches) -> Batches:
         for name, (rows,) in consecutive_groups([batch], "stretch"):
             if name != stretch:
                 stretch, anchor = name, rows["anchor"][0].as_py()
-            band = rows["band"][0].as_py()
-            for value in rows["num_value"].to_numpy().tolist():
-                moved = anchor is None or abs(value - anchor) > band
-                keep.append(moved)
-                if moved:
-                    anchor = value
-        yield batch.select(["tag", "ts", "num_value"]).filter(pa.array(keep, pa.bool_()))
+            moved, anchor = _moves(rows["num_value"].to_numpy(), rows["band"][0].as_py(), anchor)
+            keep.append(moved)
+        yield batch.select(["tag", "ts", "num_value"]).filter(pa.array(np.concatenate(keep)))
+
+
+def _moves(values: np.ndarray, band: float, anchor: float | None) -> tuple[np.ndarray, float]:
+    """Which values are kept, and the last anchor. Runs that stay in the band are jumped over."""
+    moved = np.zeros(len(values), bool)
+    if anchor is None:
+        moved[0], anchor = True, values[0].item()
+    starts = range(0, len(values), _RUN_READINGS)
+    highs, lows = (bound.reduceat(values, starts).tolist() for bound in (np.maximum, np.minimum))
+    for start, high, low in zip(starts, highs, lows, strict=True):
+        if high - anchor > band or anchor - low > band:
+            for position, value in enumerate(values[start : start + _RUN_READINGS].tolist(), start):
+                if abs(value - anchor) > band:
+                    moved[position], anchor = True, value
+    return moved, anchor
 
 
 def _list_hand_overs(batches: Batches, folder: Folder) -> Batches:

@@ -26,6 +26,7 @@ SHAPES = {
     "whole numbers on the band's edge": [0.0, 100.0, *(float(int(v) % 100) for v in walk(3))],
     "wave": [math.sin(step / 90) for step in range(COUNT)],
     "constant": [7.0] * COUNT,
+    "rare steps": [step // 191 + step % 2 / 1000 for step in range(COUNT)],
 }
 
 
