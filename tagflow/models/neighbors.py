@@ -11,7 +11,7 @@ from math import ceil, isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.numbers import ceil_div
@@ -21,6 +21,7 @@ from tagflow.sources.tables import empty_table
 
 _BLOCK_ROWS = 2048
 _FAR_AWAY = 1e6
+_TILE = ("cell", "seeker_block", "candidate_block")
 _HITS = "seeker string, neighbor_tag string, cell int, distance double"
 
 
@@ -30,11 +31,13 @@ def nearest_profiles(
     recall: float = 0.97,
     most_cells: int = 16_384,
     trial_searches: int = 256,
+    tile_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
     """Up to ``count`` rows per ``tag``: ``neighbor_no``, ``neighbor_tag`` and their ``distance``.
 
     About the share ``recall`` of the neighbours are among the truly nearest, as measured on
-    ``trial_searches`` tags. ``most_cells`` bounds the centres that every task is sent.
+    ``trial_searches`` tags. ``most_cells`` bounds the centres that every task is sent, and about
+    ``tile_rows`` searches meet as many candidates at a time.
     """
     profiles = checkpoint(profiles)
     # A search also finds the tag itself. Tags with one and the same profile share a search, and
@@ -50,8 +53,11 @@ def nearest_profiles(
         centres, filed = _file_in_cells(candidates, _matrix(_sample(seekers, cells, seed=0)))
         trial = _sample(seekers, trial_searches, seed=1)
         probes = _probes_needed(trial, filed, centres, wanted, recall)
-        probing = seekers.withColumn("cell", F.explode(_nearest_cells(centres, probes)))
-        hits = _search_cells(probing, filed, wanted)
+        routed = checkpoint(seekers.withColumn("cell", _nearest_cells(centres, probes)))
+        probing = routed.withColumn("cell", F.explode("cell"))
+        seeking, offering = (side.groupBy(*_TILE) for side in in_tiles(probing, filed, tile_rows))
+        paired = seeking.cogroup(offering)
+        hits = paired.applyInPandas(lambda sought, block: _closest(sought, block, wanted), _HITS)
 
     found = (
         _first_rows(hits, "seeker", ["distance", "neighbor_tag"], wanted)
@@ -70,6 +76,34 @@ def nearest_profiles(
     )
 
 
+def in_tiles(seekers: DataFrame, candidates: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides dealt into tiles of about ``rows`` each, however crowded their ``cell`` is.
+
+    A tile is a ``seeker_block`` and a ``candidate_block`` of a cell. Each seeker meets each
+    candidate of its cell in exactly one.
+    """
+    sides = {"seeker_block": seekers, "candidate_block": candidates}
+    seeker_blocks, candidate_blocks = (
+        side.groupBy("cell").agg(ceil_div(F.count("*"), rows).alias(name))
+        for name, side in sides.items()
+    )
+    # One row per cell, so at most most_cells.
+    blocks = F.broadcast(checkpoint(seeker_blocks.join(candidate_blocks, "cell")))
+    tasks = shuffle_partitions(seekers.sparkSession)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        tiled = (
+            sides[own]
+            .join(blocks, "cell")
+            .withColumn(own, F.pmod(F.xxhash64("tag"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select("tag", "profile", *_TILE)
+        )
+        return tiled.toDF(*tiled.columns).repartition(tasks, *_TILE)
+
+    return dealt("seeker_block", "candidate_block"), dealt("candidate_block", "seeker_block")
+
+
 def _file_in_cells(candidates: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, DataFrame]:
     """Better centres, after one k-means step evens out the cells, and each candidate's ``cell``."""
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(centres.shape[1])))
@@ -99,25 +133,6 @@ def _probes_needed(
     return min(len(centres), max(wanted, ceil(np.quantile(needed or [1], recall))))
 
 
-def _search_cells(probing: DataFrame, filed: DataFrame, wanted: int) -> DataFrame:
-    """The closest candidates per seeker and cell. A crowded cell is searched block by block."""
-    # One row per cell, so at most most_cells.
-    sizes = F.broadcast(
-        filed.groupBy("cell").agg(ceil_div(F.count("*"), _BLOCK_ROWS).alias("blocks"))
-    )
-    tasks = shuffle_partitions(filed.sparkSession)
-
-    def by_block(rows: DataFrame, block: Column) -> GroupedData:
-        blocks = rows.join(sizes, "cell").select("tag", "profile", "cell", block.alias("block"))
-        spread = blocks.toDF(*blocks.columns).repartition(tasks, "cell", "block")
-        return spread.groupBy("cell", "block")
-
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    one_block = F.pmod(F.xxhash64("tag"), "blocks")
-    paired = by_block(probing, every_block).cogroup(by_block(filed, one_block))
-    return paired.applyInPandas(lambda seekers, block: _closest(seekers, block, wanted), _HITS)
-
-
 def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, wanted: int) -> pd.DataFrame:
     if seekers.empty or candidates.empty:
         return pd.DataFrame()

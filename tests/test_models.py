@@ -15,7 +15,7 @@ from tagflow.analysis.correlation import pair_correlations
 from tagflow.functions.times import time_literal
 from tagflow.models.anomalies import unit_anomaly_scores
 from tagflow.models.forecast import forecast_day
-from tagflow.models.neighbors import nearest_profiles
+from tagflow.models.neighbors import in_tiles, nearest_profiles
 from tagflow.models.profiles import cluster_profiles, daily_profiles
 from tagflow.models.soft_sensor import soft_sensor
 from tagflow.plans import models
@@ -76,6 +76,18 @@ def test_neighbors_without_any_clusters_and_with_many_equal_profiles(spark):
     assert share_of_true_neighbors(found, profiles) >= 0.93
 
 
+def test_neighbors_in_a_crowded_cell_meet_once_and_in_small_tiles(spark):
+    rows = [(f"t{n}", [0.0], n % 3 // 2) for n in range(300)]
+    filed = table(spark, "tag string, profile array<double>, cell int", rows)
+    seekers, candidates = tiles = defaultdict(list), defaultdict(list)
+    for members, side in zip(tiles, in_tiles(filed, filed, 20), strict=True):
+        for tag, _, *tile in rows_of(side):
+            members[tuple(tile)].append(tag)
+        assert max(map(len, members.values())) <= 40
+    met = [(a, b) for tile in seekers for a in seekers[tile] for b in candidates[tile]]
+    assert sorted(met) == sorted((a[0], b[0]) for a in rows for b in rows if a[2] == b[2])
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_tags_get_all_the_others(spark, count):
     profiles = {f"t{n}": np.full(24, n / 4) for n in range(count)}
