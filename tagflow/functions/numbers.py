@@ -25,12 +25,12 @@ def try_float(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
-def floor_div(dividend: Column, divisor: int) -> Column:
+def floor_div(dividend: Column, divisor: int | Column) -> Column:
     """Exact integer division that also goes down for a negative dividend."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
 
 
-def ceil_div(dividend: Column, divisor: int) -> Column:
+def ceil_div(dividend: Column, divisor: int | Column) -> Column:
     """Exact integer division that goes up."""
     return floor_div(dividend + (divisor - 1), divisor)
 
