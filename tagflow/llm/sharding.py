@@ -11,15 +11,19 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.functions.numbers import ceil_div, floor_div
 from tagflow.llm.documents import document_key, document_text, keyed_texts
-from tagflow.llm.expressions import constant
+from tagflow.llm.expressions import constant, let
 from tagflow.llm.offsets import with_block_offsets
 from tagflow.operators.numbering import count_cuts_reached, number_rows
 from tagflow.session import materialize
 
-# Checking a capacity takes one short job per shard, and checking many takes no more. So all the
-# capacities that this many halvings could ask about are checked together.
+# Checking many capacities takes no more jobs than checking one. So all the capacities that this
+# many halvings could ask about are checked together.
 _HALVINGS_AT_ONCE = 8
+# One job fills up to this many shards for each capacity, from two pages of groups per shard.
+_SHARDS_AT_ONCE = 64
+_PAGE_GROUPS = 128
 
 
 def assign_shards(
@@ -87,7 +91,10 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
 
 
 def _laid_end_to_end(members: DataFrame) -> DataFrame:
-    """Each ``group`` with its number of ``rows``, and its ``start`` and ``end`` in the corpus."""
+    """Each ``group`` with its number of ``rows``, and its ``start`` and ``end`` in the corpus.
+
+    Consecutive groups form a ``page``, and consecutive pages a ``block``.
+    """
     sized = members.groupBy("group").agg(
         F.min("order").alias("first"), F.sum("size").alias("size"), F.count("*").alias("rows")
     )
@@ -97,7 +104,20 @@ def _laid_end_to_end(members: DataFrame) -> DataFrame:
     end = F.col("block_offset") + F.sum("size").over(in_block)
     placed = with_block_offsets(blocks, "size").withColumn("end", end)
     start = F.col("end") - F.col("size")
-    return materialize(placed.select("group", "rows", start.alias("start"), "end"))
+    page = floor_div(F.row_number().over(in_block) - 1, _PAGE_GROUPS).alias("page")
+    return materialize(placed.select("group", "rows", start.alias("start"), "end", "block", page))
+
+
+def _pages(groups: DataFrame) -> DataFrame:
+    """Per page: its ``start`` and ``end``, its groups' ``starts``, and the ``next_end``."""
+    pages = groups.repartition("block").groupBy("block", "page")
+    spans = pages.agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.collect_list("start").alias("starts"),
+    )
+    next_end = F.lead("end").over(Window.partitionBy("block").orderBy("page"))
+    return materialize(spans.withColumn("next_end", F.coalesce(next_end, "end")))
 
 
 def _minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
@@ -105,11 +125,12 @@ def _minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
     total, largest = groups.agg(F.max("end"), F.max(F.col("end") - F.col("start"))).first()
     if total is None:
         return []
+    pages = _pages(groups)
     even_share = -(-total // shards)
     low, high = max(even_share, largest), even_share + largest
     while True:
         stride = (high - low) // 2**_HALVINGS_AT_ONCE + 1
-        fillings = _fill_greedily(groups, range(high, low - 1, -stride), shards, total)
+        fillings = _fill_greedily(pages, range(high, low - 1, -stride), shards, total)
         high = min(size for size, starts in fillings.items() if starts[-1] + size >= total)
         low = max(low, high - stride + 1)
         if low == high:
@@ -121,24 +142,57 @@ def _minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
 
 
 def _fill_greedily(
-    groups: DataFrame, capacities: range, shards: int, total: int
+    pages: DataFrame, capacities: range, shards: int, total: int
 ) -> dict[int, list[int]]:
     """For each capacity, where the shards start if each takes all the groups that fit."""
     fillings = {capacity: [0] for capacity in capacities}
-    for _ in range(shards - 1):
-        overflows = {capacity: starts[-1] + capacity for capacity, starts in fillings.items()}
-        holders = _starts_of_groups_at(groups, {at for at in overflows.values() if at < total})
-        for capacity, overflow in overflows.items():
-            fillings[capacity].append(holders.get(overflow, total))
+    while reached := {size: cuts[-1] for size, cuts in fillings.items() if len(cuts) < shards}:
+        steps = min(_SHARDS_AT_ONCE, shards - min(map(len, fillings.values())))
+        ahead = _pages_ahead(pages, reached, steps, total)
+        for capacity, starts in ahead.select("capacity", _next_starts(steps, total)).collect():
+            fillings[capacity] += starts[: shards - len(fillings[capacity])]
     return fillings
 
 
-def _starts_of_groups_at(groups: DataFrame, positions: set[int]) -> dict[int, int]:
-    """The start of the group that holds each position. Files far from them are not read."""
-    if not positions:
-        return {}
-    start, end = F.col("start"), F.col("end")
-    near = groups.where((start <= max(positions)) & (end > min(positions)))
-    wanted = constant(list(positions), "array<long>")
-    inside = F.filter(wanted, lambda position: (start <= position) & (position < end))
-    return dict(near.select(F.explode(inside), start).collect())
+def _pages_ahead(pages: DataFrame, reached: dict[int, int], steps: int, total: int) -> DataFrame:
+    """Per ``capacity`` and the start it has ``reached``, the ``pages`` its next cuts should lie in.
+
+    Shards filled to the brim would end whole capacities further on, and real ones end a little
+    earlier. So the page at each such place is fetched with the one before it.
+    """
+    start, next_end = F.col("start"), F.col("next_end")
+
+    def needs_page(filling: Column) -> Column:
+        size = filling["capacity"]
+        step = ceil_div(F.greatest(start - filling["reached"], F.lit(1)), size)
+        brim = F.least(filling["reached"] + step * size, F.lit(total - 1))
+        return (step <= steps) & (brim < next_end)
+
+    nearest = min(total - 1, *(at + size for size, at in reached.items()))
+    farthest = max(at + steps * size for size, at in reached.items())
+    fillings = constant(
+        [{"capacity": size, "reached": at} for size, at in reached.items()],
+        "array<struct<capacity: long, reached: long>>",
+    )
+    return (
+        pages.where((start <= farthest) & (next_end > nearest))
+        .select(F.inline(F.filter(fillings, needs_page)), "start", "end", "starts")
+        .groupBy("capacity", "reached")
+        .agg(F.collect_list(F.struct("start", "end", "starts")).alias("pages"))
+    )
+
+
+def _next_starts(steps: int, total: int) -> Column:
+    """The starts of the shards after the one ``reached``: at least one, and all within ``pages``."""
+
+    def start_of_group_at(position: Column) -> Column:
+        holding = F.filter("pages", lambda page: position.between(page["start"], page["end"] - 1))
+        earlier = F.filter(F.get(holding, 0)["starts"], lambda start: start <= position)
+        return F.when(position >= total, total).otherwise(F.array_max(earlier))
+
+    def fill_one(starts: Column, _: Column) -> Column:
+        overflow = F.element_at(starts, -1) + F.col("capacity")
+        return F.concat(starts, F.array(let(overflow, start_of_group_at)))
+
+    filled = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("reached"), fill_one)
+    return F.array_compact(F.slice(filled, 2, steps))

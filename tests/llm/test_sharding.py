@@ -38,6 +38,37 @@ def test_no_contiguous_cut_has_a_smaller_largest_shard(spark, sizes, shards):
     assert max(loads.values()) == least_capacity(sizes, shards)
 
 
+def shards_needed(sizes, capacity):
+    count, room = 0, 0
+    for size in sizes:
+        count, room = (count, room - size) if size <= room else (count + 1, capacity - size)
+    return count
+
+
+@pytest.mark.parametrize(("groups", "rare_size", "shards"), [(5000, 60, 500), (80_000, 1000, 200)])
+def test_hundreds_of_shards_are_cut_exactly_in_few_jobs(spark, groups, rare_size, shards):
+    chance = random.Random(shards)
+    sizes = [rare_size if chance.random() < 0.01 else chance.randint(1, 30) for _ in range(groups)]
+    rows = table(spark, "order long, size long", enumerate(sizes))
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    sharded = assign_shards(rows, shards, F.col("size"), F.col("order"), F.col("order"))
+    assert len(set(tracker.getJobIdsForGroup()) - before) < shards
+    loads = dict(rows_of(sharded.groupBy("shard").sum("size")))
+    assert sorted(loads) == list(range(shards)) and sum(loads.values()) == sum(sizes)
+    assert shards_needed(sizes, max(loads.values()) - 1) > shards
+
+
+def test_a_group_with_a_third_of_the_rows_fills_a_shard_alone(spark):
+    rows = spark.range(30_000)
+    group = F.when(F.col("id") % 3 > 0, F.col("id"))
+    sharded = assign_shards(rows, 8, F.lit(1), group, F.col("id"))
+    slots = sharded.groupBy("shard").agg(F.count("*"), F.count_distinct("slot"), F.max("slot") + 1)
+    counts = {shard: set(numbers) for shard, *numbers in rows_of(slots)}
+    assert counts[0] == {10_000} and all(len(same) == 1 for same in counts.values())
+    assert len(counts) == 8 and max(map(max, counts.values())) == 10_000
+
+
 def test_copies_stay_together_and_every_row_is_written_in_its_slot(spark, tmp_path):
     rows = [(1, "æø"), (2, None), (3, "a longer text"), (4, "æø"), (4, "æø"), (5, ""), (None, "z")]
     docs = documents(spark, rows)
