@@ -20,8 +20,9 @@ from tagflow.llm.documents import (
     with_findings,
 )
 from tagflow.llm.expressions import constant, or_empty, total
+from tagflow.llm.probing import with_known_hash
 from tagflow.llm.spans import merge_spans, replace_spans
-from tagflow.llm.word_windows import with_known_hash, word_windows
+from tagflow.llm.word_windows import word_windows
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.session import materialize
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagflow.llm.documents import document_text, keyed_texts, with_findings
 from tagflow.llm.expressions import let, or_empty
-from tagflow.operators.joins import broadcast_if_small
+from tagflow.llm.probing import join_few
 from tagflow.session import materialize
 
 _VARIANTS_PER_BATCH = 100_000
@@ -111,7 +111,7 @@ def _segments(line: Column, chars: Column, max_edits: int) -> Column:
 
 def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each first occurrence that is within the bound of an earlier line."""
-    suspects = materialize(lines.join(broadcast_if_small(_ranked_suspects(firsts)), "place"))
+    suspects = materialize(join_few(lines, _ranked_suspects(firsts), "place"))
     gaps = ", ".join(f"gap_{slot} int" for slot in range(max_edits))
     variants = suspects.select("rank", "line").mapInArrow(
         partial(_emit_variants, max_edits=max_edits), f"rank long, variant long, {gaps}"
@@ -134,7 +134,7 @@ def _ranked_suspects(firsts: DataFrame) -> DataFrame:
     """
     segments = firsts.select("place", F.explode(F.array_distinct("segments")).alias("segment"))
     shared = segments.groupBy("segment").count().where(F.col("count") > 1).select("segment")
-    places = segments.join(broadcast_if_small(shared), "segment", "left_semi").select("place")
+    places = join_few(segments, shared, "segment", "left_semi").select("place")
     return places.distinct().orderBy("place").withColumn("rank", F.monotonically_increasing_id())
 
 
@@ -148,7 +148,7 @@ def _join_variants(variants: DataFrame, max_edits: int) -> DataFrame:
     """
     several_lines = (F.min("rank") < F.max("rank")).alias("shared")
     shared = variants.groupBy("variant").agg(several_lines).where("shared").select("variant")
-    met = materialize(variants.join(broadcast_if_small(shared), "variant", "left_semi"))
+    met = materialize(join_few(variants, shared, "variant", "left_semi"))
 
     gaps = [F.col(f"gap_{slot}") for slot in range(max_edits)]
     deletions = reduce(add, ((gap != _NO_GAP).cast("int") for gap in gaps))

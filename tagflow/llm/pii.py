@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tagflow.llm.documents import keyed_texts, with_findings
 from tagflow.llm.expressions import let, or_empty, total
-from tagflow.llm.spans import find_matches
-from tagflow.llm.word_windows import with_known_hash, word_windows
+from tagflow.llm.probing import count_known_hashes
+from tagflow.llm.spans import find_matches, redact
+from tagflow.llm.word_windows import word_windows
 from tagflow.session import materialize
 
 DISCOVERED = "identifier"
@@ -63,9 +64,34 @@ def find_personal_data(
     Discovered spans have the kind ``identifier`` and overlap no base span.
 
     ``seeds`` may name further known identifiers in a column ``value``. A null or empty text has no
-    spans, and other odd rows follow the rules of :mod:`tagflow.llm`. To mask what was found, pass
-    the spans to :func:`tagflow.llm.spans.redact`.
+    spans, and other odd rows follow the rules of :mod:`tagflow.llm`.
     """
+    spans = _spans_by_document(docs, seeds, bootstrap)
+    return with_findings(docs, spans, lambda found: {"pii_spans": or_empty(found["spans"])})
+
+
+def mask_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """``docs`` with a mask in ``text`` over all that :func:`find_personal_data` finds.
+
+    Rows without a finding, null texts among them, come back exactly as they were.
+    """
+    spans = _spans_by_document(docs, seeds, bootstrap)
+    return with_findings(docs, spans, lambda found: {"text": redact(F.col("text"), found["spans"])})
+
+
+def learn_patterns(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """What :func:`find_personal_data` learns: each ``phrase``, its ``side`` and ``confidence``."""
+    texts = keyed_texts(docs)
+    patterns = _confident_patterns(texts, materialize(_mentions(texts, seeds)), bootstrap)
+    return patterns.select("pattern.phrase", "pattern.side", "confidence")
+
+
+def _spans_by_document(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """One row per ``doc`` with personal data, holding its sorted ``spans``."""
     texts = keyed_texts(docs)
     mentions = materialize(_mentions(texts, seeds))
     patterns = _confident_patterns(texts, mentions, bootstrap)
@@ -83,18 +109,7 @@ def find_personal_data(
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
     )
-    return with_findings(
-        docs, materialize(per_document), lambda found: {"pii_spans": or_empty(found["spans"])}
-    )
-
-
-def learn_patterns(
-    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
-) -> DataFrame:
-    """What :func:`find_personal_data` learns: each ``phrase``, its ``side`` and ``confidence``."""
-    texts = keyed_texts(docs)
-    patterns = _confident_patterns(texts, materialize(_mentions(texts, seeds)), bootstrap)
-    return patterns.select("pattern.phrase", "pattern.side", "confidence")
+    return materialize(per_document)
 
 
 def _mentions(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
@@ -194,7 +209,7 @@ def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataF
         .where(F.col("values") >= bootstrap.min_support)
         .withColumn("hash", F.xxhash64(F.split("pattern.phrase", " ")))
     )
-    uses = with_known_hash(_phrases(texts), varied).groupBy("hash").count()
+    uses = count_known_hashes(_phrases(texts), varied)
     specific = F.col("mentions") >= bootstrap.min_specificity * F.zeroifnull("count")
     patterns = materialize(varied.join(uses, "hash", "left").where(specific).select("pattern"))
     return edges.drop("mentions").join(patterns, "pattern", "left_semi")

@@ -1,16 +1,8 @@
-"""Every run of a few words in a corpus, and how to probe those without shuffling them."""
-
-from functools import reduce
-from math import ceil
+"""Every run of a few words in a corpus."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.session import materialize
-
-# About 130 MB as Spark's hash table of long keys.
-MAX_BROADCAST_HASHES = 2**22
-
 
 def word_windows(rows: DataFrame) -> DataFrame:
     """Replace ``words`` by each ``window`` of ``width`` of them, its ``start`` and ``hash``."""
@@ -19,20 +11,3 @@ def word_windows(rows: DataFrame) -> DataFrame:
     window = F.slice("words", F.col("start") + 1, F.col("width"))
     windows = rows.withColumn("start", F.explode(starts)).withColumn("window", window)
     return windows.withColumn("hash", F.xxhash64("window")).drop("words")
-
-
-def with_known_hash(
-    rows: DataFrame, known: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
-) -> DataFrame:
-    """The ``rows`` whose 64-bit ``hash`` is also a ``hash`` of ``known``. They are never shuffled.
-
-    The known hashes are counted and then broadcast. If there are more than ``max_broadcast``, they
-    are dealt into parts of about that many, and ``rows`` is scanned once per part.
-    """
-    hashes = materialize(known.select("hash").distinct())
-    parts = max(1, ceil(hashes.count() / max_broadcast))
-    if parts == 1:
-        return rows.join(F.broadcast(hashes), "hash", "left_semi")
-    shares = (hashes.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts))
-    found = [materialize(rows.join(F.broadcast(share), "hash", "left_semi")) for share in shares]
-    return reduce(DataFrame.unionByName, found)

@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from tagflow.llm.decontamination import decontaminate, find_contamination
-from tagflow.llm.word_windows import with_known_hash
+from tagflow.llm.probing import with_known_hash
 from tests.helpers import assert_rows, plan_of, table
 from tests.llm.corpus import assert_passed_through, documents
 
@@ -67,8 +67,8 @@ def test_a_very_long_text_is_scanned_to_its_end_and_an_empty_benchmark_hits_noth
         assert_rows(found.select("n_words", "n_hit"), [(400_002, hits)])
 
 
-def test_a_hash_set_over_the_bound_is_broadcast_in_parts(spark):
+def test_a_hash_set_over_the_bound_gives_the_same_rows(spark):
     rows, known = spark.range(-50, 50).toDF("hash"), spark.range(-30, 300, 7).toDF("hash")
     assert "hashpartitioning" not in plan_of(with_known_hash(rows, known))
-    in_parts = with_known_hash(rows.withColumn("other", F.lit(1)), known, max_broadcast=20)
-    assert_rows(in_parts, [(value, 1) for value in range(-30, 50, 7)])
+    sifted = with_known_hash(rows.withColumn("other", F.lit(1)), known, max_broadcast=20)
+    assert_rows(sifted, [(value, 1) for value in range(-30, 50, 7)])
