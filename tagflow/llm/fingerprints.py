@@ -100,6 +100,20 @@ def locate_edits(versions: DataFrame, old: str = "old_tree", new: str = "new_tre
     )
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The :func:`locate_edits` between two tables of ``doc_id`` and ``tree``; no text is needed.
+
+    A document that only one of them has is removed or added as a whole. Of several trees under
+    one id, that with the greatest root counts, and null is an id like any other.
+    """
+    tree, root = F.col("tree"), F.col("tree.root")
+    both = old.select("doc_id", tree, root.alias("old_root")).unionByName(
+        new.select("doc_id", tree, root.alias("new_root")), allowMissingColumns=True
+    )
+    trees = (F.max_by(tree, f"{side}_root").alias(f"{side}_tree") for side in ("old", "new"))
+    return locate_edits(both.groupBy("doc_id").agg(*trees))
+
+
 def _without_counterpart(nodes: DataFrame) -> DataFrame:
     """The nodes that the other version lacks, or that are ``matched`` there but in another order.
 

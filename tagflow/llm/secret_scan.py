@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.llm.documents import document_key, document_text
+from tagflow.llm.documents import document_key, document_text, with_findings
 from tagflow.llm.expressions import constant, let
 from tagflow.llm.forest import Forest
-from tagflow.llm.spans import find_matches
+from tagflow.llm.spans import find_matches, redact
 from tagflow.session import materialize
 
 # Words that placeholders, variable names and examples are made of, and that random strings are not.
@@ -101,35 +101,9 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``before`` and ``after`` it. A candidate inside another is left out. A null or empty text has
     none, repeated rows count once, and other columns are dropped.
     """
-    where = F.lit(None) if path is None else F.col(path)
-    texts = docs.select(
-        document_key(), where.cast("string").alias("path"), document_text().alias("text")
-    )
-    lead_in = F.coalesce(
-        *(
-            F.when(F.col("kind") == rule, F.regexp_extract("value", rf"\A{pattern}", 0))
-            for rule, pattern in _LEAD_INS.items()
-        ),
-        F.lit(""),
-    )
-    skipped = F.length("lead_in")
-    trimmed = (
-        find_matches(texts, _RULES)
-        .withColumn("lead_in", lead_in)
-        .withColumns(
-            {
-                "value": F.substr("value", skipped + 1),
-                "start": F.col("start") + skipped,
-                "before": F.concat("before", "lead_in"),
-            }
-        )
-    )
-    precedence = F.array_position(F.lit(list(_RULES)), F.col("kind"))
-    in_order = Window.partitionBy("doc", "path").orderBy("start", F.desc("end"), precedence)
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    outermost = trimmed.withColumn("outer", F.col("end") > F.zeroifnull(reached)).where("outer")
     rule = F.col("kind").alias("rule")
-    return outermost.select("doc.doc_id", "path", rule, "value", "start", "end", "before", "after")
+    found = _candidates(docs, path)
+    return found.select("doc.doc_id", "path", rule, "value", "start", "end", "before", "after")
 
 
 def fit_secret_model(
@@ -166,8 +140,7 @@ def scan_secrets(
     """Every candidate with its ``score`` from 0 to 1, and ``is_secret`` from the threshold on.
 
     The report leaks nothing: in place of the value and its context it has ``value_sha256``. Odd
-    rows are treated as in :func:`find_candidates`, and an empty table gives no rows. To mask the
-    secrets, pass their spans to :func:`tagflow.llm.spans.redact`.
+    rows are treated as in :func:`find_candidates`, and an empty table gives no rows.
     """
     score = model.forest.probability(model.features.column())
     return (
@@ -178,6 +151,52 @@ def scan_secrets(
     )
 
 
+def mask_secrets(
+    docs: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """``docs`` with a mask in ``text`` over all that :func:`scan_secrets` takes for a secret.
+
+    Rows without one, null texts among them, come back exactly as they were. A document that lies
+    under several paths loses, under all of them, what is a secret under any.
+    """
+    score = model.forest.probability(model.features.column())
+    secret = F.when(score >= threshold, F.struct("start", "end")).alias("span")
+    judged = _candidates(docs, path).select("doc", secret)
+    spans = materialize(judged.groupBy("doc").agg(F.collect_set("span").alias("spans")))
+    return with_findings(docs, spans, lambda found: {"text": redact(F.col("text"), found["spans"])})
+
+
+def _candidates(docs: DataFrame, path: str | None) -> DataFrame:
+    """The outermost matches of the rules in each ``doc``, cut to the candidate itself."""
+    where = F.lit(None) if path is None else F.col(path)
+    texts = docs.select(
+        document_key(), where.cast("string").alias("path"), document_text().alias("text")
+    )
+    lead_in = F.coalesce(
+        *(
+            F.when(F.col("kind") == rule, F.regexp_extract("value", rf"\A{pattern}", 0))
+            for rule, pattern in _LEAD_INS.items()
+        ),
+        F.lit(""),
+    )
+    skipped = F.length("lead_in")
+    trimmed = (
+        find_matches(texts, _RULES)
+        .withColumn("lead_in", lead_in)
+        .withColumns(
+            {
+                "value": F.substr("value", skipped + 1),
+                "start": F.col("start") + skipped,
+                "before": F.concat("before", "lead_in"),
+            }
+        )
+    )
+    precedence = F.array_position(F.lit(list(_RULES)), F.col("kind"))
+    in_order = Window.partitionBy("doc", "path").orderBy("start", F.desc("end"), precedence)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return trimmed.withColumn("outer", F.col("end") > F.zeroifnull(reached)).where("outer")
+
+
 def _words(name: str) -> Column:
     """The lower-case words of a column, with names like ``apiKey`` and ``API_KEY`` taken apart."""
     pattern = F.lit(r"\p{Lu}?\p{Ll}++|\p{Lu}++")
