@@ -86,8 +86,9 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make ``rows`` the whole table. Passing the table's own rows compacts many appends."""
+        state = self._state()
         folders = {partition: [folder] for partition, folder in self._write(rows).items()}
-        self._commit(_State(folders, self.progress), progress)
+        self._commit(_State(folders, state.progress, state.steps), progress)
 
     def merge(
         self,

@@ -112,6 +112,16 @@ def test_replaced_folders_stay_for_their_readers_and_are_listed(spark, tmp_path)
     assert all(Path(retired).name in file for file in earlier.inputFiles())
 
 
+@pytest.mark.parametrize("appends", [2, 3])
+def test_a_replacement_takes_effect_after_any_number_of_steps(spark, tmp_path, appends):
+    numbers = SnapshotTable(spark, str(tmp_path), "id bigint")
+    for number in range(appends):
+        numbers.append(spark.range(number, number + 1), progress=number)
+    numbers.replace(numbers.read().select((F.col("id") + 10).alias("id")))
+    assert_rows(numbers.read(), [(number + 10,) for number in range(appends)])
+    assert numbers.progress == appends - 1
+
+
 def test_a_retest_wins_even_without_a_value(spark, tmp_path):
     items = [
         (1, "S", at(0), "ash", 1.0, "%", None),
