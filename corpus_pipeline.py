@@ -33,6 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines within one edit of an earlier one, and documents that are then blank.
 
+    An edit concerns a word or a character, by the rules of :func:`dedup_lines`.
     ``n_chars`` is counted anew. Rows that repeat in id and text are left for the next stage.
     """
     configure(spark)

@@ -1,13 +1,17 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Two lines are within ``k`` edits only if deleting at most ``k`` characters from each can make them
+Two lines are within ``k`` edits only if deleting at most ``k`` units from each can make them
 equal (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Lines
 therefore emit their deletion variants as hashes, equal variants are joined, the edit distance of
 the pairs is verified, and the later line of a pair goes.
+
+One join serves two units. Words find reworded lines. Characters find what words cannot: a lost
+space, or a typo in a line of few words or in a script that is written without spaces.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from hashlib import blake2b
 from itertools import combinations
 from operator import add
 from os.path import commonprefix
@@ -24,16 +28,20 @@ from tagflow.session import materialize
 
 _VARIANTS_PER_BATCH = 100_000
 _NO_GAP = -1
+_WORDS_PER_EDIT = 10
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number as ``lines_removed``.
 
     A line goes if any earlier line, in its own document or one before it, is at most ``max_edits``
-    insertions, deletions or substitutions of a character away. That earlier line may itself have
-    gone. Blank lines are layout and stay. A document that loses every line stays, as empty text.
+    insertions, deletions or substitutions away, either of words or of characters. That earlier
+    line may itself have gone. Blank lines are layout and stay. A document that loses every line
+    stays, as empty text. Spaces, tabs and carriage returns separate words.
+
+    The line that goes must have ten words for each word edit.
 
-    A line of ``n`` characters has about ``n ** max_edits`` variants, so a bound above 1 suits only
+    A line of ``n`` units has about ``n ** max_edits`` variants, so a bound above 1 suits only
     corpora of short lines. Nulls, ties, repeated rows, extra columns and empty tables follow the
     rules of :mod:`tagflow.llm`; a repeated row does not count as repeating its own lines.
     """
@@ -50,7 +58,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     return with_findings(docs, materialize(per_document), _rebuilt)
 
 
-def within_edits(left: str, right: str, bound: int) -> bool:
+def within_edits(left: Sequence[str], right: Sequence[str], bound: int) -> bool:
     """Whether the edit distance is at most ``bound``, in time linear in the length."""
     if left == right:
         return True
@@ -67,6 +75,26 @@ def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")) == ""
 
 
+def _words(line: Column) -> Column:
+    for space in "\t\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _units(line: str, by_word: bool) -> Sequence[str]:
+    """The line's characters, or the same words as :func:`_words` gives."""
+    if not by_word:
+        return line
+    return list(filter(None, line.replace("\t", " ").replace("\r", " ").split(" ")))
+
+
+def _allowed_edits(size: Column, by_word: bool, max_edits: int) -> Column:
+    """By how many edits a line of ``size`` units may differ from the line that it repeats."""
+    if not by_word:
+        return F.lit(max_edits)
+    return F.least((size / _WORDS_PER_EDIT).cast("int"), F.lit(max_edits))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, with a ``place`` that sorts in corpus order."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -76,65 +104,85 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _first_occurrences(lines: DataFrame, max_edits: int) -> DataFrame:
     """The first ``place`` of each line, by a 128-bit hash. Copies collapse before the shuffle."""
-    hashed = lines.withColumn("chars", F.length("line")).select(
+    hashed = lines.withColumns({"chars": F.length("line"), "words": _words(F.col("line"))}).select(
         "place",
         F.xxhash64("line").alias("high"),
         F.xxhash64(F.lit(1), "line").alias("low"),
-        _segments(F.col("line"), F.col("chars"), max_edits).alias("segments"),
+        _segments(F.col("line"), F.col("chars"), False, max_edits).alias("char_segments"),
+        _segments(F.col("words"), F.size("words"), True, max_edits).alias("word_segments"),
     )
     firsts = hashed.groupBy("high", "low").agg(
-        F.min("place").alias("place"), F.first("segments").alias("segments")
+        F.min("place").alias("place"),
+        F.first("char_segments").alias("char_segments"),
+        F.first("word_segments").alias("word_segments"),
     )
-    return firsts.select("place", "segments")
+    return firsts.drop("high", "low")
 
 
-def _segments(line: Column, chars: Column, max_edits: int) -> Column:
+def _segments(units: Column, size: Column, by_word: bool, max_edits: int) -> Column:
     """A few hashes, of which two lines within the edit bound always share one.
 
     Cut the shorter line into ``max_edits + 1`` segments. One of them is untouched, and stands in
     the longer line shifted by no more than the edits around it allow (Li et al., "Pass-Join",
     VLDB 2012). A line does not know its partner's length, so it plays each possible part.
+    One that is too short to have a partner gets null.
     """
+    cut = F.slice if by_word else F.substring
     count = max_edits + 1
     hashes = []
     for surplus in range(count):
-        shorter = (chars - surplus).cast("long")
+        shorter = F.greatest(size - surplus, F.lit(0)).cast("long")
         for index in range(count):
             start, end = ((shorter * edge / count).cast("int") for edge in (index, index + 1))
             edits_after = max_edits - index
             lowest, highest = max(-index, surplus - edits_after), min(index, surplus + edits_after)
             for shift in range(lowest, highest + 1):
-                segment = F.substring(line, start + (shift + 1), end - start)
+                segment = cut(units, F.greatest(start + (shift + 1), F.lit(1)), end - start)
                 hashes.append(F.xxhash64(shorter, F.lit(index), segment))
-    return F.array(*hashes)
+    return F.when(_allowed_edits(size + max_edits, by_word, max_edits) > 0, F.array(*hashes))
 
 
 def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each first occurrence that is within the bound of an earlier line."""
-    suspects = materialize(join_few(lines, _ranked_suspects(firsts), "place"))
+    word_edits = _allowed_edits(F.size(_words(F.col("line"))), True, max_edits)
+    char_edits = _allowed_edits(F.length("line"), False, max_edits)
+    bound = F.when(F.col("by_word"), word_edits).otherwise(char_edits)
+    suspects = join_few(lines, _ranked_suspects(firsts), "place")
+    suspects = materialize(suspects.withColumn("bound", bound))
     gaps = ", ".join(f"gap_{slot} int" for slot in range(max_edits))
-    variants = suspects.select("rank", "line").mapInArrow(
+    variants = suspects.select("rank", "line", "by_word").mapInArrow(
         partial(_emit_variants, max_edits=max_edits), f"rank long, variant long, {gaps}"
     )
     earlier = suspects.select(F.col("rank").alias("earlier"), F.col("line").alias("earlier_line"))
     pairs = _join_variants(variants, max_edits).join(earlier, "earlier").join(suspects, "rank")
 
     @F.arrow_udf("boolean")
-    def is_near(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        near = map(partial(within_edits, bound=max_edits), lefts.to_pylist(), rights.to_pylist())
-        return pa.array(near, pa.bool_())
+    def is_near(lefts: pa.Array, rights: pa.Array, by_word: pa.Array, bounds: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (lefts, rights, by_word, bounds))
+        return pa.array(map(_is_near, *columns), pa.bool_())
+
+    near = pairs.where(is_near("line", "earlier_line", "by_word", "bound"))
+    return materialize(near.select("place"))
 
-    return materialize(pairs.where(is_near("line", "earlier_line")).select("place"))
+
+def _is_near(left: str, right: str, by_word: bool, bound: int) -> bool:
+    return bound > 0 and within_edits(_units(left, by_word), _units(right, by_word), bound)
 
 
 def _ranked_suspects(firsts: DataFrame) -> DataFrame:
     """The lines that share a segment with another, with a ``rank`` that rises with their ``place``.
 
-    No other line can have a partner, so leaving out their variants loses nothing.
+    No other line can have a partner, so leaving out their variants loses nothing. A line has a row
+    for each unit in which it shares a segment, and ``by_word`` tells them apart.
     """
-    segments = firsts.select("place", F.explode(F.array_distinct("segments")).alias("segment"))
+
+    def listed(name: str, by_word: bool) -> DataFrame:
+        segment = F.explode(F.array_distinct(name)).alias("segment")
+        return firsts.select("place", F.lit(by_word).alias("by_word"), segment)
+
+    segments = listed("char_segments", False).union(listed("word_segments", True))
     shared = segments.groupBy("segment").count().where(F.col("count") > 1).select("segment")
-    places = join_few(segments, shared, "segment", "left_semi").select("place")
+    places = join_few(segments, shared, "segment", "left_semi").select("place", "by_word")
     return places.distinct().orderBy("place").withColumn("rank", F.monotonically_increasing_id())
 
 
@@ -172,8 +220,8 @@ def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterato
     names = ["rank", "variant", *(f"gap_{slot}" for slot in range(max_edits))]
     waiting, size = [], 0
     for batch in batches:
-        for rank, line in zip(batch["rank"].to_pylist(), batch["line"].to_pylist(), strict=True):
-            for hashes, gaps in _variants(line, max_edits):
+        for rank, line, by_word in zip(*batch.to_pydict().values(), strict=True):
+            for hashes, gaps in _variants(_codes(line, by_word), max_edits):
                 waiting.append(pa.record_batch([np.full(len(hashes), rank), hashes, *gaps], names))
                 size += len(hashes)
                 if size >= _VARIANTS_PER_BATCH:
@@ -183,19 +231,26 @@ def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterato
         yield pa.concat_batches(waiting)
 
 
-def _variants(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hash of every way to delete up to ``max_edits`` characters, and the gaps that leaves.
+def _codes(line: str, by_word: bool) -> np.ndarray:
+    """A 64-bit number for each unit: a character's code point, or a word's hash."""
+    if not by_word:
+        return np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+    hashes = (blake2b(word.encode(), digest_size=8).digest() for word in _units(line, by_word))
+    return np.frombuffer(b"".join(hashes), "<u8")
+
+
+def _variants(codes: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash of every way to delete up to ``max_edits`` units, and the gaps that leaves.
 
-    A gap is a position in the shortened line. The hash is a sum over characters and their
-    positions, so with running sums for each distance that a character can move to the left, a
+    A gap is a position in the shortened line. The hash is a sum over units and their
+    positions, so with running sums for each distance that a unit can move to the left, a
     variant costs a few additions and is never spelled out.
     """
-    codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
     size = len(codes)
     positions = np.arange(size, dtype=np.uint64)
     moves = np.arange(max_edits + 1, dtype=np.uint64)[:, None]
     sums = np.zeros((max_edits + 1, size + 1), np.uint64)
-    np.cumsum(_scramble(((positions - moves) << 32) | codes), axis=1, out=sums[:, 1:])
+    np.cumsum(_scramble(((positions - moves) << 32) ^ codes), axis=1, out=sums[:, 1:])
 
     yield sums[0, -1:].view(np.int64), np.full((max_edits, 1), _NO_GAP, np.int32)
     for count in range(max_edits):

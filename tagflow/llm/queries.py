@@ -50,7 +50,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
+    """Every document without the lines within one word or character edit of an earlier line."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return dedup_lines(docs).select("doc_id", "text", "lines_removed")
 

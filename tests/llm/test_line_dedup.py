@@ -8,7 +8,7 @@ from tagflow.llm.line_dedup import dedup_lines, within_edits
 from tagflow.operators.joins import BROADCAST_LIMIT
 from tagflow.session import settings
 from tests.helpers import assert_rows
-from tests.llm.corpus import assert_passed_through, documents
+from tests.llm.corpus import assert_passed_through, documents, prose
 
 RESULT = ("doc_id", "text", "lines_removed")
 
@@ -22,13 +22,22 @@ def edit_distance(left, right):
     return row[-1]
 
 
+def repeats(line, other, bound):
+    def within(left, right, edits):
+        return abs(len(left) - len(right)) <= edits and edit_distance(left, right) <= edits
+
+    word_edits = min(bound, len(line.split()) // 10)
+    if word_edits and within(line.split(), other.split(), word_edits):
+        return True
+    return within(line, other, bound)
+
+
 def brute_force(rows, bound):
     seen = set()
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            near = (other for other in seen if abs(len(other) - len(line)) <= bound)
-            if not line.strip() or all(edit_distance(line, other) > bound for other in near):
+            if not line.strip() or not any(repeats(line, other, bound) for other in seen):
                 kept.append(line)
             if line.strip():
                 seen.add(line)
@@ -60,6 +69,32 @@ def test_it_removes_what_comparing_all_pairs_removes(spark, bound, broadcast_byt
     assert_rows(result.select(*RESULT), brute_force(rows, bound))
 
 
+@pytest.mark.parametrize("bound", [1, 2])
+def test_word_edits_remove_what_comparing_all_pairs_removes(spark, bound):
+    chance, vocabulary = random.Random(bound), ["an", "ber", "co", "mé🙂"]
+    stems = [chance.choices(vocabulary, k=size) for size in (1, 2, 8, 9, 10, 11, 18, 19, 20, 21)]
+
+    def reworded():
+        words = list(chance.choice(stems))
+        for _ in range(chance.randint(0, 3)):
+            at, new = chance.randint(0, len(words)), chance.sample(vocabulary, chance.randint(0, 1))
+            words[at : at + chance.randint(0, 1)] = new
+        return chance.choice([" ", " ", "  ", "\t"]).join(words) + chance.choice(["", "\r"])
+
+    rows = [(doc_id, "\n".join(reworded() for _ in range(4))) for doc_id in range(50)]
+    result = dedup_lines(documents(spark, rows), bound)
+    assert_rows(result.select(*RESULT), brute_force(rows, bound))
+
+
+def test_a_long_line_goes_if_one_word_is_replaced_added_or_left_out(spark):
+    chance = random.Random(0)
+    head, tail = prose(chance, 30), prose(chance, 48)
+    middles = [" yesterday ", " today ", " late yesterday ", " ", "yesterday ", " next week "]
+    lines = [head + middle + tail for middle in middles]
+    expected = [(0, lines[0], 0), *((doc_id, "", 1) for doc_id in range(1, 5)), (5, lines[5], 0)]
+    assert_rows(dedup_lines(documents(spark, enumerate(lines))).select(*RESULT), expected)
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = "x" * 150_000
     rows = [
