@@ -29,6 +29,7 @@ from tagflow.session import materialize
 _VARIANTS_PER_BATCH = 100_000
 _NO_GAP = -1
 _WORDS_PER_EDIT = 10
+_CHARS_PER_EDIT = 11
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -39,7 +40,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     line may itself have gone. Blank lines are layout and stay. A document that loses every line
     stays, as empty text. Spaces, tabs and carriage returns separate words.
 
-    The line that goes must have ten words for each word edit.
+    Edits must be a small share of the line that goes: it needs ten words for each word edit, or
+    eleven characters for each character edit. A shorter line goes only as an exact repeat, so
+    "Step 2" stays after "Step 1".
 
     A line of ``n`` units has about ``n ** max_edits`` variants, so a bound above 1 suits only
     corpora of short lines. Nulls, ties, repeated rows, extra columns and empty tables follow the
@@ -90,9 +93,8 @@ def _units(line: str, by_word: bool) -> Sequence[str]:
 
 def _allowed_edits(size: Column, by_word: bool, max_edits: int) -> Column:
     """By how many edits a line of ``size`` units may differ from the line that it repeats."""
-    if not by_word:
-        return F.lit(max_edits)
-    return F.least((size / _WORDS_PER_EDIT).cast("int"), F.lit(max_edits))
+    per_edit = _WORDS_PER_EDIT if by_word else _CHARS_PER_EDIT
+    return F.least((size / per_edit).cast("int"), F.lit(max_edits))
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -39,13 +39,13 @@ def run(spark, stored, tmp_path):
 
 
 def test_pages_become_deduplicated_shards_and_sequences(spark, run, stored):
-    articles = [f"{ONE}<p>Thanks!", f"{ONE}<p>Thanks!", f"{TWO}<p>Thanks.", THREE]
+    articles = [f"{ONE}<p>Thanks!", f"{ONE}<p>Thanks!", f"{TWO}<p>Thanks.<p>Thanks!", THREE]
     pages = [(key, f"<nav>Home</nav><article><p>{html}") for key, html in enumerate(articles)]
     benchmark = stored(table(spark, "item_id long, text string", [(1, THREE)]))
     docs = run("extract-html", table(spark, "page_id long, html string", pages))
     docs = run("dedup-lines", run("dedup-documents", docs))
     docs = run("decontaminate", docs, "--benchmark", benchmark)
-    kept = [(0, f"{ONE}\nThanks!"), (2, TWO)]
+    kept = [(0, f"{ONE}\nThanks!"), (2, f"{TWO}\nThanks.")]
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in kept])
 
     shards = run("shard", docs, "--shards", "2")

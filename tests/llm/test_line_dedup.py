@@ -29,7 +29,7 @@ def repeats(line, other, bound):
     word_edits = min(bound, len(line.split()) // 10)
     if word_edits and within(line.split(), other.split(), word_edits):
         return True
-    return within(line, other, bound)
+    return within(line, other, min(bound, len(line) // 11))
 
 
 def brute_force(rows, bound):
@@ -59,7 +59,7 @@ def test_the_bounded_check_agrees_with_the_edit_distance(left, right, bound):
 @pytest.mark.parametrize(("bound", "broadcast_bytes"), [(0, 10**6), (1, 0), (2, 10**6)])
 def test_it_removes_what_comparing_all_pairs_removes(spark, bound, broadcast_bytes):
     chance = random.Random(bound)
-    stems = ["".join(chance.choices("abcé🙂", k=size)) for size in [*range(1, 14), 20, 21, 40]]
+    stems = ["".join(chance.choices("abcé🙂", k=size)) for size in [*range(1, 25), 33, 40]]
     rows = [
         (doc_id, "\n".join(mutated(chance, chance.choice(stems)) for _ in range(6)))
         for doc_id in chance.sample(range(-20, 200), 70)
@@ -95,6 +95,12 @@ def test_a_long_line_goes_if_one_word_is_replaced_added_or_left_out(spark):
     assert_rows(dedup_lines(documents(spark, enumerate(lines))).select(*RESULT), expected)
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    first, second = "St.\nAnd.\nStep 1\nChapter 11\nGo left", "It.\nUnd.\nStep 2\nChapter 12\nGo up"
+    result = dedup_lines(documents(spark, [(1, first), (2, second), (3, "Step 2\nStep 3")]))
+    assert_rows(result.select(*RESULT), [(1, first, 0), (2, second, 0), (3, "Step 3", 1)])
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = "x" * 150_000
     rows = [
