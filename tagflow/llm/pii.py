@@ -7,7 +7,9 @@ patterns reveal identifiers of forms that nobody listed, such as handles or cust
 Brin's DIPRE (WebDB 1998) and Pantel and Pennacchiotti's Espresso (ACL 2006).
 """
 
+import warnings
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +52,8 @@ class Bootstrap:
     """Of all uses of its words in the corpus, the share that must be next to an identifier."""
     decay: float = 0.9
     """The trust in an identifier, as a share of the confidence in its best pattern."""
-    max_iterations: int = 5
+    max_iterations: int | None = None
+    """By default the passes go on until the scores settle. A limit that ends them first warns."""
 
 
 def find_personal_data(
@@ -173,7 +176,7 @@ def _confident_patterns(texts: DataFrame, mentions: DataFrame, bootstrap: Bootst
     edges = materialize(_graph(texts, mentions, bootstrap))
     trusted = edges.withColumn("trust", F.col("is_seed").cast("double"))
     settled_at = 0.0
-    for _ in range(max(1, bootstrap.max_iterations)):
+    for passes in count(1):
         scored = trusted.groupBy("pattern").agg(
             (F.sum("trust") / (F.count("*") + 1)).alias("confidence"),
             F.count_if(F.col("trust") > 0).alias("support"),
@@ -184,6 +187,14 @@ def _confident_patterns(texts: DataFrame, mentions: DataFrame, bootstrap: Bootst
         reached = patterns.agg(F.sum("confidence")).first()[0] or 0.0
         if reached - settled_at < 1e-3:
             break
+        if bootstrap.max_iterations is not None and passes >= bootstrap.max_iterations:
+            warnings.warn(
+                f"max_iterations={bootstrap.max_iterations} ended the bootstrap before its scores "
+                "settled, so identifiers may be missed",
+                RuntimeWarning,
+                stacklevel=2,
+            )
+            break
         settled_at = reached
         vouched = edges.join(patterns, "pattern")
         best = vouched.groupBy("value").agg(F.max("confidence").alias("best"))

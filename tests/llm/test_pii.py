@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagflow.llm.pii import BASE_KINDS, Bootstrap, find_personal_data, learn_patterns
@@ -72,6 +73,21 @@ def test_patterns_learned_from_seeds_discover_other_identifiers_step_by_step(spa
     assert_rows(found.select(redact(F.col("text"), F.col("pii_spans"), "#")), zip(expected))
 
 
+def test_a_pattern_that_qualifies_only_in_the_seventh_pass_is_found(spark):
+    texts = [f"Reach user{n}@mail.example" for n in range(24)]
+    texts += [f"{cue} fox_{n}1" for cue in ("Reach", "Account") for n in range(23)]
+    texts += [f"Account KD-771{n}" for n in range(12)]
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    expected = ["Reach #"] * 47 + ["Account #"] * 35
+    assert_rows(found.select(redact(F.col("text"), F.col("pii_spans"), "#")), zip(expected))
+
+
+def test_a_limit_that_ends_the_bootstrap_early_is_reported(spark):
+    docs = documents(spark, [(n, f"Reach user{n}@mail.example") for n in range(4)])
+    with pytest.warns(RuntimeWarning, match="before its scores settled"):
+        learn_patterns(docs, bootstrap=Bootstrap(max_iterations=1))
+
+
 def test_given_seeds_induce_patterns_too(spark):
     docs = documents(spark, [(n, f"Patient number P-100{n}") for n in range(4)])
     seeds = table(spark, "value string", [("P-1000",), ("P-1001",), ("P-1002",), (None,)])
