@@ -45,36 +45,27 @@ class LatestResults(SnapshotTable):
     """One laboratory result per sample and parameter. A retest replaces the earlier result.
 
     A retest may concern a result of any age, so no partitioning confines a load to a part of the
-    table. Each load is therefore written as a delta, and every ``fan_in`` deltas of one level are
-    merged into one of the next. A row is rewritten once per level, which is logarithmic in the
-    number of loads, and reading settles the keys that the remaining deltas share.
+    table. Each load is therefore appended as Parquet, and reading picks the winner of each key.
+    Stored rows are rewritten only by :meth:`compact`.
 
     ``entered`` is the time by which results are dealt into daily loads. Results from before
     ``first_day``, or without a time, count as entered on the day before it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, first_day: TimeLike, fan_in: int = 4
-    ) -> None:
-        if fan_in < 2:
-            raise ValueError(f"At least two deltas must be merged at a time, not {fan_in}")
+    def __init__(self, spark: SparkSession, path: str, first_day: TimeLike) -> None:
         super().__init__(spark, path, schemas.LAB_ITEMS)
         self.entered = F.greatest("created", time_literal(as_datetime(first_day) - DAY))
-        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         return self._winners(super().read()).select(*self._schema.names)
 
     def upsert(self, load: DataFrame, day: int | None = None) -> None:
-        """Add a load in one atomic step, together with the lowest levels if they are full."""
-        state = self._state()
-        full = []
-        while len(state.folders.get(level := str(len(full)), [])) >= self._fan_in - 1:
-            full.append(level)
-        written = self._write(self._winners(self._read(state, full).unionByName(load)))
-        state.folders |= {merged: [] for merged in full}
-        state.folders.setdefault(level, []).extend(written.values())
-        self._commit(state, day)
+        """Add a load in one atomic step."""
+        self.append(self._winners(load), day)
+
+    def compact(self) -> None:
+        """Rewrite the table without its replaced results, which makes reading it cheaper."""
+        self.replace(self.read())
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:

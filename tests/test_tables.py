@@ -136,17 +136,21 @@ def test_a_retest_wins_even_without_a_value(spark, tmp_path):
     assert_rows(read_current(spark, f"{tmp_path}/quarantine"), [items[4]])
 
 
-def test_retests_are_added_as_deltas_and_compacted_level_by_level(spark, tmp_path):
+def test_retests_are_appended_and_rewritten_only_by_compaction(spark, tmp_path):
     def result(day):
         return (day, f"S{day % 2}", at(day * DAY), "ash", float(day), "%", None)
 
     deltas = []
     for day in (3, 0, 5, 1, 4, 5):
-        latest = LatestResults(spark, str(tmp_path), first_day=at(0), fan_in=2)
+        latest = LatestResults(spark, str(tmp_path), first_day=at(0))
         latest.upsert(table(spark, schemas.LAB_ITEMS, [result(day)]), day)
         deltas.append({Path(file).parent for file in latest.read().inputFiles()})
-    assert [len(folders) for folders in deltas] == [1, 1, 2, 1, 2, 2]
-    assert deltas[3] < deltas[5]
+    assert [len(folders) for folders in deltas] == [1, 2, 3, 4, 5, 6]
+    assert all(deltas[load] < deltas[load + 1] for load in range(5))
+    assert_rows(latest.read(), [result(4), result(5)])
+
+    latest.compact()
+    assert_rows(spark.read.parquet(*latest.read().inputFiles()), [result(4), result(5)])
     assert_rows(latest.read(), [result(4), result(5)])
 
     failure = F.raise_error(F.lit("made-up failure")).cast("string")
