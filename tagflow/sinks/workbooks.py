@@ -1,7 +1,9 @@
 """``.xlsx`` workbooks, written on the executors. A file appears only when it is complete."""
 
-from collections.abc import Iterator, Sequence
+import shutil
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ from tagflow.storage import Folder
 
 # Characters that would change the meaning of a path, and what stands for them in a name.
 _PATH_ESCAPES = {"%": "%25", "/": "%2F", "[": "%5B", "\\": "%5C"}
+_PIECES = "workbook string, sheet string, name string, row_count bigint"
+_MANIFEST = "file_name string, row_count bigint"
 
 
 def write_workbooks(rows: DataFrame, folder: str) -> DataFrame:
@@ -25,9 +29,18 @@ def write_workbooks(rows: DataFrame, folder: str) -> DataFrame:
 
     ``workbook`` is a path inside ``folder``. Returns a manifest of ``file_name`` and
     ``row_count``, the rows of all of a file's sheets.
+
+    Sheets are rendered in parallel, as pieces in a hidden staging folder. Only zipping a file's
+    pieces is left to one task.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    return _write_gathered(rows.repartition(tasks, "workbook"), folder)
+    target = Folder.at(rows.sparkSession, folder)
+    ordered = _in_order(rows.repartition(tasks, *SHEET))
+    with target.staging() as staging:
+        pieces = ordered.mapInArrow(partial(_render_sheets, staging=staging), _PIECES)
+        gathered = pieces.repartition(tasks, "workbook").sortWithinPartitions(*SHEET)
+        write = partial(_zip_pieces, staging=staging, target=target)
+        return checkpoint(gathered.mapInArrow(write, _MANIFEST))
 
 
 def write_sheet_workbooks(
@@ -85,10 +98,13 @@ def write_sheet_workbooks(
 def _write_gathered(rows: DataFrame, folder: str) -> DataFrame:
     """Like :func:`write_workbooks`, for rows that are partitioned by workbook already."""
     target = Folder.at(rows.sparkSession, folder)
-    ordered = rows.select(*SHEET, "row_no", "cells").sortWithinPartitions(*SHEET, "row_no")
     with target.staging() as staging:
         write = partial(_write_partition, staging=staging, target=target)
-        return checkpoint(ordered.mapInArrow(write, "file_name string, row_count bigint"))
+        return checkpoint(_in_order(rows).mapInArrow(write, _MANIFEST))
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.select(*SHEET, "row_no", "cells").sortWithinPartitions(*SHEET, "row_no")
 
 
 def _in_parts(rows: DataFrame, order_by: Sequence[str], rows_per_part: int) -> DataFrame:
@@ -120,11 +136,41 @@ def _write_partition(
 ) -> Iterator[pa.RecordBatch]:
     for workbook, parts in consecutive_groups(batches, "workbook"):
         sheets = ((name, _sheet_rows(rows)) for name, rows in consecutive_groups(parts, "sheet"))
-        draft = uuid4().hex
-        with staging.create(draft) as file:
-            row_count = xlsx.write_workbook(file, sheets)
-        staging.move(draft, target, workbook)
-        yield pa.record_batch({"file_name": [workbook], "row_count": [row_count]})
+        yield _publish(workbook, sheets, xlsx.write_sheet, staging, target)
+
+
+def _render_sheets(batches: Iterator[pa.RecordBatch], staging: Folder) -> Iterator[pa.RecordBatch]:
+    for workbook, parts in consecutive_groups(batches, "workbook"):
+        for sheet, rows in consecutive_groups(parts, "sheet"):
+            name = uuid4().hex
+            with staging.create(name) as file, pa.CompressedOutputStream(file, "zstd") as piece:
+                row_count = xlsx.write_sheet(piece, _sheet_rows(rows))
+            yield pa.record_batch(
+                {"workbook": [workbook], "sheet": [sheet], "name": [name], "row_count": [row_count]}
+            )
+
+
+def _zip_pieces(
+    batches: Iterator[pa.RecordBatch], staging: Folder, target: Folder
+) -> Iterator[pa.RecordBatch]:
+    def copy(part: BinaryIO, piece: dict) -> int:
+        with staging.open(piece["name"]) as file, pa.CompressedInputStream(file, "zstd") as source:
+            shutil.copyfileobj(source, part)
+        return piece["row_count"]
+
+    for workbook, parts in consecutive_groups(batches, "workbook"):
+        sheets = ((piece["sheet"], piece) for part in parts for piece in part.to_pylist())
+        yield _publish(workbook, sheets, copy, staging, target)
+
+
+def _publish(
+    workbook: str, sheets: Iterable[tuple], write: Callable, staging: Folder, target: Folder
+) -> pa.RecordBatch:
+    draft = uuid4().hex
+    with staging.create(draft) as file:
+        row_count = xlsx.write_workbook(file, sheets, write)
+    staging.move(draft, target, workbook)
+    return pa.record_batch({"file_name": [workbook], "row_count": [row_count]})
 
 
 def _sheet_rows(batches: Iterator[pa.RecordBatch]) -> xlsx.Rows:

@@ -3,7 +3,7 @@
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import BinaryIO
@@ -110,23 +110,26 @@ class WorkbookReader:
                     element.clear()
 
 
-def write_workbook(file: BinaryIO, sheets: Iterable[tuple[str, Rows]]) -> int:
-    """Write named sheets, whose rows ascend, and return the number of rows.
+def write_sheet(part: BinaryIO, rows: Rows) -> int:
+    """Write ascending rows and count them. Plain numbers become number cells, all else text."""
+    row_count = 0
+    part.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+    for row_count, (row_no, cells) in enumerate(rows, start=1):
+        if row_count > MAX_ROWS:
+            raise ValueError(f"A sheet holds at most {MAX_ROWS} rows")
+        part.write(_row_xml(row_no, cells).encode())
+    part.write(b"</sheetData></worksheet>")
+    return row_count
+
 
-    Plain numbers become number cells and everything else becomes text.
-    """
+def write_workbook(file: BinaryIO, sheets: Iterable[tuple], write: Callable = write_sheet) -> int:
+    """Zip sheets, each a name and the content for ``write``, and return the number of rows."""
     names, row_count = {}, 0
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for number, (name, rows) in enumerate(sheets, start=1):
+        for number, (name, content) in enumerate(sheets, start=1):
             names[number] = name
             with archive.open(f"xl/worksheets/sheet{number}.xml", "w") as part:
-                part.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-                for index, (row_no, cells) in enumerate(rows):
-                    if index == MAX_ROWS:
-                        raise ValueError(f"A sheet holds at most {MAX_ROWS} rows")
-                    part.write(_row_xml(row_no, cells).encode())
-                    row_count += 1
-                part.write(b"</sheetData></worksheet>")
+                row_count += write(part, content)
         for path, xml in _index_parts(names).items():
             with archive.open(path, "w") as part:
                 part.write(xml.encode())

@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tagflow import schemas, xlsx
 from tagflow.jobs import workbooks as jobs
 from tagflow.operators.sheets import Lookup, SheetMerge
 from tagflow.sinks.tables import read_current
-from tagflow.sinks.workbooks import write_sheet_workbooks
+from tagflow.sinks.workbooks import write_sheet_workbooks, write_workbooks
 from tagflow.sources.workbooks import MISSING_SHEET, scan_workbooks
+from tagflow.storage import Folder
 from tests.helpers import AWKWARD_TEXTS, assert_rows, rows_of, table
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -200,3 +202,24 @@ def test_merging_tags_again_changes_nothing_and_never_removes_one(spark, tmp_pat
         )
     later = jobs.upsert_allow_list(listed.limit(0), proposals.limit(0), str(tmp_path))
     assert_rows(later.drop("outcome"), [("old", None), ("both", "kg"), ("new", "m")])
+
+
+def test_the_sheets_of_one_workbook_are_rendered_by_several_tasks(spark, tmp_path, monkeypatch):
+    class Watched(Folder):
+        def __truediv__(self, name):
+            return Watched(self.filesystem, f"{self.path}/{name}")
+
+        def create(self, name):
+            (tmp_path / f"task-{TaskContext.get().taskAttemptId()}").touch()
+            return Folder.create(self, name)
+
+    monkeypatch.setattr("tagflow.sinks.workbooks.Folder", Watched)
+    sheets = {f"Line {n:02}": [(no, [f"é{n}", str(no)]) for no in (1, 2, 7)] for n in range(12)}
+    rows = [("a.xlsx", name, *row) for name, content in sheets.items() for row in content]
+    schema = "workbook string, sheet string, row_no long, cells array<string>"
+    manifest = write_workbooks(table(spark, schema, rows[::-1]), f"{tmp_path}/out")
+    assert_rows(manifest, [("a.xlsx", 36)])
+    assert len(list(tmp_path.glob("task-*"))) > 2
+    (written,) = (tmp_path / "out").iterdir()
+    reader = xlsx.WorkbookReader(io.BytesIO(written.read_bytes()))
+    assert [(name, list(reader.rows(name))) for name in reader.sheet_names] == [*sheets.items()]
