@@ -10,7 +10,7 @@ space, or a typo in a line of few words or in a script that is written without s
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from hashlib import blake2b
 from itertools import combinations
 from operator import add
@@ -27,6 +27,7 @@ from tagflow.llm.probing import join_few
 from tagflow.session import materialize
 
 _VARIANTS_PER_BATCH = 100_000
+_CACHED_WORDS = 2**15
 _NO_GAP = -1
 _WORDS_PER_EDIT = 10
 _CHARS_PER_EDIT = 11
@@ -220,25 +221,33 @@ def _join_variants(variants: DataFrame, max_edits: int) -> DataFrame:
 
 def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     names = ["rank", "variant", *(f"gap_{slot}" for slot in range(max_edits))]
+
+    def joined(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(np.concatenate, zip(*parts, strict=True))), names)
+
     waiting, size = [], 0
     for batch in batches:
         for rank, line, by_word in zip(*batch.to_pydict().values(), strict=True):
             for hashes, gaps in _variants(_codes(line, by_word), max_edits):
-                waiting.append(pa.record_batch([np.full(len(hashes), rank), hashes, *gaps], names))
+                waiting.append((np.full(len(hashes), rank), hashes, *gaps))
                 size += len(hashes)
                 if size >= _VARIANTS_PER_BATCH:
-                    yield pa.concat_batches(waiting)
+                    yield joined(waiting)
                     waiting, size = [], 0
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield joined(waiting)
 
 
 def _codes(line: str, by_word: bool) -> np.ndarray:
     """A 64-bit number for each unit: a character's code point, or a word's hash."""
     if not by_word:
         return np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
-    hashes = (blake2b(word.encode(), digest_size=8).digest() for word in _units(line, by_word))
-    return np.frombuffer(b"".join(hashes), "<u8")
+    return np.frombuffer(b"".join(map(_word_hash, _units(line, by_word))), "<u8")
+
+
+@lru_cache(_CACHED_WORDS)
+def _word_hash(word: str) -> bytes:
+    return blake2b(word.encode(), digest_size=8).digest()
 
 
 def _variants(codes: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
