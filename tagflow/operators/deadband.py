@@ -52,7 +52,7 @@ def deadband_compress(readings: DataFrame, bands: int = 100) -> DataFrame:
     )
 
     def in_order(some: DataFrame, *columns: str) -> DataFrame:
-        ordered = some.repartition(*series.groups).sortWithinPartitions(*series.groups, "ts")
+        ordered = series.spread(some).sortWithinPartitions(*series.groups, "ts")
         return ordered.select("stretch", "tag", "ts", "num_value", "band", *columns)
 
     if series.sliced:

@@ -18,8 +18,8 @@ from tagflow.operators.changes import changes_only, history_changes, stuck_runs
 from tagflow.operators.medians import exact_median
 from tagflow.operators.series import Series
 from tagflow.operators.spans import merge_spans
-from tagflow.session import settings
-from tests.helpers import assert_rows, at, nulls_first, plan_of, rows_of, table
+from tagflow.session import ROWS_PER_TASK, settings
+from tests.helpers import assert_rows, at, largest_share, nulls_first, plan_of, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("slice_small_keys")
 
@@ -209,6 +209,29 @@ def test_moments_see_only_readings_up_to_their_time(spark):
     assert_rows(trailing_mean(moments, frame, HOUR), trailing)
 
 
+@pytest.mark.parametrize("busy_rows", [0, 2000])
+def test_many_readings_get_more_tasks_than_the_session_has_partitions(spark, busy_rows):
+    rows = [("hot" if n < busy_rows else f"t{n % 600}", at(n), float(n)) for n in range(6000)]
+    readings = table(spark, schemas.PROCESS_VALUES, rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", ROWS_PER_TASK: "300"}):
+        latest = latest_reading(readings, readings)
+        assert largest_share(latest) * len(rows) < 3 * 300
+        assert_rows(latest, [(tag, ts, ts, value) for tag, ts, value in rows])
+        means = rows_of(trailing_mean(readings, readings, HOUR))
+    assert_rows(trailing_mean(readings, readings, HOUR), means)
+
+
+@pytest.mark.parametrize("sort", [False, True])
+def test_more_tasks_for_a_long_series_cost_no_second_shuffle(spark, sort):
+    rows = spark.range(6000).select(F.floor(F.col("id") / 10).alias("tag"), "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", ROWS_PER_TASK: "300"}):
+        changes = changes_only(rows, ["tag"], ["id"], "id", sort=sort)
+        assert plan_of(changes).count("Exchange") == 1
+        assert largest_share(changes) * 6000 < 3 * 300
+        found = rows_of(changes)
+    assert (found if sort else sorted(found)) == [(n // 10, n) for n in range(6000)]
+
+
 def test_medians_are_exact(spark):
     draw = random.Random(6)
     groups = {

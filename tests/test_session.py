@@ -9,6 +9,7 @@ from tagflow.session import (
     configure,
     settings,
     shared_folder,
+    tasks_for,
     work_folder,
 )
 from tagflow.storage import Folder
@@ -41,6 +42,13 @@ def test_only_the_time_zone_overrides_the_users_settings(spark):
         assert [spark.conf.get(key) for key in own] == ["UTC", "3"]
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(0, None), (6e6, None), (7e6, 200), (1e9, 2000)])
+def test_tasks_follow_the_rows_and_are_never_fewer_than_the_sessions_partitions(rows, tasks):
+    spark = cluster_session({"spark.sql.shuffle.partitions": "200"})
+    spark.sparkContext.defaultParallelism = 12
+    assert tasks_for(spark, rows) == tasks
+
+
 def test_a_path_and_its_uri_are_the_same_folder(spark, tmp_path):
     path = tmp_path / "with space, ø and %20"
     assert Folder.at(spark, str(path)) == Folder.at(spark, f"file:{path}")
