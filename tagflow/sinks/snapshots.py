@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagflow.functions.text import column
+from tagflow.session import shuffles_sized_for
 from tagflow.sources.tables import empty_table
 from tagflow.storage import Folder
 
@@ -100,15 +101,22 @@ class SnapshotTable:
         """Insert and update: ``reduce`` gets stored and loaded rows and leaves one per key.
 
         It gets the partitions of the load, and those of the stored rows that ``involving`` picks.
+        The more rows those hold, the more tasks share the work.
         """
         state = self._state()
-        touched = [_WHOLE]
+        touched = {_WHOLE: 0}
         if self._partition is not None:
-            partitions = load.select(self._partition)
+            partitions = load.select(self._partition.alias(_PARTITION))
             if involving is not None:
                 partitions = partitions.union(involving(self.read()).select(self._partition))
-            touched = [str(value) for (value,) in partitions.distinct().collect()]
-        written = self._write(reduce(self._read(state, touched).unionByName(load)))
+            counts = partitions.groupBy(_PARTITION).count().collect()
+            touched = {str(value): rows for value, rows in counts}
+        stored = self._read(state, touched)
+        # The load comes first, so a stream's merge runs in that stream's own copy of the session
+        # and no other query sees the changed settings.
+        rows = load.unionByName(stored).select(*map(column, stored.columns))
+        with shuffles_sized_for(rows.sparkSession, sum(touched.values()) + stored.count()):
+            written = self._write(reduce(rows))
         if strays := written.keys() - touched:
             raise ValueError(f"The merge moved rows into partitions it did not read: {strays}")
         for partition in touched:

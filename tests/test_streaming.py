@@ -8,9 +8,11 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagflow import schemas
 from tagflow.functions.times import HOUR
+from tagflow.session import ROWS_PER_TASK, settings
 from tagflow.sinks.snapshots import SnapshotTable
 from tagflow.streaming.history import (
     ChangesOnly,
@@ -129,6 +131,18 @@ def test_late_rows_are_counted_but_leave_a_closed_window_alone(spark, feed, tmp_
     assert_rows(job.late.read(), [row for rows in late.values() for row in rows])
 
 
+def test_no_task_merges_many_windows_whether_they_are_new_or_stored(spark, feed, tmp_path):
+    many = [(f"t{n}", at(1), "1", at(1)) for n in range(3000)]
+    job = WindowStats(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", ROWS_PER_TASK: "250"}):
+        for rows in (many, [("t0", at(2), "2", at(2))]):
+            per_task = feed(job, rows).table.read().groupBy("_metadata.file_path").count()
+            assert per_task.agg(F.max("count")).head()[0] < 2 * 250
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    untouched = [(tag, at(0), 1, 0, 1.0, 1.0) for tag, *_ in many[1:]]
+    assert_rows(job.table.read(), [("t0", at(0), 2, 0, 1.0, 2.0), *untouched])
+
+
 def test_a_late_row_unites_sessions_that_end_on_different_days(spark, feed, tmp_path):
     steady = [0, *range(120, 3 * DAY + 1, 60), 9 * DAY]
     first, second = ([("a", at(m), None, at(0)) for m in minutes] for minutes in (steady, [60, 60]))
