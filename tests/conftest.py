@@ -14,6 +14,9 @@ hypothesis.settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    # Each test folder that imports this fixture sets it up anew, and all get the same session.
+    shared = tmp_path_factory.getbasetemp() / "shared"
+    shared.mkdir(exist_ok=True)
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -24,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))
+        .config(CHECKPOINT_DIR, str(shared))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
